@@ -82,7 +82,7 @@ def store_first_copies(uploads: DataFrame, path: str) -> DataFrame:
     kept = first_copies(uploads)
     stored = DayTable(uploads.sparkSession, path, kept.schema, "submission_date")
     stored.replace_days(kept, distinct_days(uploads), SIZED_BY_DATA)
-    return stored.read()
+    return stored.read().select(kept.columns)
 
 
 def ping_quarantine(spark: SparkSession, folder: str) -> DataFrame:

@@ -53,8 +53,10 @@ class DayTable:
     day_column: str
 
     def read(self) -> DataFrame:
-        """All days as one table. Columns that older days lack are null there."""
-        return self._with_text_day(folders.read_parquet(self.spark, self.path, self.schema))
+        """All days as one table, with the day last. Columns that older days lack are null there."""
+        rows = folders.read_parquet(self.spark, self.path, self.schema)
+        # Spark reads an empty partition value back as null, but a day is never null.
+        return rows.withColumn(self.day_column, F.coalesce(self.day_column, F.lit("")))
 
     def read_day(self, day: str) -> DataFrame:
         """One day, without listing the others."""
@@ -94,7 +96,3 @@ class DayTable:
             raise ValueError("max_files must be at least 1")
         # A day read from few input splits gets few files; a large one gets all that are allowed.
         return rows.repartition(self.day_column, F.spark_partition_id() % max_files)
-
-    def _with_text_day(self, rows: DataFrame) -> DataFrame:
-        """Spark reads an empty partition value back as null; a day is never null."""
-        return rows.withColumn(self.day_column, F.coalesce(self.day_column, F.lit("")))

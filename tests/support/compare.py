@@ -1,15 +1,14 @@
 """Compare results as unordered rows of plain Python values."""
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from datetime import datetime, timezone
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from beaconframe.definitions import sql_of
-
 INPUT_TABLES = ("pings", "main_summary", "search_export", "id_key", "column_specs")
 
 
@@ -56,7 +55,6 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, job: Callable, folder: str) -> None:
-    expected = run_sql(sql_of(job), folder)
-    assert result.columns == expected.column_names
-    assert_same_rows(result, expected.to_pylist())
+def data_files(folder: str) -> set[Path]:
+    """Spark gives every written file a new name, so an equal set means that nothing was rewritten."""
+    return set(Path(folder).rglob("*.parquet"))
