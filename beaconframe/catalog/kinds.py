@@ -57,28 +57,11 @@ SEARCH_KINDS = (ADDON, EXPERIMENT)
 EXPERIMENT_DOC_TYPES = (ADDON.doc_type, EXPERIMENT.doc_type)
 
 
-def classify_pings(
-    uploads: DataFrame,
-    kinds: Sequence[PingKind],
-    columns: Sequence[ColumnSpec] = (),
-    key: PartnerKey | None = None,
-) -> DataFrame:
-    """Every upload with ``readable``, ``test``, ``kind`` (null if none fits), ``event`` and ``columns``."""
-    helpers, fits = [], []
-    for number, kind in enumerate(kinds):
-        helpers.append(kind.event.named(f"_event{number}"))
-        fit = kind.filed_here() & (F.col("test") == kind.test)
-        if kind.required:
-            helpers.append(kind.required.named(f"_required{number}"))
-            found = F.col(f"_required{number}")
-            fit &= found.isNotNull() if kind.required_value is None else found == kind.required_value
-        fits.append(fit)
-    classified = read_json_fields(uploads, [fields.TEST, *helpers, *columns], key).withColumns(
-        {
-            "kind": F.coalesce(*(F.when(fit, kind.name) for fit, kind in zip(fits, kinds))),
-            "event": F.coalesce(*(F.when(fit, F.col(f"_event{number}")) for number, fit in enumerate(fits))),
-        }
-    )
+def classify_pings(uploads: DataFrame, kinds: Sequence[PingKind]) -> DataFrame:
+    """Every upload with ``readable``, ``test`` and ``kind``, which is null if none of ``kinds`` fits."""
+    helpers = _helper_columns(kinds)
+    names = (F.when(_sent_by(kind) & _is_complete(kind, number), kind.name) for number, kind in enumerate(kinds))
+    classified = read_json_fields(uploads, [fields.TEST, *helpers]).withColumn("kind", F.coalesce(*names))
     return classified.drop(*(helper.name for helper in helpers))
 
 
@@ -93,10 +76,21 @@ def select_pings(
     Parsing is the costly step, so it is spared where it can't succeed: a body that neither spells
     out the test's name nor has any escape that could hide it.
     """
-    body = F.col("body")
-    filed = reduce(or_, (kind.filed_here() for kind in kinds))
-    might_name_test = reduce(or_, (body.contains(kind.test) for kind in kinds)) | body.contains("\\")
-    return classify_pings(uploads.where(filed & might_name_test), kinds, columns, key).where(F.isnotnull("kind"))
+    body, helpers = F.col("body"), _helper_columns(kinds)
+    candidates = (kind.filed_here() & (body.contains(kind.test) | body.contains("\\")) for kind in kinds)
+    parsed = read_json_fields(uploads.where(reduce(or_, candidates)), [fields.TEST, *helpers, *columns], key)
+
+    senders = [_sent_by(kind) for kind in kinds]
+    fits = (senders[number] & _is_complete(kind, number) for number, kind in enumerate(kinds))
+
+    def by_kind(values: Sequence[Column]) -> Column:
+        return F.coalesce(*map(F.when, senders[:-1], values), values[-1])
+
+    described = {
+        "kind": by_kind([F.lit(kind.name) for kind in kinds]),
+        "event": by_kind([F.col(f"_event{number}") for number in range(len(kinds))]),
+    }
+    return parsed.where(reduce(or_, fits)).withColumns(described).drop(*(helper.name for helper in helpers))
 
 
 def client_pings(
@@ -107,3 +101,20 @@ def client_pings(
 ) -> DataFrame:
     """Like ``select_pings``, but with ``client_id`` and only the pings that have one."""
     return select_pings(uploads, kinds, [fields.CLIENT_ID, *columns], key).where(F.isnotnull("client_id"))
+
+
+def _helper_columns(kinds: Sequence[PingKind]) -> list[ColumnSpec]:
+    """Each kind's event and required field, named by the kind's position."""
+    events = [kind.event.named(f"_event{number}") for number, kind in enumerate(kinds)]
+    return events + [kind.required.named(f"_required{number}") for number, kind in enumerate(kinds) if kind.required]
+
+
+def _sent_by(kind: PingKind) -> Column:
+    return kind.filed_here() & (F.col("test") == kind.test)
+
+
+def _is_complete(kind: PingKind, number: int) -> Column:
+    if kind.required is None:
+        return F.lit(True)
+    found = F.col(f"_required{number}")
+    return found.isNotNull() if kind.required_value is None else found == kind.required_value

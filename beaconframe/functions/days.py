@@ -12,6 +12,7 @@ MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 
 # Spark's casts accept many spellings, so the one allowed form is checked before casting.
 _DAY_FORM = r"\A[0-9]{8}\z"
+_DAY_OF_ANY_MONTH = r"\A[0-9]{4}(?:0[1-9]|1[0-2])(?:0[1-9]|1[0-9]|2[0-8])\z"
 _CLIENT_TIME_FORM = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z\z"
 _EXPORT_TIME_FORM = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
@@ -22,6 +23,11 @@ def parse_day(day: Column | str) -> Column:
     return F.when(F.regexp_like(day, F.lit(_DAY_FORM)), iso.try_cast("date"))
 
 
+def is_valid_day(day: Column | str) -> Column:
+    """Whether ``parse_day`` gives a date. Only the last days of a month have to be parsed to tell."""
+    return F.isnotnull(day) & (F.regexp_like(day, F.lit(_DAY_OF_ANY_MONTH)) | F.isnotnull(parse_day(day)))
+
+
 def format_day(value: Column) -> Column:
     """A date as a day."""
     return F.replace(value.cast("string"), F.lit("-"))

@@ -5,39 +5,37 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_HOUR = 3600
 
-
-def search_entries(search_counts: Column | str) -> Column:
-    """A row's search counts with one entry per engine and source: the last one listed.
-
-    Null elements are skipped and null counts become 0. Sorting puts repeats next to each other,
-    which keeps the work per row at n log n for lists that are hundreds long.
-    """
-
-    def numbered(entry: Column, position: Column) -> Column:
-        return F.struct(
-            entry["engine"].alias("engine"),
-            entry["source"].alias("source"),
-            position.alias("position"),
-            F.coalesce(entry["count"], F.lit(0)).alias("count"),
-        )
-
-    def last_of_each_key(ordered: Column) -> Column:
-        def ends_its_key(entry: Column, index: Column) -> Column:
-            following = F.get(ordered, index + 1)
-            same_engine = following["engine"].eqNullSafe(entry["engine"])
-            return following.isNull() | ~(same_engine & following["source"].eqNullSafe(entry["source"]))
-
-        return F.filter(ordered, ends_its_key)
-
-    ordered = F.sort_array(F.transform(F.array_compact(search_counts), numbered))
-    # Passing the sorted list through a lambda binds it once; used directly it is sorted per element.
-    return F.transform(F.array(ordered), last_of_each_key)[0]
-
-
-def row_searches(search_counts: Column | str = "search_counts") -> Column:
-    """The number of searches in one row, 0 if it lists none."""
-    counts = search_entries(search_counts)["count"]
-    return F.coalesce(F.aggregate(counts, F.lit(0).cast("bigint"), lambda total, n: total + n), F.lit(0))
+# Nearly every list is short and repeats no key, which is cheaper to confirm than to sort out. The
+# other lists are sorted so that repeats are neighbours: n log n work even if they are hundreds long.
+# The outer transform only gives the sorted list a name, so that it is computed once.
+_SEARCH_ENTRIES = """
+    CASE
+        WHEN search_counts IS NULL OR size(search_counts) < 2 OR size(search_counts) < 16
+            AND size(array_distinct(arrays_zip(search_counts.engine, search_counts.source))) = size(search_counts)
+        THEN array_compact(search_counts)
+        ELSE transform(
+            array(sort_array(transform(
+                array_compact(search_counts),
+                (entry, place) -> struct(entry.engine, entry.source, place, entry AS listed)
+            )).listed),
+            ordered -> filter(ordered, (entry, place) -> NOT (
+                place + 1 < size(ordered)
+                AND entry.engine <=> get(ordered, place + 1).engine
+                AND entry.source <=> get(ordered, place + 1).source
+            ))
+        )[0]
+    END
+"""
+
+
+def search_entries() -> Column:
+    """A row's ``search_counts`` without null elements, and only the last one per engine and source."""
+    return F.expr(_SEARCH_ENTRIES)
+
+
+def row_searches() -> Column:
+    """The sum of the counts of a row's search entries, with a null count or list as 0."""
+    return F.expr(f"coalesce(aggregate({_SEARCH_ENTRIES}, 0L, (sum, entry) -> sum + coalesce(entry.count, 0)), 0)")
 
 
 def total(value: Column | str) -> Column:

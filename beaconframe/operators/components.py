@@ -8,14 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beaconframe.operators.skew import hot_keys, salted_join
-from beaconframe.runtime import materialize
+from beaconframe.runtime import HOT_KEY_ROWS, materialize
 
 
 def component_roots(links: DataFrame, left: str, right: str) -> DataFrame:
     """``(node, root)``, where root is the least node of the component; roots have no row."""
     edges = _edges(links, F.col(left), F.col(right))
-    while not _are_stars(edges):
-        hubs = hot_keys(edges.select(F.explode(F.array("child", "parent")).alias("node")), "node")
+    while (hubs := _hubs_unless_done(edges)) is not None:
         edges = _small_star(_large_star(edges, hubs), hubs)
     return edges.select(F.col("child").alias("node"), F.col("parent").alias("root"))
 
@@ -44,8 +43,12 @@ def _small_star(edges: DataFrame, hubs: list) -> DataFrame:
     return _edges(joined, moved, F.col("least"))
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every child has one edge only: to a root."""
+def _hubs_unless_done(edges: DataFrame) -> list | None:
+    """The nodes with too many edges for one task, or None once every child has one edge only: to a root."""
     ends = edges.unpivot([], ["child", "parent"], "role", "node")
-    nodes = ends.groupBy("node").agg(F.count("*").alias("edges"), F.bool_or(F.col("role") == "child").alias("is_child"))
-    return nodes.where(F.col("is_child") & (F.col("edges") > 1)).isEmpty()
+    is_unsettled = F.bool_or(F.col("role") == "child") & (F.count("*") > 1)
+    nodes = ends.groupBy("node").agg(F.count("*").alias("edges"), is_unsettled.alias("unsettled"))
+    unsettled, most_edges = nodes.agg(F.bool_or("unsettled"), F.max("edges")).collect()[0]
+    if not unsettled:
+        return None
+    return hot_keys(ends, "node") if most_edges > HOT_KEY_ROWS.of(edges.sparkSession) else []

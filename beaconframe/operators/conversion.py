@@ -69,12 +69,11 @@ def read_json_fields(rows: DataFrame, columns: Sequence[ColumnSpec], key: Partne
     values = {}
     for path, data_type in dict.fromkeys(column.field for column in columns):
         keys = path.split("/")
-        document = _document(F.col(f"_parsed{_declare(trees, keys, data_type)}"))
-        values[path, data_type] = reduce(lambda parent, name: parent.getField(name), keys, document)
+        values[path, data_type] = quoted_column(f"_document{_declare(trees, keys, data_type)}", *keys)
 
     parsed = rows
     for number, tree in enumerate(trees):
-        parsed = _evaluate_once(parsed, f"_parsed{number}", _parse(F.col("body"), _struct_of(tree)))
+        parsed = _evaluate_once(parsed, f"_document{number}", _parse_body(_struct_of(tree)))
 
     plain = {}
     for field in dict.fromkeys(column.field for column in columns if column.encrypted):
@@ -83,15 +82,13 @@ def read_json_fields(rows: DataFrame, columns: Sequence[ColumnSpec], key: Partne
         name = f"_plain{len(plain)}"
         parsed, plain[field] = _evaluate_once(parsed, name, key.decrypt(values[field])), F.col(name)
 
-    readable = _document(F.col("_parsed0")).isNotNull().alias("readable")
     finished = [column.finish((plain if column.encrypted else values)[column.field]) for column in columns]
-    return parsed.select(*rows.columns, readable, *finished)
+    return parsed.select(*rows.columns, F.isnotnull("_document0").alias("readable"), *finished)
 
 
-def read_json_value(rows: DataFrame, name: str) -> DataFrame:
-    """Add all of ``body`` as an untyped value, which is null unless it is well-formed JSON."""
-    parsed = _evaluate_once(rows, "_parsed", _parse(F.col("body"), ANY))
-    return parsed.select(*rows.columns, _document(F.col("_parsed")).alias(name))
+def quoted_column(*names: str) -> Column:
+    """A column, or a field inside it, whose names may hold dots, backticks or any other character."""
+    return F.col(".".join("`" + name.replace("`", "``") + "`" for name in names))
 
 
 def _evaluate_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
@@ -99,16 +96,20 @@ def _evaluate_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     return rows.select("*", F.explode_outer(F.array(costly)).alias(name))
 
 
-def _parse(body: Column, schema: T.DataType) -> Column:
-    """Parse inside a wrapper, because Spark ignores whatever follows the first JSON value."""
-    wrapped = F.concat(F.lit('{"documents":['), body, F.lit('],"complete":true}'))
+def _parse_body(schema: T.StructType) -> Column:
+    """The body as a struct, null unless it is exactly one well-formed object.
+
+    Spark keeps the fields that it read before a text broke off, and ignores whatever follows the
+    first value. Inside a wrapper both show: its closing field is missing or its list is longer.
+    """
+    wrapped = F.concat(F.lit('{"documents":['), "body", F.lit('],"complete":true}'))
     wrapper = T.StructType().add("documents", T.ArrayType(schema)).add("complete", BOOLEAN)
-    return F.from_json(wrapped, wrapper, _STRICT_JSON)
 
+    def only_document(parsed: Column) -> Column:
+        documents = parsed["documents"]
+        return F.when(parsed["complete"] & (F.size(documents) == 1), F.get(documents, 0))
 
-def _document(parsed: Column) -> Column:
-    documents = parsed["documents"]
-    return F.when(parsed["complete"] & (F.size(documents) == 1), F.get(documents, 0))
+    return F.get(F.transform(F.array(F.from_json(wrapped, wrapper, _STRICT_JSON)), only_document), 0)
 
 
 def _declare(trees: list[dict], keys: list[str], data_type: T.DataType) -> int:

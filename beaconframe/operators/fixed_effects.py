@@ -1,56 +1,68 @@
 """Least squares with one constant per unit and one per period, solved exactly in one pass."""
 
 from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beaconframe.runtime import collect_at_most
-
 MAX_PERIODS = 5000
 _UNITS_AT_ONCE = 2048
 _RANK_TOLERANCE = 1e-10
 
 
+class PanelFit(NamedTuple):
+    """``effects`` has the treatment's coefficient per response; None if the constants already explain it."""
+
+    effects: dict[str, float | None]
+    observations: int
+    treated_observations: int
+
+
 def two_way_effects(
-    panel: DataFrame, unit: str, period: str, treatment: str, responses: Sequence[str]
-) -> dict[str, float | None]:
-    """The coefficient of ``treatment`` for each response; None if the constants already explain it.
+    panel: DataFrame, unit: str, period: str, treatment: str, responses: Sequence[str], periods: Sequence[int]
+) -> PanelFit:
+    """Fit each response on the boolean ``treatment``, given one row per unit and any of ``periods``.
 
-    ``panel`` has one row per unit and integer period, and is read twice. Subtracting each unit's
-    means removes the unit constants, however many there are (Frisch-Waugh-Lovell). What is left are
-    normal equations whose size depends only on the number of periods; tasks add up their parts.
+    Subtracting each unit's means removes the unit constants, however many there are
+    (Frisch-Waugh-Lovell). What is left are normal equations whose size depends only on the number
+    of periods; tasks add up their parts.
     """
-    periods = np.sort([row[0] for row in collect_at_most(panel.select(period).distinct(), MAX_PERIODS, "periods")])
+    count = len(periods)
     variables = [F.col(name).cast("double") for name in (treatment, *responses)]
     histories = panel.groupBy(unit).agg(F.collect_list(F.struct(period, *variables)).alias("history"))
     cells = (
         histories.select("history")
-        .mapInArrow(_cross_products(periods, len(variables)), "row long, column long, value double")
+        .mapInArrow(_cross_products(np.sort(periods), len(variables)), "row long, column long, value double")
         .groupBy("row", "column")
         .agg(F.sum("value").alias("value"))
         .toArrow()
     )
-    count = len(periods)
-    products = np.zeros((count + len(variables),) * 2)
-    products[cells["row"].to_numpy(), cells["column"].to_numpy()] = cells["value"].to_numpy()
+    size = count + len(variables)
+    sums = np.zeros((size + 1, size))
+    sums[cells["row"].to_numpy(), cells["column"].to_numpy()] = cells["value"].to_numpy()
+    products, (observations, treated) = sums[:-1], sums[-1, :2]
 
     by_period = products[:count, count:]
     period_constants = np.linalg.lstsq(products[:count, :count], by_period, rcond=_RANK_TOLERANCE)[0]
     variance, *covariances = (products[count:, count:] - by_period.T @ period_constants)[0]
-    if variance <= _RANK_TOLERANCE * max(products[count, count], 1):
-        return dict.fromkeys(responses)
-    return {name: float(covariance / variance) for name, covariance in zip(responses, covariances)}
+    is_determined = variance > _RANK_TOLERANCE * max(products[count, count], 1)
+    effects = [float(covariance / variance) if is_determined else None for covariance in covariances]
+    return PanelFit(dict(zip(responses, effects)), int(observations), int(treated))
 
 
 def _cross_products(periods: np.ndarray, variables: int) -> Callable:
-    """A task's sums of products among the period indicators and variables, all less their unit means."""
+    """A task's sums of products among the period indicators and variables, all less their unit means.
+
+    One further row holds the numbers of all and of treated observations.
+    """
     count = len(periods)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        products = np.zeros((count + variables,) * 2)
+        sums = np.zeros((count + variables + 1, count + variables))
+        products = sums[:-1]
         for batch in batches:
             for start in range(0, len(batch), _UNITS_AT_ONCE):
                 histories = batch["history"].slice(start, _UNITS_AT_ONCE)
@@ -58,13 +70,14 @@ def _cross_products(periods: np.ndarray, variables: int) -> Callable:
                 units = np.repeat(np.arange(len(lengths)), lengths)
                 when, *columns = (field.to_numpy() for field in histories.flatten().flatten())
                 slots, values = np.searchsorted(periods, when), np.column_stack(columns)
+                sums[-1, :2] += len(values), values[:, 0].sum()
                 values -= (np.add.reduceat(values, np.cumsum(lengths) - lengths) / lengths[:, None])[units]
                 present = np.zeros((len(lengths), count))
                 present[units, slots] = 1
                 products[:count, :count] += np.diag(present.sum(axis=0)) - present.T @ (present / lengths[:, None])
                 np.add.at(products[:count, count:], slots, values)
                 products[count:, count:] += values.T @ values
-        row, column = np.nonzero(products)
-        yield pa.record_batch({"row": row, "column": column, "value": products[row, column]})
+        row, column = np.nonzero(sums)
+        yield pa.record_batch({"row": row, "column": column, "value": sums[row, column]})
 
     return add_up

@@ -14,19 +14,25 @@ from beaconframe.runtime import materialize
 _SLICE_MICROS = 10 * MICROS_PER_MINUTE
 
 
+def time_slice(time: str) -> Column:
+    """The number of the ten minutes in which a time falls."""
+    return F.floor(F.unix_micros(time) / _SLICE_MICROS)
+
+
 @dataclass(frozen=True)
 class Timeline:
     """Events per non-null ``key``, ordered by a timestamp and then by further columns.
 
-    Ordinary senders take a plain window. The events of hot senders are cut into ten-minute slices
-    that run in parallel. Callers merge events that are equal in the order beforehand, which is
-    what bounds a slice.
+    Ordinary senders take a plain window. The events of hot senders are cut into time slices that
+    run in parallel. Callers merge events that are equal in the order beforehand, which is what
+    bounds a slice.
     """
 
     key: str
     order: tuple[str, ...]
     ordinary: DataFrame
     hot: DataFrame | None
+    is_extended: bool = False
 
     @classmethod
     def of(cls, events: DataFrame, key: str, order: Sequence[str]) -> "Timeline":
@@ -57,9 +63,9 @@ class Timeline:
                 events, name, fold, value, keys=[self.key], order=self.order, block=block, backwards=backwards
             )
 
-        timeline = replace(self, ordinary=extended(self.ordinary, None))
+        timeline = replace(self, ordinary=extended(self.ordinary, None), is_extended=True)
         if self.hot is None:
             return timeline
         # A sliced step reads its input twice, so chained steps would otherwise double the work.
-        time_slice = F.floor(F.unix_micros(self.order[0]) / _SLICE_MICROS)
-        return replace(timeline, hot=materialize(extended(self.hot, time_slice)))
+        hot = materialize(self.hot) if self.is_extended else self.hot
+        return replace(timeline, hot=extended(hot, time_slice(self.order[0])))

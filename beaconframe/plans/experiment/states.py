@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from beaconframe.catalog import fields, labels
 from beaconframe.catalog.kinds import ADDON, client_pings
-from beaconframe.functions.usage import hours
+from beaconframe.functions.usage import hours, row_searches, total
+from beaconframe.operators.as_of import totals_as_of
 from beaconframe.operators.conversion import ColumnSpec
-from beaconframe.operators.skew import Lookup
 from beaconframe.operators.timeline import Timeline
-from beaconframe.plans.profile.sessions import usage_totals
-from beaconframe.runtime import materialize
 from beaconframe.sources.inputs import read_summary, read_uploads
 
 NO_STATE = "none"
@@ -45,36 +43,22 @@ def state_spells(uploads: DataFrame) -> DataFrame:
 
 
 def usage_by_state(uploads: DataFrame, summary: DataFrame) -> DataFrame:
-    """Usage per filing day by the state last stored for the client when each summary row was stored.
-
-    This as-of join merges states and usage into one timeline, so no row is ever multiplied. Clients
-    that never reported a state, the great majority, bypass it.
-    """
-    states = materialize(_states_by(switch_pings(uploads), "stored_at"))
-    reporters = Lookup(states.select("client_id").distinct(), "client_id")
-    sessions = summary.where(F.isnotnull("client_id"))
-    keys, totals = ["submission_date_s3", "client_id"], ["subsessions", "seconds", "searches"]
-
-    unreported = reporters.join(sessions, "left_anti").groupBy(keys).agg(*usage_totals())
-    moments = reporters.join(sessions, "left_semi").groupBy(*keys, "stored_at").agg(*usage_totals())
-    merged = moments.select(*keys, "stored_at", *totals).unionByName(states, allowMissingColumns=True)
-    # A state has no filing day, so it sorts before the usage stored at the same moment.
-    reported = (
-        Timeline.of(merged, "client_id", ["stored_at", "submission_date_s3"])
-        .greatest_before("latest", F.when(F.isnotnull("state"), F.struct("stored_at", "state")))
-        .events()
-        .where(F.isnull("state"))
-        .select(*keys, *totals, F.coalesce("latest.state", F.lit(NO_STATE)).alias("state"))
+    """Usage per filing day by the state last stored for the client when each summary row was stored."""
+    measures = {"subsessions": F.lit(1), "seconds": F.col("subsession_length"), "searches": row_searches()}
+    by_client = totals_as_of(
+        summary.where(F.isnotnull("client_id")).withColumns(measures),
+        _states_by(switch_pings(uploads), "stored_at"),
+        key="client_id",
+        time="stored_at",
+        value="state",
+        by=["submission_date_s3"],
+        sums=list(measures),
     )
-    return (
-        reported.unionByName(unreported.select(*keys, *totals, F.lit(NO_STATE).alias("state")))
-        .groupBy("submission_date_s3", "state")
-        .agg(
-            F.sum("subsessions").alias("subsessions"),
-            F.count_distinct("client_id").alias("client_count"),
-            hours(F.sum("seconds")).alias("session_hours"),
-            F.sum("searches").alias("searches"),
-        )
+    return by_client.groupBy("submission_date_s3", F.coalesce("state", F.lit(NO_STATE)).alias("state")).agg(
+        F.sum("subsessions").alias("subsessions"),
+        F.count("*").alias("client_count"),
+        hours(total("seconds")).alias("session_hours"),
+        F.sum("searches").alias("searches"),
     )
 
 

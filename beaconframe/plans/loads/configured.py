@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from beaconframe.catalog.kinds import PingKind
 from beaconframe.catalog.tables import PingTable
-from beaconframe.operators.conversion import BOOLEAN, LONG, TEXT, ColumnSpec
-from beaconframe.plans.loads.daily import distinct_days, load_days
+from beaconframe.operators.conversion import BOOLEAN, LONG, TEXT, ColumnSpec, quoted_column
+from beaconframe.plans.loads.daily import load_days
 from beaconframe.runtime import collect_at_most, empty_table, run_together, scratch_folder
 from beaconframe.sinks.tables import SIZED_BY_DATA, DayTable
 from beaconframe.sources.inputs import read_column_specs, read_uploads
@@ -45,9 +45,8 @@ def load_declared_tables(
 ) -> dict[str, DayTable]:
     """Replace ``days``, by default all, in every declared table. Each parses only its own pings."""
     tables = declared_tables(column_specs)
-    days = distinct_days(uploads) if days is None else days
-    stored = run_together(uploads.sparkSession, [partial(load_days, table, uploads, base, days=days) for table in tables])
-    return {table.name: day_table for table, day_table in zip(tables, stored)}
+    loads = [partial(load_days, table, uploads, base, days=days) for table in tables]
+    return {table.name: stored for table, stored in zip(tables, run_together(uploads.sparkSession, loads))}
 
 
 def configured_tables_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,14 +58,12 @@ def configured_tables_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _cell_counts(table_name: str, rows: DataFrame) -> DataFrame:
-    names = {f"_column{number}": name for number, name in enumerate(rows.columns[:-1])}
     cells = [
-        F.struct(F.lit(name).alias("column_name"), F.col(numbered).cast("string").alias("cell_text"))
-        for numbered, name in names.items()
+        F.struct(F.lit(name).alias("column_name"), quoted_column(name).cast("string").alias("cell_text"))
+        for name in rows.drop("submission").columns
     ]
     return (
-        rows.toDF(*names, "submission")
-        .select(F.lit(table_name).alias("table_name"), "submission", F.inline(F.array(cells)))
+        rows.select(F.lit(table_name).alias("table_name"), "submission", F.inline(F.array(cells)))
         .groupBy("table_name", "column_name", "submission", "cell_text")
         .agg(F.count("*").alias("cells"))
     )

@@ -30,6 +30,14 @@ def distinct_days(rows: DataFrame, day_column: str = "submission_date") -> list[
     return sorted(row[0] for row in collect_at_most(rows.select(day_column).distinct(), MAX_DAYS, "days"))
 
 
+def replace_upload_days(stored: DayTable, rows: DataFrame, uploads: DataFrame, max_files: int | None) -> None:
+    """Replace every day that has uploads. A new table has no day to empty, which spares listing them."""
+    if stored.days():
+        stored.replace_days(rows, distinct_days(uploads), max_files)
+    else:
+        stored.write(rows, max_files)
+
+
 def load_days(
     table: PingTable,
     uploads: DataFrame,
@@ -38,8 +46,11 @@ def load_days(
     days: Collection[str] | None = None,
 ) -> DayTable:
     """Replace ``days`` of a table, by default all that have uploads, in one pass over those days."""
-    stored = table.stored(uploads.sparkSession, base)
-    stored.replace_days(table.convert(uploads, key), distinct_days(uploads) if days is None else days, table.max_files)
+    stored, rows = table.stored(uploads.sparkSession, base), table.convert(uploads, key)
+    if days is None:
+        replace_upload_days(stored, rows, uploads, table.max_files)
+    else:
+        stored.replace_days(rows, days, table.max_files)
     return stored
 
 

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beaconframe.functions.usage import hours
-from beaconframe.operators.fixed_effects import two_way_effects
+from beaconframe.operators.fixed_effects import MAX_PERIODS, two_way_effects
 from beaconframe.operators.raking import raking_weights
 from beaconframe.plans.models.habits import SETUP
 from beaconframe.plans.profile.enrollment import enrolled_clients, participants, search_events
 from beaconframe.plans.profile.sessions import dated_sessions, usage_totals
-from beaconframe.runtime import literal_table, materialize
+from beaconframe.runtime import collect_at_most, literal_table
 from beaconframe.sources.inputs import read_summary, read_uploads
 
 
@@ -27,23 +27,23 @@ def population_weights(summary: DataFrame, enrolled: DataFrame, sweeps: int = 25
 def enrollment_effects(summary: DataFrame, first_uses: DataFrame) -> DataFrame:
     """How log hours and log searches per day change from first use on, net of client and day levels."""
     responses = {"hours": hours(F.col("seconds")), "searches": F.col("searches")}
-    panel = materialize(
-        dated_sessions(summary)
-        .groupBy("client_id", "day")
+    sessions = dated_sessions(summary).withColumn("day", F.unix_date("day"))
+    days = [row.day for row in collect_at_most(sessions.select("day").distinct(), MAX_PERIODS, "days")]
+    panel = (
+        sessions.groupBy("client_id", "day")
         .agg(*usage_totals())
         .join(first_uses, "client_id", "left")
         .select(
             "client_id",
-            F.unix_date("day").alias("day"),
-            F.coalesce(F.col("day") >= F.col("first_use"), F.lit(False)).alias("treated"),
+            "day",
+            F.coalesce(F.col("day") >= F.unix_date("first_use"), F.lit(False)).alias("treated"),
             *(F.log1p(F.greatest(amount, F.lit(0))).alias(name) for name, amount in responses.items()),
         )
     )
-    effects = two_way_effects(panel, "client_id", "day", "treated", list(responses))
-    sizes = panel.agg(F.count("*"), F.count_if("treated")).collect()[0]
+    fit = two_way_effects(panel, "client_id", "day", "treated", list(responses), days)
     return literal_table(
         summary.sparkSession,
-        [(outcome, effect, *sizes) for outcome, effect in effects.items()],
+        [(outcome, effect, fit.observations, fit.treated_observations) for outcome, effect in fit.effects.items()],
         "outcome string, effect double, observations bigint, treated_observations bigint",
     )
 

@@ -12,7 +12,7 @@ from beaconframe.catalog.tables import ADDON_TABLE, EXPERIMENT_TABLE
 from beaconframe.functions.crypto import PartnerKey
 from beaconframe.functions.usage import total
 from beaconframe.operators.skew import Lookup
-from beaconframe.plans.loads.daily import TRIAL_DAY, distinct_days, load_days
+from beaconframe.plans.loads.daily import TRIAL_DAY, load_days
 from beaconframe.plans.profile.enrollment import participants, search_events, stored_search_events
 from beaconframe.plans.profile.events import EVENT_COUNTERS, pairs_by_client_day
 from beaconframe.plans.profile.sessions import (
@@ -135,9 +135,8 @@ def reconcile_counts(events: DataFrame, sessions: DataFrame, day: str) -> DataFr
 def profile_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Load both ping tables, build and store the profile from them, and return it."""
     uploads, key, base = read_uploads(spark, folder), read_key(spark, folder), scratch_folder(spark, "profile")
-    days = distinct_days(uploads)
     tables = [table.with_max_files(SIZED_BY_DATA) for table in (ADDON_TABLE, EXPERIMENT_TABLE)]
-    run_together(spark, [partial(load_days, table, uploads, base, key, days) for table in tables])
+    run_together(spark, [partial(load_days, table, uploads, base, key) for table in tables])
     return with_listed_searches(run_profile(read_summary(spark, folder), base, max_files=SIZED_BY_DATA))
 
 
@@ -145,7 +144,7 @@ def profile_one_day_trial(spark: SparkSession, folder: str, day: str = TRIAL_DAY
     """A cheap, unsaved try of the profile, which reads one folder of a summary stored by filing day."""
     summary = read_summary(spark, folder).select(*SESSION_COLUMNS, "submission_date_s3")
     by_day = DayTable(spark, scratch_folder(spark, "summary"), summary.schema, "submission_date_s3")
-    by_day.replace_days(summary, distinct_days(summary, by_day.day_column), SIZED_BY_DATA)
+    by_day.write(summary, SIZED_BY_DATA)
     events = profile_events(read_uploads(spark, folder), read_key(spark, folder))
     return with_listed_searches(build_profile(events, by_day.read_day(day)))
 

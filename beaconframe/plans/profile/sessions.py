@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beaconframe.functions.days import parse_day
+from beaconframe.functions.days import is_valid_day, parse_day
 from beaconframe.functions.usage import commonest_flag, hours, row_searches, search_entries, total
 from beaconframe.operators.skew import Lookup
 from beaconframe.plans.profile.enrollment import participants, search_events
@@ -33,7 +33,8 @@ def recent_sessions(summary: DataFrame, filed_after: str = FILED_AFTER) -> DataF
 
 def dated_sessions(summary: DataFrame) -> DataFrame:
     """The rows that have a client and a valid day, with that day as the date ``day``."""
-    return summary.withColumn("day", parse_day("submission_date")).where(F.isnotnull("client_id") & F.isnotnull("day"))
+    usable = summary.where(F.isnotnull("client_id") & is_valid_day("submission_date"))
+    return usable.withColumn("day", parse_day("submission_date"))
 
 
 def sessions_around_first_use(
@@ -79,7 +80,7 @@ def usage_by_client_day(sessions: DataFrame) -> DataFrame:
 
 def searches_by_engine(sessions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``searches`` per ``keys``, engine and source, where that total is positive."""
-    entries = sessions.select(*keys, F.inline(search_entries("search_counts")))
+    entries = sessions.select(*keys, F.inline(search_entries()))
     return entries.groupBy(*keys, "engine", "source").agg(F.sum("count").alias("searches")).where("searches > 0")
 
 

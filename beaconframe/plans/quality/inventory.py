@@ -1,95 +1,97 @@
 """Which field paths and JSON types the pings really have, found without a schema."""
 
-from functools import reduce
+import json
+from collections import Counter
+from collections.abc import Callable, Collection, Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from beaconframe.catalog.fields import ACTIVE_ADDONS_PATH
-from beaconframe.operators.conversion import OBJECT, read_json_value
-from beaconframe.runtime import materialize, session_settings
+from beaconframe.runtime import as_struct
 from beaconframe.sources.inputs import read_uploads
 
 # Objects whose keys are data rather than field names.
 UNENTERED_PATHS = (ACTIVE_ADDONS_PATH,)
 
-_LEVELS_PER_PASS = 4
-_FIELD = ("doc_type", "test", "field_path", "json_type")
-_TALLY = ("ping_count", "first_day", "last_day")
+_JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
+# A task passes its counts on, and starts afresh, once it has this many.
+_SHAPES_HELD = 100_000
+_TALLY_SCHEMA = """
+    doc_type string, test string, submission_date string, ping_count bigint,
+    prefix string, keys array<string>, types array<string>
+"""
 
 
-def field_inventory(uploads: DataFrame) -> DataFrame:
+def field_inventory(uploads: DataFrame, unentered: Collection[str] = UNENTERED_PATHS) -> DataFrame:
     """One row per doc type, test, path and JSON type, with its pings and its first and last day.
 
-    One pass opens several levels of objects, which covers usual pings, and shuffles only tallies.
-    Objects that lie deeper are carried, once per distinct content, into further passes.
+    No built-in function walks JSON to any depth, so Python does that inside the tasks. Pings are
+    much alike, and what leaves Python is a count per distinct shape of object, not a row per field.
     """
-    nodes = read_json_value(uploads, "ping").select(
-        "doc_type",
-        F.try_variant_get("ping", "$.payload.test", "string").alias("test"),
-        F.lit(None).cast("string").alias("field_path"),
-        F.lit("object").alias("json_type"),
-        _members(F.col("ping")).alias("members"),
-        F.lit(1).cast("bigint").alias("ping_count"),
-        F.col("submission_date").alias("first_day"),
-        F.col("submission_date").alias("last_day"),
-    )
-    passes = []
-    # A repeated key is legal JSON. As in the typed tables, its last value counts.
-    with session_settings(uploads.sparkSession, {"spark.sql.variant.allowDuplicateKeys": True}):
-        while True:
-            for _ in range(_LEVELS_PER_PASS):
-                nodes = _open_one_level(nodes)
-            unopened = F.to_json("members").alias("unopened")
-            # Grouping by the days first keeps the pass over all fields a plain hash aggregation.
-            daily = nodes.groupBy(*_FIELD, unopened, "first_day", "last_day").agg(F.sum("ping_count").alias("ping_count"))
-            tallies = materialize(daily)
-            passes.append(tallies.where(F.isnull("unopened")))
-            deeper = tallies.where(F.isnotnull("unopened"))
-            if deeper.isEmpty():
-                break
-            nodes = deeper.select(*_FIELD, _members(F.parse_json("unopened")).alias("members"), *_TALLY)
+    schema = as_struct(_TALLY_SCHEMA)
+    count_shapes = _shape_counter(unentered, to_arrow_schema(schema))
     return (
-        reduce(DataFrame.unionByName, passes)
-        .where(F.isnotnull("field_path"))
-        .groupBy(*_FIELD)
+        uploads.select("doc_type", "submission_date", "body")
+        .mapInArrow(count_shapes, schema)
+        .select("*", F.inline(F.arrays_zip("keys", "types")).alias("key", "json_type"))
+        .groupBy("doc_type", "test", F.concat("prefix", "key").alias("field_path"), "json_type")
         .agg(
             F.sum("ping_count").alias("ping_count"),
-            F.min("first_day").alias("first_day"),
-            F.max("last_day").alias("last_day"),
+            F.min("submission_date").alias("first_day"),
+            F.max("submission_date").alias("last_day"),
         )
     )
 
 
-def _members(value: Column) -> Column:
-    """An object's members by key; null for any other value."""
-    return value.try_cast(OBJECT)
-
-
-def _open_one_level(nodes: DataFrame) -> DataFrame:
-    """Keep every node, now without its members, and add a node for each of those."""
-    member = F.col("member")
-    is_parent = member.isNull()
-    listed = nodes.select("*", F.explode_outer(F.array_append(F.map_entries("members"), None)).alias("member"))
-    opened = listed.withColumns(
-        {
-            "field_path": F.when(is_parent, F.col("field_path")).otherwise(F.concat_ws("/", "field_path", member["key"])),
-            "members": _members(member["value"]),
-        }
-    )
-    json_type = F.when(is_parent, F.col("json_type")).when(F.isnotnull("members"), "object")
-    return opened.withColumns(
-        {
-            "json_type": json_type.otherwise(_leaf_type(member["value"])),
-            "members": F.when(~F.col("field_path").isin(*UNENTERED_PATHS), F.col("members")),
-        }
-    ).drop("member")
-
-
-def _leaf_type(value: Column) -> Column:
-    json_types = {"STRING": "string", "BOOLEAN": "boolean", "ARRAY": "array", "VOID": "null"}
-    by_spark_type = F.map_from_arrays(F.lit(list(json_types)), F.lit(list(json_types.values())))
-    return F.coalesce(by_spark_type[F.substring_index(F.schema_of_variant(value), "<", 1)], F.lit("number"))
+def _shape_counter(unentered: Collection[str], schema: pa.Schema) -> Callable:
+    """The function that tasks run. Being nested, it is shipped whole and needs no import of this package."""
+
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    def shapes(ping: dict) -> Iterator[tuple]:
+        objects = [("", ping)]
+        for prefix, members in objects:
+            yield prefix, tuple(members), tuple(map(type, members.values()))
+            for key, value in members.items():
+                if type(value) is dict and prefix + key not in unentered:
+                    objects.append((f"{prefix}{key}/", value))
+
+    def test_of(ping: dict) -> str | None:
+        test = payload.get("test") if isinstance(payload := ping.get("payload"), dict) else None
+        return test if isinstance(test, str) else None
+
+    def encoded(text: str) -> bytes:
+        """JSON can spell half of a surrogate pair, which UTF-8 can't hold. Spark also turns it into ``?``."""
+        return text.encode(errors="replace")
+
+    def as_batch(counts: Counter) -> pa.RecordBatch:
+        rows = []
+        for ((doc_type, test, day), (prefix, keys, types)), count in counts.items():
+            shape = encoded(prefix), list(map(encoded, keys)), [_JSON_TYPES[kind] for kind in types]
+            rows.append(dict(zip(schema.names, (doc_type, test and encoded(test), day, count, *shape))))
+        return pa.RecordBatch.from_pylist(rows, schema)
+
+    def count_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decode, counts = json.JSONDecoder(parse_int=float, parse_constant=refuse).decode, Counter()
+        for batch in batches:
+            for doc_type, day, body in zip(*(column.to_pylist() for column in batch.columns)):
+                try:
+                    ping = decode(body or "")
+                except (ValueError, RecursionError):
+                    continue
+                if isinstance(ping, dict):
+                    origin = doc_type, test_of(ping), day
+                    counts.update([(origin, shape) for shape in shapes(ping)])
+            if len(counts) > _SHAPES_HELD:
+                yield as_batch(counts)
+                counts.clear()
+        yield as_batch(counts)
+
+    return count_shapes
 
 
 def ping_path_inventory(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,23 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beaconframe.functions.days import SECONDS_PER_DAY, parse_day
+from beaconframe.functions.days import SECONDS_PER_DAY, is_valid_day
 from beaconframe.functions.usage import search_entries, total
 from beaconframe.plans.profile.sessions import CLIENT_DAY, dated_sessions
-from beaconframe.runtime import materialize
 from beaconframe.sources.inputs import read_summary
 
 
 def faults_by_filing_day(summary: DataFrame) -> DataFrame:
     """Per stored day, its rows, repeated documents and rows with each kind of fault."""
-    valid_day = parse_day("submission_date").isNotNull()
+    valid_day = is_valid_day("submission_date")
     length = F.col("subsession_length")
     faults = {
         "no_client": F.isnull("client_id"),
         "bad_day": ~valid_day,
         "filed_late": (F.col("submission_date") < F.col("submission_date_s3")) & valid_day,
         "bad_length": length.isNull() | ~length.between(0, SECONDS_PER_DAY),
-        "repeated_key": F.size(search_entries("search_counts")) < F.size(F.array_compact("search_counts")),
+        "repeated_key": F.size(search_entries()) < F.size(F.array_compact("search_counts")),
         "bad_count": F.exists("search_counts.count", lambda count: count.isNull() | (count < 0)),
     }
     return summary.groupBy("submission_date_s3").agg(
@@ -31,16 +30,11 @@ def faults_by_filing_day(summary: DataFrame) -> DataFrame:
 
 def cloned_clients(summary: DataFrame) -> DataFrame:
     """Clients with a day that no single machine could have had: over 24 hours, or several systems."""
-    setup = ["os", "normalized_channel", "country"]
-    usage = materialize(
-        dated_sessions(summary)
-        .groupBy(*CLIENT_DAY, *setup)
-        .agg(F.count("*").alias("rows"), total("subsession_length").alias("seconds"))
-    )
-    is_suspect = (F.sum("seconds") > SECONDS_PER_DAY) | (F.min("os") != F.max("os"))
+    sessions = dated_sessions(summary)
+    is_suspect = (total("subsession_length") > SECONDS_PER_DAY) | (F.min("os") != F.max("os"))
     suspects = (
-        usage.groupBy(CLIENT_DAY)
-        .agg(F.sum("rows").alias("rows"), is_suspect.alias("suspect"))
+        sessions.groupBy(CLIENT_DAY)
+        .agg(F.count("*").alias("rows"), is_suspect.alias("suspect"))
         .groupBy("client_id")
         .agg(
             F.count_if("suspect").alias("suspect_days"),
@@ -50,9 +44,11 @@ def cloned_clients(summary: DataFrame) -> DataFrame:
         )
         .where("suspect_days > 0")
     )
-    setups = usage.select("client_id", *setup).distinct().groupBy("client_id").agg(F.count("*").alias("setups"))
-    all_rows = usage.agg(F.sum("rows")).scalar()
-    return suspects.join(setups, "client_id").withColumn("row_share", F.col("row_count") / all_rows)
+    # Reading a few columns again costs less than carrying the setups through the shuffle by day.
+    setups = sessions.select("client_id", "os", "normalized_channel", "country").distinct()
+    return suspects.join(setups.groupBy("client_id").agg(F.count("*").alias("setups")), "client_id").withColumn(
+        "row_share", F.col("row_count") / sessions.agg(F.count("*")).scalar()
+    )
 
 
 def summary_validation(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from beaconframe.catalog.kinds import EXPERIMENT_DOC_TYPES
 from beaconframe.catalog.tables import CONTAINER_TABLE
 from beaconframe.functions.text import nulls_last
 from beaconframe.operators.conversion import ANY, LONG, ColumnSpec, read_json_fields
-from beaconframe.plans.loads.daily import distinct_days
+from beaconframe.plans.loads.daily import replace_upload_days
 from beaconframe.runtime import scratch_folder
 from beaconframe.sinks.tables import SIZED_BY_DATA, DayTable
 from beaconframe.sources import folders
@@ -81,7 +81,7 @@ def store_first_copies(uploads: DataFrame, path: str) -> DataFrame:
     """Store ``first_copies`` by submission day. Any job can read the result in place of the uploads."""
     kept = first_copies(uploads)
     stored = DayTable(uploads.sparkSession, path, kept.schema, "submission_date")
-    stored.replace_days(kept, distinct_days(uploads), SIZED_BY_DATA)
+    replace_upload_days(stored, kept, uploads, SIZED_BY_DATA)
     return stored.read().select(kept.columns)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from beaconframe.catalog import fields
 from beaconframe.catalog.kinds import EXPERIMENT, client_pings
-from beaconframe.functions.days import parse_day
+from beaconframe.functions.days import is_valid_day, parse_day
 from beaconframe.functions.shares import share_within
 from beaconframe.plans.profile.enrollment import participants, search_events
 from beaconframe.plans.profile.sessions import BASELINE_DAYS, dated_sessions, searches_by_engine
@@ -18,7 +18,7 @@ def top_engines(summary: DataFrame, places: int = 5) -> DataFrame:
     The sum is a separate aggregation so that the ranking window stands alone: Spark then keeps only
     each task's leading engines before it shuffles, however long the tail of names.
     """
-    dated = summary.where(parse_day("submission_date").isNotNull()).withColumnRenamed("submission_date", "date")
+    dated = summary.where(is_valid_day("submission_date")).withColumnRenamed("submission_date", "date")
     totals = searches_by_engine(dated, ["date"]).withColumn("group", F.struct("date", "source"))
     ranking = Window.partitionBy("group").orderBy(F.desc("searches"), F.asc_nulls_last("engine"))
     leaders = totals.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)

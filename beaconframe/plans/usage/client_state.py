@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beaconframe.functions.days import parse_day
+from beaconframe.functions.days import is_valid_day
 from beaconframe.functions.text import nulls_last
 from beaconframe.functions.usage import hours, total
 from beaconframe.plans.loads.daily import TRIAL_DAY
@@ -30,7 +30,7 @@ def merge_load(table: KeyedTable, label: str, summary: DataFrame) -> None:
     A summary row is treated as the state of a client with one subsession. Merging states is
     commutative, so loads may come in any order, and an older one can't overwrite newer settings.
     """
-    valid_day = F.when(parse_day("submission_date").isNotNull(), F.col("submission_date"))
+    valid_day = F.when(is_valid_day("submission_date"), F.col("submission_date"))
     arrivals = summary.where(F.isnotnull("client_id")).select(
         "client_id",
         valid_day.alias("first_day"),

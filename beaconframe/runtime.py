@@ -34,12 +34,12 @@ LOCAL_CELLS = Limit("spark.beaconframe.localCells", 100_000)
 def shared_folder(spark: SparkSession) -> str:
     """The folder, readable by all executors, that the cluster names in ``spark.checkpoint.dir``.
 
-    Only a local session may go without the setting; it then gets a temporary folder.
+    Only a session on one machine may go without the setting; it then gets a temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="beaconframe-")
     if not context.getCheckpointDir():

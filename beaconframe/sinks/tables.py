@@ -65,16 +65,22 @@ class DayTable:
             return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(folder)
 
+    def days(self) -> list[str]:
+        """The days that have a folder, in order."""
+        return sorted(folders.partitions(self.spark, self.path, self.day_column))
+
+    def write(self, rows: DataFrame, max_files: int | None = 1) -> None:
+        """Replace the days that occur in ``rows``, in one job, and leave other days alone."""
+        writer = self._into_files(rows, max_files).write.partitionBy(self.day_column)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+
     def replace_days(self, rows: DataFrame, days: Collection[str], max_files: int | None = 1) -> None:
-        """Make ``rows`` the whole content of ``days`` in one job, and leave other days alone.
+        """Make ``rows`` the whole content of ``days``, even of those for which there are none.
 
-        Spark's dynamic overwrite only replaces days that have new rows. A day whose old files
-        outlast it has none any more, and is emptied afterwards.
+        A day whose old files outlast the write got no new rows, and is emptied afterwards.
         """
         old_files = self._one_file_per_folder(days)
-        wanted = rows.where(F.col(self.day_column).isin(list(days)))
-        writer = self._into_files(wanted, max_files).write.partitionBy(self.day_column)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        self.write(rows.where(F.col(self.day_column).isin(list(days))), max_files)
         for folder, old_file in old_files.items():
             if folders.exists(self.spark, old_file):
                 nothing = empty_table(self.spark, self.schema).drop(self.day_column)

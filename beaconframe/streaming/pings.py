@@ -36,7 +36,9 @@ class PingTableFeed(StreamJob):
     def writers(self, uploads: DataFrame) -> dict[str, DataStreamWriter]:
         def writer(table: PingTable) -> DataStreamWriter:
             path = table.stored(self.spark, self.base).path
-            return appending(table.convert(uploads, self.key), path).partitionBy(table.day_column)
+            # Otherwise every task would leave a file in every day that a backlog touches.
+            rows = table.convert(uploads, self.key).hint("rebalance", table.day_column)
+            return appending(rows, path).partitionBy(table.day_column)
 
         return {table.name: writer(table) for table in PING_TABLES}
 

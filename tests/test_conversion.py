@@ -74,3 +74,9 @@ def test_inventory_reaches_any_depth_and_takes_the_last_of_repeated_keys(spark):
     found = field_inventory(frame(spark, "pings", [upload(body)] * 2)).select("field_path", "json_type", "ping_count")
     nested = [("/".join("k" * depth), "object", 2) for depth in range(1, 11)]
     assert_same_rows(found, [("twice", "string", 2), *nested, ("k/" * 10 + "end", "array", 2)])
+
+
+def test_inventory_skips_what_is_not_json_and_survives_half_a_surrogate_pair(spark):
+    bodies = ['{"n": NaN}', '{"a": 1} x', "[" * 100_000, '{"\\ud83d": 1e999, "big": ' + "9" * 900 + "}"]
+    found = field_inventory(frame(spark, "pings", map(upload, bodies))).select("field_path", "json_type")
+    assert_same_rows(found, [("?", "number"), ("big", "number")])

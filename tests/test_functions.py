@@ -10,16 +10,17 @@ from beaconframe.functions.crypto import PartnerKey
 from beaconframe.runtime import literal_table
 from tests.support.cipher import KEY, RETIRED_KEY, encrypt
 from tests.support.compare import records
+from tests.support.plain import valid_day
 
 
 @pytest.fixture
 def check(spark):
     """Assert what a function gives for each input; null gives null unless it is listed."""
 
-    def assert_results(function, expected: dict, input_type: str = "string"):
+    def assert_results(function, expected: dict, input_type: str = "string", name: str = "value"):
         expected = {None: None} | expected
-        inputs = literal_table(spark, [(value,) for value in expected], f"value {input_type}")
-        results = [row["result"] for row in records(inputs.select(function(F.col("value")).alias("result")))]
+        inputs = literal_table(spark, [(value,) for value in expected], f"{name} {input_type}")
+        results = [row["result"] for row in records(inputs.select(function(F.col(name)).alias("result")))]
         assert dict(zip(expected, results)) == expected
 
     return assert_results
@@ -31,6 +32,12 @@ def test_a_day_is_exactly_eight_digits_of_a_real_date(check):
     check(lambda day: days.format_day(days.parse_day(day)), {"20170211": "20170211", "00990101": "00990101"})
 
 
+def test_validity_agrees_with_the_calendar_for_every_month_and_day(check):
+    texts = [f"{year}{rest:04}" for year in ("1900", "2000", "2016", "2017") for rest in range(1400)]
+    texts += [None, "", "2017211", "20170211\n", "+2017011"]
+    check(days.is_valid_day, {text: valid_day(text) is not None for text in texts})
+
+
 def test_client_time_has_one_form(check):
     invalid = ["2017-02-11T09:30:00Z", "2017-02-11 09:30:00.000Z", "2017-02-11T24:00:00.000Z", "2017-02-11T09:30:60.000Z"]
     valid = {"2017-02-11T09:30:00.250Z": datetime(2017, 2, 11, 9, 30, 0, 250_000, timezone.utc)}
@@ -96,13 +103,16 @@ def test_only_the_last_entry_of_an_engine_and_source_counts(check):
     expected = {
         None: 0,
         (): 0,
+        (None,): 0,
+        (("g", "u", None), None, ("g", "v", 2)): 2,
         (("g", "u", 1), ("b", "u", 2), ("g", "u", 4)): 6,
         (("g", "u", 5), ("g", "u", None)): 0,
         ((None, None, 3), None, ("g", None, -1)): 2,
         ((None, None, 3), (None, None, 7)): 7,
         tuple((f"e{number % 100}", "u", number) for number in range(500)): sum(range(400, 500)),
     }
-    check(usage.row_searches, expected, "array<struct<engine: string, source: string, count: bigint>>")
+    list_type = "array<struct<engine: string, source: string, count: bigint>>"
+    check(lambda _: usage.row_searches(), expected, list_type, name="search_counts")
 
 
 def test_commonest_flag_counts_null_and_breaks_ties(check):

@@ -1,12 +1,14 @@
 """The general operators against plain Python, on both their small-data and their large-data paths."""
 
 import random
+from collections import Counter
 from datetime import timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from beaconframe.operators.as_of import totals_as_of
 from beaconframe.operators.bootstrap import mean_interval
 from beaconframe.operators.classifier import with_probability
 from beaconframe.operators.components import component_roots
@@ -57,6 +59,32 @@ def test_timeline_looks_across_slices_and_over_nulls(either_path):
     assert_same_rows(found, expected)
 
 
+def test_as_of_totals_use_the_latest_change_even_from_many_slices_back(either_path):
+    pick = random.Random(4)
+
+    def moment():
+        return pick.choice("hhhhhhhhhhhhhhab"), NOON + timedelta(minutes=5 * pick.randrange(40))
+
+    changes = {moment(): pick.choice("xyz") for _ in range(12)}
+    facts = [(*at, pick.choice([1, None]), pick.randrange(9)) for at in [*changes, *(moment() for _ in range(60))]]
+    facts += [facts[0]] * 30 + [("never changed", NOON, 1, 1)]
+    expected = Counter()
+    for key, time, group, amount in facts:
+        latest = max((at for at in changes if at[0] == key and at[1] <= time), default=None)
+        expected[key, group, changes.get(latest)] += amount
+
+    found = totals_as_of(
+        literal_table(either_path, facts, "key string, time timestamp, group int, amount int"),
+        literal_table(either_path, [(*at, to) for at, to in changes.items()], "key string, time timestamp, to string"),
+        key="key",
+        time="time",
+        value="to",
+        by=["group"],
+        sums=["amount"],
+    )
+    assert_same_rows(found, [(*key, amount) for key, amount in expected.items()])
+
+
 def test_ranks_hold_for_null_groups_and_the_whole_range_of_integers(spark):
     values = [-(2**63), -70_000, -1, 0, 0, 0, 1, 10**6, 10**6 + 1, 2**63 - 2, 2**63 - 1]
     rows = literal_table(spark, [(key, value) for key in ("a", None) for value in values], "key string, value bigint")
@@ -97,7 +125,8 @@ def test_fixed_effects_recover_a_planted_effect_only_where_it_is_determined(spar
         if (unit + day) % 5
     ]
     rows = literal_table(spark, panel, "unit int, day int, treated boolean, response double")
-    assert two_way_effects(rows, "unit", "day", "treated", ["response"]) == {"response": expected}
+    fit = two_way_effects(rows, "unit", "day", "treated", ["response"], periods=range(6))
+    assert fit == ({"response": expected}, len(panel), sum(row[2] for row in panel))
 
 
 def test_bootstrap_is_repeatable_and_has_the_exact_spread_of_a_proportion(spark):

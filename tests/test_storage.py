@@ -12,7 +12,7 @@ from beaconframe.sinks.keyed import KeyedTable
 from beaconframe.sinks.tables import SIZED_BY_DATA, DayTable, WholeTable, table_path
 from beaconframe.sources.inputs import read_key_file
 from beaconframe.sources.ping_store import PingStore
-from beaconframe.sources.search_export import EXPORT_COLUMNS, read_export_csv
+from beaconframe.sources.search_export import EXPORT_COLUMNS, read_export_csv, write_export_csv
 from tests.support.cipher import KEY, RETIRED_KEY, encrypt
 from tests.support.compare import assert_same_rows, data_files
 from tests.support.rows import DAY, NOON, frame, upload
@@ -104,6 +104,15 @@ def test_export_columns_are_found_by_name_and_ragged_rows_are_kept(spark, tmp_pa
         assert_same_rows(cells.select("selection_source", "udid"), [('a,"b"\\', "last"), (" short ", None)])
 
 
+def test_any_text_survives_the_export_format(spark, tmp_path):
+    # Made up for the test: cells that a CSV writer or reader is likely to alter.
+    texts = ["a\r\nb", "a\rb", "\n", "\r", '"', '""', '\\"', "a\0b", "\0", "\ufeffa", "\t", " ", "#", "x" * 50_000]
+    rows = [dict.fromkeys(EXPORT_COLUMNS, text) for text in texts]
+    cells = frame(spark, "search_export", [*rows, {}, dict(zip(EXPORT_COLUMNS, EXPORT_COLUMNS))])
+    write_export_csv(cells, str(tmp_path / "csv"))
+    assert_same_rows(read_export_csv(spark, str(tmp_path / "csv")), cells)
+
+
 def test_the_key_is_the_first_line_of_its_file(spark, tmp_path):
     (tmp_path / "key").write_text(f"{KEY}\n{RETIRED_KEY}\n")
     key = read_key_file(spark, str(tmp_path / "key"))
