@@ -33,6 +33,11 @@ def format_day(value: Column) -> Column:
     return F.replace(value.cast("string"), F.lit("-"))
 
 
+def monday_of(value: Column) -> Column:
+    """The Monday on or before a date."""
+    return F.trunc(value, "week")
+
+
 def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / SECONDS_PER_DAY).cast("int"))
 

@@ -1,7 +1,7 @@
 """A bootstrap interval for a mean, without ever building a resample."""
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,18 +30,19 @@ def mean_interval(rows: DataFrame, value: str, resamples: int = 1000, level: flo
     count = int(block_sizes.sum())
     block_draws = np.random.default_rng(seed).multinomial(count, block_sizes / max(count, 1), resamples)
 
-    def resample_block(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("value")
-        number, values = block["block"].iloc[0], block["value"].to_numpy()
+    def resample_block(block: pa.Table) -> pa.Table:
+        block = block.sort_by("value")
+        number, values = block["block"][0].as_py(), block["value"].to_numpy()
         chances = block["copies"].to_numpy() / block_sizes[number]
         random = np.random.default_rng([seed, number + 1])
         # Resamples are drawn in batches that keep the matrix of counts near a million cells.
         batches = np.array_split(block_draws[:, number], min(resamples, 1 + resamples * len(values) // 2**20))
-        return pd.DataFrame({"sums": [np.concatenate([random.multinomial(draws, chances) @ values for draws in batches])]})
+        sums = np.concatenate([random.multinomial(draws, chances) @ values for draws in batches])
+        return pa.table({"sums": [sums]})
 
     means = (
         histogram.groupBy("block")
-        .applyInPandas(resample_block, "sums array<double>")
+        .applyInArrow(resample_block, "sums array<double>")
         .select(F.posexplode("sums").alias("resample", "part"))
         .groupBy("resample")
         .agg((F.sum("part") / count).alias("mean"))

@@ -39,8 +39,9 @@ def with_probability(
     if positives in (0, size):
         return rows.withColumn(name, F.lit((positives + 1) / (size + 2)))
 
-    hashers = [FeatureHasher(inputCols=list(categorical), outputCol="_slots", numFeatures=_CATEGORY_SLOTS)] if categorical else []
-    assembler = VectorAssembler(inputCols=[*numeric, *(hasher.getOutputCol() for hasher in hashers)], outputCol="_inputs")
+    hasher = FeatureHasher(inputCols=list(categorical), outputCol="_slots", numFeatures=_CATEGORY_SLOTS)
+    hashers, slots = ([hasher], ["_slots"]) if categorical else ([], [])
+    assembler = VectorAssembler(inputCols=[*numeric, *slots], outputCol="_inputs")
     regression = LogisticRegression(
         featuresCol="_inputs",
         labelCol="_label",

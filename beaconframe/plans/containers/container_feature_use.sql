@@ -1,5 +1,10 @@
 WITH users AS (
-    SELECT event, payload ->> '$.eventSource' AS event_source, uuid, count(*) AS sent, count(DISTINCT submission_date) AS days
+    SELECT
+        event,
+        payload ->> '$.eventSource' AS event_source,
+        uuid,
+        count(*) AS sent,
+        count(DISTINCT submission_date) AS days
     FROM container_pings
     GROUP BY ALL
 )

@@ -74,7 +74,10 @@ def overlaps(uploads: DataFrame) -> DataFrame:
     return (
         memberships.withColumn("test_b", F.explode(F.filter("tests", lambda test: test > F.col("test_a"))))
         .groupBy("test_a", "test_b")
-        .agg(F.sum("clients").alias("shared_clients"), total(F.when(same_day, F.col("clients"))).alias("same_day_clients"))
+        .agg(
+            F.sum("clients").alias("shared_clients"),
+            total(F.when(same_day, F.col("clients"))).alias("same_day_clients"),
+        )
         .join(sizes, "test_a")
         .join(sizes.toDF("test_b", "clients_b"), "test_b")
         .select("test_a", "test_b", "clients_a", "clients_b", "shared_clients", "same_day_clients")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from beaconframe.catalog import fields, labels
 from beaconframe.catalog.kinds import ADDON, EXPERIMENT, SEARCH_KINDS, client_pings
-from beaconframe.functions.days import format_day, parse_day, utc_date
+from beaconframe.functions.days import format_day, monday_of, parse_day, utc_date
 from beaconframe.operators.timeline import Timeline
 from beaconframe.plans.profile.enrollment import participants, search_events
 from beaconframe.plans.quality.arrivals import observed_period
@@ -56,7 +56,7 @@ def _days_with(condition: Column) -> Column:
 
 def retention(events: DataFrame) -> DataFrame:
     """Per week of first use, the participants that send an experiment ping in each of their own weeks."""
-    cohort_week = format_day(F.date_sub("first_use", F.weekday("first_use"))).alias("cohort_week")
+    cohort_week = format_day(monday_of(F.col("first_use"))).alias("cohort_week")
     weeks = F.transform("active_days", lambda day: F.floor(F.datediff(day, "first_use") / 7).cast("int"))
     # Everyone is also counted once under a null week, which gives the cohort's size in the same pass.
     counted_weeks = F.explode(F.array_append(F.array_distinct(weeks), None)).alias("week_number")

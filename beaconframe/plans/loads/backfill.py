@@ -1,16 +1,15 @@
 """Load a long range of days in steps, so that a stopped run can be started again."""
 
 from dataclasses import dataclass, replace
-from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beaconframe.catalog.tables import PING_TABLES, PingTable
 from beaconframe.functions.crypto import PartnerKey
-from beaconframe.plans.loads.daily import distinct_days, load_days
-from beaconframe.runtime import literal_table, run_together, scratch_folder
-from beaconframe.sinks.tables import SIZED_BY_DATA, table_path
+from beaconframe.plans.loads.daily import distinct_days, load_tables, per_stored_day, sized_by_data
+from beaconframe.runtime import literal_table, scratch_folder
+from beaconframe.sinks.tables import table_path
 from beaconframe.sources import folders
 from beaconframe.sources.inputs import read_key, read_uploads
 
@@ -42,7 +41,7 @@ class Backfill:
         for step, start in enumerate(range(0, len(pending), self.days_per_step)):
             days = pending[start : start + self.days_per_step]
             tables = self.tables if max_writes is None else self.tables[: max_writes - step * len(self.tables)]
-            run_together(spark, [partial(load_days, table, self.uploads, self.base, self.key, days) for table in tables])
+            load_tables(tables, self.uploads, self.base, self.key, days)
             if len(tables) < len(self.tables):
                 return False
             finished = literal_table(spark, [(day,) for day in days], _PROGRESS_SCHEMA)
@@ -69,17 +68,14 @@ def daily_backfill_restart(spark: SparkSession, folder: str) -> DataFrame:
 
     The stop falls inside the middle day: the first table has that day and the others don't.
     """
-    base = scratch_folder(spark, "backfill")
-    tables = tuple(table.with_max_files(SIZED_BY_DATA) for table in PING_TABLES)
+    base, tables = scratch_folder(spark, "backfill"), sized_by_data(PING_TABLES)
     backfill = Backfill(read_uploads(spark, folder), read_key(spark, folder), base, tables=tables)
     days = backfill.pending_days()
     if middle := len(days) // 2:
         replace(backfill, days_per_step=middle).run(last_day=days[middle], max_writes=len(tables) + 1)
     backfill.run()
 
-    def day_counts(table: PingTable) -> DataFrame:
-        keys = F.lit(table.name).alias("table_name"), F.col(table.day_column).alias("submission")
-        figures = F.count("*").alias("row_count"), F.count_distinct(table.kind.sender.name).alias("senders")
-        return table.stored(spark, base).read().groupBy(*keys).agg(*figures)
+    def figures(table: PingTable) -> list[Column]:
+        return [F.count("*").alias("row_count"), F.count_distinct(table.kind.sender.name).alias("senders")]
 
-    return reduce(DataFrame.unionByName, map(day_counts, tables))
+    return per_stored_day(spark, base, tables, figures)

@@ -1,7 +1,7 @@
 """Daily tables for further experiments, declared as rows of data instead of code."""
 
 from collections.abc import Collection, Sequence
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from beaconframe.catalog.kinds import PingKind
 from beaconframe.catalog.tables import PingTable
 from beaconframe.operators.conversion import BOOLEAN, LONG, TEXT, ColumnSpec, quoted_column
-from beaconframe.plans.loads.daily import load_days
-from beaconframe.runtime import collect_at_most, empty_table, run_together, scratch_folder
+from beaconframe.plans.loads.daily import load_tables
+from beaconframe.runtime import collect_at_most, empty_table, scratch_folder
 from beaconframe.sinks.tables import SIZED_BY_DATA, DayTable
 from beaconframe.sources.inputs import read_column_specs, read_uploads
 
@@ -43,10 +43,8 @@ def _declared_table(name: str, specs: Sequence[Row]) -> PingTable:
 def load_declared_tables(
     uploads: DataFrame, column_specs: DataFrame, base: str, days: Collection[str] | None = None
 ) -> dict[str, DayTable]:
-    """Replace ``days``, by default all, in every declared table. Each parses only its own pings."""
-    tables = declared_tables(column_specs)
-    loads = [partial(load_days, table, uploads, base, days=days) for table in tables]
-    return {table.name: stored for table, stored in zip(tables, run_together(uploads.sparkSession, loads))}
+    """Replace ``days``, by default all, in every declared table."""
+    return load_tables(declared_tables(column_specs), uploads, base, days=days)
 
 
 def configured_tables_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """The scheduled loads of the search experiment and the container experiment."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beaconframe.catalog.tables import ADDON_TABLE, CONTAINER_TABLE, EXPERIMENT_TABLE, SEARCH_TABLE, PingTable
@@ -54,6 +54,35 @@ def load_days(
     return stored
 
 
+def load_tables(
+    tables: Sequence[PingTable],
+    uploads: DataFrame,
+    base: str,
+    key: PartnerKey | None = None,
+    days: Collection[str] | None = None,
+) -> dict[str, DayTable]:
+    """``load_days`` for several tables side by side. Each parses only the uploads that may be its own."""
+    loads = [partial(load_days, table, uploads, base, key, days) for table in tables]
+    return {table.name: stored for table, stored in zip(tables, run_together(uploads.sparkSession, loads))}
+
+
+def sized_by_data(tables: Sequence[PingTable]) -> tuple[PingTable, ...]:
+    """The tables without their caps on files per day."""
+    return tuple(table.with_max_files(SIZED_BY_DATA) for table in tables)
+
+
+def per_stored_day(
+    spark: SparkSession, base: str, tables: Sequence[PingTable], figures: Callable[[PingTable], list[Column]]
+) -> DataFrame:
+    """One row per ``table_name`` and ``submission`` day that holds rows, with that table's aggregates."""
+
+    def days_of(table: PingTable) -> DataFrame:
+        keys = F.lit(table.name).alias("table_name"), F.col(table.day_column).alias("submission")
+        return table.stored(spark, base).read().groupBy(*keys).agg(*figures(table))
+
+    return reduce(DataFrame.unionByName, map(days_of, tables))
+
+
 def load_day(
     table: PingTable,
     uploads: DataFrame,

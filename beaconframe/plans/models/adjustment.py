@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beaconframe.functions.usage import hours
 from beaconframe.operators.fixed_effects import MAX_PERIODS, two_way_effects
 from beaconframe.operators.raking import raking_weights
 from beaconframe.plans.models.habits import SETUP
 from beaconframe.plans.profile.enrollment import enrolled_clients, participants, search_events
-from beaconframe.plans.profile.sessions import dated_sessions, usage_totals
+from beaconframe.plans.profile.sessions import dated_sessions, log_usage, usage_totals
 from beaconframe.runtime import collect_at_most, literal_table
 from beaconframe.sources.inputs import read_summary, read_uploads
 
@@ -26,7 +25,7 @@ def population_weights(summary: DataFrame, enrolled: DataFrame, sweeps: int = 25
 
 def enrollment_effects(summary: DataFrame, first_uses: DataFrame) -> DataFrame:
     """How log hours and log searches per day change from first use on, net of client and day levels."""
-    responses = {"hours": hours(F.col("seconds")), "searches": F.col("searches")}
+    responses = log_usage()
     sessions = dated_sessions(summary).withColumn("day", F.unix_date("day"))
     days = [row.day for row in collect_at_most(sessions.select("day").distinct(), MAX_PERIODS, "days")]
     panel = (
@@ -37,7 +36,7 @@ def enrollment_effects(summary: DataFrame, first_uses: DataFrame) -> DataFrame:
             "client_id",
             "day",
             F.coalesce(F.col("day") >= F.unix_date("first_use"), F.lit(False)).alias("treated"),
-            *(F.log1p(F.greatest(amount, F.lit(0))).alias(name) for name, amount in responses.items()),
+            *(amount.alias(name) for name, amount in responses.items()),
         )
     )
     fit = two_way_effects(panel, "client_id", "day", "treated", list(responses), days)

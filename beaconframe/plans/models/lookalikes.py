@@ -47,11 +47,8 @@ def match_lookalikes(summary: DataFrame, events: DataFrame, caliper: float = CAL
     oneself = F.struct("client_id", "propensity", "first_use")
     matched = numbered.withColumn("match", F.coalesce(F.lag(oneself).over(pair), F.lead(oneself).over(pair)))
     distance = F.abs(F.col("propensity") - F.col("match.propensity"))
-    return materialize(
-        matched.withColumns(
-            {"first_use": F.coalesce("first_use", "match.first_use"), "close": F.coalesce(distance <= caliper, F.lit(False))}
-        )
-    )
+    close = F.coalesce(distance <= caliper, F.lit(False))
+    return materialize(matched.withColumns({"first_use": F.coalesce("first_use", "match.first_use"), "close": close}))
 
 
 def covariate_balance(clients: DataFrame) -> DataFrame:

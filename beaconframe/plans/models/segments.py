@@ -18,8 +18,8 @@ _INTENSITIES = ("active_days", "hours_per_day", "searches_per_day")
 def usage_intensity(summary: DataFrame) -> DataFrame:
     """Each client's active days, and its hours and searches per such day; negative totals count as 0."""
     days = F.col("active_days")
-    totals = dated_sessions(summary).groupBy("client_id").agg(F.count_distinct("day").alias("active_days"), *usage_totals())
-    return totals.select(
+    clients = dated_sessions(summary).groupBy("client_id")
+    return clients.agg(F.count_distinct("day").alias("active_days"), *usage_totals()).select(
         "client_id",
         days,
         (hours(F.greatest("seconds", F.lit(0))) / days).alias("hours_per_day"),

@@ -12,7 +12,7 @@ from beaconframe.catalog.tables import ADDON_TABLE, EXPERIMENT_TABLE
 from beaconframe.functions.crypto import PartnerKey
 from beaconframe.functions.usage import total
 from beaconframe.operators.skew import Lookup
-from beaconframe.plans.loads.daily import TRIAL_DAY, load_days
+from beaconframe.plans.loads.daily import TRIAL_DAY, load_tables, sized_by_data
 from beaconframe.plans.profile.enrollment import participants, search_events, stored_search_events
 from beaconframe.plans.profile.events import EVENT_COUNTERS, pairs_by_client_day
 from beaconframe.plans.profile.sessions import (
@@ -24,7 +24,7 @@ from beaconframe.plans.profile.sessions import (
     sessions_around_first_use,
     usage_by_client_day,
 )
-from beaconframe.runtime import as_struct, materialize, run_together, scratch_folder
+from beaconframe.runtime import as_struct, materialize, scratch_folder
 from beaconframe.sinks.tables import SIZED_BY_DATA, DayTable, WholeTable, table_path
 from beaconframe.sources.inputs import read_key, read_summary, read_uploads
 
@@ -59,7 +59,8 @@ def profile_events(uploads: DataFrame, key: PartnerKey | None) -> DataFrame:
     """What the profile needs from raw uploads, parsed once. Without a key, partner ids are null."""
     addon_state = [fields.HAS_ADDON, fields.PARTNER_VERSION]
     if key is None:
-        return materialize(search_events(uploads, addon_state)).withColumn("partner_client_id", F.lit(None).cast("string"))
+        events = materialize(search_events(uploads, addon_state))
+        return events.withColumn("partner_client_id", F.lit(None).cast("string"))
     return materialize(search_events(uploads, [*addon_state, fields.PARTNER_ID], key))
 
 
@@ -107,12 +108,7 @@ def run_profile(
 
 def with_listed_searches(profile: DataFrame) -> DataFrame:
     """Show the search map as a sorted list, since few tools can handle maps with struct keys."""
-    listed = F.transform(
-        F.map_entries("search_counts"),
-        lambda entry: F.struct(
-            entry["key"]["engine"].alias("engine"), entry["key"]["source"].alias("source"), entry["value"].alias("count")
-        ),
-    )
+    listed = F.expr("transform(map_entries(search_counts), e -> struct(e.key.engine, e.key.source, e.value AS count))")
     return profile.withColumn("search_counts", F.sort_array(listed))
 
 
@@ -126,7 +122,9 @@ def reconcile_counts(events: DataFrame, sessions: DataFrame, day: str) -> DataFr
             F.count("*").alias("experiment_days"),
         ),
         usage.agg(F.count("*").alias("summary_days"), F.count_distinct("client_id").alias("summary_clients")),
-        join_sides(usage, pairs).agg(F.count("*").alias("profile_rows"), F.count_if(on_both_sides).alias("matched_days")),
+        join_sides(usage, pairs).agg(
+            F.count("*").alias("profile_rows"), F.count_if(on_both_sides).alias("matched_days")
+        ),
     ]
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), stages)
     return stacked.select([total(name).alias(name) for name in stacked.columns])
@@ -135,8 +133,7 @@ def reconcile_counts(events: DataFrame, sessions: DataFrame, day: str) -> DataFr
 def profile_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Load both ping tables, build and store the profile from them, and return it."""
     uploads, key, base = read_uploads(spark, folder), read_key(spark, folder), scratch_folder(spark, "profile")
-    tables = [table.with_max_files(SIZED_BY_DATA) for table in (ADDON_TABLE, EXPERIMENT_TABLE)]
-    run_together(spark, [partial(load_days, table, uploads, base, key) for table in tables])
+    load_tables(sized_by_data([ADDON_TABLE, EXPERIMENT_TABLE]), uploads, base, key)
     return with_listed_searches(run_profile(read_summary(spark, folder), base, max_files=SIZED_BY_DATA))
 
 

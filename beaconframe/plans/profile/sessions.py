@@ -69,6 +69,12 @@ def with_usage_figures(totals: DataFrame) -> DataFrame:
     return totals.withColumns({"session_hours": hours(F.col("seconds")), "is_default_browser": commonest_flag(*votes)})
 
 
+def log_usage() -> dict[str, Column]:
+    """From ``usage_totals``, ln(1 + x) of hours and searches, so that one absurd day can't carry a mean."""
+    amounts = {"hours": hours(F.col("seconds")), "searches": F.col("searches")}
+    return {name: F.log1p(F.greatest(amount, F.lit(0))) for name, amount in amounts.items()}
+
+
 def usage_by_client_day(sessions: DataFrame) -> DataFrame:
     """Totals per client and day, with the settings of one and the same row: the greatest."""
     settings = F.struct(

@@ -50,10 +50,11 @@ def conversion_losses(cells: DataFrame) -> DataFrame:
 
     def assessed(column: ColumnSpec) -> Column:
         text = F.col(column.path)
-        suspect = F.when(is_filled(text) & _SUSPECT_CELLS[column.transform](text), text)
-        return F.struct(F.lit(column.path).alias("column_name"), is_filled(text).alias("filled"), suspect.alias("suspect"))
+        suspect = F.when(is_filled(text) & _SUSPECT_CELLS[column.transform](text), text).alias("suspect")
+        return F.struct(F.lit(column.path).alias("column_name"), is_filled(text).alias("filled"), suspect)
 
-    tallies = cells.select(F.inline(F.array(*map(assessed, converted)))).groupBy("column_name", "filled", "suspect").count()
+    assessments = cells.select(F.inline(F.array(*map(assessed, converted))))
+    tallies = assessments.groupBy("column_name", "filled", "suspect").count()
     names = literal_table(cells.sparkSession, [(column.path,) for column in converted], "column_name string")
     count, filled, is_suspect = F.col("count"), F.col("filled"), F.isnotnull("suspect")
     return (

@@ -69,7 +69,8 @@ def approx_heavy_senders(spark: SparkSession, folder: str) -> DataFrame:
 
 def client_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Draw a tenth of the clients for trial runs, and count each one's rows in the written sample."""
-    sample = write_client_sample(read_summary(spark, folder), read_uploads(spark, folder), scratch_folder(spark, "sample"))
+    summary, uploads = read_summary(spark, folder), read_uploads(spark, folder)
+    sample = write_client_sample(summary, uploads, scratch_folder(spark, "sample"))
     in_summary = sample.summary.select("client_id", F.lit(False).alias("is_ping"))
     in_pings = read_json_fields(sample.uploads, [fields.CLIENT_ID]).select("client_id", F.lit(True).alias("is_ping"))
     counts = F.count_if(~F.col("is_ping")).alias("summary_rows"), F.count_if("is_ping").alias("ping_rows")

@@ -61,8 +61,8 @@ def screen_uploads(uploads: DataFrame, path: str) -> Screened:
     outcome = F.when(F.size("reasons") == 0, "accepted").otherwise("quarantined")
     writer = checked.withColumn("outcome", outcome).write.partitionBy("outcome")
     writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
-    spark = uploads.sparkSession
-    return Screened(*(folders.read_parquet(spark, f"{path}/outcome={name}", checked.schema) for name in Screened._fields))
+    tables = (f"{path}/outcome={name}" for name in Screened._fields)
+    return Screened(*(folders.read_parquet(uploads.sparkSession, table, checked.schema) for table in tables))
 
 
 def first_copies(uploads: DataFrame) -> DataFrame:

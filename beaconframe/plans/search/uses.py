@@ -37,8 +37,10 @@ def outcomes_by_day(uses: DataFrame) -> DataFrame:
 
 def landing_positions(uses: DataFrame) -> DataFrame:
     """The distribution of chosen positions for each origin of results and length of list."""
-    chosen = uses.withColumnRenamed("num_partner_results_shown", "results_shown").where(
-        F.col("landing_type").isin(*labels.RESULT_CHOSEN) & (F.col("landing_position") >= 0) & (F.col("results_shown") >= 0)
+    chosen = (
+        uses.withColumnRenamed("num_partner_results_shown", "results_shown")
+        .where(F.col("landing_type").isin(*labels.RESULT_CHOSEN))
+        .where("landing_position >= 0 AND results_shown >= 0")
     )
     landings = F.col("copies")
     return ranked_values(chosen, ["selection_source", "results_shown"], "landing_position").select(

@@ -1,63 +1,98 @@
-"""How many clients are active, exactly and from stored sketches."""
+"""How many clients are active, exactly and from stored sketches, and how they come and go."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from beaconframe.functions.days import format_day
-from beaconframe.functions.usage import total
+from beaconframe.functions.days import format_day, monday_of, parse_day
+from beaconframe.operators.activity import active_within, recent_activity
+from beaconframe.plans.profile.enrollment import enrolled_clients, search_events
 from beaconframe.plans.profile.sessions import dated_sessions
 from beaconframe.runtime import as_struct, scratch_folder
-from beaconframe.sinks.tables import SIZED_BY_DATA, WholeTable, table_path
-from beaconframe.sources.inputs import read_summary
+from beaconframe.sinks.tables import DayTable, table_path
+from beaconframe.sources.inputs import read_summary, read_uploads
 
 MONTH_DAYS = 28
 ROLLING_WINDOWS = {"daily_clients": 1, "weekly_clients": 7, "monthly_clients": MONTH_DAYS}
 
 # A HyperLogLog sketch with 2^14 registers takes at most 16 kB and has a standard error of 0.8%.
 _SKETCH_BITS = 14
-_SKETCH_SCHEMA = "day date, country string, clients binary"
+_SKETCH_SCHEMA = "country string, clients binary, submission_date string"
 
 
 def rolling_active_clients(summary: DataFrame) -> DataFrame:
-    """Exact distinct clients per channel over the windows that end with each day.
+    """Exact distinct clients per channel over the windows that end with each day."""
+    sessions = dated_sessions(summary).withColumnRenamed("normalized_channel", "channel")
+    return (
+        recent_activity(sessions, ["client_id", "channel"])
+        .groupBy("day", "channel")
+        .agg(*(F.count_if(active_within(days)).alias(name) for name, days in ROLLING_WINDOWS.items()))
+        .where("daily_clients > 0")
+        .select(format_day(F.col("day")).alias("date"), "channel", *ROLLING_WINDOWS)
+    )
+
 
-    In any window a client is counted through its latest active day only. So an active day stands
-    for the client until its next one, and plain sums replace distinct counts. The days are tallied
-    by how long they stand before any are spread over the calendar.
+def weekly_growth(summary: DataFrame, enrolled: DataFrame) -> DataFrame:
+    """Per week from Monday, clients that are new, retained from last week, back after a gap, or lapsed.
+
+    A week's active clients are last week's, plus the new and the returned, less the lapsed. Nobody
+    lapses after the last week that has data, but that week may itself be incomplete.
     """
-    longest = max(ROLLING_WINDOWS.values())
-    next_day = F.lead("day").over(Window.partitionBy("client_id", "channel").orderBy("day"))
-    age = F.col("age")
+    sessions = dated_sessions(summary).select("client_id", monday_of(F.col("day")).alias("week"))
+    week, own_weeks = F.col("week"), Window.partitionBy("client_id").orderBy("week")
+    since_last = F.datediff(week, F.lag(week).over(own_weeks))
+    arrival = F.when(since_last == 7, "retained").when(since_last > 7, "returned").otherwise("new")
+    next_week = F.date_add(week, 7)
+    lapses_in = F.nullif(next_week, F.lead(week).over(own_weeks))
+    move = F.col("move")
     return (
-        dated_sessions(summary)
-        .select("client_id", F.col("normalized_channel").alias("channel"), "day")
-        .distinct()
-        .withColumn("stands_for", F.least(F.datediff(next_day, "day"), F.lit(longest)))
-        .groupBy("channel", "day", "stands_for")
-        .agg(F.count("*").alias("clients"))
-        .withColumn("age", F.explode(F.sequence(F.lit(0), F.col("stands_for") - 1)))
-        .groupBy(format_day(F.date_add("day", age)).alias("date"), "channel")
-        .agg(*(total(F.when(age < days, F.col("clients"))).alias(name) for name, days in ROLLING_WINDOWS.items()))
-        .where("daily_clients > 0")
+        sessions.distinct()
+        .join(enrolled, "client_id", "left")
+        .fillna({"enrolled": False})
+        .withColumns({"arrival": arrival, "lapses_in": lapses_in})
+        .selectExpr("enrolled", "stack(2, week, arrival, lapses_in, 'lapsed') AS (week, move)")
+        .where(week <= sessions.agg(F.max(week)).scalar())
+        .groupBy(format_day(week).alias("week"), "enrolled")
+        .agg(
+            F.count_if(move != "lapsed").alias("active_clients"),
+            *(F.count_if(move == name).alias(f"{name}_clients") for name in ("new", "retained", "returned", "lapsed")),
+        )
     )
 
 
-def store_client_sketches(summary: DataFrame, base: str) -> DataFrame:
-    """Store, and return, one sketch of the active clients per day and country."""
+def sketch_table(spark: SparkSession, base: str) -> DayTable:
+    return DayTable(spark, table_path(base, "active_client_sketches"), as_struct(_SKETCH_SCHEMA), "submission_date")
+
+
+def add_to_sketches(table: DayTable, summary: DataFrame) -> None:
+    """Merge summary rows into the stored sketch of their day and country. Only their days are rewritten.
+
+    A sketch ignores a client that it has seen, so late rows can be added at any time, even twice.
+    """
     sketch = F.hll_sketch_agg(F.xxhash64("client_id"), _SKETCH_BITS).alias("clients")
-    table = WholeTable(summary.sparkSession, table_path(base, "active_client_sketches"), as_struct(_SKETCH_SCHEMA))
-    table.replace(dated_sessions(summary).groupBy("day", "country").agg(sketch), SIZED_BY_DATA)
-    return table.read()
+    sketches = dated_sessions(summary).groupBy("submission_date", "country").agg(sketch)
+    if table.days():
+        stored = table.read().join(summary.select("submission_date").distinct(), "submission_date", "left_semi")
+        merged = F.hll_union_agg("clients").alias("clients")
+        sketches = sketches.unionByName(stored).groupBy("submission_date", "country").agg(merged)
+    table.write(sketches)
+
+
+def estimate_clients_between(sketches: DataFrame, first: date, last: date) -> DataFrame:
+    """Clients per country that were active in a range of days, bounds included. Other days aren't read."""
+    within = sketches.where(F.col("submission_date").between(f"{first:%Y%m%d}", f"{last:%Y%m%d}"))
+    return within.groupBy("country").agg(F.hll_sketch_estimate(F.hll_union_agg("clients")).alias("clients"))
 
 
 def estimate_active_clients(sketches: DataFrame, window_days: int = MONTH_DAYS) -> DataFrame:
     """Clients per country on each day and in the window that ends with it, from sketches alone."""
-    own_day = F.when(F.col("age") == 0, F.hll_sketch_estimate("clients"))
+    age = F.col("age")
     return (
         sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(window_days - 1))))
-        .groupBy(format_day(F.date_add("day", F.col("age"))).alias("date"), "country")
+        .groupBy(format_day(F.date_add(parse_day("submission_date"), age)).alias("date"), "country")
         .agg(
-            F.max(own_day).alias("daily_clients"),
+            F.max(F.when(age == 0, F.hll_sketch_estimate("clients"))).alias("daily_clients"),
             F.hll_sketch_estimate(F.hll_union_agg("clients")).alias("monthly_clients"),
         )
         .where(F.isnotnull("daily_clients"))
@@ -69,6 +104,13 @@ def active_clients_rolling(spark: SparkSession, folder: str) -> DataFrame:
     return rolling_active_clients(read_summary(spark, folder))
 
 
+def client_growth_accounting(spark: SparkSession, folder: str) -> DataFrame:
+    """Explain each week's change in active clients, inside the experiment and outside it."""
+    return weekly_growth(read_summary(spark, folder), enrolled_clients(search_events(read_uploads(spark, folder))))
+
+
 def approx_active_clients(spark: SparkSession, folder: str) -> DataFrame:
     """Daily and monthly active clients per country, estimated from small stored daily sketches."""
-    return estimate_active_clients(store_client_sketches(read_summary(spark, folder), scratch_folder(spark, "sketches")))
+    table = sketch_table(spark, scratch_folder(spark, "sketches"))
+    add_to_sketches(table, read_summary(spark, folder))
+    return estimate_active_clients(table.read())

@@ -33,11 +33,13 @@ def _delay_micros() -> Column:
 def untimely_reason() -> Column:
     """Why a ping's created time can't be trusted; null if it is timely."""
     delay = _delay_micros()
-    return F.when(delay.isNull(), "undated").when(delay < 0, "future").when(delay > MAX_DELAY_HOURS * MICROS_PER_HOUR, "late")
+    is_late = delay > MAX_DELAY_HOURS * MICROS_PER_HOUR
+    return F.when(delay.isNull(), "undated").when(delay < 0, "future").when(is_late, "late")
 
 
 def _timely(pings: DataFrame, *columns: str) -> DataFrame:
-    return pings.where(untimely_reason().isNull()).select("created", *columns).withWatermark("created", _WATERMARK_DELAY)
+    timely = pings.where(untimely_reason().isNull()).select("created", *columns)
+    return timely.withWatermark("created", _WATERMARK_DELAY)
 
 
 class EventWindows(KeyedStreamJob):

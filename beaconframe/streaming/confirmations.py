@@ -37,7 +37,8 @@ def count_confirmations(enablings: DataFrame, confirmations: DataFrame) -> DataF
     hour = F.floor(at / REACH_MICROS)
 
     def mark(time: Column, change: int, confirmed_at: Column | None = None) -> Column:
-        return F.struct(time.alias("at"), F.lit(change).alias("change"), F.lit(confirmed_at).cast("bigint").alias("confirmed_at"))
+        confirmed_at = F.lit(confirmed_at).cast("bigint")
+        return F.struct(time.alias("at"), F.lit(change).alias("change"), confirmed_at.alias("confirmed_at"))
 
     earlier_copy = F.lag("at").over(Window.partitionBy("client_id", "hour", "document_id").orderBy("at"))
     spans = (
@@ -47,7 +48,11 @@ def count_confirmations(enablings: DataFrame, confirmations: DataFrame) -> DataF
         .withColumn("counts_from", F.greatest(at - REACH_MICROS, earlier_copy + REACH_MICROS + 1))
         .select("client_id", "hour", F.inline(F.array(mark(at + REACH_MICROS, 1, at), mark(F.col("counts_from"), -1))))
     )
-    probes = enablings.select("client_id", "at").distinct().select("client_id", hour.alias("hour"), F.inline(F.array(mark(at, 0))))
+    probes = (
+        enablings.select("client_id", "at")
+        .distinct()
+        .select("client_id", hour.alias("hour"), F.inline(F.array(mark(at, 0))))
+    )
     sweep = Window.partitionBy("client_id", "hour").orderBy(F.desc("at"), F.desc("change"))
     return (
         spans.unionByName(probes)

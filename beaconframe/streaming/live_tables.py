@@ -75,16 +75,16 @@ class SearchAttribution(KeyedStreamJob):
     def add_batch(self, uses: DataFrame, batch_id: int) -> None:
         """Join inside the batch: a stream's own join to a large table can't split a hot partner id."""
         attributed = self.countries.join(uses, "left").fillna({"known": False})
-        ones = attributed.select(*self.keys, F.lit(1).alias("box_uses"), F.col("is_search").cast("int").alias("box_searches"))
+        ones = attributed.selectExpr(*self.keys, "1 AS box_uses", "int(is_search) AS box_searches")
         sums = (F.sum(name).alias(name) for name in ("box_uses", "box_searches"))
         self.store(ones.unionByName(self.read()).groupBy(*self.keys).agg(*sums), batch_id)
 
 
 def partner_countries(uploads: DataFrame, key: PartnerKey) -> DataFrame:
     """Each partner id's ``geo`` in its last stored ping; ties go to the least value, null last."""
-    pings = select_pings(uploads, [EXPERIMENT], [fields.PARTNER_ID, fields.GEO], key).where(F.col("partner_client_id") != "")
+    pings = select_pings(uploads, [EXPERIMENT], [fields.PARTNER_ID, fields.GEO], key)
     latest = F.min(F.struct(-F.unix_micros("stored_at"), *nulls_last("geo")))
-    return pings.groupBy("partner_client_id").agg(latest["geo"].alias("geo"))
+    return pings.where(F.col("partner_client_id") != "").groupBy("partner_client_id").agg(latest["geo"].alias("geo"))
 
 
 def stream_addon_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,5 +100,6 @@ def stream_client_day_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def stream_search_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Take in the export as arriving CSV files, and total it by the country known from telemetry."""
     countries = partner_countries(read_uploads(spark, folder), read_key(spark, folder))
+    job = SearchAttribution(spark, scratch_folder(spark, "stream"), countries)
     cells = read_export_cells(spark, folder)
-    return replay_export(SearchAttribution(spark, scratch_folder(spark, "stream"), countries), cells, in_any_order(*cells.columns))
+    return replay_export(job, cells, in_any_order(*cells.columns))

@@ -83,10 +83,12 @@ class UniquePings(StreamJob):
 def stream_daily_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Feed the three ping tables continuously, and list every ping that they then hold."""
     job = PingTableFeed(spark, scratch_folder(spark, "stream"), read_key(spark, folder))
-    return replay(job, read_uploads(spark, folder), in_any_order())
+    uploads = read_uploads(spark, folder)
+    return replay(job, uploads, in_stored_order(uploads))
 
 
 def stream_unique_pings(spark: SparkSession, folder: str) -> DataFrame:
     """Drop resent pings as they arrive, and list the documents that remain."""
     job = UniquePings(spark, scratch_folder(spark, "stream"))
-    return replay(job, read_uploads(spark, folder), in_any_order()).select(*DOCUMENT_KEY, "submission_date", "stored_at")
+    documents = replay(job, read_uploads(spark, folder), in_any_order())
+    return documents.select(*DOCUMENT_KEY, "submission_date", "stored_at")
