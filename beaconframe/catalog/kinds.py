@@ -1,7 +1,7 @@
 """Which uploads count as which kind of ping, and how to read them."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import or_
 
@@ -31,6 +31,11 @@ class PingKind:
     required: ColumnSpec | None = None
     required_value: str | None = None
     app_name: str = BROWSER
+    events: tuple[str, ...] = ()
+
+    def only(self, *events: str) -> "PingKind":
+        """The pings of this kind that report one of ``events``. Most others then needn't be parsed."""
+        return replace(self, events=events)
 
     def matches(self) -> Column:
         """Whether a row that ``classify_pings`` or ``select_pings`` returned is of this kind."""
@@ -60,7 +65,7 @@ EXPERIMENT_DOC_TYPES = (ADDON.doc_type, EXPERIMENT.doc_type)
 def classify_pings(uploads: DataFrame, kinds: Sequence[PingKind]) -> DataFrame:
     """Every upload with ``readable``, ``test`` and ``kind``, which is null if none of ``kinds`` fits."""
     helpers = _helper_columns(kinds)
-    names = (F.when(_sent_by(kind) & _is_complete(kind, number), kind.name) for number, kind in enumerate(kinds))
+    names = (F.when(_sent_by(kind) & _qualifies(kind, number), kind.name) for number, kind in enumerate(kinds))
     classified = read_json_fields(uploads, [fields.TEST, *helpers]).withColumn("kind", F.coalesce(*names))
     return classified.drop(*(helper.name for helper in helpers))
 
@@ -74,14 +79,14 @@ def select_pings(
     """The pings of the given kinds, with their upload's columns, ``kind``, ``event`` and ``columns``.
 
     Parsing is the costly step, so it is spared where it can't succeed: a body that neither spells
-    out the test's name nor has any escape that could hide it.
+    out the wanted test or event nor has any escape that could hide it.
     """
-    body, helpers = F.col("body"), _helper_columns(kinds)
-    candidates = (kind.filed_here() & (body.contains(kind.test) | body.contains("\\")) for kind in kinds)
-    parsed = read_json_fields(uploads.where(reduce(or_, candidates)), [fields.TEST, *helpers, *columns], key)
+    helpers = _helper_columns(kinds)
+    candidates = uploads.where(reduce(or_, map(_might_be, kinds)))
+    parsed = read_json_fields(candidates, [fields.TEST, *helpers, *columns], key)
 
     senders = [_sent_by(kind) for kind in kinds]
-    fits = (senders[number] & _is_complete(kind, number) for number, kind in enumerate(kinds))
+    fits = (senders[number] & _qualifies(kind, number) for number, kind in enumerate(kinds))
 
     def by_kind(values: Sequence[Column]) -> Column:
         return F.coalesce(*map(F.when, senders[:-1], values), values[-1])
@@ -109,12 +114,18 @@ def _helper_columns(kinds: Sequence[PingKind]) -> list[ColumnSpec]:
     return events + [kind.required.named(f"_required{number}") for number, kind in enumerate(kinds) if kind.required]
 
 
+def _might_be(kind: PingKind) -> Column:
+    telltales = *(kind.events or [kind.test]), "\\"
+    return kind.filed_here() & reduce(or_, map(F.col("body").contains, telltales))
+
+
 def _sent_by(kind: PingKind) -> Column:
     return kind.filed_here() & (F.col("test") == kind.test)
 
 
-def _is_complete(kind: PingKind, number: int) -> Column:
+def _qualifies(kind: PingKind, number: int) -> Column:
+    has_event = F.col(f"_event{number}").isin(*kind.events) if kind.events else F.lit(True)
     if kind.required is None:
-        return F.lit(True)
+        return has_event
     found = F.col(f"_required{number}")
-    return found.isNotNull() if kind.required_value is None else found == kind.required_value
+    return has_event & (found.isNotNull() if kind.required_value is None else found == kind.required_value)

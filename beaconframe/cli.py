@@ -3,25 +3,49 @@
 import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from beaconframe.catalog.kinds import BROWSER
-from beaconframe.catalog.tables import ADDON_TABLE, CONTAINER_TABLE, EXPERIMENT_TABLE, PING_TABLES
+from beaconframe.catalog.tables import ADDON_TABLE, CONTAINER_TABLE, EXPERIMENT_TABLE, PING_TABLES, PingTable
 from beaconframe.definitions import folder_jobs
 from beaconframe.functions.crypto import PartnerKey
 from beaconframe.functions.days import checked_day, yesterday
 from beaconframe.plans.loads.backfill import Backfill
 from beaconframe.plans.loads.configured import load_declared_tables
 from beaconframe.plans.loads.daily import run_containers, run_daily
+from beaconframe.plans.loads.erasure import erase_opted_out
 from beaconframe.plans.loads.late import rerun_late_days
+from beaconframe.plans.loads.reconciliation import compare_with_uploads
 from beaconframe.plans.profile.build import run_profile
+from beaconframe.plans.profile.update import update_profile
+from beaconframe.plans.usage.audience import add_to_sketches, sketch_table
+from beaconframe.plans.usage.client_state import client_state_table, merge_load
 from beaconframe.plans.views import register_stored_tables
+from beaconframe.session import job_session
 from beaconframe.sinks.tables import SIZED_BY_DATA
 from beaconframe.sources import inputs
 from beaconframe.sources.ping_store import PingStore
-from beaconframe.streaming.pings import PingTableFeed
-from beaconframe.streaming.replay import stream_parquet
+from beaconframe.streaming.client_time import ContainerSessions, EventWindows
+from beaconframe.streaming.confirmations import InstallConfirmations
+from beaconframe.streaming.job import StreamJob
+from beaconframe.streaming.live_tables import AddonState, ClientDayUsage, SearchAttribution, partner_countries
+from beaconframe.streaming.pings import PingTableFeed, UniquePings
+
+STREAM_JOBS = {
+    job.name: job
+    for job in (
+        PingTableFeed,
+        UniquePings,
+        EventWindows,
+        ContainerSessions,
+        AddonState,
+        InstallConfirmations,
+        ClientDayUsage,
+        SearchAttribution,
+    )
+}
 
 
 def daily(spark: SparkSession, args: Namespace) -> None:
@@ -64,7 +88,19 @@ def late(spark: SparkSession, args: Namespace) -> None:
     """Load again the days that have pings which were stored after the day had ended."""
     uploads, key = _uploads(spark, args), _key(spark, args)
     for table in _ping_tables(args):
-        print(f"{table.name}:", *rerun_late_days(table, uploads, args.base, key))
+        print(f"{table.name}:", *rerun_late_days(table, uploads, args.base, key, args.since))
+
+
+def verify(spark: SparkSession, args: Namespace) -> None:
+    """List the stored days of the ping tables that differ from what the uploads would give now."""
+    days = compare_with_uploads(_uploads(spark, args), args.base, _key(spark, args))
+    _deliver(days.where(F.col("status") != "equal"), args.out)
+
+
+def erase(spark: SparkSession, args: Namespace) -> None:
+    """Remove all who switched telemetry off from the ping tables, and list the rewritten days."""
+    for name, days in erase_opted_out(_uploads(spark, args), args.base, _ping_tables(args)).items():
+        print(f"{name}:", *days)
 
 
 def profile(spark: SparkSession, args: Namespace) -> None:
@@ -73,15 +109,30 @@ def profile(spark: SparkSession, args: Namespace) -> None:
     _print_sizes(profile=run_profile(summary, args.base, not args.dry_run, args.max_files))
 
 
-def feed(spark: SparkSession, args: Namespace) -> None:
-    """Append the uploads that arrive in a folder to the three ping tables."""
-    job = PingTableFeed(spark, args.base, _key(spark, args))
-    arrivals = stream_parquet(spark, args.inbox, inputs.UPLOAD_SCHEMA)
+def update(spark: SparkSession, args: Namespace) -> None:
+    """Bring version 2 of the profile up to date for the clients that have new rows."""
+    summary = inputs.read_summary(spark, args.data)
+    _print_sizes(profile=update_profile(_uploads(spark, args), summary, args.base, args.since))
+
+
+def clients(spark: SparkSession, args: Namespace) -> None:
+    """Merge one filing day of the session summary into the client table and the audience sketches."""
+    filed = inputs.read_summary(spark, args.data).where(F.col("submission_date_s3") == args.day)
+    table = client_state_table(spark, args.base)
+    merge_load(table, f"day-{args.day}", filed)
+    add_to_sketches(sketch_table(spark, args.base), filed)
+    _print_sizes(clients=table.read())
+
+
+def stream(spark: SparkSession, args: Namespace) -> None:
+    """Run a streaming job on the files that arrive in a folder."""
+    job = _stream_job(spark, args)
     if args.every:
-        job.start(arrivals, every=args.every)
+        job.start(*job.follow(args.inbox), every=args.every)
         spark.streams.awaitAnyTermination()
     else:
-        job.catch_up(arrivals)
+        job.catch_up(*job.follow(args.inbox))
+        _print_sizes(**{job.name: job.read()})
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:
@@ -96,19 +147,25 @@ def run(spark: SparkSession, args: Namespace) -> None:
 
 
 def _uploads(spark: SparkSession, args: Namespace, day: str | None = None) -> DataFrame:
-    if args.store:
-        return PingStore(spark, args.store).fetch(day=day, app_name=BROWSER)
-    return inputs.read_uploads(spark, args.data)
+    return PingStore(spark, args.store).fetch(day=day) if args.store else inputs.read_uploads(spark, args.data)
 
 
 def _key(spark: SparkSession, args: Namespace) -> PartnerKey:
     return inputs.read_key_file(spark, args.key_file) if args.key_file else inputs.read_key(spark, args.data)
 
 
-def _ping_tables(args: Namespace) -> tuple:
+def _ping_tables(args: Namespace) -> tuple[PingTable, ...]:
     return tuple(table.with_max_files(args.max_files) for table in PING_TABLES)
 
 
+def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
+    if args.job == PingTableFeed.name:
+        return PingTableFeed(spark, args.base, _key(spark, args))
+    if args.job == SearchAttribution.name:
+        return SearchAttribution(spark, args.base, partner_countries(_uploads(spark, args), _key(spark, args)))
+    return STREAM_JOBS[args.job](spark, args.base)
+
+
 def _print_sizes(**tables: DataFrame) -> None:
     for name, rows in tables.items():
         print(f"{name}: {rows.count()} rows")
@@ -125,6 +182,11 @@ def _file_count(text: str) -> int | None:
     return SIZED_BY_DATA if text == "auto" else int(text)
 
 
+def _moment(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+
+
 def _parser() -> ArgumentParser:
     shared = {
         "--data": {"default": ".", "help": "folder of the input tables (default: the current one)"},
@@ -132,6 +194,7 @@ def _parser() -> ArgumentParser:
         "--key-file": {"help": "text file whose first line is the key, instead of DATA/id_key.parquet"},
         "--base": {"required": True, "help": "folder of the stored tables"},
         "--day": {"type": checked_day, "default": yesterday(), "help": "yyyyMMdd (default: yesterday, UTC)"},
+        "--since": {"type": _moment, "help": "look only for rows stored from this ISO time on (UTC unless it says)"},
         "--dry-run": {"action": "store_true", "help": "compute and count, but write no table"},
         "--out": {"help": "new folder to write the result to as Parquet (default: show its first rows)"},
     }
@@ -164,18 +227,24 @@ def _parser() -> ArgumentParser:
     options.add_argument("--last-day", type=checked_day)
     options.add_argument("--name", default="history", help="name under which finished days are noted")
 
-    command(late, *pings, "--key-file", max_files=SIZED_BY_DATA)
+    command(late, *pings, "--key-file", "--since", max_files=SIZED_BY_DATA)
+    command(verify, *pings, "--key-file", "--out")
+    command(erase, *pings, max_files=SIZED_BY_DATA)
     command(profile, "--data", "--base", "--dry-run", max_files=1)
+    command(update, *pings, "--since")
+    command(clients, "--data", "--base", "--day")
 
-    options = command(feed, "--data", "--key-file", "--base")
-    options.add_argument("--inbox", required=True, help="folder in which Parquet files of uploads arrive")
+    options = command(stream, *pings, "--key-file")
+    options.add_argument("job", choices=STREAM_JOBS, metavar="JOB", help="%(choices)s")
+    options.add_argument("--inbox", required=True, help="folder in which the job's input files arrive")
     options.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
 
     command(sql, "--base", "--out").add_argument("statement")
-    command(run, "--data", "--out").add_argument("job", choices=sorted(folder_jobs()), metavar="JOB", help="%(choices)s")
+    options = command(run, "--data", "--out")
+    options.add_argument("job", choices=sorted(folder_jobs()), metavar="JOB", help="%(choices)s")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
-    args.action(SparkSession.builder.appName("beaconframe").getOrCreate(), args)
+    args.action(job_session(), args)

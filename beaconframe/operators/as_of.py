@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from beaconframe.operators.skew import hot_keys
+from beaconframe.operators.skew import HotKeys
 from beaconframe.operators.timeline import time_slice
 from beaconframe.runtime import materialize
 
@@ -30,11 +30,11 @@ def totals_as_of(
         return merged.withColumn(value, latest).where("_is_fact").groupBy(key, *by, value).agg(*totals)
 
     moments = facts.select(key, time).unionByName(changes, allowMissingColumns=True)
-    hot = hot_keys(moments, key)
+    hot = HotKeys.find(moments, key)
     if not hot:
         return merged_totals(facts, changes, key)
 
-    is_hot = F.col(key).isin(hot)
+    is_hot = hot.include(key)
 
     def sliced(rows: DataFrame) -> DataFrame:
         return rows.where(is_hot).withColumn("_slice", time_slice(time))

@@ -7,8 +7,8 @@ about log n steps for a chain of n nodes, and no step adds to the number of edge
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beaconframe.operators.skew import hot_keys, salted_join
-from beaconframe.runtime import HOT_KEY_ROWS, materialize
+from beaconframe.operators.skew import HotKeys, salted_join
+from beaconframe.runtime import HOT_KEY_ROWS, materialize_as_table
 
 
 def component_roots(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -22,28 +22,28 @@ def component_roots(links: DataFrame, left: str, right: str) -> DataFrame:
 def _edges(rows: DataFrame, one: Column, other: Column) -> DataFrame:
     """Distinct edges that point from the greater node (child) to the lesser (parent)."""
     ends = F.greatest(one, other).alias("child"), F.least(one, other).alias("parent")
-    return materialize(rows.where(one != other).select(*ends).distinct())
+    return materialize_as_table(rows.where(one != other).select(*ends).distinct())
 
 
 def _least_parents(edges: DataFrame) -> DataFrame:
     return edges.groupBy("child").agg(F.min("parent").alias("least"))
 
 
-def _large_star(edges: DataFrame, hubs: list) -> DataFrame:
+def _large_star(edges: DataFrame, hubs: HotKeys) -> DataFrame:
     """Point each edge past its parent, to that parent's least parent."""
     above = _least_parents(edges).withColumnRenamed("child", "parent")
     joined = salted_join(edges, above, "parent", "left", hot=hubs)
     return joined.select("child", F.coalesce("least", "parent").alias("parent"))
 
 
-def _small_star(edges: DataFrame, hubs: list) -> DataFrame:
+def _small_star(edges: DataFrame, hubs: HotKeys) -> DataFrame:
     """Leave each child only its least parent, and hang its other parents under that one."""
     joined = salted_join(edges, _least_parents(edges), "child", hot=hubs)
     moved = F.when(F.col("parent") == F.col("least"), F.col("child")).otherwise(F.col("parent"))
     return _edges(joined, moved, F.col("least"))
 
 
-def _hubs_unless_done(edges: DataFrame) -> list | None:
+def _hubs_unless_done(edges: DataFrame) -> HotKeys | None:
     """The nodes with too many edges for one task, or None once every child has one edge only: to a root."""
     ends = edges.unpivot([], ["child", "parent"], "role", "node")
     is_unsettled = F.bool_or(F.col("role") == "child") & (F.count("*") > 1)
@@ -51,4 +51,4 @@ def _hubs_unless_done(edges: DataFrame) -> list | None:
     unsettled, most_edges = nodes.agg(F.bool_or("unsettled"), F.max("edges")).collect()[0]
     if not unsettled:
         return None
-    return hot_keys(ends, "node") if most_edges > HOT_KEY_ROWS.of(edges.sparkSession) else []
+    return HotKeys.find(ends, "node") if most_edges > HOT_KEY_ROWS.of(edges.sparkSession) else HotKeys()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beaconframe.operators.skew import Lookup, with_group_totals
-from beaconframe.runtime import LOCAL_CELLS, literal_table, materialize
+from beaconframe.runtime import LOCAL_CELLS, literal_table, materialize, materialize_as_table
 
 
 def raking_weights(units: DataFrame, in_sample: str, dimensions: Sequence[str], sweeps: int) -> DataFrame:
@@ -45,7 +45,7 @@ def _fit_on_spark(cells: DataFrame, dimensions: Sequence[str], sweeps: int) -> D
     factor = F.coalesce(F.try_divide(F.sum("population"), F.sum(F.col("sample") * F.col("weight"))), F.lit(1.0))
     cells = cells.withColumn("weight", F.lit(1.0))
     for dimension in list(dimensions) * sweeps:
-        keyed = materialize(cells.withColumn("_value", F.to_json(F.struct(dimension))))
+        keyed = materialize_as_table(cells.withColumn("_value", F.to_json(F.struct(dimension))))
         adjusted = with_group_totals(keyed, "_value", factor.alias("_factor"))
         cells = adjusted.withColumn("weight", F.col("weight") * F.col("_factor")).drop("_factor")
     return cells.select("_cell", "weight")

@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key, such as a cloned client, holds a large share of the rows."""
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,19 +12,32 @@ MAX_HOT_KEYS = 1000
 _BYTES_PER_CELL = 16
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of ``key`` that have too many rows for one task.
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys that have too many rows for one task.
 
-    Only the heaviest thousand are named. Any other holds under a thousandth of the rows and is
-    processed like an ordinary key.
+    They are held as hashes, so they may be of any type and length and no id ends up in a plan. An
+    ordinary key that shares a hash is merely treated with needless care.
     """
-    counts = rows.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias("_rows"))
-    heavy = counts.where(F.col("_rows") > HOT_KEY_ROWS.of(rows.sparkSession))
-    return [row[key] for row in heavy.orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS).collect()]
+
+    hashes: tuple[int, ...] = ()
+
+    @classmethod
+    def find(cls, rows: DataFrame, key: str) -> "HotKeys":
+        """Count the key column once. Any key beyond the heaviest thousand has under a thousandth of the rows."""
+        counts = rows.where(F.isnotnull(key)).groupBy(_hash_of(key).alias("hash")).count()
+        heavy = counts.where(F.col("count") > HOT_KEY_ROWS.of(rows.sparkSession))
+        return cls(tuple(row["hash"] for row in heavy.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()))
+
+    def __bool__(self) -> bool:
+        return bool(self.hashes)
+
+    def include(self, key: str) -> Column:
+        return _hash_of(key).isin(list(self.hashes))
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", hot: Sequence | None = None
+    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
     """A shuffle join (inner, left, semi or anti) that spreads the facts of hot and null keys.
 
@@ -32,9 +45,8 @@ def salted_join(
     a random number it is the same when a lost task is run again. Only the lookup rows of hot keys
     are copied, once per salt. Unless ``hot`` is given, the key column is read once to find them.
     """
-    hot = hot_keys(facts, key) if hot is None else hot
+    is_hot = (HotKeys.find(facts, key) if hot is None else hot).include(key)
     salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.col(key).isin(list(hot))
     salt = F.when(is_hot | F.isnull(key), F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     salted = facts.withColumn("_salt", salt).join(lookup.withColumn("_salt", every_salt), [key, "_salt"], how)
@@ -57,7 +69,8 @@ class Lookup:
         """Join with ``facts`` as the left side."""
         if self._is_small:
             return facts.join(F.broadcast(self.rows), self.key, how)
-        return salted_join(facts, self.rows, self.key, how)
+        # Without the hint, Spark would still broadcast the rows if its own estimate of them were low.
+        return salted_join(facts, self.rows.hint("merge"), self.key, how)
 
 
 def with_group_totals(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
@@ -65,6 +78,11 @@ def with_group_totals(rows: DataFrame, key: str, *aggregates: Column) -> DataFra
     return Lookup(rows.groupBy(key).agg(*aggregates), key).join(rows)
 
 
+def _hash_of(key: str) -> Column:
+    """Hashing the text makes equal numbers of different widths agree."""
+    return F.xxhash64(F.col(key).cast("string"))
+
+
 def _size_in_bytes(rows: DataFrame) -> int:
     """About how much memory the rows take in a hash table."""
     size = F.lit(_BYTES_PER_CELL * len(rows.columns)).cast("bigint")

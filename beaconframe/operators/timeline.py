@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from beaconframe.functions.days import MICROS_PER_MINUTE
 from beaconframe.operators.running import MAX, MIN, Fold, with_running
-from beaconframe.operators.skew import hot_keys
+from beaconframe.operators.skew import HotKeys
 from beaconframe.runtime import materialize
 
 _SLICE_MICROS = 10 * MICROS_PER_MINUTE
@@ -37,10 +37,10 @@ class Timeline:
     @classmethod
     def of(cls, events: DataFrame, key: str, order: Sequence[str]) -> "Timeline":
         events = materialize(events)
-        hot = hot_keys(events, key)
+        hot = HotKeys.find(events, key)
         if not hot:
             return cls(key, tuple(order), events, None)
-        is_hot = F.col(key).isin(hot)
+        is_hot = hot.include(key)
         return cls(key, tuple(order), events.where(~is_hot), events.where(is_hot))
 
     def greatest_before(self, name: str, value: Column) -> "Timeline":

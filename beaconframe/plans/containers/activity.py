@@ -62,14 +62,8 @@ def feature_use(uploads: DataFrame) -> DataFrame:
 def moves_between_containers(uploads: DataFrame) -> DataFrame:
     """Consecutive tab openings of a user without a long pause, by the containers they were in."""
     columns = [fields.CONTAINER_USER, fields.CREATED, fields.CONTAINER_ID.named("container")]
-    openings = (
-        select_pings(uploads, [CONTAINER], columns)
-        .where(F.col("event") == labels.OPEN_TAB)
-        .select("uuid", "created", "container")
-        .dropna()
-        .distinct()
-    )
-    timeline = Timeline.of(openings, "uuid", ["created", "container"])
+    openings = select_pings(uploads, [CONTAINER.only(labels.OPEN_TAB)], columns).select("uuid", "created", "container")
+    timeline = Timeline.of(openings.dropna().distinct(), "uuid", ["created", "container"])
     pause = F.unix_micros("created") - F.unix_micros("previous.created")
     return (
         timeline.greatest_before("previous", F.struct("created", "container"))

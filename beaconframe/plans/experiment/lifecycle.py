@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beaconframe.catalog import fields, labels
-from beaconframe.catalog.kinds import ADDON, EXPERIMENT, SEARCH_KINDS, client_pings
+from beaconframe.catalog.kinds import ADDON, EXPERIMENT, client_pings
 from beaconframe.functions.days import format_day, monday_of, parse_day, utc_date
 from beaconframe.operators.timeline import Timeline
 from beaconframe.plans.profile.enrollment import participants, search_events
@@ -25,11 +25,9 @@ def funnel(uploads: DataFrame) -> DataFrame:
     An event reaches its step if an earlier one reached the step before. Events with equal times are
     ordered by step, so that they count as in order.
     """
-    event = F.col("event")
-    step = F.when(ADDON.matches() & (event == labels.ENABLED), 0)
-    for number, label in enumerate(FUNNEL_STEPS.values(), start=1):
-        step = step.when(EXPERIMENT.matches() & (event == label), number)
-    marks = client_pings(uploads, SEARCH_KINDS, [fields.CREATED]).select("client_id", "created", step.alias("step"))
+    kinds = [ADDON.only(labels.ENABLED), EXPERIMENT.only(*FUNNEL_STEPS.values())]
+    step = F.array_position(F.lit(list(FUNNEL_STEPS.values())), F.col("event"))
+    marks = client_pings(uploads, kinds, [fields.CREATED]).select("client_id", "created", step.alias("step"))
 
     timeline = Timeline.of(marks.dropna().distinct(), "client_id", ["created", "step"])
     is_start = reached = F.col("step") == 0

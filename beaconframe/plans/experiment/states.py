@@ -18,7 +18,7 @@ NO_STATE = "none"
 
 def switch_pings(uploads: DataFrame, columns: Sequence[ColumnSpec] = ()) -> DataFrame:
     """The add-on pings with a client that switch the experiment on or off."""
-    return client_pings(uploads, [ADDON], columns).where(F.col("event").isin(labels.ENABLED, labels.DISABLED))
+    return client_pings(uploads, [ADDON.only(labels.ENABLED, labels.DISABLED)], columns)
 
 
 def _states_by(switches: DataFrame, time: str) -> DataFrame:

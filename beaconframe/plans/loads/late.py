@@ -1,5 +1,7 @@
 """Catch up on pings that reached the store after their day had been loaded."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,14 +20,16 @@ def stored_after_its_day() -> Column:
 
 
 def rerun_late_days(
-    table: PingTable, uploads: DataFrame, base: str, key: PartnerKey | None = None, late: Column | None = None
+    table: PingTable, uploads: DataFrame, base: str, key: PartnerKey | None = None, since: datetime | None = None
 ) -> list[str]:
     """Load again, whole, each day that has a late ping for this table, and return those days.
 
-    ``late`` tells which uploads the earlier loads missed. By default these are all that were stored
-    after their day had ended; a schedule narrows that to those stored since its previous run.
+    A ping is late if it was stored after its day had ended. A schedule passes the start of its
+    previous run as ``since``, so that it doesn't redo days that have already caught up.
     """
-    missed = uploads.where(stored_after_its_day() if late is None else late)
+    missed = uploads.where(stored_after_its_day())
+    if since is not None:
+        missed = missed.where(F.col("stored_at") >= F.lit(since))
     days = distinct_days(select_pings(missed, [table.kind]))
     if days:
         load_days(table, uploads, base, key, days)

@@ -18,14 +18,14 @@ from beaconframe.plans.profile.events import EVENT_COUNTERS, pairs_by_client_day
 from beaconframe.plans.profile.sessions import (
     BASELINE_DAYS,
     CLIENT_DAY,
-    SESSION_COLUMNS,
     recent_sessions,
     searches_by_engine,
     sessions_around_first_use,
+    summary_by_filing_day,
     usage_by_client_day,
 )
 from beaconframe.runtime import as_struct, materialize, scratch_folder
-from beaconframe.sinks.tables import SIZED_BY_DATA, DayTable, WholeTable, table_path
+from beaconframe.sinks.tables import SIZED_BY_DATA, WholeTable, table_path
 from beaconframe.sources.inputs import read_key, read_summary, read_uploads
 
 PROFILE_NAME = "partner_profile_daily"
@@ -139,11 +139,8 @@ def profile_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_one_day_trial(spark: SparkSession, folder: str, day: str = TRIAL_DAY) -> DataFrame:
     """A cheap, unsaved try of the profile, which reads one folder of a summary stored by filing day."""
-    summary = read_summary(spark, folder).select(*SESSION_COLUMNS, "submission_date_s3")
-    by_day = DayTable(spark, scratch_folder(spark, "summary"), summary.schema, "submission_date_s3")
-    by_day.write(summary, SIZED_BY_DATA)
     events = profile_events(read_uploads(spark, folder), read_key(spark, folder))
-    return with_listed_searches(build_profile(events, by_day.read_day(day)))
+    return with_listed_searches(build_profile(events, summary_by_filing_day(spark, folder).read_day(day)))
 
 
 def profile_count_checks(spark: SparkSession, folder: str, day: str = TRIAL_DAY) -> DataFrame:

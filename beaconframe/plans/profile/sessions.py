@@ -1,6 +1,7 @@
 """Browser usage per client and day, from the session summary."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,9 @@ from beaconframe.functions.days import is_valid_day, parse_day
 from beaconframe.functions.usage import commonest_flag, hours, row_searches, search_entries, total
 from beaconframe.operators.skew import Lookup
 from beaconframe.plans.profile.enrollment import participants, search_events
-from beaconframe.sources.inputs import read_summary, read_uploads
+from beaconframe.runtime import scratch_folder
+from beaconframe.sinks.tables import SIZED_BY_DATA, DayTable
+from beaconframe.sources.inputs import input_path, read_summary, read_uploads
 
 CLIENT_DAY = ["client_id", "submission_date"]
 SESSION_COLUMNS = (
@@ -31,6 +34,17 @@ def recent_sessions(summary: DataFrame, filed_after: str = FILED_AFTER) -> DataF
     return summary.where(F.col("submission_date_s3") > filed_after).select(*SESSION_COLUMNS)
 
 
+def summary_by_filing_day(spark: SparkSession, data_folder: str) -> DayTable:
+    """The summary with one folder per filing day: where it lies if it has them, or else as a copy that does."""
+    summary = read_summary(spark, data_folder).select(*SESSION_COLUMNS, "submission_date_s3")
+    table = DayTable(spark, input_path(data_folder, "main_summary"), summary.schema, "submission_date_s3")
+    if table.days():
+        return table
+    copy = replace(table, path=scratch_folder(spark, "summary"))
+    copy.write(summary, SIZED_BY_DATA)
+    return copy
+
+
 def dated_sessions(summary: DataFrame) -> DataFrame:
     """The rows that have a client and a valid day, with that day as the date ``day``."""
     usable = summary.where(F.isnotnull("client_id") & is_valid_day("submission_date"))

@@ -1,14 +1,18 @@
 """Keep a stored profile current by recomputing only the clients that have new rows."""
 
+import uuid
+from collections.abc import Sequence
 from datetime import datetime, timezone
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beaconframe.operators.skew import Lookup
 from beaconframe.plans.profile.build import PROFILE_NAME, PROFILE_SCHEMA, build_profile, profile_events
+from beaconframe.plans.profile.enrollment import search_events, stored_search_events
 from beaconframe.plans.profile.sessions import recent_sessions
-from beaconframe.runtime import materialize, scratch_folder
+from beaconframe.runtime import scratch_folder
 from beaconframe.sinks.keyed import KeyedTable
 from beaconframe.sinks.tables import table_path
 from beaconframe.sources.inputs import read_key, read_summary, read_uploads
@@ -22,20 +26,43 @@ def updatable_profile_table(spark: SparkSession, base: str) -> KeyedTable:
     return KeyedTable(spark, table_path(base, PROFILE_NAME, version=2), PROFILE_SCHEMA, tuple(PROFILE_KEY))
 
 
-def merge_arrivals(table: KeyedTable, label: str, events: DataFrame, summary: DataFrame, is_new: Column) -> None:
-    """Merge in the effect of the rows of ``events`` and ``summary`` for which ``is_new`` holds.
+def merge_arrivals(
+    table: KeyedTable, label: str, events: DataFrame, summary: DataFrame, arrivals: Sequence[DataFrame]
+) -> None:
+    """Recompute, from all ``events`` and ``summary`` rows, the clients that occur in ``arrivals``.
 
     The unit is the client, not the day: one new ping can move a client's first use, and with it
-    bring in or push out any number of its earlier days.
+    bring in or push out any number of its earlier days. Only rows that come out different are written.
     """
     if table.has(label):
         return
-    arrivals = events.where(is_new).select("client_id").union(summary.where(is_new).select("client_id"))
-    affected = Lookup(arrivals.dropna().distinct(), "client_id")
+    clients = reduce(DataFrame.union, (rows.select("client_id") for rows in arrivals))
+    affected = Lookup(clients.dropna().distinct(), "client_id")
     # Summary rows enter the profile only through their client's events, so one filter covers both.
-    rebuilt = materialize(build_profile(affected.join(events, "left_semi"), recent_sessions(summary)))
-    stored_keys = affected.join(table.read().select(PROFILE_KEY), "left_semi")
-    table.upsert(label, rebuilt, deleted=stored_keys.join(rebuilt, PROFILE_KEY, "left_anti"))
+    rebuilt = build_profile(affected.join(events, "left_semi"), recent_sessions(summary))
+
+    # Maps can't be compared, but their entries can, and those are stored in order.
+    content = F.struct(*rebuilt.drop(*PROFILE_KEY, "search_counts").columns, F.map_entries("search_counts"))
+    stored = affected.join(table.read(), "left_semi").select(*PROFILE_KEY, content.alias("old"))
+    compared = rebuilt.withColumn("stays", F.lit(True)).join(stored, PROFILE_KEY, "full")
+    is_gone = F.isnull("stays")
+    table.upsert(label, compared.where(is_gone | ~content.eqNullSafe(F.col("old"))), deleted=is_gone)
+
+
+def update_profile(uploads: DataFrame, summary: DataFrame, base: str, since: datetime | None = None) -> DataFrame:
+    """Merge in what was stored ``since`` a time, by default ever, and return the current profile.
+
+    Run it after the loads: history is taken from the stored ping tables, and only new uploads are parsed.
+    """
+    spark = summary.sparkSession
+    table, events = updatable_profile_table(spark, base), stored_search_events(spark, base)
+    if since is None:
+        arrivals = [events, table.read()]
+    else:
+        is_new = F.col("stored_at") >= F.lit(since)
+        arrivals = [search_events(uploads.where(is_new)), summary.where(is_new)]
+    merge_arrivals(table, f"update-{uuid.uuid4().hex}", events, summary, arrivals)
+    return table.read()
 
 
 def profile_daily_upsert(spark: SparkSession, folder: str, first_build_at: datetime = FIRST_BUILD_AT) -> DataFrame:
@@ -47,7 +74,7 @@ def profile_daily_upsert(spark: SparkSession, folder: str, first_build_at: datet
     table = updatable_profile_table(spark, scratch_folder(spark, "profile"))
     table.upsert("first-build", build_profile(events.where(~is_new), recent_sessions(summary.where(~is_new))))
     first_keys = table.read().select(*PROFILE_KEY, F.lit(False).alias("is_new"))
-    merge_arrivals(table, "later-arrivals", events, summary, is_new)
+    merge_arrivals(table, "later-arrivals", events, summary, [events.where(is_new), summary.where(is_new)])
 
     searches = F.aggregate(F.map_values("search_counts"), F.lit(0).cast("bigint"), lambda total, n: total + n)
     return (

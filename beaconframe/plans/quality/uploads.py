@@ -11,19 +11,19 @@ from beaconframe.catalog import fields
 from beaconframe.catalog.kinds import EXPERIMENT_DOC_TYPES
 from beaconframe.catalog.tables import CONTAINER_TABLE
 from beaconframe.functions.text import nulls_last
-from beaconframe.operators.conversion import ANY, LONG, ColumnSpec, read_json_fields
+from beaconframe.operators.conversion import ANY, BOOLEAN, LIST, LONG, OBJECT, ColumnSpec, read_json_fields
 from beaconframe.plans.loads.daily import replace_upload_days
 from beaconframe.runtime import scratch_folder
 from beaconframe.sinks.tables import SIZED_BY_DATA, DayTable
 from beaconframe.sources import folders
 from beaconframe.sources.inputs import read_uploads
 
-# The fields whose JSON type is checked, with Spark's name for the type that they must have.
+# The fields whose JSON type is checked, with the type that they must have.
 CHECKED_TYPES = {
-    fields.TELEMETRY_ENABLED.path: "BOOLEAN",
-    fields.ACTIVE_ADDONS_PATH: "OBJECT",
-    fields.EVENTS_PATH: "ARRAY",
-    **{column.path: "BIGINT" for column in CONTAINER_TABLE.columns if column.data_type == LONG},
+    fields.TELEMETRY_ENABLED.path: BOOLEAN,
+    fields.ACTIVE_ADDONS_PATH: OBJECT,
+    fields.EVENTS_PATH: LIST,
+    **{column.path: LONG for column in CONTAINER_TABLE.columns if column.data_type == LONG},
 }
 
 
@@ -37,7 +37,13 @@ def with_faults(uploads: DataFrame) -> DataFrame:
     untyped = [ColumnSpec(f"_value{number}", path, ANY) for number, path in enumerate(CHECKED_TYPES)]
 
     def has_wrong_type(value: ColumnSpec) -> Column:
-        return ~F.substring_index(F.schema_of_variant(value.name), "<", 1).isin("VOID", CHECKED_TYPES[value.path])
+        found, wanted = F.col(value.name), CHECKED_TYPES[value.path]
+        # A cast would accept "3" as a number, and asking for the schema would walk a whole object.
+        if wanted in (LIST, OBJECT):
+            differs = found.try_cast(wanted).isNull()
+        else:
+            differs = F.schema_of_variant(found) != wanted.simpleString().upper()
+        return found.isNotNull() & ~F.is_variant_null(found) & differs
 
     faults = {
         "bad_created": F.isnull("created"),

@@ -55,26 +55,25 @@ def default_switches(summary: DataFrame, first_uses: DataFrame) -> DataFrame:
 def visits_by_default(uploads: DataFrame, summary: DataFrame, max_age_days: int = 14) -> DataFrame:
     """Visits to search pages by visited engine and the client's last known default, if that is recent.
 
-    Each known default holds until the client's next one or until it is too old. These periods don't
-    overlap, so a visit matches at most one.
+    Both sides are reduced to a client's days and then merged in order, defaults first within a day,
+    so that each visit finds its default by looking back.
     """
     visits = (
         client_pings(uploads, [EXPERIMENT], [fields.CONTENT_SEARCH])
-        .groupBy("client_id", parse_day("submission_date").alias("visit_day"), "content_search_engine")
-        .agg(F.count("*").alias("pings"))
+        .select("client_id", parse_day("submission_date").alias("day"), "content_search_engine")
         .dropna()
+        .groupBy("client_id", "day", "content_search_engine")
+        .agg(F.count("*").alias("pings"))
     )
-    next_day = F.lead("day").over(Window.partitionBy("client_id").orderBy("day"))
-    defaults = daily_defaults(summary).select(
-        F.col("client_id").alias("holder"),
-        F.col("engine").alias("search_default"),
-        F.col("day").alias("since"),
-        F.least(F.date_sub(next_day, 1), F.date_add("day", max_age_days)).alias("until"),
-    )
-    holds = (F.col("client_id") == F.col("holder")) & F.col("visit_day").between(F.col("since"), F.col("until"))
+    in_order = Window.partitionBy("client_id").orderBy("day", F.asc_nulls_last("engine"))
+    known = F.when(F.isnotnull("engine"), F.struct("day", "engine"))
+    last_known = F.last(known, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    recent_default = F.when(F.datediff("day", "known.day") <= max_age_days, F.col("known.engine"))
     return (
-        visits.join(defaults, holds, "left")
-        .groupBy("search_default", "content_search_engine")
+        visits.unionByName(daily_defaults(summary), allowMissingColumns=True)
+        .withColumn("known", last_known)
+        .where(F.isnotnull("pings"))
+        .groupBy(recent_default.alias("search_default"), "content_search_engine")
         .agg(F.sum("pings").alias("ping_count"), F.count_distinct("client_id").alias("client_count"))
         .withColumn("share", share_within("ping_count", "search_default"))
     )

@@ -4,12 +4,20 @@ from pyspark.sql import SparkSession
 
 from beaconframe.catalog.tables import PING_TABLES, SEARCH_TABLE
 from beaconframe.plans.profile.build import PROFILE_NAME, profile_table
+from beaconframe.plans.profile.update import updatable_profile_table
+from beaconframe.plans.usage.audience import sketch_table
+from beaconframe.plans.usage.client_state import client_state_table
 
 
 def register_stored_tables(spark: SparkSession, base: str) -> list[str]:
     """Create a temporary view of each table under ``base``, named like its folder, and return the names."""
     tables = {table.name: table.stored(spark, base) for table in (*PING_TABLES, SEARCH_TABLE)}
-    tables[PROFILE_NAME] = profile_table(spark, base)
+    tables |= {
+        PROFILE_NAME: profile_table(spark, base),
+        f"{PROFILE_NAME}_v2": updatable_profile_table(spark, base),
+        "client_state": client_state_table(spark, base),
+        "active_client_sketches": sketch_table(spark, base),
+    }
     for name, table in tables.items():
         table.read().createOrReplaceTempView(name)
     return list(tables)

@@ -58,6 +58,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """``materialize`` for the steps of a loop, at the price of a Parquet write.
+
+    A checkpoint inherits its plan's size estimate, which every self-join squares. After a dozen
+    steps that number has millions of digits and planning stalls. A table is measured afresh.
+    """
+    path = scratch_folder(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch a small control table, and fail instead of truncating it if it is not small."""
     fetched = rows.limit(limit + 1).collect()

@@ -1,5 +1,6 @@
-"""A Spark session for one machine. On a cluster, spark-submit supplies the session and its settings."""
+"""Spark sessions. On a cluster, spark-submit supplies the settings; on one machine, this module does."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -26,3 +27,11 @@ LOCAL_SETTINGS = {
 def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
     builder = SparkSession.builder.appName("beaconframe").master(f"local[{cores}]")
     return builder.config(map={**LOCAL_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def job_session() -> SparkSession:
+    """The session that is running or that spark-submit has prepared, or else a local one."""
+    if active := SparkSession.getActiveSession():
+        return active
+    is_submitted = "PYSPARK_GATEWAY_PORT" in os.environ
+    return SparkSession.builder.getOrCreate() if is_submitted else local_session()

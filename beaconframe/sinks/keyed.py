@@ -4,7 +4,7 @@ import re
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beaconframe.runtime import as_struct, empty_table
@@ -41,8 +41,8 @@ class KeyedTable:
         """Whether the upsert with this label is in the table."""
         return any(commit.label == label and self._is_complete(commit) for commit in self._commits())
 
-    def upsert(self, label: str, rows: DataFrame, deleted: DataFrame | None = None) -> bool:
-        """Store ``rows`` and remove the keys in ``deleted``; no key may occur twice among them.
+    def upsert(self, label: str, rows: DataFrame, deleted: Column | bool = False) -> bool:
+        """Store ``rows``, which have distinct keys; where ``deleted`` holds, remove the row's key instead.
 
         ``label`` names the change. One that is already stored is skipped and gives False, which
         makes retries harmless.
@@ -51,10 +51,7 @@ class KeyedTable:
             raise ValueError(f"a label consists of letters, digits, '_', '.' and '-', unlike {label!r}")
         if self.has(label):
             return False
-        change = rows.to(as_struct(self.schema)).withColumn("_deleted", F.lit(False))
-        if deleted is not None:
-            removals = deleted.select(*self.keys, F.lit(True).alias("_deleted"))
-            change = change.unionByName(removals, allowMissingColumns=True)
+        change = rows.withColumn("_deleted", F.lit(deleted)).to(as_struct(f"{self.schema}, _deleted boolean"))
         self._commit("change", label, change)
         if len(self._current()) > self.max_changes:
             self._commit("snapshot", label, self.read().withColumn("_deleted", F.lit(False)))

@@ -1,4 +1,4 @@
-"""Folder listings on any Hadoop file system, and the names Spark gives to partition folders."""
+"""Listing and reading folders on any Hadoop file system, including Spark's partition folders."""
 
 from urllib.parse import unquote
 
@@ -36,7 +36,10 @@ def children(spark: SparkSession, path: str) -> list[str]:
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    # Joined on the JVM side, a listing takes one call from Python instead of three per entry.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return sorted(child.rpartition("/")[2] for child in listing.split("\0") if child)
 
 
 def partitions(spark: SparkSession, path: str, column: str) -> dict[str, str]:
@@ -49,6 +52,11 @@ def partitions(spark: SparkSession, path: str, column: str) -> dict[str, str]:
     return found
 
 
+def stream_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Follow a folder in which Parquet files arrive."""
+    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(path)
+
+
 def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a job's output with a declared schema; a table never written to has no rows."""
     return spark.read.schema(schema).parquet(path) if exists(spark, path) else empty_table(spark, schema)

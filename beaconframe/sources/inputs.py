@@ -27,8 +27,12 @@ COLUMN_SPEC_SCHEMA = """
 KEY_LINE_SCHEMA = "line_no bigint, line_text string"
 
 
+def input_path(folder: str, table: str) -> str:
+    return f"{folder}/{table}.parquet"
+
+
 def _read(spark: SparkSession, folder: str, table: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{folder}/{table}.parquet")
+    return spark.read.schema(schema).parquet(input_path(folder, table))
 
 
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:

@@ -78,9 +78,12 @@ class InstallConfirmations(KeyedStreamJob):
     schema = "client_id string, enabled_at timestamp, confirmations bigint, first_confirmed_at timestamp"
     keys = ("client_id", "enabled_at")
 
+    def follow(self, inbox: str) -> list[DataFrame]:
+        return [*super().follow(inbox), *super().follow(inbox)]
+
     def writers(self, addon_uploads: DataFrame, experiment_uploads: DataFrame) -> dict[str, DataStreamWriter]:
-        enablings = client_pings(addon_uploads, [ADDON]).where(F.col("event") == labels.ENABLED)
-        confirmations = client_pings(experiment_uploads, [EXPERIMENT]).where(F.col("event").isin(*CONFIRMING_EVENTS))
+        enablings = client_pings(addon_uploads, [ADDON.only(labels.ENABLED)])
+        confirmations = client_pings(experiment_uploads, [EXPERIMENT.only(*CONFIRMING_EVENTS)])
         signals = enablings.unionByName(confirmations).select(
             "kind", "client_id", "document_id", F.unix_micros("stored_at").alias("at")
         )
@@ -117,4 +120,4 @@ def stream_install_confirmation(spark: SparkSession, folder: str) -> DataFrame:
     """Match the add-on stream with the experiment stream, and list every enabling with its confirmations."""
     uploads = read_uploads(spark, folder)
     job = InstallConfirmations(spark, scratch_folder(spark, "stream"))
-    return replay(job, uploads, in_stored_order(uploads), streams=2)
+    return replay(job, uploads, in_stored_order(uploads))

@@ -9,6 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from beaconframe.runtime import session_settings
 from beaconframe.sinks.keyed import KeyedTable
 from beaconframe.sinks.tables import table_path
+from beaconframe.sources.folders import stream_parquet
+from beaconframe.sources.inputs import UPLOAD_SCHEMA
 
 STREAM_SETTINGS = {
     # State lives on the executors' disks instead of their heaps, and a batch uploads only its changes.
@@ -16,6 +18,8 @@ STREAM_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+    # Keeping a count of the state's rows would cost a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
     # A busy user's pings are merged into sessions before the shuffle, not after it in one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": True,
     # No job's result waits for the watermark, so expired state can wait for the next batch of data.
@@ -32,6 +36,10 @@ class StreamJob(ABC):
         self.spark = spark
         self.base = base
 
+    def follow(self, inbox: str) -> list[DataFrame]:
+        """The job's input streams over a folder in which files arrive. Most jobs read Parquet uploads."""
+        return [stream_parquet(self.spark, inbox, UPLOAD_SCHEMA)]
+
     @abstractmethod
     def writers(self, *arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         """The job's outputs by name, ready to be started."""

@@ -13,7 +13,9 @@ from beaconframe.plans.experiment.states import switch_pings
 from beaconframe.plans.profile.sessions import dated_sessions, usage_totals, with_usage_figures
 from beaconframe.plans.search.uses import box_uses
 from beaconframe.runtime import scratch_folder
-from beaconframe.sources.inputs import read_export_cells, read_key, read_summary, read_uploads
+from beaconframe.sources.folders import stream_parquet
+from beaconframe.sources.inputs import SUMMARY_SCHEMA, read_export_cells, read_key, read_summary, read_uploads
+from beaconframe.sources.search_export import stream_export_csv
 from beaconframe.streaming.job import KeyedStreamJob
 from beaconframe.streaming.replay import in_any_order, replay, replay_export
 
@@ -52,6 +54,9 @@ class ClientDayUsage(KeyedStreamJob):
     """
     keys = ("client_id", "date")
 
+    def follow(self, inbox: str) -> list[DataFrame]:
+        return [stream_parquet(self.spark, inbox, SUMMARY_SCHEMA)]
+
     def writers(self, summary: DataFrame) -> dict[str, DataStreamWriter]:
         days = dated_sessions(summary).groupBy("client_id", F.col("submission_date").alias("date")).agg(*usage_totals())
         return {"days": self.upserting(with_usage_figures(days))}
@@ -68,6 +73,9 @@ class SearchAttribution(KeyedStreamJob):
         super().__init__(spark, base)
         self.countries = Lookup(countries.withColumn("known", F.lit(True)), "partner_client_id")
 
+    def follow(self, inbox: str) -> list[DataFrame]:
+        return [stream_export_csv(self.spark, inbox)]
+
     def writers(self, cells: DataFrame) -> dict[str, DataStreamWriter]:
         uses = box_uses(cells).select("date", "partner_client_id", "is_search")
         return {"totals": uses.writeStream.foreachBatch(self.add_batch)}

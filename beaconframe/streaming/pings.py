@@ -15,7 +15,7 @@ from beaconframe.runtime import scratch_folder
 from beaconframe.sources import folders
 from beaconframe.sources.inputs import UPLOAD_SCHEMA, read_key, read_uploads
 from beaconframe.streaming.job import StreamJob, appending
-from beaconframe.streaming.replay import in_any_order, replay
+from beaconframe.streaming.replay import in_any_order, in_stored_order, replay
 
 DOCUMENT_KEY = ["document_id", "doc_type", "app_name"]
 

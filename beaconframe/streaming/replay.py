@@ -1,24 +1,16 @@
-"""Feed stored history through a streaming job, to start its tables or to try out a change."""
+"""Feed stored history through a streaming job, with restarts, to try out a change before it goes live."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from beaconframe.runtime import scratch_folder
 from beaconframe.sources import folders
-from beaconframe.sources.search_export import stream_export_csv, write_export_csv
+from beaconframe.sources.search_export import write_export_csv
 from beaconframe.streaming.job import StreamJob
 
 BATCHES = 3
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Follow a folder in which Parquet files arrive."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(path)
-
-
 def in_any_order(*columns: str, batches: int = BATCHES) -> Column:
     """Batch numbers that scatter rows regardless of their time, the hardest order for a job."""
     return F.pmod(F.xxhash64(*(columns or ("document_id", "stored_at"))), F.lit(batches))
@@ -31,29 +23,25 @@ def in_stored_order(rows: DataFrame, batches: int = BATCHES) -> Column:
     return sum(((stored > bound).cast("int") for bound in (bounds or [])[:-1]), F.lit(0))
 
 
-def replay(job: StreamJob, rows: DataFrame, batch: Column, streams: int = 1) -> DataFrame:
+def replay(job: StreamJob, rows: DataFrame, batch: Column) -> DataFrame:
     """Deliver all rows, unchanged, as Parquet files, and return the job's result."""
-    waiting, inbox = _new_folders(job.spark)
+    waiting = scratch_folder(job.spark, "waiting")
     rows.withColumn("batch", batch).write.partitionBy("batch").parquet(waiting)
-    return _deliver(job, waiting, inbox, [stream_parquet(job.spark, inbox, rows.schema) for _ in range(streams)])
+    return _deliver(job, waiting)
 
 
 def replay_export(job: StreamJob, cells: DataFrame, batch: Column) -> DataFrame:
     """Deliver the export's rows as CSV files, and return the job's result."""
-    waiting, inbox = _new_folders(job.spark)
+    waiting = scratch_folder(job.spark, "waiting")
     write_export_csv(cells.withColumn("batch", batch), waiting, "batch")
-    return _deliver(job, waiting, inbox, [stream_export_csv(job.spark, inbox)])
-
-
-def _new_folders(spark: SparkSession) -> tuple[str, str]:
-    folder = scratch_folder(spark, "replay")
-    folders.create(spark, f"{folder}/inbox")
-    return f"{folder}/waiting", f"{folder}/inbox"
+    return _deliver(job, waiting)
 
 
-def _deliver(job: StreamJob, waiting: str, inbox: str, arrivals: Sequence[DataFrame]) -> DataFrame:
+def _deliver(job: StreamJob, waiting: str) -> DataFrame:
     """The job is stopped while a batch's files are moved in, so it never sees half a delivery."""
-    batches = folders.partitions(job.spark, waiting, "batch")
+    inbox = scratch_folder(job.spark, "inbox")
+    folders.create(job.spark, inbox)
+    arrivals, batches = job.follow(inbox), folders.partitions(job.spark, waiting, "batch")
     for number in sorted(batches, key=int):
         folders.rename(job.spark, batches[number], f"{inbox}/{number}")
         job.catch_up(*arrivals)

@@ -7,6 +7,7 @@ import pytest
 from beaconframe.runtime import BROADCAST_BYTES, HOT_KEY_ROWS
 from beaconframe.session import local_session
 from tests.support.awkward import write_awkward_folder
+from tests.support.compare import plan_of
 from tests.support.plain import PlainData
 from tests.support.rows import write_folder
 
@@ -56,9 +57,10 @@ def job_runs(request, spark, data_folders):
 
     def run(job, data):
         session = _new_session(spark, LARGE_DATA_LIMITS if data == "awkward" else {})
-        return job(session, data_folders[data]).toArrow()
+        rows = job(session, data_folders[data])
+        return rows, rows.toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if "result" in item.fixturenames]
+    cases = [item.callspec.params for item in request.session.items if "job_runs" in item.fixturenames]
     pool = ThreadPoolExecutor(max_workers=5)
     yield {key: pool.submit(run, *key) for key in dict.fromkeys((case["job"], case["data"]) for case in cases)}
     pool.shutdown(cancel_futures=True)
@@ -67,7 +69,13 @@ def job_runs(request, spark, data_folders):
 @pytest.fixture
 def result(job_runs, job, data):
     """What ``job`` returns for the folder named ``data``, as an Arrow table."""
-    return job_runs[job, data].result()
+    return job_runs[job, data].result()[1]
+
+
+@pytest.fixture
+def plan(job_runs, job, data):
+    """The physical plan that gave that result."""
+    return plan_of(job_runs[job, data].result()[0])
 
 
 @pytest.fixture(scope="session")

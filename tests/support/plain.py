@@ -114,7 +114,8 @@ class PlainData:
     @cached_property
     def dated_sessions(self) -> dict[str, list]:
         """By client."""
-        return grouped((row for row in self.sessions if row.day and row.client_id is not None), lambda row: row.client_id)
+        dated = (row for row in self.sessions if row.day and row.client_id is not None)
+        return grouped(dated, lambda row: row.client_id)
 
     def total_between(self, client: str, measure: str, start: date, first: int, last: int) -> int:
         """A client's seconds or searches from ``first`` to ``last`` days after ``start``."""

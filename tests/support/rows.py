@@ -71,6 +71,10 @@ def container_ping(user: str | None = "u", event: str | None = "open-tab", count
     return _ping("testpilottest", "a", payload, **options)
 
 
+def setting_ping(client: str = "a", enabled: bool = True, **columns) -> dict:
+    return upload({"clientId": client, "environment": {"settings": {"telemetryEnabled": enabled}}}, "survey", **columns)
+
+
 def session(client: str | None = "a", day: str | None = DAY, searches: Sequence | None = None, **columns) -> dict:
     return {
         "document_id": f"report-{next(_numbers)}",

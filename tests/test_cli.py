@@ -1,4 +1,4 @@
-"""The commands, in the order in which a day's schedule would run them."""
+"""The commands, in the order in which a schedule would run them."""
 
 from datetime import timedelta
 from pathlib import Path
@@ -9,18 +9,21 @@ from beaconframe.cli import main
 from beaconframe.sources.inputs import read_export_cells, read_uploads
 from beaconframe.sources.ping_store import PingStore
 from beaconframe.sources.search_export import write_export_csv
+from tests.support import rows
 from tests.support.cipher import KEY, encrypt
-from tests.support.rows import DAY, NOON, addon_ping, column_spec, container_ping, experiment_ping, session, write_folder
+from tests.support.rows import DAY, NOON
+
+PINGS = [rows.addon_ping(), rows.container_ping(stored_at=NOON + timedelta(days=1))]
 
 
 @pytest.fixture
 def folder(spark, tmp_path):
-    return write_folder(
+    return rows.write_folder(
         tmp_path / "data",
-        pings=[addon_ping(), experiment_ping(session=encrypt("install|1")), container_ping(stored_at=NOON + timedelta(days=1))],
-        main_summary=[session(subsession_length=7200)],
+        pings=[*PINGS, rows.experiment_ping(session=encrypt("install|1"))],
+        main_summary=[rows.session(subsession_length=7200)],
         search_export=[{"udid": "install|1"}],
-        column_specs=[column_spec("users", "user", "payload/payload/uuid", test="@testpilot-containers")],
+        column_specs=[rows.column_spec("users", "user", "payload/payload/uuid", test="@testpilot-containers")],
     )
 
 
@@ -46,20 +49,42 @@ def test_a_day_from_the_ping_store_to_a_query_on_the_profile(spark, folder, base
     assert run("containers", *one_day) == "containers: 1 rows\n"
     assert run("declared", *one_day, "--data", folder) == "users: 1 rows\n"
     assert run("profile", "--data", folder, "--base", base) == "profile: 1 rows\n"
-    statement = "SELECT session_hours FROM partner_profile_daily JOIN partner_search ON partner_client_id = client_id_partner"
-    assert "|2.0 " in run("sql", "--base", base, statement)
+    joined = "partner_profile_daily JOIN partner_search ON partner_client_id = client_id_partner"
+    assert "|2.0 " in run("sql", "--base", base, f"SELECT session_hours FROM {joined}")
 
 
-def test_backfill_and_late_pings(folder, base, run):
-    run("backfill", "--data", folder, "--base", base, "--first-day", DAY)
+def test_backfill_then_catching_up(folder, base, run):
+    places = ["--data", folder, "--base", base]
+    assert run("verify", *places).count("short") == 3
+    run("backfill", *places, "--first-day", DAY)
+    assert DAY not in run("verify", *places)
     assert "|u " in run("sql", "--base", base, "SELECT uuid FROM containers_testpilottest")
-    assert run("late", "--data", folder, "--base", base).splitlines()[1:] == ["partner_testpilottest:", f"containers_testpilottest: {DAY}"]
+    assert run("late", *places).splitlines()[1:] == ["partner_testpilottest:", f"containers_testpilottest: {DAY}"]
+    assert DAY not in run("late", *places, "--since", "2017-02-12T12:00:01")
+
+
+def test_an_erased_client_leaves_the_updatable_profile(folder, base, tmp_path, run):
+    run("backfill", "--data", folder, "--base", base)
+    assert run("update", "--data", folder, "--base", base, "--since", "2017-02-11") == "profile: 1 rows\n"
+    later = rows.write_folder(tmp_path / "later", pings=[*PINGS, rows.setting_ping(enabled=False)])
+    assert run("erase", "--data", later, "--base", base).count(DAY) == 3
+    assert run("update", "--data", folder, "--base", base) == "profile: 0 rows\n"
 
 
-def test_feed_catches_up_with_an_inbox(spark, folder, base, tmp_path, run):
+def test_a_day_of_the_summary_is_merged_once(folder, base, run):
+    for _ in range(2):
+        assert run("clients", "--data", folder, "--base", base, "--day", DAY) == "clients: 1 rows\n"
+    assert "|7200 " in run("sql", "--base", base, "SELECT seconds FROM client_state")
+
+
+def test_streams_catch_up_with_an_inbox(spark, folder, base, tmp_path, run):
     read_uploads(spark, folder).write.parquet(str(tmp_path / "inbox"))
-    run("feed", "--data", folder, "--base", base, "--inbox", tmp_path / "inbox")
+    write_export_csv(read_export_cells(spark, folder), str(tmp_path / "csv"))
+    places = ["--data", folder, "--base", base, "--inbox"]
+    assert run("stream", "ping_tables", *places, tmp_path / "inbox") == "ping_tables: 3 rows\n"
     assert "|install " in run("sql", "--base", base, "SELECT partner_client_id FROM partner_testpilottest")
+    assert run("stream", "addon_state", *places, tmp_path / "inbox") == "addon_state: 1 rows\n"
+    assert run("stream", "search_attribution", *places, tmp_path / "csv") == "search_attribution: 1 rows\n"
 
 
 def test_any_job_runs_by_name(spark, folder, base, run):

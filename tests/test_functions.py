@@ -39,7 +39,8 @@ def test_validity_agrees_with_the_calendar_for_every_month_and_day(check):
 
 
 def test_client_time_has_one_form(check):
-    invalid = ["2017-02-11T09:30:00Z", "2017-02-11 09:30:00.000Z", "2017-02-11T24:00:00.000Z", "2017-02-11T09:30:60.000Z"]
+    invalid = ["2017-02-11T09:30:00Z", "2017-02-11 09:30:00.000Z"]
+    invalid += ["2017-02-11T24:00:00.000Z", "2017-02-11T09:30:60.000Z"]
     valid = {"2017-02-11T09:30:00.250Z": datetime(2017, 2, 11, 9, 30, 0, 250_000, timezone.utc)}
     check(days.parse_client_time, valid | dict.fromkeys(invalid))
 

@@ -10,7 +10,11 @@ import pytest
 
 from beaconframe.plans.experiment.effects import effect_bootstrap_interval
 from beaconframe.plans.models.lookalikes import CALIPER, propensity_matched_effect
-from beaconframe.plans.models.predictions import enrollment_propensity_model, search_fallback_model, uninstall_risk_model
+from beaconframe.plans.models.predictions import (
+    enrollment_propensity_model,
+    search_fallback_model,
+    uninstall_risk_model,
+)
 from beaconframe.plans.models.segments import usage_segments
 from beaconframe.plans.profile.sessions import summary_preview
 from beaconframe.plans.quality.senders import approx_heavy_senders, client_sample
@@ -49,7 +53,8 @@ def test_one_real_copy_of_each_document_remains(job, data, result, plain):
 @runs(approx_active_clients, "big sample")
 def test_client_estimates_are_near_the_exact_counts(job, data, result, plain):
     rows = (row for rows in plain.dated_sessions.values() for row in rows)
-    clients = {key: {row.client_id for row in group} for key, group in grouped(rows, lambda r: (r.day, r.country)).items()}
+    groups = grouped(rows, lambda row: (row.day, row.country))
+    clients = {key: {row.client_id for row in group} for key, group in groups.items()}
     assert result.num_rows == len(clients)
     for row in result.to_pylist():
         for column, days in {"daily_clients": 1, "monthly_clients": 28}.items():
@@ -91,7 +96,8 @@ def test_heavy_senders_are_found_and_light_ones_are_not(job, data, result, plain
 
 @runs(client_sample)
 def test_sample_holds_a_tenth_of_the_clients_with_all_their_rows(job, data, result, plain):
-    in_summary, in_pings = Counter(row.client_id for row in plain.sessions), Counter(ping.client for ping in plain.pings)
+    in_summary = Counter(row.client_id for row in plain.sessions)
+    in_pings = Counter(ping.client for ping in plain.pings)
     clients = (in_summary.keys() | in_pings.keys()) - {None}
     assert abs(result.num_rows - 0.1 * len(clients)) <= 1.5 * math.sqrt(len(clients)) + 1
     chosen = clients & set(result["client_id"].to_pylist())
@@ -118,9 +124,10 @@ def test_uninstall_risk_ranks_later_cohorts(job, data, result, plain):
     last_day = max(filter(None, (valid_day(ping.submission_date) for ping in plain.pings)), default=None)
     pings, expected = plain.by_client("experiment"), []
     for client, first_use in plain.first_uses.items():
-        days = filter(None, (valid_day(ping.submission_date) for ping in pings[client] if ping.event == "partnerUninstalled"))
+        days = (valid_day(ping.submission_date) for ping in pings[client] if ping.event == "partnerUninstalled")
+        uninstalled = any(0 <= (day - first_use).days <= 13 for day in days if day)
         if (last_day - first_use).days >= 13:
-            expected.append((client, first_use >= date(2017, 2, 11), any(0 <= (day - first_use).days <= 13 for day in days)))
+            expected.append((client, first_use >= date(2017, 2, 11), uninstalled))
     assert_same_rows(result.drop_columns("risk").to_pylist(), expected)
     rows = result.to_pandas()
     assert rows["risk"].between(0, 1).all()
@@ -177,7 +184,8 @@ def test_segments_are_compact_and_hold_their_nearest_clients(job, data, result,
 
 @runs(propensity_matched_effect, "big sample")
 def test_each_participant_gets_a_control_of_its_own_and_balance_improves(job, data, result, plain):
-    non_users = {row.client_id for row in plain.sessions} - {None, *plain.by_client("addon"), *plain.by_client("experiment")}
+    senders = plain.by_client("addon").keys() | plain.by_client("experiment").keys()
+    non_users = {row.client_id for row in plain.sessions} - {None} - senders
     rows = result.to_pandas()
     paired = rows.dropna(subset="control_id")
     assert sorted(rows["client_id"]) == sorted(plain.first_uses)
@@ -186,7 +194,8 @@ def test_each_participant_gets_a_control_of_its_own_and_balance_improves(job, da
     assert (rows["close"] == ((rows["propensity"] - rows["control_propensity"]).abs() <= CALIPER)).all()
 
     def change(client, start):
-        return plain.total_between(client, "searches", start, 0, 13) - plain.total_between(client, "searches", start, -14, -1)
+        before, after = (plain.total_between(client, "searches", start, first, first + 13) for first in (-14, 0))
+        return after - before
 
     for pair in paired.itertuples():
         start = plain.first_uses[pair.client_id]

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from beaconframe.catalog.tables import ADDON_TABLE, CONTAINER_TABLE, EXPERIMENT_TABLE, PING_TABLES
+from beaconframe.catalog.tables import CONTAINER_TABLE, EXPERIMENT_TABLE, PING_TABLES
 from beaconframe.functions.crypto import PartnerKey
 from beaconframe.functions.days import yesterday
 from beaconframe.plans.loads.backfill import Backfill
@@ -134,8 +134,9 @@ def test_declared_columns_are_typed_and_in_declared_order(spark, base):
 
 @pytest.mark.parametrize("second", [{"column": "A"}, {"column": "submission"}, {"column": "b", "test": "@other"}])
 def test_contradictory_declarations_are_refused(spark, second):
+    specs = [column_spec("notes", "a", "a"), column_spec("notes", path="b", **second)]
     with pytest.raises(ValueError, match="'notes'"):
-        declared_tables(frame(spark, "column_specs", [column_spec("notes", "a", "a"), column_spec("notes", path="b", **second)]))
+        declared_tables(frame(spark, "column_specs", specs))
 
 
 def test_every_checked_upload_is_accepted_or_quarantined_unchanged(spark, data_folders, base):
@@ -154,8 +155,9 @@ def test_removing_resends_twice_changes_nothing(spark, data_folders, base):
 
 def test_a_sample_is_a_data_folder_of_unchanged_rows_and_samples_to_itself(spark, data_folders, base):
     summary, uploads = read_summary(spark, data_folders["awkward"]), read_uploads(spark, data_folders["awkward"])
-    sample = write_client_sample(summary, uploads, f"{base}/first", fraction=0.3)
-    again = write_client_sample(read_summary(spark, f"{base}/first"), read_uploads(spark, f"{base}/first"), f"{base}/second", 0.3)
+    first, second = f"{base}/first", f"{base}/second"
+    sample = write_client_sample(summary, uploads, first, fraction=0.3)
+    again = write_client_sample(read_summary(spark, first), read_uploads(spark, first), second, fraction=0.3)
     for whole, part, same_part in zip((summary, uploads), sample, again):
         assert part.exceptAll(whole).isEmpty() and not part.isEmpty()
         assert_same_rows(same_part, part)

@@ -2,12 +2,13 @@
 
 import random
 from collections import Counter
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from beaconframe.operators.activity import recent_activity
 from beaconframe.operators.as_of import totals_as_of
 from beaconframe.operators.bootstrap import mean_interval
 from beaconframe.operators.classifier import with_probability
@@ -16,7 +17,7 @@ from beaconframe.operators.fixed_effects import two_way_effects
 from beaconframe.operators.matching import with_pair_numbers
 from beaconframe.operators.raking import raking_weights
 from beaconframe.operators.running import ranked_values
-from beaconframe.operators.skew import Lookup, hot_keys, salted_join
+from beaconframe.operators.skew import HotKeys, Lookup, salted_join, with_group_totals
 from beaconframe.operators.timeline import Timeline
 from beaconframe.runtime import HOT_KEY_ROWS, LOCAL_CELLS, literal_table, session_settings
 from tests.support.compare import assert_same_rows, records
@@ -31,11 +32,17 @@ def test_lookup_joins_like_a_plain_join(either_path, how):
     assert_same_rows(Lookup(lookup, "key").join(facts, how), facts.join(lookup, "key", how))
 
 
+def test_group_totals_work_for_a_hot_key_of_several_fields(either_path):
+    keys = [("hot", None)] * 20 + [("hot", "null"), (None, None)]
+    rows = literal_table(either_path, [(key,) for key in keys], "key struct<one: string, two: string>")
+    assert_same_rows(with_group_totals(rows, "key", F.count("*").alias("n")), [(key, keys.count(key)) for key in keys])
+
+
 def test_salting_spreads_identical_rows_of_a_hot_key(spark):
     settings = {HOT_KEY_ROWS.key: 100, "spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
     with session_settings(spark, settings):
         facts = spark.range(0, 6400, numPartitions=64).select(F.lit(0).cast("bigint").alias("id"))
-        assert hot_keys(facts, "id") == [0]
+        assert_same_rows(spark.range(3).where(HotKeys.find(facts, "id").include("id")), [(0,)])
         tasks = salted_join(facts, spark.range(3), "id").groupBy(F.spark_partition_id()).count().collect()
     assert sum(task["count"] for task in tasks) == 6400
     assert max(task["count"] for task in tasks) <= 6400 / 2
@@ -85,6 +92,15 @@ def test_as_of_totals_use_the_latest_change_even_from_many_slices_back(either_pa
     assert_same_rows(found, [(*key, amount) for key, amount in expected.items()])
 
 
+def test_activity_masks_span_blocks_also_before_1970(spark):
+    numbers = [-70, -33, -32, -1, 0, 0, 31, 32, 63, 200]
+    epoch = date(1970, 1, 1)
+    rows = literal_table(spark, [(None, epoch + timedelta(days=number)) for number in numbers], "key string, day date")
+    masks = {day: sum(2**age for age in range(32) if day - age in numbers) for day in range(-70, 240)}
+    expected = [(None, epoch + timedelta(days=day), mask) for day, mask in masks.items() if mask]
+    assert_same_rows(recent_activity(rows, ["key"]), expected)
+
+
 def test_ranks_hold_for_null_groups_and_the_whole_range_of_integers(spark):
     values = [-(2**63), -70_000, -1, 0, 0, 0, 1, 10**6, 10**6 + 1, 2**63 - 2, 2**63 - 1]
     rows = literal_table(spark, [(key, value) for key in ("a", None) for value in values], "key string, value bigint")
@@ -102,14 +118,21 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(either_path):
     assert_same_rows(found, [*expected, (501, 500), (502, 500)])
 
 
+def test_components_stay_quick_over_many_steps(spark):
+    chain = spark.range(10_000).selectExpr("id AS a", "id + 1 AS b")
+    assert_same_rows(component_roots(chain, "a", "b").groupBy("root").count(), [(0, 10_000)])
+
+
 def test_raking_on_spark_equals_raking_in_memory(spark):
     pick = random.Random(3)
     units = [(n, pick.choice(["a", "b", None]), pick.choice(["x", "y", ""]), pick.random() < 0.3) for n in range(200)]
-    rows = literal_table(spark, [*units, (200, "unsampled", "x", False)], "id int, one string, two string, chosen boolean")
+    units.append((200, "unsampled", "x", False))
+    rows = literal_table(spark, units, "id int, one string, two string, chosen boolean")
     in_memory = records(raking_weights(rows, "chosen", ["one", "two"], sweeps=2))
     with session_settings(spark, {LOCAL_CELLS.key: 2}):
         assert_same_rows(raking_weights(rows, "chosen", ["one", "two"], sweeps=2), in_memory)
-    assert sum(row["weight"] for row in in_memory if row["two"] == "y") == pytest.approx(sum(u[2] == "y" for u in units))
+    population = sum(unit[2] == "y" for unit in units)
+    assert sum(row["weight"] for row in in_memory if row["two"] == "y") == pytest.approx(population)
 
 
 @pytest.mark.parametrize(
@@ -140,8 +163,9 @@ def test_bootstrap_is_repeatable_and_has_the_exact_spread_of_a_proportion(spark)
 def test_matching_takes_closest_scores_first_and_uses_no_unit_twice(spark):
     scores = {True: [0.5] * 30 + [0.9, 0.1], False: [0.5] * 28 + [0.499, 0.52, 0.7, 0.1, 0.0]}
     units = [(f"{side}{n}", side, score) for side in scores for n, score in enumerate(scores[side])]
-    numbered = with_pair_numbers(literal_table(spark, units, "id string, side boolean, score double"), "id", "side", "score")
-    pairs = numbered.groupBy("pair").agg(F.sort_array(F.collect_list(F.struct("side", "score")))["score"].alias("scores"))
+    rows = literal_table(spark, units, "id string, side boolean, score double")
+    members = F.sort_array(F.collect_list(F.struct("side", "score")))
+    pairs = with_pair_numbers(rows, "id", "side", "score").groupBy("pair").agg(members["score"].alias("scores"))
     expected = [[0.5, 0.5]] * 28 + [[0.499, 0.5], [0.52, 0.5], [0.7, 0.9], [0.1, 0.1], [0.0]]
     assert sorted(row.scores for row in pairs.collect()) == sorted(expected)
 

@@ -29,10 +29,13 @@ def enrollment(client="a", day="20170201"):
 
 def test_one_client_day_from_both_sides(spark):
     pings = [addon_ping(addons={PARTNER: {"version": "1.2"}})] * 2
-    pings += [experiment_ping(event=event, session=encrypt("id|1")) for event in ["enabled", *["disabled"] * 3, "other"]]
+    events = ["enabled", *["disabled"] * 3, "other"]
+    pings += [experiment_ping(event=event, session=encrypt("id|1")) for event in events]
     sessions = [
         session(searches=[("g", "u", 1), ("g", "u", 4)], is_default_browser=True, subsession_length=3600, os="Linux"),
-        session(searches=[("g", "u", 2), ("b", None, 1), ("z", "u", 0)], subsession_length=1800, normalized_channel="beta"),
+        session(
+            searches=[("g", "u", 2), ("b", None, 1), ("z", "u", 0)], subsession_length=1800, normalized_channel="beta"
+        ),
         session(),
     ]
     profile = profile_of(spark, pings, sessions)
@@ -51,7 +54,10 @@ def test_a_missing_side_gives_nulls_but_an_empty_search_map(spark):
 
 @pytest.mark.parametrize(
     ("rules", "kept"),
-    [({}, ["20170118", "20170215", "20170601"]), ({"days_before": 15, "days_after": 14}, ["20170117", "20170118", "20170215"])],
+    [
+        ({}, ["20170118", "20170215", "20170601"]),
+        ({"days_before": 15, "days_after": 14}, ["20170117", "20170118", "20170215"]),
+    ],
 )
 def test_window_around_first_use(spark, rules, kept):
     sessions = [session(day=day) for day in ("20170117", "20170118", "20170215", "20170601", "2017211", "bad", None)]
@@ -67,7 +73,8 @@ def test_counters_can_be_given_other_events(spark):
 def test_merging_arrivals_inserts_updates_and_deletes_for_affected_clients_only(either_path, base):
     spark, later = either_path, NOON + timedelta(days=1)
     pings = [*enrollment("idle"), *enrollment("busier"), *enrollment("spoiled"), experiment_ping("joiner")]
-    pings += [addon_ping("joiner", day="20170212", stored_at=later), experiment_ping("spoiled", stated_day="1", stored_at=later)]
+    pings.append(addon_ping("joiner", day="20170212", stored_at=later))
+    pings.append(experiment_ping("spoiled", stated_day="1", stored_at=later))
     sessions = [session(client, subsession_length=3600) for client in ("idle", "busier", "spoiled", "joiner")]
     sessions.append(session("busier", subsession_length=3600, stored_at=later))
     events, summary, is_new = events_of(spark, pings), frame(spark, "main_summary", sessions), F.col("stored_at") > NOON
@@ -76,7 +83,8 @@ def test_merging_arrivals_inserts_updates_and_deletes_for_affected_clients_only(
     table.upsert("first", build_profile(events.where(~is_new), summary.where(~is_new)))
     first_files = data_files(base)
     for label in ("arrivals", "arrivals", "same-arrivals-again"):
-        merge_arrivals(table, label, events, summary, is_new)
-        assert_same_rows(table.read().select("client_id", "session_hours"), [("idle", 1.0), ("busier", 2.0), ("joiner", 1.0)])
+        merge_arrivals(table, label, events, summary, [events.where(is_new), summary.where(is_new)])
+        hours = table.read().select("client_id", "session_hours")
+        assert_same_rows(hours, [("idle", 1.0), ("busier", 2.0), ("joiner", 1.0)])
     rewritten = spark.read.parquet(*map(str, data_files(base) - first_files))
-    assert {row.client_id for row in rewritten.collect()} == {"busier", "spoiled", "joiner"}
+    assert sorted(row.client_id for row in rewritten.collect()) == ["busier", "joiner", "spoiled"]

@@ -7,7 +7,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from beaconframe.runtime import as_struct, collect_at_most, literal_table, scratch_folder, session_settings, shared_folder
+from beaconframe.runtime import (
+    as_struct,
+    collect_at_most,
+    literal_table,
+    scratch_folder,
+    session_settings,
+    shared_folder,
+)
 from beaconframe.sinks.keyed import KeyedTable
 from beaconframe.sinks.tables import SIZED_BY_DATA, DayTable, WholeTable, table_path
 from beaconframe.sources.inputs import read_key_file
@@ -67,7 +74,7 @@ def test_keyed_table_inserts_updates_and_deletes_once_per_label(spark, base, row
     table = KeyedTable(spark, base, SCHEMA, ("day",), max_changes)
     assert table.upsert("first", rows((1, "a"), (2, "b"), (3, None)))
     earlier = table.read()
-    assert table.upsert("second", rows((None, "a"), (30, None), (4, "d")), deleted=rows((0, "b")))
+    assert table.upsert("second", rows((None, "a"), (30, None), (4, "d"), (0, "b")), deleted=F.expr("day <=> 'b'"))
     assert not table.upsert("first", rows((99, "a")))
     assert_same_rows(table.read(), [(None, "a"), (30, None), (4, "d")])
     assert_same_rows(earlier, [(1, "a"), (2, "b"), (3, None)])
@@ -86,12 +93,14 @@ def test_keyed_table_ignores_an_upsert_that_did_not_finish(spark, base, rows):
 
 def test_ping_store_returns_uploads_unchanged_from_the_selected_folders_only(spark, base):
     selected = [upload(body, stored_at=NOON + timedelta(microseconds=1)) for body in (None, "", '{"cut\n', {"a": "ü"})]
-    others = [upload({}, day="20170212"), upload({}, "crash"), upload({}, app_name="browser"), upload({}, "", app_name="a/b*")]
+    others = [upload({}, day="20170212"), upload({}, "crash"), upload({}, app_name="browser")]
+    others.append(upload({}, "", app_name="a/b*"))
     store = PingStore(spark, base)
     store.append(frame(spark, "pings", selected + others))
     fetched = store.fetch("testpilottest", DAY, "Browser")
     assert_same_rows(fetched, selected)
-    assert all(f"/doc_type=testpilottest/submission_date={DAY}/app_name=Browser/" in file for file in fetched.inputFiles())
+    own_folder = f"/doc_type=testpilottest/submission_date={DAY}/app_name=Browser/"
+    assert all(own_folder in file for file in fetched.inputFiles())
     assert_same_rows(store.fetch(), selected + others)
     assert store.fetch("testpilottest", "19990101", "Browser").isEmpty()
 
@@ -139,4 +148,5 @@ def test_a_control_table_that_is_too_large_fails_instead_of_being_cut(spark):
 def test_session_settings_are_put_back(spark):
     with session_settings(spark, {"spark.sql.shuffle.partitions": 3, "spark.beaconframe.unset": "x"}):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
-    assert (spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("spark.beaconframe.unset", None)) == ("8", None)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert spark.conf.get("spark.beaconframe.unset", None) is None

@@ -9,15 +9,25 @@ import pytest
 from beaconframe.catalog.tables import PING_TABLES
 from beaconframe.functions.crypto import PartnerKey
 from beaconframe.runtime import literal_table
+from beaconframe.sources.folders import stream_parquet
 from beaconframe.sources.search_export import stream_export_csv, write_export_csv
 from beaconframe.streaming.client_time import ContainerSessions, EventWindows
 from beaconframe.streaming.confirmations import InstallConfirmations
 from beaconframe.streaming.live_tables import AddonState, ClientDayUsage, SearchAttribution
 from beaconframe.streaming.pings import PingTableFeed, UniquePings
-from beaconframe.streaming.replay import stream_parquet
 from tests.support.cipher import KEY, encrypt
 from tests.support.compare import assert_same_rows
-from tests.support.rows import DAY, NOON, SCHEMAS, addon_ping, container_ping, experiment_ping, frame, session, write_file
+from tests.support.rows import (
+    DAY,
+    NOON,
+    SCHEMAS,
+    addon_ping,
+    container_ping,
+    experiment_ping,
+    frame,
+    session,
+    write_file,
+)
 
 HOUR = timedelta(hours=1)
 
@@ -71,7 +81,8 @@ def test_a_clock_in_the_future_costs_no_timely_ping(spark, inbox, base):
     job, just_in_time = EventWindows(spark, base), NOON - 24 * HOUR
     job.catch_up(inbox.with_rows(experiment_ping(), experiment_ping(created=NOON + 9000 * HOUR)))
     job.catch_up(inbox.with_rows(experiment_ping(created=just_in_time)))
-    job.catch_up(inbox.with_rows(experiment_ping(created=just_in_time), experiment_ping(created=just_in_time - HOUR / 3600)))
+    too_late = experiment_ping(created=just_in_time - timedelta(seconds=1))
+    job.catch_up(inbox.with_rows(experiment_ping(created=just_in_time), too_late))
     assert_same_rows(job.read(), [(NOON, "enabled", 1, 0), (just_in_time, "enabled", 2, 86_400_000)])
     assert_same_rows(job.read_untimely().select("reason"), [("future",), ("late",)])
 
