@@ -6,12 +6,14 @@ from pyspark.sql import types as T
 
 from beaconframe.functions.days import parse_client_time
 from beaconframe.functions.text import partner_id
-from beaconframe.operators.conversion import BOOLEAN, LIST, LONG, OBJECT, TEXT, ColumnSpec
+from beaconframe.operators.conversion import ANY, BOOLEAN, LIST, LONG, OBJECT, TEXT, ColumnSpec
 
 PARTNER_ADDON = "testpilot@partner.example"
 ACTIVE_ADDONS_PATH = "environment/addons/activeAddons"
 EVENTS_PATH = "payload/events"
 _PARTNER_SESSION_PATH = "payload/payload/partnerSession"
+# The add-on list with all other entries skipped. Untyped, an entry that is JSON null still counts as there.
+_PARTNER_ENTRY_ONLY = T.StructType().add(PARTNER_ADDON, ANY)
 
 
 def _of_first_event(name: str, member: str) -> ColumnSpec:
@@ -22,10 +24,10 @@ def _of_first_event(name: str, member: str) -> ColumnSpec:
 
 
 def _has_partner_addon(addons: Column) -> Column:
-    return F.map_contains_key(addons, PARTNER_ADDON)
+    return F.when(addons.isNotNull(), addons[PARTNER_ADDON].isNotNull())
 
 
-def _partner_addon_version(addons: Column) -> Column:
+def _partner_version(addons: Column) -> Column:
     return F.try_variant_get(addons[PARTNER_ADDON], "$.version", "string")
 
 
@@ -44,8 +46,8 @@ OS = ColumnSpec("os", "meta/os")
 LOCALE = ColumnSpec("locale", "environment/settings/locale")
 TELEMETRY_ENABLED = ColumnSpec("telemetry_enabled", "environment/settings/telemetryEnabled", BOOLEAN)
 ADDON_IDS = ColumnSpec("addon_ids", ACTIVE_ADDONS_PATH, T.ArrayType(TEXT), _addon_ids, read_as=OBJECT)
-HAS_ADDON = ColumnSpec("has_addon", ACTIVE_ADDONS_PATH, BOOLEAN, _has_partner_addon, read_as=OBJECT)
-PARTNER_VERSION = ColumnSpec("partner_version", ACTIVE_ADDONS_PATH, TEXT, _partner_addon_version, read_as=OBJECT)
+HAS_ADDON = ColumnSpec("has_addon", ACTIVE_ADDONS_PATH, BOOLEAN, _has_partner_addon, read_as=_PARTNER_ENTRY_ONLY)
+PARTNER_VERSION = ColumnSpec("partner_version", ACTIVE_ADDONS_PATH, TEXT, _partner_version, read_as=_PARTNER_ENTRY_ONLY)
 TEST = ColumnSpec("test", "payload/test")
 
 # Pings of the add-on that switches experiments on and off. Only the first listed event counts.

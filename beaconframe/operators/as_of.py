@@ -29,8 +29,7 @@ def totals_as_of(
         merged = facts.withColumn("_is_fact", F.lit(True)).unionByName(changes, allowMissingColumns=True)
         return merged.withColumn(value, latest).where("_is_fact").groupBy(key, *by, value).agg(*totals)
 
-    moments = facts.select(key, time).unionByName(changes, allowMissingColumns=True)
-    hot = HotKeys.find(moments, key)
+    hot = HotKeys.find(facts.select(key).union(changes.select(key)), key)
     if not hot:
         return merged_totals(facts, changes, key)
 
@@ -42,7 +41,10 @@ def totals_as_of(
     # Each slice opens with the value that the earlier ones left. Having no time, that row sorts first.
     earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     openings = (
-        sliced(moments)
+        sliced(facts)
+        .select(key, "_slice")
+        .distinct()
+        .unionByName(sliced(changes), allowMissingColumns=True)
         .groupBy(key, "_slice")
         .agg(F.max_by(value, F.when(F.isnotnull(value), F.col(time))).alias(value))
         .withColumn(value, F.last(value, ignorenulls=True).over(earlier))

@@ -10,6 +10,8 @@ from beaconframe.runtime import BROADCAST_BYTES, HOT_KEY_ROWS, materialize
 
 MAX_HOT_KEYS = 1000
 _BYTES_PER_CELL = 16
+# Salts are hashed to tasks, so it takes several per task for them to spread evenly.
+_SALTS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -46,7 +48,7 @@ def salted_join(
     are copied, once per salt. Unless ``hot`` is given, the key column is read once to find them.
     """
     is_hot = (HotKeys.find(facts, key) if hot is None else hot).include(key)
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = _SALTS_PER_TASK * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salt = F.when(is_hot | F.isnull(key), F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     salted = facts.withColumn("_salt", salt).join(lookup.withColumn("_salt", every_salt), [key, "_salt"], how)
@@ -54,7 +56,7 @@ def salted_join(
 
 
 class Lookup:
-    """A table with one row per key, computed once and measured, for joining many facts to it.
+    """A table with one or a few rows per key, computed once and measured, for joining many facts to it.
 
     If it is small it is broadcast, and the facts are not shuffled at all; Spark's own switch to a
     broadcast at run time comes only after that shuffle is written. Otherwise joins are salted.

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from beaconframe.catalog import fields, labels
 from beaconframe.catalog.kinds import ADDON, EXPERIMENT, SEARCH_KINDS, client_pings
+from beaconframe.operators.skew import Lookup
 from beaconframe.plans.profile.sessions import CLIENT_DAY
+from beaconframe.runtime import materialize
 from beaconframe.sources.inputs import read_key, read_uploads
 
 # Counter columns, each with the experiment event that it counts.
@@ -58,20 +60,22 @@ def pairs_by_client_day(events: DataFrame, counters: Mapping[str, str] = EVENT_C
     )
 
 
-def pair_combinations(addons: DataFrame, experiments: DataFrame) -> DataFrame:
+def pair_combinations(events: DataFrame) -> DataFrame:
     """Each distinct combination of add-on state and experiment event on a client's day, with its pairs."""
-    states = addons.groupBy(*CLIENT_DAY, "partner_version", "has_addon").agg(F.count("*").alias("addon_pings"))
-    actions = experiments.groupBy(*CLIENT_DAY, "partner_client_id", "event", "content_search_engine").agg(
-        F.count("*").alias("experiment_pings")
+    state = F.when(ADDON.matches(), F.struct("partner_version", "has_addon"))
+    action = F.when(EXPERIMENT.matches(), F.struct("partner_client_id", "event", "content_search_engine"))
+    tallies = materialize(
+        events.groupBy(F.struct(*CLIENT_DAY).alias("client_day"), state.alias("state"), action.alias("action")).count()
     )
-    return actions.join(states, CLIENT_DAY).select(
-        *CLIENT_DAY,
-        "partner_client_id",
-        "partner_version",
-        "has_addon",
-        "event",
-        "content_search_engine",
-        (F.col("addon_pings") * F.col("experiment_pings")).alias("pairs"),
+    states = tallies.where(F.isnotnull("state")).select("client_day", "state", F.col("count").alias("addon_pings"))
+    actions = tallies.where(F.isnotnull("action")).drop("state")
+    return Lookup(states, "client_day").join(actions).select(
+        "client_day.*",
+        "action.partner_client_id",
+        "state.*",
+        "action.event",
+        "action.content_search_engine",
+        (F.col("addon_pings") * F.col("count")).alias("pairs"),
     )
 
 
@@ -83,8 +87,5 @@ def experiment_client_day(spark: SparkSession, folder: str, counters: Mapping[st
 
 def experiment_event_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Experiment events next to the add-on's state and version on the same client and day."""
-    uploads = read_uploads(spark, folder)
-    return pair_combinations(
-        client_pings(uploads, [ADDON], [fields.PARTNER_VERSION, fields.HAS_ADDON]),
-        client_pings(uploads, [EXPERIMENT], [fields.PARTNER_ID, fields.CONTENT_SEARCH], read_key(spark, folder)),
-    )
+    columns = [fields.PARTNER_VERSION, fields.HAS_ADDON, fields.PARTNER_ID, fields.CONTENT_SEARCH]
+    return pair_combinations(client_pings(read_uploads(spark, folder), SEARCH_KINDS, columns, read_key(spark, folder)))

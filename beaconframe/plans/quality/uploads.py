@@ -14,7 +14,7 @@ from beaconframe.functions.text import nulls_last
 from beaconframe.operators.conversion import ANY, BOOLEAN, LIST, LONG, OBJECT, ColumnSpec, read_json_fields
 from beaconframe.plans.loads.daily import replace_upload_days
 from beaconframe.runtime import scratch_folder
-from beaconframe.sinks.tables import SIZED_BY_DATA, DayTable
+from beaconframe.sinks.tables import SIZED_BY_DATA, DayTable, write_split
 from beaconframe.sources import folders
 from beaconframe.sources.inputs import read_uploads
 
@@ -65,8 +65,7 @@ def screen_uploads(uploads: DataFrame, path: str) -> Screened:
     """
     checked = with_faults(uploads.where(F.col("doc_type").isin(*EXPERIMENT_DOC_TYPES)))
     outcome = F.when(F.size("reasons") == 0, "accepted").otherwise("quarantined")
-    writer = checked.withColumn("outcome", outcome).write.partitionBy("outcome")
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    write_split(checked.withColumn("outcome", outcome), path, "outcome")
     tables = (f"{path}/outcome={name}" for name in Screened._fields)
     return Screened(*(folders.read_parquet(uploads.sparkSession, table, checked.schema) for table in tables))
 

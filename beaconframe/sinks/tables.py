@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from beaconframe.functions.days import checked_day
-from beaconframe.runtime import empty_table
+from beaconframe.runtime import empty_table, session_settings
 from beaconframe.sources import folders
 
 SIZED_BY_DATA = None
@@ -25,6 +25,15 @@ def table_path(base: str, name: str, version: int = 1) -> str:
     return f"{base.rstrip('/')}/{name}/v{version}"
 
 
+def write_split(rows: DataFrame, path: str, column: str) -> None:
+    """Replace ``path`` with one folder per value of a column that has only a few.
+
+    Each task keeps a file open per value. Otherwise it would sort all its rows first.
+    """
+    with session_settings(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": 8}):
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(column).parquet(path)
+
+
 @dataclass(frozen=True)
 class WholeTable:
     """A table that every run replaces completely."""

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beaconframe.runtime import scratch_folder
+from beaconframe.runtime import scratch_folder, session_settings
+from beaconframe.sinks.tables import write_split
 from beaconframe.sources import folders
 from beaconframe.sources.search_export import write_export_csv
 from beaconframe.streaming.job import StreamJob
@@ -26,7 +27,7 @@ def in_stored_order(rows: DataFrame, batches: int = BATCHES) -> Column:
 def replay(job: StreamJob, rows: DataFrame, batch: Column) -> DataFrame:
     """Deliver all rows, unchanged, as Parquet files, and return the job's result."""
     waiting = scratch_folder(job.spark, "waiting")
-    rows.withColumn("batch", batch).write.partitionBy("batch").parquet(waiting)
+    write_split(rows.withColumn("batch", batch), waiting, "batch")
     return _deliver(job, waiting)
 
 
@@ -39,10 +40,13 @@ def replay_export(job: StreamJob, cells: DataFrame, batch: Column) -> DataFrame:
 
 def _deliver(job: StreamJob, waiting: str) -> DataFrame:
     """The job is stopped while a batch's files are moved in, so it never sees half a delivery."""
-    inbox = scratch_folder(job.spark, "inbox")
-    folders.create(job.spark, inbox)
-    arrivals, batches = job.follow(inbox), folders.partitions(job.spark, waiting, "batch")
-    for number in sorted(batches, key=int):
-        folders.rename(job.spark, batches[number], f"{inbox}/{number}")
-        job.catch_up(*arrivals)
+    spark, inbox = job.spark, scratch_folder(job.spark, "inbox")
+    folders.create(spark, inbox)
+    arrivals, batches = job.follow(inbox), folders.partitions(spark, waiting, "batch")
+    # Each partition opens a state store at every start, and a replay needs no room for a growing cluster.
+    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+        for number in sorted(batches, key=int):
+            folders.rename(spark, batches[number], f"{inbox}/{number}")
+            job.catch_up(*arrivals)
     return job.read()
