@@ -19,7 +19,7 @@ ANY = T.VariantType()
 LIST = T.ArrayType(ANY)
 OBJECT = T.MapType(TEXT, ANY)
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
 
 @dataclass(frozen=True)
@@ -101,15 +101,19 @@ def _parse_body(schema: T.StructType) -> Column:
 
     Spark keeps the fields that it read before a text broke off, and ignores whatever follows the
     first value. Inside a wrapper both show: its closing field is missing or its list is longer.
+    Spark also reads on after a value of the wrong type, and can step over a stray character the same
+    way. So the few bodies in which it met any fault are checked once more, without reading a field.
     """
     wrapped = F.concat(F.lit('{"documents":['), "body", F.lit('],"complete":true}'))
-    wrapper = T.StructType().add("documents", T.ArrayType(schema)).add("complete", BOOLEAN)
+    wrapper = T.StructType().add("documents", T.ArrayType(schema)).add("complete", BOOLEAN).add("fault", TEXT)
+    is_well_formed = F.from_json(wrapped, "complete boolean", _JSON_OPTIONS)["complete"]
 
     def only_document(parsed: Column) -> Column:
         documents = parsed["documents"]
-        return F.when(parsed["complete"] & (F.size(documents) == 1), F.get(documents, 0))
+        is_whole = parsed["complete"] & (F.size(documents) == 1)
+        return F.when(is_whole & (parsed["fault"].isNull() | is_well_formed), F.get(documents, 0))
 
-    return F.get(F.transform(F.array(F.from_json(wrapped, wrapper, _STRICT_JSON)), only_document), 0)
+    return F.get(F.transform(F.array(F.from_json(wrapped, wrapper, _JSON_OPTIONS)), only_document), 0)
 
 
 def _declare(trees: list[dict], keys: list[str], data_type: T.DataType) -> int:

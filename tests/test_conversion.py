@@ -1,5 +1,7 @@
 """Reading declared fields from JSON bodies. The broken bodies are made up for the tests."""
 
+import json
+
 import pytest
 
 from beaconframe.catalog import fields
@@ -24,6 +26,24 @@ def test_only_one_well_formed_object_is_readable(spark):
     assert read(spark, [f" {whole}\n", "{}"], ColumnSpec("a", "a")) == [(True, "x"), (True, None)]
 
 
+def test_any_cut_or_stray_character_is_judged_as_a_strict_parser_does(spark):
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    whole = addon_ping(addons={PARTNER: {"version": "1.2"}, "other": [1]})["body"]
+    bodies = [
+        damaged
+        for at in range(len(whole))
+        for mark in ["", *'{}[],:"\\/e1\0']
+        for damaged in (whole[:at] + mark, whole[:at] + mark + whole[at:], whole[:at] + mark + whole[at + 1 :])
+    ]
+    found = read(spark, bodies, *ADDON_TABLE.columns)
+    assert [body for body, (readable, *_) in zip(bodies, found) if readable != is_object(body)] == []
+
+
 def test_a_value_of_another_type_nulls_only_its_own_column(spark):
     wrong = ["3", "", "true", 1.0, 2**63, [1], {"n": 1}]
     columns = ColumnSpec("n", "inner/n", LONG), ColumnSpec("flag", "flag", BOOLEAN), ColumnSpec("last", "last")

@@ -29,7 +29,8 @@ def test_a_daily_load_filters_in_the_scan_parses_and_decrypts_once_and_hides_the
     plan = plan_of(load_day(EXPERIMENT_TABLE, uploads, base, PartnerKey(spark, KEY), DAY, save=False))
     for column, value in {"doc_type": "testpilottest", "app_name": "Browser", "submission_date": DAY}.items():
         assert f"EqualTo({column},{value})" in plan
-    assert plan.count("from_json(") == plan.count("aesDecrypt") == 1
+    assert sorted(re.findall(r"from_json\(StructField\((\w+)", plan)) == ["complete", "documents"]
+    assert plan.count("aesDecrypt") == 1
     assert KEY not in plan and KEY.encode().hex() not in plan.lower()
 
 
