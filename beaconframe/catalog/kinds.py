@@ -46,6 +46,7 @@ class PingKind:
         return (F.col("app_name") == self.app_name) & (F.col("doc_type") == self.doc_type)
 
 
+# The doc types and add-on ids under which the three kinds are sent.
 ADDON = PingKind(
     "addon",
     doc_type="testpilot",

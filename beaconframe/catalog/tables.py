@@ -62,6 +62,7 @@ class ExportTable:
         return WholeTable(spark, table_path(base, self.name), schema_of(self.columns))
 
 
+# The columns of the three ping tables, in stored order. The first two share those about the browser.
 _ENVIRONMENT = (
     fields.GEO,
     fields.LOCALE,

@@ -1,7 +1,7 @@
 """Run the scheduled loads, the streams and the reports from the command line."""
 
 import inspect
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beaconframe.catalog.tables import ADDON_TABLE, CONTAINER_TABLE, EXPERIMENT_TABLE, PING_TABLES, PingTable
-from beaconframe.definitions import folder_jobs
 from beaconframe.functions.crypto import PartnerKey
 from beaconframe.functions.days import checked_day, yesterday
+from beaconframe.jobs import folder_jobs
 from beaconframe.plans.loads.backfill import Backfill
 from beaconframe.plans.loads.configured import load_declared_tables
 from beaconframe.plans.loads.daily import run_containers, run_daily
@@ -60,7 +60,6 @@ def daily(spark: SparkSession, args: Namespace) -> None:
         addon_files=args.addon_files,
         experiment_files=args.experiment_files,
         search_files=args.search_files,
-        multiline=not args.split_export,
     )
     _print_sizes(**tables._asdict())
 
@@ -217,7 +216,6 @@ def _parser() -> ArgumentParser:
     daily_files = {"addon_files": ADDON_TABLE.max_files, "experiment_files": EXPERIMENT_TABLE.max_files}
     options = command(daily, *one_day, "--key-file", **daily_files, search_files=1)
     options.add_argument("--export", required=True, help="the partner's CSV file, or a folder of them")
-    options.add_argument("--split-export", action="store_true", help="split large files; no cell may hold a line break")
 
     command(containers, *one_day, max_files=CONTAINER_TABLE.max_files)
     command(declared, *pings, "--day")
@@ -241,7 +239,9 @@ def _parser() -> ArgumentParser:
 
     command(sql, "--base", "--out").add_argument("statement")
     options = command(run, "--data", "--out")
-    options.add_argument("job", choices=sorted(folder_jobs()), metavar="JOB", help="%(choices)s")
+    options.add_argument("job", choices=folder_jobs(), metavar="JOB", help="one of the jobs below")
+    options.formatter_class = RawDescriptionHelpFormatter
+    options.epilog = "\n".join(f"{name}\n    {job.__doc__.splitlines()[0]}" for name, job in folder_jobs().items())
     return parser
 
 

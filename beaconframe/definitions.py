@@ -1,41 +1,25 @@
-"""The jobs that run over a data folder, and what they return, stated a second time as DuckDB SQL.
+"""What the jobs return, stated a second time as DuckDB SQL.
 
 A statement lies beside its job's module and has the job's name. It is written for clarity, not for
 scale, so it serves as a definition for readers and as an independent check in the tests. It expects
 the input tables as views under their own names.
 """
 
-import inspect
-import pkgutil
-import sys
-from collections.abc import Callable
-from importlib import import_module
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
-from beaconframe import plans, streaming
+from beaconframe.jobs import FolderJob
 
 
-def folder_jobs() -> dict[str, Callable]:
-    """Every public function of ``(spark, folder)`` among the plans and streams, by name."""
-    jobs = {}
-    for package in (plans, streaming):
-        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction):
-                is_public_here = function.__module__ == found.name and not name.startswith("_")
-                if is_public_here and list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]:
-                    jobs[name] = function
-    return jobs
-
-
-def _statement_file(job: Callable):
-    return files(sys.modules[job.__module__].__package__) / f"{job.__name__}.sql"
-
-
-def has_sql(job: Callable) -> bool:
+def has_sql(job: FolderJob) -> bool:
     return _statement_file(job).is_file()
 
 
-def sql_of(job: Callable) -> str:
+def sql_of(job: FolderJob) -> str:
     """A job's statement, preceded by the shared terms that it builds on."""
     terms = (files("beaconframe.catalog") / "terms.sql").read_text(encoding="utf-8")
     return f"{terms}SELECT * FROM (\n{_statement_file(job).read_text(encoding='utf-8')})"
+
+
+def _statement_file(job: FolderJob) -> Traversable:
+    return files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"

@@ -1,6 +1,6 @@
 """The batch jobs and reports.
 
-Each module offers its work as functions of DataFrames. Beside them stand functions of
-``(spark, folder)`` that run it over all tables of a data folder; those that write do so in a new
-folder under ``spark.checkpoint.dir`` and return what they read back.
+Each module offers its work as functions of DataFrames. Those marked ``@folder_job`` run it over the
+tables of a data folder; if they write, they do so in a new folder under ``spark.checkpoint.dir`` and
+return what they read back.
 """

@@ -7,6 +7,7 @@ from beaconframe.catalog import fields, labels
 from beaconframe.catalog.kinds import CONTAINER, select_pings
 from beaconframe.functions.days import MICROS_PER_MINUTE
 from beaconframe.functions.shares import share_within
+from beaconframe.jobs import folder_job
 from beaconframe.operators.timeline import Timeline
 from beaconframe.runtime import materialize
 from beaconframe.sources.inputs import read_uploads
@@ -75,16 +76,19 @@ def moves_between_containers(uploads: DataFrame) -> DataFrame:
     )
 
 
+@folder_job
 def container_user_daily(spark: SparkSession, folder: str) -> DataFrame:
     """The container experiment's counterpart of the profile table."""
     return user_days(read_uploads(spark, folder))
 
 
+@folder_job
 def container_feature_use(spark: SparkSession, folder: str) -> DataFrame:
     """Which container features are used, from where, and by what share of the users."""
     return feature_use(read_uploads(spark, folder))
 
 
+@folder_job
 def container_switches(spark: SparkSession, folder: str) -> DataFrame:
     """How users move from one container to another when they open tabs."""
     return moves_between_containers(read_uploads(spark, folder))

@@ -7,6 +7,7 @@ from beaconframe.catalog import fields, labels
 from beaconframe.catalog.kinds import EXPERIMENT, SEARCH_KINDS, client_pings
 from beaconframe.functions.shares import share_within
 from beaconframe.functions.usage import total
+from beaconframe.jobs import folder_job
 from beaconframe.operators.conversion import read_json_fields
 from beaconframe.operators.skew import Lookup
 from beaconframe.runtime import materialize
@@ -103,21 +104,25 @@ def uninstall_lift(uploads: DataFrame) -> DataFrame:
     )
 
 
+@folder_job
 def addon_version_adoption(spark: SparkSession, folder: str) -> DataFrame:
     """How quickly active clients move to each version of the add-on."""
     return version_adoption(read_uploads(spark, folder))
 
 
+@folder_job
 def experiment_session_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Each browser session's span, subsessions and visits to search pages."""
     return browser_sessions(read_uploads(spark, folder))
 
 
+@folder_job
 def experiment_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many clients take part in several experiments at once, which confounds their results."""
     return overlaps(read_uploads(spark, folder))
 
 
+@folder_job
 def other_addon_uninstalls(spark: SparkSession, folder: str) -> DataFrame:
     """Other add-ons whose users uninstall the experiment unusually often, which hints at a conflict."""
     return uninstall_lift(read_uploads(spark, folder))

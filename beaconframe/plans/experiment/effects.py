@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from beaconframe.functions.days import format_day
 from beaconframe.functions.usage import hours, total
+from beaconframe.jobs import folder_job
 from beaconframe.operators.bootstrap import mean_interval
 from beaconframe.operators.running import ranked_values, value_at
 from beaconframe.operators.skew import Lookup
@@ -123,21 +124,25 @@ def _first_uses(spark: SparkSession, folder: str) -> DataFrame:
     return participants(search_events(read_uploads(spark, folder)))
 
 
+@folder_job
 def usage_before_after(spark: SparkSession, folder: str) -> DataFrame:
     """Each participant's browsing and searching in the two weeks before and after first use."""
     return before_and_after(read_summary(spark, folder), _first_uses(spark, folder)).drop("first_use")
 
 
+@folder_job
 def usage_by_relative_day(spark: SparkSession, folder: str) -> DataFrame:
     """Participants' usage day by day around first use, aligned across all enrollment dates."""
     return relative_day_usage(read_summary(spark, folder), _first_uses(spark, folder))
 
 
+@folder_job
 def matched_control_effect(spark: SparkSession, folder: str) -> DataFrame:
     """The add-on's effect on searches, against non-users of the same channel over the same days."""
     return change_against_controls(read_summary(spark, folder), search_events(read_uploads(spark, folder)))
 
 
+@folder_job
 def effect_bootstrap_interval(spark: SparkSession, folder: str) -> DataFrame:
     """A resampling confidence interval for the change in participants' searches after first use."""
     return search_change_interval(read_summary(spark, folder), _first_uses(spark, folder))

@@ -9,6 +9,7 @@ compared with non-users only, and the cohorts are averaged afterwards (Callaway
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from beaconframe.jobs import folder_job
 from beaconframe.plans.profile.enrollment import enrollment_by_client, search_events
 from beaconframe.plans.profile.sessions import BASELINE_DAYS, dated_sessions, log_usage, usage_totals
 from beaconframe.runtime import materialize
@@ -25,7 +26,8 @@ def effects_by_relative_day(
     """Per outcome and ``relative_day``, the participants observed, the ``effect`` and its standard error.
 
     The outcomes are log hours and log searches, and zero on a client's idle days. A cohort's effect
-    is its gap to the non-users on that day, less its mean gap in the days before first use.
+    is its gap to the non-users on that day, less its mean gap in the days before first use. Day 0
+    always stands out, because nobody joins without using the browser.
     """
     outcomes = list(log_usage())
     sums, sizes = _cohort_totals(summary, events)
@@ -89,6 +91,7 @@ def _cohort_totals(summary: DataFrame, events: DataFrame) -> tuple[DataFrame, Da
     return totals(client_days, ["first_use", "day"], log_usage()), totals(members, ["first_use"], {"clients": F.lit(1)})
 
 
+@folder_job
 def usage_event_study(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the effect on usage lasts or fades, and whether joiners were drifting apart beforehand."""
     return effects_by_relative_day(read_summary(spark, folder), search_events(read_uploads(spark, folder)))

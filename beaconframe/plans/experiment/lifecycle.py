@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from beaconframe.catalog import fields, labels
 from beaconframe.catalog.kinds import ADDON, EXPERIMENT, client_pings
 from beaconframe.functions.days import format_day, monday_of, parse_day, utc_date
+from beaconframe.jobs import folder_job
 from beaconframe.operators.timeline import Timeline
 from beaconframe.plans.profile.enrollment import participants, search_events
 from beaconframe.plans.quality.arrivals import observed_period
@@ -95,16 +96,19 @@ def survival_curve(outcomes: DataFrame) -> DataFrame:
     return with_risk.withColumn("survival", survival)
 
 
+@folder_job
 def enrollment_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """How many clients get from enabling the experiment to installing, activating and using the add-on."""
     return funnel(read_uploads(spark, folder))
 
 
+@folder_job
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """What share of each weekly cohort still sends experiment pings in later weeks."""
     return retention(search_events(read_uploads(spark, folder)))
 
 
+@folder_job
 def uninstall_survival(spark: SparkSession, folder: str) -> DataFrame:
     """How long participants keep the add-on, allowing for those who still have it when the data ends."""
     return survival_curve(participant_outcomes(read_uploads(spark, folder)))

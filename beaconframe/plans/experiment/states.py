@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from beaconframe.catalog import fields, labels
 from beaconframe.catalog.kinds import ADDON, client_pings
 from beaconframe.functions.usage import hours, row_searches, total
+from beaconframe.jobs import folder_job
 from beaconframe.operators.as_of import totals_as_of
 from beaconframe.operators.conversion import ColumnSpec
 from beaconframe.operators.timeline import Timeline
@@ -62,11 +63,13 @@ def usage_by_state(uploads: DataFrame, summary: DataFrame) -> DataFrame:
     )
 
 
+@folder_job
 def addon_state_spells(spark: SparkSession, folder: str) -> DataFrame:
     """A history of the periods in which each client had the experiment enabled or disabled."""
     return state_spells(read_uploads(spark, folder))
 
 
+@folder_job
 def usage_by_addon_state(spark: SparkSession, folder: str) -> DataFrame:
     """Daily browser usage, split by whether the experiment was last known to be on or off."""
     return usage_by_state(read_uploads(spark, folder), read_summary(spark, folder))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beaconframe.jobs import folder_job
 from beaconframe.operators.components import component_roots
 from beaconframe.operators.skew import with_group_totals
 from beaconframe.plans.identity.links import partner_links
@@ -30,6 +31,7 @@ def cluster_clients(links: DataFrame) -> DataFrame:
     return sized.select("client_id", "cluster_id", "cluster_clients", "cluster_partner_ids")
 
 
+@folder_job
 def identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Group the clients that a chain of shared partner ids, of any length, connects."""
     return cluster_clients(partner_links(read_uploads(spark, folder), read_key(spark, folder)))

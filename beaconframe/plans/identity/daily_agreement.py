@@ -7,6 +7,7 @@ from beaconframe.catalog import fields
 from beaconframe.catalog.kinds import EXPERIMENT, select_pings
 from beaconframe.functions.crypto import PartnerKey
 from beaconframe.functions.usage import total
+from beaconframe.jobs import folder_job
 from beaconframe.plans.search.uses import box_uses
 from beaconframe.sources.inputs import read_export_cells, read_key, read_uploads
 
@@ -39,6 +40,7 @@ def agreement_by_day(uploads: DataFrame, key: PartnerKey, uses: DataFrame) -> Da
     )
 
 
+@folder_job
 def partner_daily_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """Cross-check the partner's figures with telemetry, day by day, through the decrypted ids."""
     uses = box_uses(read_export_cells(spark, folder))

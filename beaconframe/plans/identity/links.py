@@ -7,6 +7,7 @@ from beaconframe.catalog import fields
 from beaconframe.catalog.kinds import ADDON, EXPERIMENT, SEARCH_KINDS, client_pings
 from beaconframe.functions.crypto import PartnerKey
 from beaconframe.functions.text import empty_to_null
+from beaconframe.jobs import folder_job
 from beaconframe.operators.skew import Lookup, with_group_totals
 from beaconframe.plans.search.uses import box_uses
 from beaconframe.runtime import materialize
@@ -60,11 +61,13 @@ def coverage(uploads: DataFrame, key: PartnerKey, summary: DataFrame, cells: Dat
     )
 
 
+@folder_job
 def partner_id_map(spark: SparkSession, folder: str) -> DataFrame:
     """Which client used which partner id, when, how often, and how exclusively."""
     return with_link_counts(partner_links(read_uploads(spark, folder), read_key(spark, folder)))
 
 
+@folder_job
 def source_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How many clients can be followed across the summary, both ping tables and the partner's export."""
     uploads, key = read_uploads(spark, folder), read_key(spark, folder)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from beaconframe.catalog.tables import PING_TABLES, PingTable
 from beaconframe.functions.crypto import PartnerKey
+from beaconframe.jobs import folder_job
 from beaconframe.plans.loads.daily import distinct_days, load_tables, per_stored_day, sized_by_data
 from beaconframe.runtime import literal_table, scratch_folder
 from beaconframe.sinks.tables import table_path
@@ -63,6 +64,7 @@ class Backfill:
         return table_path(self.base, f"backfill_{self.name}")
 
 
+@folder_job
 def daily_backfill_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill the three ping tables with a stop halfway, and count rows and senders per stored day.
 

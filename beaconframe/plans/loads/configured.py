@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from beaconframe.catalog.kinds import PingKind
 from beaconframe.catalog.tables import PingTable
+from beaconframe.jobs import folder_job
 from beaconframe.operators.conversion import BOOLEAN, LONG, TEXT, ColumnSpec, quoted_column
 from beaconframe.plans.loads.daily import load_tables
 from beaconframe.runtime import collect_at_most, empty_table, scratch_folder
@@ -47,6 +48,7 @@ def load_declared_tables(
     return load_tables(declared_tables(column_specs), uploads, base, days=days)
 
 
+@folder_job
 def configured_tables_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load all declared tables, and count how often each value occurs per stored column and day."""
     base = scratch_folder(spark, "configured")

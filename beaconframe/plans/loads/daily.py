@@ -1,6 +1,7 @@
 """The scheduled loads of the search experiment and the container experiment."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -10,8 +11,10 @@ from pyspark.sql import functions as F
 from beaconframe.catalog.tables import ADDON_TABLE, CONTAINER_TABLE, EXPERIMENT_TABLE, SEARCH_TABLE, PingTable
 from beaconframe.functions.crypto import PartnerKey
 from beaconframe.functions.days import checked_day, yesterday
+from beaconframe.jobs import folder_job
 from beaconframe.runtime import collect_at_most, run_together, scratch_folder
 from beaconframe.sinks.tables import SIZED_BY_DATA, DayTable
+from beaconframe.sources.folders import working_folder
 from beaconframe.sources.inputs import read_export_cells, read_key, read_uploads
 from beaconframe.sources.search_export import read_export_csv, write_export_csv
 
@@ -121,7 +124,6 @@ def run_daily(
     addon_files: int | None = ADDON_TABLE.max_files,
     experiment_files: int | None = EXPERIMENT_TABLE.max_files,
     search_files: int | None = 1,
-    multiline: bool = True,
 ) -> DailyTables:
     """The search experiment's daily job: one day of both ping tables, and the whole search table.
 
@@ -129,7 +131,7 @@ def run_daily(
     """
     spark = uploads.sparkSession
     day = yesterday() if day is None else checked_day(day)
-    cells = read_export_csv(spark, export_path, multiline)
+    cells = read_export_csv(spark, export_path)
     loads = [
         partial(load_day, ADDON_TABLE.with_max_files(addon_files), uploads, base, key, day, save),
         partial(load_day, EXPERIMENT_TABLE.with_max_files(experiment_files), uploads, base, key, day, save),
@@ -149,12 +151,14 @@ def run_containers(
     return load_day(CONTAINER_TABLE.with_max_files(max_files), uploads, base, day=day, save=save)
 
 
+@folder_job
 def daily_load(spark: SparkSession, folder: str, day: str = TRIAL_DAY) -> DataFrame:
     """Run the daily job twice, as a retrying scheduler would, and describe the three stored tables."""
-    uploads, key, export_path = read_uploads(spark, folder), read_key(spark, folder), _export_as_csv(spark, folder)
-    base = scratch_folder(spark, "daily")
-    for _ in range(2):
-        tables = run_daily(uploads, key, export_path, base, day, addon_files=SIZED_BY_DATA, search_files=SIZED_BY_DATA)
+    uploads, key, base = read_uploads(spark, folder), read_key(spark, folder), scratch_folder(spark, "daily")
+    uncapped = dict.fromkeys(["addon_files", "experiment_files", "search_files"], SIZED_BY_DATA)
+    with _export_as_csv(spark, folder) as export_path:
+        for _ in range(2):
+            tables = run_daily(uploads, key, export_path, base, day, **uncapped)
     descriptions = [
         _describe(tables.addons, "testpilot", day, "client_id"),
         _describe(tables.experiments, "testpilottest", day, "partner_client_id"),
@@ -163,25 +167,30 @@ def daily_load(spark: SparkSession, folder: str, day: str = TRIAL_DAY) -> DataFr
     return reduce(DataFrame.unionByName, descriptions)
 
 
+@folder_job
 def addon_events_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Load every day of the table of pings that switch the search experiment on or off."""
     return _load_history(spark, folder, ADDON_TABLE)
 
 
+@folder_job
 def experiment_events_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Load every day of the table of the search add-on's own pings, with partner ids decrypted."""
     return _load_history(spark, folder, EXPERIMENT_TABLE, read_key(spark, folder))
 
 
+@folder_job
 def container_events_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Load every day of the container experiment's table."""
     return _load_history(spark, folder, CONTAINER_TABLE)
 
 
+@folder_job
 def search_table_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the search table from the export in its CSV form."""
-    cells = read_export_csv(spark, _export_as_csv(spark, folder))
-    return load_searches(cells, scratch_folder(spark, "search"), max_files=SIZED_BY_DATA)
+    with _export_as_csv(spark, folder) as export_path:
+        cells = read_export_csv(spark, export_path)
+        return load_searches(cells, scratch_folder(spark, "search"), max_files=SIZED_BY_DATA)
 
 
 def _load_history(spark: SparkSession, folder: str, table: PingTable, key: PartnerKey | None = None) -> DataFrame:
@@ -189,10 +198,12 @@ def _load_history(spark: SparkSession, folder: str, table: PingTable, key: Partn
     return load_days(table.with_max_files(SIZED_BY_DATA), read_uploads(spark, folder), base, key).read()
 
 
-def _export_as_csv(spark: SparkSession, folder: str) -> str:
-    path = scratch_folder(spark, "export")
-    write_export_csv(read_export_cells(spark, folder), path)
-    return path
+@contextmanager
+def _export_as_csv(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The data folder's export, unchanged, in the form in which the partner delivers it."""
+    with working_folder(spark, "export") as working:
+        write_export_csv(read_export_cells(spark, folder), f"{working}/csv")
+        yield f"{working}/csv"
 
 
 def _describe(table: DataFrame, name: str, day: str | None, id_column: str) -> DataFrame:

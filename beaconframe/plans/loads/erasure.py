@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from beaconframe.catalog import fields
 from beaconframe.catalog.kinds import CONTAINER, client_pings
 from beaconframe.catalog.tables import PING_TABLES, PingTable
+from beaconframe.jobs import folder_job
 from beaconframe.operators.conversion import read_json_fields
 from beaconframe.operators.skew import Lookup
 from beaconframe.plans.loads.daily import distinct_days, load_tables, per_stored_day, sized_by_data
@@ -56,6 +57,7 @@ def erase_opted_out(uploads: DataFrame, base: str, tables: Sequence[PingTable] =
     return {table.name: days for table, days in zip(tables, run_together(uploads.sparkSession, erasures))}
 
 
+@folder_job
 def opted_out_erasure(spark: SparkSession, folder: str) -> DataFrame:
     """Load the three ping tables, erase all who opted out, and count each day's rows before and after."""
     uploads, base, tables = read_uploads(spark, folder), scratch_folder(spark, "erasure"), sized_by_data(PING_TABLES)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from beaconframe.catalog.fields import container_field
 from beaconframe.catalog.tables import CONTAINER_TABLE, PingTable
 from beaconframe.functions.crypto import PartnerKey
+from beaconframe.jobs import folder_job
 from beaconframe.operators.conversion import ColumnSpec
 from beaconframe.plans.loads.daily import load_days
 from beaconframe.runtime import scratch_folder
@@ -34,6 +35,7 @@ def load_with_added_columns(
     return load_days(table.with_columns(added), uploads.where(F.col("submission_date") >= since), base, key)
 
 
+@folder_job
 def container_column_added(spark: SparkSession, folder: str) -> DataFrame:
     """Load the container table, with pinned tabs only from their start day on, and total them per day."""
     uploads, base = read_uploads(spark, folder), scratch_folder(spark, "evolution")

@@ -9,6 +9,7 @@ from beaconframe.catalog.kinds import select_pings
 from beaconframe.catalog.tables import EXPERIMENT_TABLE, PingTable
 from beaconframe.functions.crypto import PartnerKey
 from beaconframe.functions.days import format_day, utc_date
+from beaconframe.jobs import folder_job
 from beaconframe.plans.loads.daily import distinct_days, load_days
 from beaconframe.runtime import materialize, scratch_folder
 from beaconframe.sinks.tables import SIZED_BY_DATA
@@ -36,6 +37,7 @@ def rerun_late_days(
     return days
 
 
+@folder_job
 def late_ping_rerun(spark: SparkSession, folder: str) -> DataFrame:
     """Load the experiment table as it stood at each day's end, catch up, and compare the row counts."""
     uploads, key, base = read_uploads(spark, folder), read_key(spark, folder), scratch_folder(spark, "late")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from beaconframe.catalog.tables import PING_TABLES, PingTable
 from beaconframe.functions.crypto import PartnerKey
+from beaconframe.jobs import folder_job
 from beaconframe.operators.conversion import quoted_column
 from beaconframe.plans.loads.daily import load_tables, sized_by_data
 from beaconframe.plans.loads.late import stored_after_its_day
@@ -53,6 +54,7 @@ def _checksums(table: PingTable, rows: DataFrame, side: str) -> DataFrame:
     return days.agg(F.count("*").alias(f"{side}_rows"), F.sum(row_hash).alias(f"{side}_checksum"))
 
 
+@folder_job
 def stored_day_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Load the three ping tables as they stood at each day's end, and check them against all uploads."""
     uploads, key, base = read_uploads(spark, folder), read_key(spark, folder), scratch_folder(spark, "reconciled")

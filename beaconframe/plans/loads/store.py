@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from beaconframe.catalog import fields
 from beaconframe.catalog.kinds import BROWSER, EXPERIMENT
+from beaconframe.jobs import folder_job
 from beaconframe.operators.conversion import read_json_fields
 from beaconframe.plans.loads.daily import TRIAL_DAY
 from beaconframe.runtime import scratch_folder
@@ -19,6 +20,7 @@ def outline_uploads(uploads: DataFrame) -> DataFrame:
     )
 
 
+@folder_job
 def ping_store_scan(
     spark: SparkSession, folder: str, doc_type: str = EXPERIMENT.doc_type, day: str = TRIAL_DAY, app_name: str = BROWSER
 ) -> DataFrame:

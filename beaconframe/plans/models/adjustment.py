@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beaconframe.jobs import folder_job
 from beaconframe.operators.fixed_effects import MAX_PERIODS, two_way_effects
 from beaconframe.operators.raking import raking_weights
 from beaconframe.plans.models.habits import SETUP
@@ -47,11 +48,13 @@ def enrollment_effects(summary: DataFrame, first_uses: DataFrame) -> DataFrame:
     )
 
 
+@folder_job
 def participant_raking_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Weight the experiment's clients so that they resemble all clients."""
     return population_weights(read_summary(spark, folder), enrolled_clients(search_events(read_uploads(spark, folder))))
 
 
+@folder_job
 def usage_effect_regression(spark: SparkSession, folder: str) -> DataFrame:
     """The effect of enrolling on daily hours and searches, from a two-way fixed-effects regression."""
     return enrollment_effects(read_summary(spark, folder), participants(search_events(read_uploads(spark, folder))))

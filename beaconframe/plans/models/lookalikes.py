@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from beaconframe.functions.days import format_day
 from beaconframe.functions.usage import total
+from beaconframe.jobs import folder_job
 from beaconframe.operators.classifier import with_probability
 from beaconframe.operators.matching import with_pair_numbers
 from beaconframe.plans.experiment.effects import before_and_after
@@ -109,6 +110,7 @@ def matched_effects(pairs: DataFrame) -> DataFrame:
     return pairs.where("close").agg(*figures)
 
 
+@folder_job
 def propensity_matched_effect(spark: SparkSession, folder: str) -> DataFrame:
     """Every participant with its own control. The study's balance and effects are repeated on each row."""
     summary = read_summary(spark, folder)

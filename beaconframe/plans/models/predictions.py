@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beaconframe.functions.days import format_day
+from beaconframe.jobs import folder_job
 from beaconframe.operators.classifier import with_probability
 from beaconframe.operators.skew import Lookup
 from beaconframe.plans.experiment.lifecycle import participant_outcomes
@@ -103,17 +104,20 @@ def _box_features() -> dict[str, Column]:
     return features
 
 
+@folder_job
 def uninstall_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """Predict which new participants uninstall within two weeks; later cohorts are held out."""
     return uninstall_risks(participant_outcomes(read_uploads(spark, folder)), read_summary(spark, folder))
 
 
+@folder_job
 def enrollment_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
     """Score every client's chance of joining the experiment, which measures self-selection."""
     enrolled = enrolled_clients(search_events(read_uploads(spark, folder)))
     return enrollment_propensities(read_summary(spark, folder), enrolled)
 
 
+@folder_job
 def search_fallback_model(spark: SparkSession, folder: str) -> DataFrame:
     """Learn when people pass over the partner's results and go on to a search page."""
     return fallback_probabilities(box_uses(read_export_cells(spark, folder)))

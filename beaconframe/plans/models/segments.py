@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beaconframe.functions.usage import hours
+from beaconframe.jobs import folder_job
 from beaconframe.plans.profile.sessions import dated_sessions, usage_totals
 from beaconframe.runtime import materialize, run_together
 from beaconframe.sources.inputs import read_summary
@@ -45,6 +46,7 @@ def with_segments(intensity: DataFrame, segments: int = 4, starts: int = 3) -> D
     return best.transform(points).select(*clients.columns, segment.alias("segment"))
 
 
+@folder_job
 def usage_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Divide all clients into four usage types."""
     return with_segments(usage_intensity(read_summary(spark, folder)))

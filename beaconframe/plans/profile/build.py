@@ -11,6 +11,7 @@ from beaconframe.catalog import fields
 from beaconframe.catalog.tables import ADDON_TABLE, EXPERIMENT_TABLE
 from beaconframe.functions.crypto import PartnerKey
 from beaconframe.functions.usage import total
+from beaconframe.jobs import folder_job
 from beaconframe.operators.skew import Lookup
 from beaconframe.plans.loads.daily import TRIAL_DAY, load_tables, sized_by_data
 from beaconframe.plans.profile.enrollment import participants, search_events, stored_search_events
@@ -117,11 +118,10 @@ def reconcile_counts(events: DataFrame, sessions: DataFrame, day: str) -> DataFr
     usage, pairs = usage_side(events, sessions), pairs_by_client_day(events)
     on_both_sides = F.isnotnull("session_hours") & F.isnotnull("partner_enabled")
     stages = [
-        pairs.agg(
-            total(F.when(F.col("submission_date") == day, F.col("pairs"))).alias("pairs_on_day"),
-            F.count("*").alias("experiment_days"),
-        ),
-        usage.agg(F.count("*").alias("summary_days"), F.count_distinct("client_id").alias("summary_clients")),
+        pairs.where(F.col("submission_date") == day).agg(F.sum("pairs").alias("pairs_on_day")),
+        pairs.agg(F.count("*").alias("experiment_days")),
+        # Counting the column that the join needs too lets both share one pass over the summary.
+        usage.selectExpr("count(session_hours) AS summary_days", "count(DISTINCT client_id) AS summary_clients"),
         join_sides(usage, pairs).agg(
             F.count("*").alias("profile_rows"), F.count_if(on_both_sides).alias("matched_days")
         ),
@@ -130,6 +130,7 @@ def reconcile_counts(events: DataFrame, sessions: DataFrame, day: str) -> DataFr
     return stacked.select([total(name).alias(name) for name in stacked.columns])
 
 
+@folder_job
 def profile_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Load both ping tables, build and store the profile from them, and return it."""
     uploads, key, base = read_uploads(spark, folder), read_key(spark, folder), scratch_folder(spark, "profile")
@@ -137,12 +138,14 @@ def profile_daily(spark: SparkSession, folder: str) -> DataFrame:
     return with_listed_searches(run_profile(read_summary(spark, folder), base, max_files=SIZED_BY_DATA))
 
 
+@folder_job
 def profile_one_day_trial(spark: SparkSession, folder: str, day: str = TRIAL_DAY) -> DataFrame:
     """A cheap, unsaved try of the profile, which reads one folder of a summary stored by filing day."""
     events = profile_events(read_uploads(spark, folder), read_key(spark, folder))
     return with_listed_searches(build_profile(events, summary_by_filing_day(spark, folder).read_day(day)))
 
 
+@folder_job
 def profile_count_checks(spark: SparkSession, folder: str, day: str = TRIAL_DAY) -> DataFrame:
     """Row counts of the profile's stages, which show that its final join loses and invents nothing."""
     events = profile_events(read_uploads(spark, folder), key=None)

@@ -15,6 +15,7 @@ from beaconframe.catalog.kinds import ADDON, EXPERIMENT, SEARCH_KINDS, client_pi
 from beaconframe.catalog.tables import ADDON_TABLE, EXPERIMENT_TABLE
 from beaconframe.functions.crypto import PartnerKey
 from beaconframe.functions.days import parse_day
+from beaconframe.jobs import folder_job
 from beaconframe.operators.conversion import ColumnSpec
 from beaconframe.sources.inputs import read_uploads
 
@@ -61,6 +62,7 @@ def participants(events: DataFrame, *aggregates: Column) -> DataFrame:
     return enrollment_by_client(events, *aggregates).where(F.isnotnull("first_use")).drop("enrolled")
 
 
+@folder_job
 def client_first_use(spark: SparkSession, folder: str) -> DataFrame:
     """Each enrolled client's first stated day, by SQL over the two ping tables as temporary views."""
     uploads = read_uploads(spark, folder)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from beaconframe.catalog import fields, labels
 from beaconframe.catalog.kinds import ADDON, EXPERIMENT, SEARCH_KINDS, client_pings
+from beaconframe.jobs import folder_job
 from beaconframe.operators.skew import Lookup
 from beaconframe.plans.profile.sessions import CLIENT_DAY
 from beaconframe.runtime import materialize
@@ -79,12 +80,14 @@ def pair_combinations(events: DataFrame) -> DataFrame:
     )
 
 
+@folder_job
 def experiment_client_day(spark: SparkSession, folder: str, counters: Mapping[str, str] = EVENT_COUNTERS) -> DataFrame:
     """Labelled experiment events per client and day, free of the inflation that pairing causes."""
     days = events_by_client_day(client_pings(read_uploads(spark, folder), SEARCH_KINDS), counters)
     return days.drop("experiment_pings").withColumnRenamed("submission_date", "date")
 
 
+@folder_job
 def experiment_event_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Experiment events next to the add-on's state and version on the same client and day."""
     columns = [fields.PARTNER_VERSION, fields.HAS_ADDON, fields.PARTNER_ID, fields.CONTENT_SEARCH]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from beaconframe.functions.days import is_valid_day, parse_day
 from beaconframe.functions.usage import commonest_flag, hours, row_searches, search_entries, total
+from beaconframe.jobs import folder_job
 from beaconframe.operators.skew import Lookup
 from beaconframe.plans.profile.enrollment import participants, search_events
 from beaconframe.runtime import scratch_folder
@@ -104,11 +105,13 @@ def searches_by_engine(sessions: DataFrame, keys: Sequence[str]) -> DataFrame:
     return entries.groupBy(*keys, "engine", "source").agg(F.sum("count").alias("searches")).where("searches > 0")
 
 
+@folder_job
 def summary_preview(spark: SparkSession, folder: str, rows: int = 10) -> DataFrame:
     """Any few rows of the summary as the experiment reads it. The scan stops once it has them."""
     return recent_sessions(read_summary(spark, folder)).limit(rows)
 
 
+@folder_job
 def participant_summary_window(spark: SparkSession, folder: str) -> DataFrame:
     """The participants' summary rows from two weeks before their first use onwards."""
     first_uses = Lookup(participants(search_events(read_uploads(spark, folder))), "client_id")
@@ -116,6 +119,7 @@ def participant_summary_window(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.select("client_id", "min_date", *SESSION_COLUMNS[1:])
 
 
+@folder_job
 def summary_client_day(spark: SparkSession, folder: str) -> DataFrame:
     """Usage per client and day for all clients, in the experiment or not, as a baseline."""
     return usage_by_client_day(dated_sessions(read_summary(spark, folder))).select(
@@ -134,6 +138,7 @@ def summary_client_day(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@folder_job
 def search_counts_daily(spark: SparkSession, folder: str) -> DataFrame:
     """The nested search counts as a flat table by client, day, engine and source."""
     totals = searches_by_engine(dated_sessions(read_summary(spark, folder)), CLIENT_DAY)

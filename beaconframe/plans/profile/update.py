@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beaconframe.jobs import folder_job
 from beaconframe.operators.skew import Lookup
 from beaconframe.plans.profile.build import PROFILE_NAME, PROFILE_SCHEMA, build_profile, profile_events
 from beaconframe.plans.profile.enrollment import search_events, stored_search_events
@@ -65,6 +66,7 @@ def update_profile(uploads: DataFrame, summary: DataFrame, base: str, since: dat
     return table.read()
 
 
+@folder_job
 def profile_daily_upsert(spark: SparkSession, folder: str, first_build_at: datetime = FIRST_BUILD_AT) -> DataFrame:
     """Build the profile as of one moment, merge in all that came later, and mark the new client-days."""
     events = profile_events(read_uploads(spark, folder), read_key(spark, folder))

@@ -15,6 +15,7 @@ from beaconframe.catalog.kinds import (
 )
 from beaconframe.functions.days import format_day, parse_day, utc_date
 from beaconframe.functions.shares import share_within
+from beaconframe.jobs import folder_job
 from beaconframe.operators.conversion import read_json_fields
 from beaconframe.sources.inputs import read_uploads
 
@@ -98,16 +99,19 @@ def volume_anomalies(uploads: DataFrame) -> DataFrame:
     )
 
 
+@folder_job
 def ping_routing_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Account for every upload: which daily table takes it, or which filter drops it."""
     return routing_outcomes(read_uploads(spark, folder))
 
 
+@folder_job
 def submission_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
     """How long pings take to be submitted, which tells when a day's events are complete."""
     return submission_delays(read_uploads(spark, folder))
 
 
+@folder_job
 def daily_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Flag days on which a table got under half or over twice its usual rows."""
     return volume_anomalies(read_uploads(spark, folder))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from beaconframe.catalog import fields
 from beaconframe.functions.days import MICROS_PER_MINUTE
+from beaconframe.jobs import folder_job
 from beaconframe.operators.conversion import read_json_fields
 from beaconframe.operators.running import ranked_values, value_at
 from beaconframe.sources.inputs import read_uploads
@@ -37,6 +38,7 @@ def clock_offsets(uploads: DataFrame, tolerated_minutes: int = TOLERATED_MINUTES
     )
 
 
+@folder_job
 def client_clock_offsets(spark: SparkSession, folder: str) -> DataFrame:
     """Judge each client's clock against the times at which the server stored its pings."""
     return clock_offsets(read_uploads(spark, folder))

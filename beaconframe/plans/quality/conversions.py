@@ -9,6 +9,7 @@ from beaconframe.catalog.tables import SEARCH_TABLE
 from beaconframe.functions.crypto import PartnerKey, cipher_blocks
 from beaconframe.functions.text import is_filled, to_integer
 from beaconframe.functions.usage import total
+from beaconframe.jobs import folder_job
 from beaconframe.operators.conversion import ColumnSpec
 from beaconframe.runtime import literal_table
 from beaconframe.sources.inputs import read_export_cells, read_key, read_uploads
@@ -69,11 +70,13 @@ def conversion_losses(cells: DataFrame) -> DataFrame:
     )
 
 
+@folder_job
 def id_decrypt_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How many partner ids fail to decrypt, and why; a retired key shows up as ``not_text``."""
     return decryption_outcomes(read_uploads(spark, folder), read_key(spark, folder))
 
 
+@folder_job
 def search_conversion_audit(spark: SparkSession, folder: str) -> DataFrame:
     """What the search load turns into null or true although the cell said something else."""
     return conversion_losses(read_export_cells(spark, folder))

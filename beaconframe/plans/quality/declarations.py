@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from beaconframe.catalog.fields import ACTIVE_ADDONS_PATH
 from beaconframe.catalog.kinds import BROWSER
 from beaconframe.functions.usage import total
+from beaconframe.jobs import folder_job
 from beaconframe.plans.quality.inventory import field_inventory
 from beaconframe.sources.inputs import read_column_specs, read_uploads
 
@@ -52,6 +53,7 @@ def audit_declarations(uploads: DataFrame, column_specs: DataFrame) -> DataFrame
     )
 
 
+@folder_job
 def column_spec_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Find declared columns that stay empty or meet the wrong type, and sent fields that have no column."""
     return audit_declarations(read_uploads(spark, folder), read_column_specs(spark, folder))

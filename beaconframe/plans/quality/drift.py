@@ -8,6 +8,7 @@ from beaconframe.catalog.kinds import ALL_KINDS, client_pings
 from beaconframe.functions.days import format_day, is_valid_day, parse_day
 from beaconframe.functions.text import nulls_last
 from beaconframe.functions.usage import total
+from beaconframe.jobs import folder_job
 from beaconframe.operators.skew import with_group_totals
 from beaconframe.plans.quality.arrivals import BASELINE_WEEK
 from beaconframe.runtime import materialize
@@ -51,6 +52,7 @@ def field_drift(uploads: DataFrame) -> DataFrame:
     )
 
 
+@folder_job
 def ping_field_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Notice a release, a regional outage or a broken field, also on days whose volume looks normal."""
     return field_drift(read_uploads(spark, folder))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from beaconframe.catalog.fields import ACTIVE_ADDONS_PATH
+from beaconframe.jobs import folder_job
 from beaconframe.runtime import as_struct
 from beaconframe.sources.inputs import read_uploads
 
@@ -94,6 +95,7 @@ def _shape_counter(unentered: Collection[str], schema: pa.Schema) -> Callable:
     return count_shapes
 
 
+@folder_job
 def ping_path_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """The fields that each experiment sends, and since when, for writing column lists and seeing drift."""
     return field_inventory(read_uploads(spark, folder))

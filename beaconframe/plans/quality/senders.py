@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beaconframe.catalog import fields
+from beaconframe.jobs import folder_job
 from beaconframe.operators.conversion import read_json_fields
 from beaconframe.plans.search.uses import box_uses
 from beaconframe.runtime import run_together, scratch_folder
@@ -18,6 +19,7 @@ from beaconframe.sources.inputs import read_export_cells, read_summary, read_upl
 _COUNTERS = 10_000
 HEAVY_SHARE = 0.0015
 _MAX_HEAVY_IDS = 1000
+_MERGING_TASKS = 512
 
 
 class Sample(NamedTuple):
@@ -26,11 +28,19 @@ class Sample(NamedTuple):
 
 
 def heavy_senders(rows: DataFrame, id_column: str) -> DataFrame:
-    """The ids with an outsize share of the rows, from one pass that shuffles only fixed-size sketches."""
+    """The ids with an outsize share of the rows, from one pass that shuffles only fixed-size sketches.
+
+    There is a sketch per input split, so they are merged in two steps rather than all by one task.
+    """
     ids = rows.select(F.col(id_column).alias("id")).where(F.col("id") != "")
-    top = F.call_function("approx_top_k", F.col("id"), F.lit(_MAX_HEAVY_IDS), F.lit(_COUNTERS))
+    sketch = F.expr(f"approx_top_k_accumulate(id, {_COUNTERS})")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {_COUNTERS}), {_MAX_HEAVY_IDS})")
     return (
-        ids.agg(top.alias("top"), F.count("*").alias("total_rows"))
+        ids.groupBy(F.spark_partition_id() % _MERGING_TASKS)
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        # A global aggregate would also run without rows, and Spark can't combine no sketches.
+        .groupBy(F.lit("all"))
+        .agg(top.alias("top"), F.sum("rows").alias("total_rows"))
         .select(F.inline("top").alias("sender_id", "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") >= HEAVY_SHARE * F.col("total_rows"))
     )
@@ -56,6 +66,7 @@ def write_client_sample(summary: DataFrame, uploads: DataFrame, folder: str, fra
     return Sample(*run_together(spark, writes))
 
 
+@folder_job
 def approx_heavy_senders(spark: SparkSession, folder: str) -> DataFrame:
     """The clients and partner ids that flood the summary, the pings or the export."""
     inputs = {
@@ -67,6 +78,7 @@ def approx_heavy_senders(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, reports)
 
 
+@folder_job
 def client_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Draw a tenth of the clients for trial runs, and count each one's rows in the written sample."""
     summary, uploads = read_summary(spark, folder), read_uploads(spark, folder)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from beaconframe.functions.days import SECONDS_PER_DAY, is_valid_day
 from beaconframe.functions.usage import search_entries, total
+from beaconframe.jobs import folder_job
 from beaconframe.plans.profile.sessions import CLIENT_DAY, dated_sessions
 from beaconframe.sources.inputs import read_summary
 
@@ -51,11 +52,13 @@ def cloned_clients(summary: DataFrame) -> DataFrame:
     )
 
 
+@folder_job
 def summary_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Check each stored day of the session summary."""
     return faults_by_filing_day(read_summary(spark, folder))
 
 
+@folder_job
 def cloned_client_report(spark: SparkSession, folder: str) -> DataFrame:
     """Client ids that behave like several machines, and how much of the summary they hold."""
     return cloned_clients(read_summary(spark, folder))

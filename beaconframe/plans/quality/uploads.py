@@ -11,6 +11,7 @@ from beaconframe.catalog import fields
 from beaconframe.catalog.kinds import EXPERIMENT_DOC_TYPES
 from beaconframe.catalog.tables import CONTAINER_TABLE
 from beaconframe.functions.text import nulls_last
+from beaconframe.jobs import folder_job
 from beaconframe.operators.conversion import ANY, BOOLEAN, LIST, LONG, OBJECT, ColumnSpec, read_json_fields
 from beaconframe.plans.loads.daily import replace_upload_days
 from beaconframe.runtime import scratch_folder
@@ -90,12 +91,14 @@ def store_first_copies(uploads: DataFrame, path: str) -> DataFrame:
     return stored.read().select(kept.columns)
 
 
+@folder_job
 def ping_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Check the experiments' uploads against the declared fields, and list those set aside and why."""
     screened = screen_uploads(read_uploads(spark, folder), scratch_folder(spark, "screened"))
     return screened.quarantined.select("document_id", "doc_type", "submission_date", "reasons")
 
 
+@folder_job
 def ping_resend_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Keep one copy of each document across all days, so that resends stop inflating counts."""
     kept = store_first_copies(read_uploads(spark, folder), scratch_folder(spark, "documents"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beaconframe.functions.usage import hours
+from beaconframe.jobs import folder_job
 from beaconframe.operators.skew import Lookup
 from beaconframe.plans.identity.links import id_owners, partner_links
 from beaconframe.plans.profile.sessions import usage_totals
@@ -40,6 +41,7 @@ def box_and_browser_days(uses: DataFrame, owners: DataFrame, summary: DataFrame)
     )
 
 
+@folder_job
 def profile_search_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Link the partner's export to telemetry, giving each shared partner id to one client only."""
     owners = id_owners(partner_links(read_uploads(spark, folder), read_key(spark, folder)))

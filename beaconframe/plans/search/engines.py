@@ -7,6 +7,7 @@ from beaconframe.catalog import fields
 from beaconframe.catalog.kinds import EXPERIMENT, client_pings
 from beaconframe.functions.days import is_valid_day, parse_day
 from beaconframe.functions.shares import share_within
+from beaconframe.jobs import folder_job
 from beaconframe.plans.profile.enrollment import participants, search_events
 from beaconframe.plans.profile.sessions import BASELINE_DAYS, dated_sessions, searches_by_engine
 from beaconframe.sources.inputs import read_summary, read_uploads
@@ -79,16 +80,19 @@ def visits_by_default(uploads: DataFrame, summary: DataFrame, max_age_days: int
     )
 
 
+@folder_job
 def search_engine_share(spark: SparkSession, folder: str) -> DataFrame:
     """The five most used search engines per day and place in the browser."""
     return top_engines(read_summary(spark, folder))
 
 
+@folder_job
 def default_engine_switches(spark: SparkSession, folder: str) -> DataFrame:
     """Changes of default engine, and how many fall in a participant's first two weeks."""
     return default_switches(read_summary(spark, folder), participants(search_events(read_uploads(spark, folder))))
 
 
+@folder_job
 def content_search_vs_default(spark: SparkSession, folder: str) -> DataFrame:
     """The search pages that clients visit, against the engine their browser has as default."""
     return visits_by_default(read_uploads(spark, folder), read_summary(spark, folder))

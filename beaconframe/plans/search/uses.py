@@ -8,6 +8,7 @@ from beaconframe.catalog.tables import SEARCH_TABLE
 from beaconframe.functions.days import export_day
 from beaconframe.functions.text import empty_to_null
 from beaconframe.functions.usage import total
+from beaconframe.jobs import folder_job
 from beaconframe.operators.running import ranked_values, value_at
 from beaconframe.sources.inputs import read_export_cells
 
@@ -55,7 +56,9 @@ def landing_positions(uses: DataFrame) -> DataFrame:
 
 def time_percentiles(uses: DataFrame) -> DataFrame:
     """Exact nearest-rank percentiles of each non-negative time measure, by entry point."""
-    times = uses.unpivot("entry_point", list(TIME_MEASURES), "measure", "ms").where("ms >= 0")
+    # Ranking reads its tallies twice. Spark shares their shuffle after a generator, but not after unpivot.
+    measures = (F.struct(F.lit(name).alias("measure"), F.col(name).alias("ms")) for name in TIME_MEASURES)
+    times = uses.select("entry_point", F.inline(F.array(*measures))).where("ms >= 0")
     keys = ["measure", "entry_point"]
     return (
         ranked_values(times, keys, "ms")
@@ -68,16 +71,19 @@ def time_percentiles(uses: DataFrame) -> DataFrame:
     )
 
 
+@folder_job
 def search_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """How uses of the search box end, per day and entry point."""
     return outcomes_by_day(box_uses(read_export_cells(spark, folder)))
 
 
+@folder_job
 def landing_position_curve(spark: SparkSession, folder: str) -> DataFrame:
     """How far down the result list people choose."""
     return landing_positions(box_uses(read_export_cells(spark, folder)))
 
 
+@folder_job
 def search_time_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Percentiles of the milliseconds until results show and until the user chooses."""
     return time_percentiles(box_uses(read_export_cells(spark, folder)))

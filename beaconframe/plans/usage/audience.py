@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beaconframe.functions.days import format_day, monday_of, parse_day
+from beaconframe.jobs import folder_job
 from beaconframe.operators.activity import active_within, recent_activity
 from beaconframe.plans.profile.enrollment import enrolled_clients, search_events
 from beaconframe.plans.profile.sessions import dated_sessions
@@ -99,16 +100,19 @@ def estimate_active_clients(sketches: DataFrame, window_days: int = MONTH_DAYS)
     )
 
 
+@folder_job
 def active_clients_rolling(spark: SparkSession, folder: str) -> DataFrame:
     """Daily, weekly and monthly active clients per release channel."""
     return rolling_active_clients(read_summary(spark, folder))
 
 
+@folder_job
 def client_growth_accounting(spark: SparkSession, folder: str) -> DataFrame:
     """Explain each week's change in active clients, inside the experiment and outside it."""
     return weekly_growth(read_summary(spark, folder), enrolled_clients(search_events(read_uploads(spark, folder))))
 
 
+@folder_job
 def approx_active_clients(spark: SparkSession, folder: str) -> DataFrame:
     """Daily and monthly active clients per country, estimated from small stored daily sketches."""
     table = sketch_table(spark, scratch_folder(spark, "sketches"))

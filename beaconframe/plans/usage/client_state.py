@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from beaconframe.functions.days import is_valid_day
 from beaconframe.functions.text import nulls_last
 from beaconframe.functions.usage import hours, total
+from beaconframe.jobs import folder_job
 from beaconframe.plans.loads.daily import TRIAL_DAY
 from beaconframe.plans.profile.sessions import FILED_AFTER
 from beaconframe.runtime import scratch_folder
@@ -60,6 +61,7 @@ def merge_load(table: KeyedTable, label: str, summary: DataFrame) -> None:
     table.upsert(label, merged.where("changed"))
 
 
+@folder_job
 def client_state_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the summary in three loads that come out of order, the last one twice, and return the table."""
     summary, filed = read_summary(spark, folder), F.col("submission_date_s3")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beaconframe.functions.usage import hours
+from beaconframe.jobs import folder_job
 from beaconframe.plans.profile.enrollment import enrolled_clients, search_events
 from beaconframe.plans.profile.sessions import usage_totals
 from beaconframe.sources.inputs import read_summary, read_uploads
@@ -48,11 +49,13 @@ def session_length_quantiles(summary: DataFrame) -> DataFrame:
     )
 
 
+@folder_job
 def usage_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Usage by channel, operating system and experiment membership, with all subtotals."""
     return usage_cube(read_summary(spark, folder), enrolled_clients(search_events(read_uploads(spark, folder))))
 
 
+@folder_job
 def approx_session_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The distribution of subsession lengths, which unlike their mean shrugs off absurd values."""
     return session_length_quantiles(read_summary(spark, folder))

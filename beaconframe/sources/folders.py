@@ -1,11 +1,13 @@
 """Listing and reading folders on any Hadoop file system, including Spark's partition folders."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from beaconframe.runtime import empty_table
+from beaconframe.runtime import empty_table, scratch_folder
 
 _EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -25,6 +27,18 @@ def create(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+@contextmanager
+def working_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a new folder, with a random name, in the shared one, and remove that folder after the block."""
+    path = scratch_folder(spark, purpose)
+    file_system, own_folder = _locate(spark, path)
+    file_system.mkdirs(own_folder)
+    try:
+        yield path
+    finally:
+        file_system.delete(own_folder, True)
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     file_system, location = _locate(spark, path)
     if not file_system.rename(location, _locate(spark, new_path)[1]):

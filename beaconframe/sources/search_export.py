@@ -1,6 +1,9 @@
 """The partner's CSV export: a header line, then one all-text row per use of its search box."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from beaconframe.runtime import WHOLE_CSV_BYTES
 
 # The export's header names, in file order.
 EXPORT_COLUMNS = (
@@ -30,14 +33,23 @@ CSV_DIALECT = {
 }
 
 
-def read_export_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Read a CSV file, or a folder of them, finding the columns by their header names.
+def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a CSV file, or a folder of them, finding the columns by their header names."""
+    reader = spark.read.options(**CSV_DIALECT, multiLine=not _should_split(spark, path), enforceSchema=False)
+    return reader.csv(path).select(*EXPORT_COLUMNS)
+
 
-    Allowing line breaks inside quoted cells means that each file is read by one task. Turn
-    ``multiline`` off for a single very large file without such cells, so that Spark can split it.
+def _should_split(spark: SparkSession, path: str) -> bool:
+    """Whether a file is too large for one task, and every line is a whole row.
+
+    Spark can cut files at line ends only if no quoted cell holds a line break. Such a cell shows as
+    a line with an odd number of quotes, and that search does run in parallel.
     """
-    reader = spark.read.options(**CSV_DIALECT, multiLine=multiline, enforceSchema=False)
-    return reader.csv(path).select(*EXPORT_COLUMNS)
+    lines = spark.read.text(path)
+    if lines.where(F.col("_metadata.file_size") > WHOLE_CSV_BYTES.of(spark)).isEmpty():
+        return False
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return lines.where(quotes % 2 == 1).count() == 0
 
 
 def stream_export_csv(spark: SparkSession, path: str) -> DataFrame:

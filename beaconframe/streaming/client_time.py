@@ -13,6 +13,7 @@ from beaconframe.catalog import fields, labels
 from beaconframe.catalog.kinds import CONTAINER, EXPERIMENT, select_pings
 from beaconframe.functions.days import MICROS_PER_HOUR
 from beaconframe.functions.text import is_one_of
+from beaconframe.jobs import folder_job
 from beaconframe.plans.containers.activity import MAX_PAUSE_MINUTES
 from beaconframe.runtime import scratch_folder
 from beaconframe.sinks.tables import table_path
@@ -104,12 +105,14 @@ class ContainerSessions(StreamJob):
         )
 
 
+@folder_job
 def stream_event_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Monitor experiment events per hour of client time."""
     uploads = read_uploads(spark, folder)
     return replay(EventWindows(spark, scratch_folder(spark, "stream")), uploads, in_stored_order(uploads))
 
 
+@folder_job
 def stream_container_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Group container events into sessions per user as they arrive."""
     uploads = read_uploads(spark, folder)

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from beaconframe.catalog import labels
 from beaconframe.catalog.kinds import ADDON, EXPERIMENT, client_pings
 from beaconframe.functions.days import MICROS_PER_HOUR
+from beaconframe.jobs import folder_job
 from beaconframe.runtime import materialize, scratch_folder
 from beaconframe.sinks.tables import table_path
 from beaconframe.sources import folders
@@ -116,6 +117,7 @@ class InstallConfirmations(KeyedStreamJob):
         return reader.parquet(*needed).where(F.col("at").between(first, last))
 
 
+@folder_job
 def stream_install_confirmation(spark: SparkSession, folder: str) -> DataFrame:
     """Match the add-on stream with the experiment stream, and list every enabling with its confirmations."""
     uploads = read_uploads(spark, folder)

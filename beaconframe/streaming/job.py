@@ -1,6 +1,7 @@
 """What all streaming jobs share: starting, resuming, and sinks that survive a replayed batch."""
 
 from abc import ABC, abstractmethod
+from contextlib import ExitStack
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,11 +59,13 @@ class StreamJob(ABC):
     def start(self, *arrivals: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start or resume, with a batch ``every`` interval, or else until what has arrived is done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with session_settings(self.spark, STREAM_SETTINGS):
-            return [
-                writer.trigger(**trigger).start(checkpointLocation=self.progress_path(output))
-                for output, writer in self.writers(*arrivals).items()
-            ]
+        queries = []
+        with session_settings(self.spark, STREAM_SETTINGS), ExitStack() as unless_all_start:
+            for output, writer in self.writers(*arrivals).items():
+                queries.append(writer.trigger(**trigger).start(checkpointLocation=self.progress_path(output)))
+                unless_all_start.callback(queries[-1].stop)
+            unless_all_start.pop_all()
+        return queries
 
     def catch_up(self, *arrivals: DataFrame) -> None:
         """Process what has arrived since the last run, and stop."""

@@ -8,6 +8,7 @@ from beaconframe.catalog import fields, labels
 from beaconframe.catalog.kinds import EXPERIMENT, select_pings
 from beaconframe.functions.crypto import PartnerKey
 from beaconframe.functions.text import nulls_last
+from beaconframe.jobs import folder_job
 from beaconframe.operators.skew import Lookup
 from beaconframe.plans.experiment.states import switch_pings
 from beaconframe.plans.profile.sessions import dated_sessions, usage_totals, with_usage_figures
@@ -15,9 +16,9 @@ from beaconframe.plans.search.uses import box_uses
 from beaconframe.runtime import scratch_folder
 from beaconframe.sources.folders import stream_parquet
 from beaconframe.sources.inputs import SUMMARY_SCHEMA, read_export_cells, read_key, read_summary, read_uploads
-from beaconframe.sources.search_export import stream_export_csv
+from beaconframe.sources.search_export import stream_export_csv, write_export_csv
 from beaconframe.streaming.job import KeyedStreamJob
-from beaconframe.streaming.replay import in_any_order, replay, replay_export
+from beaconframe.streaming.replay import in_any_order, replay
 
 
 class AddonState(KeyedStreamJob):
@@ -95,19 +96,22 @@ def partner_countries(uploads: DataFrame, key: PartnerKey) -> DataFrame:
     return pings.where(F.col("partner_client_id") != "").groupBy("partner_client_id").agg(latest["geo"].alias("geo"))
 
 
+@folder_job
 def stream_addon_state(spark: SparkSession, folder: str) -> DataFrame:
     """Keep a live table of which clients have the experiment switched on."""
     return replay(AddonState(spark, scratch_folder(spark, "stream")), read_uploads(spark, folder), in_any_order())
 
 
+@folder_job
 def stream_client_day_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Keep per-client daily usage current as summary rows arrive."""
     return replay(ClientDayUsage(spark, scratch_folder(spark, "stream")), read_summary(spark, folder), in_any_order())
 
 
+@folder_job
 def stream_search_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Take in the export as arriving CSV files, and total it by the country known from telemetry."""
     countries = partner_countries(read_uploads(spark, folder), read_key(spark, folder))
     job = SearchAttribution(spark, scratch_folder(spark, "stream"), countries)
     cells = read_export_cells(spark, folder)
-    return replay_export(job, cells, in_any_order(*cells.columns))
+    return replay(job, cells, in_any_order(*cells.columns), write_export_csv)

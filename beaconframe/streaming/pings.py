@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from beaconframe.catalog import fields
 from beaconframe.catalog.tables import PING_TABLES, PingTable
 from beaconframe.functions.crypto import PartnerKey
+from beaconframe.jobs import folder_job
 from beaconframe.runtime import scratch_folder
 from beaconframe.sources import folders
 from beaconframe.sources.inputs import UPLOAD_SCHEMA, read_key, read_uploads
@@ -80,6 +81,7 @@ class UniquePings(StreamJob):
         return folders.read_parquet(self.spark, self.path, UPLOAD_SCHEMA)
 
 
+@folder_job
 def stream_daily_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Feed the three ping tables continuously, and list every ping that they then hold."""
     job = PingTableFeed(spark, scratch_folder(spark, "stream"), read_key(spark, folder))
@@ -87,6 +89,7 @@ def stream_daily_tables(spark: SparkSession, folder: str) -> DataFrame:
     return replay(job, uploads, in_stored_order(uploads))
 
 
+@folder_job
 def stream_unique_pings(spark: SparkSession, folder: str) -> DataFrame:
     """Drop resent pings as they arrive, and list the documents that remain."""
     job = UniquePings(spark, scratch_folder(spark, "stream"))

@@ -1,12 +1,13 @@
 """Feed stored history through a streaming job, with restarts, to try out a change before it goes live."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beaconframe.runtime import scratch_folder, session_settings
+from beaconframe.runtime import session_settings
 from beaconframe.sinks.tables import write_split
 from beaconframe.sources import folders
-from beaconframe.sources.search_export import write_export_csv
 from beaconframe.streaming.job import StreamJob
 
 BATCHES = 3
@@ -20,33 +21,27 @@ def in_any_order(*columns: str, batches: int = BATCHES) -> Column:
 def in_stored_order(rows: DataFrame, batches: int = BATCHES) -> Column:
     """Batch numbers that rise with ``stored_at`` and give batches of about equal size."""
     stored = F.unix_micros("stored_at")
-    bounds = rows.agg(F.percentile_approx(stored, [n / batches for n in range(1, batches + 1)])).collect()[0][0]
+    fractions = [n / batches for n in range(1, batches + 1)]
+    bounds = rows.agg(F.percentile_approx(stored, fractions, accuracy=100)).collect()[0][0]
     return sum(((stored > bound).cast("int") for bound in (bounds or [])[:-1]), F.lit(0))
 
 
-def replay(job: StreamJob, rows: DataFrame, batch: Column) -> DataFrame:
-    """Deliver all rows, unchanged, as Parquet files, and return the job's result."""
-    waiting = scratch_folder(job.spark, "waiting")
-    write_split(rows.withColumn("batch", batch), waiting, "batch")
-    return _deliver(job, waiting)
-
-
-def replay_export(job: StreamJob, cells: DataFrame, batch: Column) -> DataFrame:
-    """Deliver the export's rows as CSV files, and return the job's result."""
-    waiting = scratch_folder(job.spark, "waiting")
-    write_export_csv(cells.withColumn("batch", batch), waiting, "batch")
-    return _deliver(job, waiting)
-
-
-def _deliver(job: StreamJob, waiting: str) -> DataFrame:
-    """The job is stopped while a batch's files are moved in, so it never sees half a delivery."""
-    spark, inbox = job.spark, scratch_folder(job.spark, "inbox")
-    folders.create(spark, inbox)
-    arrivals, batches = job.follow(inbox), folders.partitions(spark, waiting, "batch")
-    # Each partition opens a state store at every start, and a replay needs no room for a growing cluster.
-    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
-        for number in sorted(batches, key=int):
-            folders.rename(spark, batches[number], f"{inbox}/{number}")
-            job.catch_up(*arrivals)
+def replay(job: StreamJob, rows: DataFrame, batch: Column, write: Callable = write_split) -> DataFrame:
+    """Deliver all rows, unchanged, batch by batch, and return the job's result.
+
+    ``write`` stores rows in folders by a column, in the format that the job reads. The job is stopped
+    while a batch's files are moved into its inbox, so it never sees half a delivery.
+    """
+    spark = job.spark
+    with folders.working_folder(spark, "replay") as working:
+        waiting, inbox = f"{working}/waiting", f"{working}/inbox"
+        write(rows.withColumn("batch", batch), waiting, "batch")
+        folders.create(spark, inbox)
+        arrivals, batches = job.follow(inbox), folders.partitions(spark, waiting, "batch")
+        # Each partition opens a state store at every start, and a replay needs no room for a growing cluster.
+        partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+        with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            for number in sorted(batches, key=int):
+                folders.rename(spark, batches[number], f"{inbox}/{number}")
+                job.catch_up(*arrivals)
     return job.read()

@@ -4,7 +4,7 @@ from functools import cache
 
 import pytest
 
-from beaconframe.runtime import BROADCAST_BYTES, HOT_KEY_ROWS
+from beaconframe.runtime import BROADCAST_BYTES, HOT_KEY_ROWS, WHOLE_CSV_BYTES
 from beaconframe.session import local_session
 from tests.support.awkward import write_awkward_folder
 from tests.support.compare import plan_of
@@ -12,7 +12,12 @@ from tests.support.plain import PlainData
 from tests.support.rows import write_folder
 
 # With these limits, small inputs take the paths that are meant for very large ones.
-LARGE_DATA_LIMITS = {BROADCAST_BYTES.key: 0, HOT_KEY_ROWS.key: 8, "spark.sql.autoBroadcastJoinThreshold": -1}
+LARGE_DATA_LIMITS = {
+    BROADCAST_BYTES.key: 0,
+    HOT_KEY_ROWS.key: 8,
+    WHOLE_CSV_BYTES.key: 0,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
 
 
 @pytest.fixture(scope="session")

@@ -72,7 +72,7 @@ def container_ping(user: str | None = "u", event: str | None = "open-tab", count
 
 
 def setting_ping(client: str = "a", enabled: bool = True, **columns) -> dict:
-    return upload({"clientId": client, "environment": {"settings": {"telemetryEnabled": enabled}}}, "survey", **columns)
+    return upload({"clientId": client, "environment": {"settings": {"telemetryEnabled": enabled}}}, "crash", **columns)
 
 
 def session(client: str | None = "a", day: str | None = DAY, searches: Sequence | None = None, **columns) -> dict:

@@ -45,7 +45,7 @@ def test_a_day_from_the_ping_store_to_a_query_on_the_profile(spark, folder, base
 
     assert run(*daily, "--dry-run") == "addons: 1 rows\nexperiments: 1 rows\nsearches: 1 rows\n"
     assert not Path(base).exists()
-    run(*daily, "--search-files", "auto", "--split-export")
+    run(*daily, "--search-files", "auto")
     assert run("containers", *one_day) == "containers: 1 rows\n"
     assert run("declared", *one_day, "--data", folder) == "users: 1 rows\n"
     assert run("profile", "--data", folder, "--base", base) == "profile: 1 rows\n"

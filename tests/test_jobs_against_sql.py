@@ -2,7 +2,8 @@
 
 import pytest
 
-from beaconframe.definitions import folder_jobs, has_sql, sql_of
+from beaconframe.definitions import has_sql, sql_of
+from beaconframe.jobs import folder_jobs
 from tests.support.compare import assert_same_rows, run_sql
 
 

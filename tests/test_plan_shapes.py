@@ -5,8 +5,8 @@ import re
 import pytest
 
 from beaconframe.catalog.tables import EXPERIMENT_TABLE
-from beaconframe.definitions import folder_jobs
 from beaconframe.functions.crypto import PartnerKey
+from beaconframe.jobs import folder_jobs
 from beaconframe.operators.skew import Lookup
 from beaconframe.plans.loads.daily import load_day
 from beaconframe.plans.profile.sessions import recent_sessions, summary_by_filing_day

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from beaconframe.runtime import (
+    WHOLE_CSV_BYTES,
     as_struct,
     collect_at_most,
     literal_table,
@@ -17,6 +18,7 @@ from beaconframe.runtime import (
 )
 from beaconframe.sinks.keyed import KeyedTable
 from beaconframe.sinks.tables import SIZED_BY_DATA, DayTable, WholeTable, table_path
+from beaconframe.sources.folders import working_folder
 from beaconframe.sources.inputs import read_key_file
 from beaconframe.sources.ping_store import PingStore
 from beaconframe.sources.search_export import EXPORT_COLUMNS, read_export_csv, write_export_csv
@@ -105,12 +107,21 @@ def test_ping_store_returns_uploads_unchanged_from_the_selected_folders_only(spa
     assert store.fetch("testpilottest", "19990101", "Browser").isEmpty()
 
 
-def test_export_columns_are_found_by_name_and_ragged_rows_are_kept(spark, tmp_path):
+def test_export_columns_are_found_by_name_and_ragged_rows_are_kept(either_path, tmp_path):
     header = ",".join(["extra", *reversed(EXPORT_COLUMNS)])
     (tmp_path / "export.csv").write_bytes(f'{header}\r\nx,"a,""b""\\"{"," * 13}last\r\nx, short \r\n'.encode())
-    for multiline in (True, False):
-        cells = read_export_csv(spark, str(tmp_path / "export.csv"), multiline)
-        assert_same_rows(cells.select("selection_source", "udid"), [('a,"b"\\', "last"), (" short ", None)])
+    cells = read_export_csv(either_path, str(tmp_path / "export.csv"))
+    assert_same_rows(cells.select("selection_source", "udid"), [('a,"b"\\', "last"), (" short ", None)])
+
+
+@pytest.mark.parametrize(("last_udid", "is_split"), [("one line", True), ("two\nlines", False)])
+def test_a_large_export_is_split_unless_a_cell_holds_a_line_break(spark, tmp_path, last_udid, is_split):
+    udids = [*map(str, range(3000)), last_udid]
+    (tmp_path / "export.csv").write_text("\n".join([",".join(EXPORT_COLUMNS), *(f'"{udid}"' for udid in udids)]))
+    with session_settings(spark, {WHOLE_CSV_BYTES.key: 4000, "spark.sql.files.maxPartitionBytes": 4000}):
+        cells = read_export_csv(spark, str(tmp_path / "export.csv"))
+        assert (cells.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+        assert_same_rows(cells.select("udid"), zip(udids))
 
 
 def test_any_text_survives_the_export_format(spark, tmp_path):
@@ -133,6 +144,14 @@ def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     assert first != second and first.startswith(shared_folder(spark))
 
 
+def test_a_working_folder_removes_itself_and_nothing_else(spark):
+    with working_folder(spark, "job") as other:
+        with pytest.raises(ZeroDivisionError), working_folder(spark, "job") as own:
+            Path(own, "file").touch()
+            raise ZeroDivisionError
+        assert Path(other).is_dir() and not Path(own).exists()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
