@@ -1,7 +1,7 @@
 """Run the scheduled loads, the streams and the reports from the command line."""
 
 import inspect
-from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
+from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
@@ -181,6 +181,13 @@ def _file_count(text: str) -> int | None:
     return SIZED_BY_DATA if text == "auto" else int(text)
 
 
+def _day(text: str) -> str:
+    try:
+        return checked_day(text)
+    except ValueError as error:
+        raise ArgumentTypeError(error) from error
+
+
 def _moment(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
@@ -192,7 +199,7 @@ def _parser() -> ArgumentParser:
         "--store": {"help": "JSON ping store to read instead of DATA/pings.parquet"},
         "--key-file": {"help": "text file whose first line is the key, instead of DATA/id_key.parquet"},
         "--base": {"required": True, "help": "folder of the stored tables"},
-        "--day": {"type": checked_day, "default": yesterday(), "help": "yyyyMMdd (default: yesterday, UTC)"},
+        "--day": {"type": _day, "default": yesterday(), "help": "yyyyMMdd (default: yesterday, UTC)"},
         "--since": {"type": _moment, "help": "look only for rows stored from this ISO time on (UTC unless it says)"},
         "--dry-run": {"action": "store_true", "help": "compute and count, but write no table"},
         "--out": {"help": "new folder to write the result to as Parquet (default: show its first rows)"},
@@ -221,8 +228,8 @@ def _parser() -> ArgumentParser:
     command(declared, *pings, "--day")
 
     options = command(backfill, *pings, "--key-file", max_files=SIZED_BY_DATA)
-    options.add_argument("--first-day", type=checked_day)
-    options.add_argument("--last-day", type=checked_day)
+    options.add_argument("--first-day", type=_day)
+    options.add_argument("--last-day", type=_day)
     options.add_argument("--name", default="history", help="name under which finished days are noted")
 
     command(late, *pings, "--key-file", "--since", max_files=SIZED_BY_DATA)

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from beaconframe.catalog import fields
 from beaconframe.catalog.kinds import ADDON, EXPERIMENT, SEARCH_KINDS, client_pings
-from beaconframe.catalog.tables import ADDON_TABLE, EXPERIMENT_TABLE
+from beaconframe.catalog.tables import ADDON_TABLE, EXPERIMENT_TABLE, PingTable
 from beaconframe.functions.crypto import PartnerKey
 from beaconframe.functions.days import parse_day
 from beaconframe.jobs import folder_job
 from beaconframe.operators.conversion import ColumnSpec
+from beaconframe.sources import folders
 from beaconframe.sources.inputs import read_uploads
 
 # Both sides are reduced to one row per client first, so a busy client can't multiply rows.
@@ -36,11 +37,13 @@ def search_events(uploads: DataFrame, columns: Sequence[ColumnSpec] = (), key: P
 
 def stored_search_events(spark: SparkSession, base: str) -> DataFrame:
     """The same events from the two stored daily tables, with all their columns."""
-    addons, experiments = (
-        table.stored(spark, base).read().withColumn("kind", F.lit(table.kind.name))
-        for table in (ADDON_TABLE, EXPERIMENT_TABLE)
-    )
-    events = addons.unionByName(experiments, allowMissingColumns=True)
+
+    def events_of(table: PingTable) -> DataFrame:
+        stored = table.stored(spark, base)
+        folders.require(spark, stored.path, "loaded table")
+        return stored.read().withColumn("kind", F.lit(table.kind.name))
+
+    events = events_of(ADDON_TABLE).unionByName(events_of(EXPERIMENT_TABLE), allowMissingColumns=True)
     return events.where(F.isnotnull("client_id")).withColumnRenamed("submission", "submission_date")
 
 

@@ -78,8 +78,14 @@ class DayTable:
         """The days that have a folder, in order."""
         return sorted(folders.partitions(self.spark, self.path, self.day_column))
 
+    def is_fed_by_stream(self) -> bool:
+        """If so, Spark reads the table through the stream's log and overlooks all other files."""
+        return folders.exists(self.spark, f"{self.path}/_spark_metadata")
+
     def write(self, rows: DataFrame, max_files: int | None = 1) -> None:
         """Replace the days that occur in ``rows``, in one job, and leave other days alone."""
+        if self.is_fed_by_stream():
+            raise ValueError(f"{self.path} is written by a stream; load into another base")
         writer = self._into_files(rows, max_files).write.partitionBy(self.day_column)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 

@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def require(spark: SparkSession, path: str, what: str) -> None:
+    """Fail if an input is missing. Read as empty, it would make a job replace good rows with none."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"there is no {what} at {path}")
+
+
 def create(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)

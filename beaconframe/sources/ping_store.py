@@ -27,14 +27,13 @@ class PingStore:
         writer = uploads.hint("rebalance", *FOLDER_COLUMNS).write.mode("append")
         writer.options(**_JSON_OPTIONS).partitionBy(*FOLDER_COLUMNS).json(self.path)
 
-    def fetch(
-        self, doc_type: str | None = None, day: str | None = None, app_name: str | None = None
-    ) -> DataFrame:
+    def fetch(self, doc_type: str | None = None, day: str | None = None, app_name: str | None = None) -> DataFrame:
         """The uploads that match the given conditions exactly; a condition left out matches all.
 
         Only matching folders are entered. Filtering a read of the whole store would prune the
         same files, but only after listing every one of them.
         """
+        folders.require(self.spark, self.path, "ping store")
         selected = [self.path]
         for column, wanted in zip(FOLDER_COLUMNS, (doc_type, day, app_name)):
             selected = [

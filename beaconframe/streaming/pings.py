@@ -36,10 +36,12 @@ class PingTableFeed(StreamJob):
 
     def writers(self, uploads: DataFrame) -> dict[str, DataStreamWriter]:
         def writer(table: PingTable) -> DataStreamWriter:
-            path = table.stored(self.spark, self.base).path
+            stored = table.stored(self.spark, self.base)
+            if stored.days() and not stored.is_fed_by_stream():
+                raise ValueError(f"{stored.path} holds loaded days; give the stream another base")
             # Otherwise every task would leave a file in every day that a backlog touches.
             rows = table.convert(uploads, self.key).hint("rebalance", table.day_column)
-            return appending(rows, path).partitionBy(table.day_column)
+            return appending(rows, stored.path).partitionBy(table.day_column)
 
         return {table.name: writer(table) for table in PING_TABLES}
 

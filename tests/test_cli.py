@@ -87,6 +87,14 @@ def test_streams_catch_up_with_an_inbox(spark, folder, base, tmp_path, run):
     assert run("stream", "search_attribution", *places, tmp_path / "csv") == "search_attribution: 1 rows\n"
 
 
+def test_a_mistyped_input_path_is_an_error_and_not_an_empty_day(folder, base, tmp_path, run):
+    with pytest.raises(FileNotFoundError, match="no ping store"):
+        run("containers", "--store", tmp_path / "mistyped", "--base", base, "--day", DAY)
+    with pytest.raises(FileNotFoundError, match="no loaded table"):
+        run("profile", "--data", folder, "--base", base)
+    assert not Path(base).exists()
+
+
 def test_any_job_runs_by_name(spark, folder, base, run):
     run("run", "client_first_use", "--data", folder, "--out", base)
     assert [tuple(row) for row in spark.read.parquet(base).collect()] == [("a", DAY)]

@@ -6,8 +6,9 @@ from pathlib import Path
 
 import pytest
 
-from beaconframe.catalog.tables import PING_TABLES
+from beaconframe.catalog.tables import ADDON_TABLE, PING_TABLES
 from beaconframe.functions.crypto import PartnerKey
+from beaconframe.plans.loads.daily import load_days
 from beaconframe.runtime import literal_table
 from beaconframe.sources.folders import stream_parquet
 from beaconframe.sources.search_export import stream_export_csv, write_export_csv
@@ -68,6 +69,16 @@ def test_feed_writes_the_daily_tables_exactly_once_despite_a_crash(spark, inbox,
         assert_same_rows(table.stored(spark, base).read(), table.convert(frame(spark, "pings", first + second), key))
 
 
+def test_the_feed_and_the_daily_load_refuse_each_others_tables(spark, inbox, base):
+    key, uploads = PartnerKey(spark, KEY), frame(spark, "pings", [addon_ping()])
+    load_days(ADDON_TABLE, uploads, f"{base}/loaded")
+    with pytest.raises(ValueError, match="another base"):
+        PingTableFeed(spark, f"{base}/loaded", key).catch_up(inbox.stream)
+    PingTableFeed(spark, f"{base}/fed", key).catch_up(inbox.with_rows(addon_ping()))
+    with pytest.raises(ValueError, match="another base"):
+        load_days(ADDON_TABLE, uploads, f"{base}/fed")
+
+
 def test_a_resend_is_dropped_after_any_time_and_a_restart(spark, inbox, base):
     original = addon_ping()
     other_app = original | {"app_name": "browser", "stored_at": NOON - 9000 * HOUR}
