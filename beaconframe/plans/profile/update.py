@@ -68,7 +68,7 @@ def update_profile(uploads: DataFrame, summary: DataFrame, base: str, since: dat
 
 @folder_job
 def profile_daily_upsert(spark: SparkSession, folder: str, first_build_at: datetime = FIRST_BUILD_AT) -> DataFrame:
-    """Build the profile as of one moment, merge in all that came later, and mark the new client-days."""
+    """Build the profile as of one moment, offer all that came later twice, and mark the new client-days."""
     events = profile_events(read_uploads(spark, folder), read_key(spark, folder))
     summary = read_summary(spark, folder)
     is_new = F.col("stored_at") >= F.lit(first_build_at)
@@ -76,7 +76,8 @@ def profile_daily_upsert(spark: SparkSession, folder: str, first_build_at: datet
     table = updatable_profile_table(spark, scratch_folder(spark, "profile"))
     table.upsert("first-build", build_profile(events.where(~is_new), recent_sessions(summary.where(~is_new))))
     first_keys = table.read().select(*PROFILE_KEY, F.lit(False).alias("is_new"))
-    merge_arrivals(table, "later-arrivals", events, summary, [events.where(is_new), summary.where(is_new)])
+    for _ in range(2):
+        merge_arrivals(table, "later-arrivals", events, summary, [events.where(is_new), summary.where(is_new)])
 
     searches = F.aggregate(F.map_values("search_counts"), F.lit(0).cast("bigint"), lambda total, n: total + n)
     return (

@@ -8,7 +8,10 @@ from pyspark.sql import SparkSession
 LOCAL_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # With no page to show them on, detailed descriptions of every plan aren't worth writing.
+    "spark.sql.ui.explainMode": "simple",
     "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     "spark.sql.shuffle.partitions": "8",
     # Small inputs and shuffles still use every core.
     "spark.sql.files.openCostInBytes": "512k",
