@@ -8,7 +8,8 @@ from pyspark.sql import types as T
 
 from beaconframe.runtime import BROADCAST_BYTES, HOT_KEY_ROWS, materialize
 
-MAX_HOT_KEYS = 1000
+# A key with a smaller share of the rows is less than one task's part even among 100,000 tasks.
+_NEGLIGIBLE_SHARE = 1e-5
 _BYTES_PER_CELL = 16
 # Salts are hashed to tasks, so it takes several per task for them to spread evenly.
 _SALTS_PER_TASK = 4
@@ -26,16 +27,20 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, key: str) -> "HotKeys":
-        """Count the key column once. Any key beyond the heaviest thousand has under a thousandth of the rows."""
-        counts = rows.where(F.isnotnull(key)).groupBy(_hash_of(key).alias("hash")).count()
+        """Count the key column once. As a hot key must hold more than a negligible share, there can't be many."""
+        counts = rows.where(F.isnotnull(key)).groupBy(F.expr(_hash_sql(key)).alias("hash")).count()
         heavy = counts.where(F.col("count") > HOT_KEY_ROWS.of(rows.sparkSession))
-        return cls(tuple(row["hash"] for row in heavy.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()))
+        hot = heavy.where(F.col("count") > heavy.agg(F.sum("count")).scalar() * _NEGLIGIBLE_SHARE)
+        return cls(tuple(sorted(row["hash"] for row in hot.collect())))
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
     def include(self, key: str) -> Column:
-        return _hash_of(key).isin(list(self.hashes))
+        if not self.hashes:
+            return F.lit(False)
+        # As SQL text, the list reaches the JVM in one call instead of one per value.
+        return F.expr(f"{_hash_sql(key)} IN ({', '.join(f'{value}L' for value in self.hashes)})")
 
 
 def salted_join(
@@ -43,13 +48,15 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join (inner, left, semi or anti) that spreads the facts of hot and null keys.
 
-    The salt is the number of a row's input partition. It separates even exact copies, and unlike
-    a random number it is the same when a lost task is run again. Only the lookup rows of hot keys
-    are copied, once per salt. Unless ``hot`` is given, the key column is read once to find them.
+    The salt is a hash of the row and of the number of its input partition. It spreads a key whose
+    rows all lie in one partition, as well as exact copies from many, and unlike a random number it
+    is the same when a lost task is run again. It reads every column, so select the needed ones first.
+    Only the lookup rows of hot keys are copied, once per salt. Unless ``hot`` is given, the key
+    column is read once to find them.
     """
     is_hot = (HotKeys.find(facts, key) if hot is None else hot).include(key)
     salts = _SALTS_PER_TASK * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt = F.when(is_hot | F.isnull(key), F.spark_partition_id() % salts).otherwise(0)
+    salt = F.when(is_hot | F.isnull(key), F.pmod(_row_hash(facts), salts)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     salted = facts.withColumn("_salt", salt).join(lookup.withColumn("_salt", every_salt), [key, "_salt"], how)
     return salted.drop("_salt")
@@ -80,9 +87,15 @@ def with_group_totals(rows: DataFrame, key: str, *aggregates: Column) -> DataFra
     return Lookup(rows.groupBy(key).agg(*aggregates), key).join(rows)
 
 
-def _hash_of(key: str) -> Column:
+def _hash_sql(key: str) -> str:
     """Hashing the text makes equal numbers of different widths agree."""
-    return F.xxhash64(F.col(key).cast("string"))
+    return f"xxhash64(CAST(`{key}` AS string))"
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    """Spark can't hash maps and variants, so columns that hold them are left out."""
+    hashable = [f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    return F.hash(F.spark_partition_id(), *hashable)
 
 
 def _size_in_bytes(rows: DataFrame) -> int:
