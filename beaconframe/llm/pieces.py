@@ -15,8 +15,9 @@ from beaconframe.llm.words import as_bytes, joined_bytes
 
 Result = TypeVar("Result")
 
-MEMO_BYTES = 128 * 2**20
+MEMO_BYTES = 192 * 2**20
 _BYTES_PER_MEMO_ENTRY = 128
+_LOWER_CASE_BIT = 0x20
 # White space beyond ASCII: the UTF-8 of the two-byte kinds, and how that of all three-byte kinds begins.
 _TWO_BYTE_SPACES = (0xC285, 0xC2A0)
 _THREE_BYTE_SPACE_STARTS = (0xE19A, 0xE1A0, 0xE280, 0xE281, 0xE380)
@@ -28,7 +29,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class Pieces:
-    """Texts, cut where white space begins and where a full stop or comma follows a letter.
+    """Texts, cut where white space begins and where a mark from ``!`` to ``/`` follows an ASCII letter.
 
     ``codes`` holds the place in ``distinct`` of every piece, in order.
     """
@@ -36,7 +37,7 @@ class Pieces:
     def __init__(self, texts: pa.Array):
         data, offsets = joined_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = ((data[1:] == ord(".")) | (data[1:] == ord(","))) & (data[:-1] - ord("a") < 26)
+        is_cut[1:-1] = _between(data[:-1] | _LOWER_CASE_BIT, "a", "z") & _between(data[1:], "!", "/")
         is_cut[_white_space_starts(data)] = True
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
@@ -71,9 +72,13 @@ class PieceMemo(Generic[Result]):
         return results
 
 
+def _between(data: np.ndarray, first: str, last: str) -> np.ndarray:
+    return (data >= ord(first)) & (data <= ord(last))
+
+
 def _white_space_starts(data: np.ndarray) -> np.ndarray:
     """The ASCII white space that certainly follows no other white space. A run must stay in one piece."""
-    is_space = (data == 0x20) | (data - 0x09 < 5)
+    is_space = (data == ord(" ")) | _between(data, "\t", "\r")
     starts = np.flatnonzero(is_space[1:] & ~is_space[:-1]) + 1
     doubtful = np.flatnonzero(data[starts - 1] >= 0x80)
     third, second, last = (data.take(starts[doubtful] - back, mode="clip").astype(int) for back in (3, 2, 1))

@@ -120,5 +120,5 @@ def _require_plain_byte_bpe(definition: dict) -> None:
         raise ValueError("only the standard byte-level pre-tokenizer can be counted")
     for token in definition["added_tokens"]:
         looks_around = any(map(token.get, ("single_word", "lstrip", "rstrip")))
-        if looks_around or not re.fullmatch(r"<[^\s.,]+>", token["content"]):
+        if looks_around or not re.fullmatch(r"</?[^\s!-/]+>", token["content"]):
             raise ValueError(f"the added token {token['content']!r} is not of the plain form <name>")

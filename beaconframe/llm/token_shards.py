@@ -44,8 +44,10 @@ FRAMES_PER_FILE = 256
 
 _FRAME_SCHEMA = "task int, frame int, file string, offset bigint, n_bytes bigint, n_tokens bigint"
 _SECTIONS = 8
-_PIECES_PER_CALL = 1024
-_PROBE = "It's  one,\ttwo. \n\n Three\u00a0 (4.50), don't é\u0301 ΟΔΟΣ. x.y,z!\n"
+_PIECES_PER_CALL = 256
+_SPACED_WORD = re.compile(r"[\x20\x09-\x0D]+[^\s\d]+")
+_DIVIDER = " 0"
+_PROBE = "It's  one,\ttwo. \n\n Three\u00a0 (4.50), don't é\u0301 ΟΔΟΣ. x.y,z! A-b/c\n"
 
 
 def write_token_shards(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -> None:
@@ -107,9 +109,23 @@ class TextEncoder:
     def _encode_pieces(self, pieces: list[bytes]) -> Iterator[bytes]:
         for first in range(0, len(pieces), _PIECES_PER_CALL):
             texts = list(map(bytes.decode, pieces[first : first + _PIECES_PER_CALL]))
-            for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-                ids = encoding.ids
-                yield pack(f"<{len(ids)}I", *ids)
+            encoded = self._encode_together(list(filter(_SPACED_WORD.fullmatch, texts)))
+            yield from (encoded[text] if text in encoded else self._ids_of(text).tobytes() for text in texts)
+
+    def _encode_together(self, words: list[str]) -> dict[str, bytes]:
+        """Encode words as one text with a digit after each, since a call costs the library as much as a word.
+
+        Gives nothing if the digit's id doesn't mark exactly the ends of the words.
+        """
+        ids, divider = self._ids_of(_DIVIDER.join([*words, ""])), self._ids_of(_DIVIDER)
+        ends = np.flatnonzero(ids == divider[0]).tolist() if len(divider) == 1 else []
+        if len(ends) != len(words):
+            return {}
+        content = ids.tobytes()
+        return {word: content[4 * previous + 4 : 4 * end] for word, previous, end in zip(words, [-1, *ends], ends)}
+
+    def _ids_of(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
 
 @dataclass(frozen=True)
