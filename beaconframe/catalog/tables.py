@@ -25,6 +25,10 @@ class PingTable:
     day_column: str = "submission"
     max_files: int | None = 1
 
+    @property
+    def sender_column(self) -> str:
+        return self.kind.sender.name
+
     def convert(self, uploads: DataFrame, key: PartnerKey | None = None) -> DataFrame:
         """The table's rows for these uploads, which may be a stream, with the day as last column."""
         # Positional names keep the declared ones, which can be any text, apart from the upload's own.

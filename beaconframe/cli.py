@@ -60,6 +60,7 @@ def daily(spark: SparkSession, args: Namespace) -> None:
         addon_files=args.addon_files,
         experiment_files=args.experiment_files,
         search_files=args.search_files,
+        multi_line=args.multi_line,
     )
     _print_sizes(**tables._asdict())
 
@@ -161,7 +162,8 @@ def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
     if args.job == PingTableFeed.name:
         return PingTableFeed(spark, args.base, _key(spark, args))
     if args.job == SearchAttribution.name:
-        return SearchAttribution(spark, args.base, partner_countries(_uploads(spark, args), _key(spark, args)))
+        countries = partner_countries(_uploads(spark, args), _key(spark, args))
+        return SearchAttribution(spark, args.base, countries, args.multi_line)
     return STREAM_JOBS[args.job](spark, args.base)
 
 
@@ -202,6 +204,7 @@ def _parser() -> ArgumentParser:
         "--day": {"type": _day, "default": yesterday(), "help": "yyyyMMdd (default: yesterday, UTC)"},
         "--since": {"type": _moment, "help": "look only for rows stored from this ISO time on (UTC unless it says)"},
         "--dry-run": {"action": "store_true", "help": "compute and count, but write no table"},
+        "--multi-line": {"action": "store_true", "help": "let CSV cells hold line breaks; a file is then one task"},
         "--out": {"help": "new folder to write the result to as Parquet (default: show its first rows)"},
     }
     parser = ArgumentParser(prog="beaconframe", description=__doc__)
@@ -221,7 +224,7 @@ def _parser() -> ArgumentParser:
     one_day = (*pings, "--day", "--dry-run")
 
     daily_files = {"addon_files": ADDON_TABLE.max_files, "experiment_files": EXPERIMENT_TABLE.max_files}
-    options = command(daily, *one_day, "--key-file", **daily_files, search_files=1)
+    options = command(daily, *one_day, "--key-file", "--multi-line", **daily_files, search_files=1)
     options.add_argument("--export", required=True, help="the partner's CSV file, or a folder of them")
 
     command(containers, *one_day, max_files=CONTAINER_TABLE.max_files)
@@ -239,7 +242,7 @@ def _parser() -> ArgumentParser:
     command(update, *pings, "--since")
     command(clients, "--data", "--base", "--day")
 
-    options = command(stream, *pings, "--key-file")
+    options = command(stream, *pings, "--key-file", "--multi-line")
     options.add_argument("job", choices=STREAM_JOBS, metavar="JOB", help="%(choices)s")
     options.add_argument("--inbox", required=True, help="folder in which the job's input files arrive")
     options.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")

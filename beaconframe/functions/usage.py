@@ -43,9 +43,14 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def row_seconds() -> Column:
+    """A row's length as a decimal, because absurd lengths occur and a sum of 64-bit integers could overflow."""
+    return F.col("subsession_length").cast("decimal(38, 0)")
+
+
 def hours(seconds: Column) -> Column:
     """Seconds as hours. Whole seconds are added up first, so totals don't depend on row order."""
-    return seconds / SECONDS_PER_HOUR
+    return seconds.cast("double") / SECONDS_PER_HOUR
 
 
 def commonest_flag(trues: Column, falses: Column, unknowns: Column) -> Column:

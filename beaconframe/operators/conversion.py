@@ -1,8 +1,10 @@
 """Typed columns from JSON text or from text cells, by a declared list of paths and types."""
 
+import secrets
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from operator import getitem
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,8 @@ LIST = T.ArrayType(ANY)
 OBJECT = T.MapType(TEXT, ANY)
 
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+# A key that no sender can know, so no body can imitate the wrapper in which it is parsed.
+_SEAL = f"seal_{secrets.token_hex(8)}"
 
 
 @dataclass(frozen=True)
@@ -63,36 +67,43 @@ def read_json_fields(rows: DataFrame, columns: Sequence[ColumnSpec], key: Partne
     """Add the declared columns, read from ``body``, and ``readable``: whether that is a JSON object.
 
     A column is null if its path is absent or holds another type; the row's other columns are not
-    affected. Only the declared paths are built, and the rest of a body is skipped.
+    affected. Only the declared paths are built, and the rest of a body is skipped. Of a repeated key
+    the last value counts. Spark offers that only as a session setting, which is switched on here.
     """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
     trees: list[dict] = []
     values = {}
     for path, data_type in dict.fromkeys(column.field for column in columns):
         keys = path.split("/")
-        values[path, data_type] = quoted_column(f"_document{_declare(trees, keys, data_type)}", *keys)
+        values[path, data_type] = reduce(getitem, keys, F.col(f"_document{_declare(trees, keys, data_type)}"))
 
     parsed = rows
     for number, tree in enumerate(trees):
-        parsed = _evaluate_once(parsed, f"_document{number}", _parse_body(_struct_of(tree)))
+        parsed = evaluate_once(parsed, f"_document{number}", _parse_body(_struct_of(tree)))
 
     plain = {}
     for field in dict.fromkeys(column.field for column in columns if column.encrypted):
         if key is None:
             raise ValueError(f"reading {field[0]} needs the partner key")
         name = f"_plain{len(plain)}"
-        parsed, plain[field] = _evaluate_once(parsed, name, key.decrypt(values[field])), F.col(name)
+        parsed, plain[field] = evaluate_once(parsed, name, key.decrypt(values[field])), F.col(name)
 
     finished = [column.finish((plain if column.encrypted else values)[column.field]) for column in columns]
     return parsed.select(*rows.columns, F.isnotnull("_document0").alias("readable"), *finished)
 
 
-def quoted_column(*names: str) -> Column:
-    """A column, or a field inside it, whose names may hold dots, backticks or any other character."""
-    return F.col(".".join("`" + name.replace("`", "``") + "`" for name in names))
+def quoted_column(name: str) -> Column:
+    """A column whose name may hold dots, backticks or any other character."""
+    return F.col("`" + name.replace("`", "``") + "`")
 
 
-def _evaluate_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
-    """Add a column through a generator; in a projection it would be copied into every filter."""
+def caseless(name: str) -> str:
+    """A form that is equal for all column or field names that Spark can't tell apart."""
+    return "".join(character.upper()[0].lower()[0] for character in name)
+
+
+def evaluate_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
+    """Add a column through a generator; in a projection it would be moved into filters and aggregates."""
     return rows.select("*", F.explode_outer(F.array(costly)).alias(name))
 
 
@@ -100,17 +111,19 @@ def _parse_body(schema: T.StructType) -> Column:
     """The body as a struct, null unless it is exactly one well-formed object.
 
     Spark keeps the fields that it read before a text broke off, and ignores whatever follows the
-    first value. Inside a wrapper both show: its closing field is missing or its list is longer.
+    first value. So the body is put into a list before a seal, which must come out as the second and
+    last element. A body that breaks off, goes on or closes the list itself can't bring that about.
     Spark also reads on after a value of the wrong type, and can step over a stray character the same
     way. So the few bodies in which it met any fault are checked once more, without reading a field.
     """
-    wrapped = F.concat(F.lit('{"documents":['), "body", F.lit('],"complete":true}'))
-    wrapper = T.StructType().add("documents", T.ArrayType(schema)).add("complete", BOOLEAN).add("fault", TEXT)
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), "body", F.lit(f',{{"{_SEAL}":true}}],"complete":true}}'))
+    sealed = T.ArrayType(T.StructType([*schema, T.StructField(_SEAL, BOOLEAN)]))
+    wrapper = T.StructType().add(_SEAL, sealed).add("complete", BOOLEAN).add("fault", TEXT)
     is_well_formed = F.from_json(wrapped, "complete boolean", _JSON_OPTIONS)["complete"]
 
     def only_document(parsed: Column) -> Column:
-        documents = parsed["documents"]
-        is_whole = parsed["complete"] & (F.size(documents) == 1)
+        documents = parsed[_SEAL]
+        is_whole = parsed["complete"] & (F.size(documents) == 2) & F.get(documents, 1)[_SEAL]
         return F.when(is_whole & (parsed["fault"].isNull() | is_well_formed), F.get(documents, 0))
 
     return F.get(F.transform(F.array(F.from_json(wrapped, wrapper, _JSON_OPTIONS)), only_document), 0)
@@ -133,7 +146,7 @@ def _declare(trees: list[dict], keys: list[str], data_type: T.DataType) -> int:
 def _has_room(tree: dict, keys: list[str], data_type: T.DataType) -> bool:
     name, *deeper = keys
     if name not in tree:
-        return name.lower() not in map(str.lower, tree)
+        return caseless(name) not in map(caseless, tree)
     if deeper:
         return isinstance(tree[name], dict) and _has_room(tree[name], deeper, data_type)
     return tree[name] == data_type

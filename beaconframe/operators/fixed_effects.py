@@ -1,15 +1,20 @@
-"""Least squares with one constant per unit and one per period, solved exactly in one pass."""
+"""Least squares with one constant per unit and one per period, for any number of both.
 
-from collections.abc import Callable, Iterator, Sequence
+Subtracting each unit's means removes the unit constants (Frisch-Waugh-Lovell). The period constants
+that best explain each variable are then found by preconditioned conjugate gradients. They stay in a
+table with a row per period, and a step is one pass over the panel; no matrix is ever formed.
+"""
+
+from collections.abc import Sequence
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-MAX_PERIODS = 5000
-_UNITS_AT_ONCE = 2048
+from beaconframe.runtime import materialize_as_table
+
+# Both are shares of a variable's sum of squares within units.
+_STEP_TOLERANCE = 1e-15
 _RANK_TOLERANCE = 1e-10
 
 
@@ -21,63 +26,83 @@ class PanelFit(NamedTuple):
     treated_observations: int
 
 
-def two_way_effects(
-    panel: DataFrame, unit: str, period: str, treatment: str, responses: Sequence[str], periods: Sequence[int]
-) -> PanelFit:
-    """Fit each response on the boolean ``treatment``, given one row per unit and any of ``periods``.
+def two_way_effects(panel: DataFrame, unit: str, period: str, treatment: str, responses: Sequence[str]) -> PanelFit:
+    """Fit each response on the boolean ``treatment``, given at most one row per unit and period.
 
-    Subtracting each unit's means removes the unit constants, however many there are
-    (Frisch-Waugh-Lovell). What is left are normal equations whose size depends only on the number
-    of periods; tasks add up their parts.
+    Working columns end in the number of their variable, and the treatment's is 0.
     """
-    count = len(periods)
     variables = [F.col(name).cast("double") for name in (treatment, *responses)]
-    histories = panel.groupBy(unit).agg(F.collect_list(F.struct(period, *variables)).alias("history"))
-    cells = (
-        histories.select("history")
-        .mapInArrow(_cross_products(np.sort(periods), len(variables)), "row long, column long, value double")
-        .groupBy("row", "column")
-        .agg(F.sum("value").alias("value"))
-        .toArrow()
+    numbers = range(len(variables))
+    centred = panel.select(
+        F.col(unit).alias("unit"),
+        F.col(period).alias("period"),
+        F.col(treatment).alias("treated"),
+        *(_less_mean(value, unit).alias(f"value{n}") for n, value in enumerate(variables)),
     )
-    size = count + len(variables)
-    sums = np.zeros((size + 1, size))
-    sums[cells["row"].to_numpy(), cells["column"].to_numpy()] = cells["value"].to_numpy()
-    products, (observations, treated) = sums[:-1], sums[-1, :2]
+    sums = ["count(*) AS size", "count_if(treated) AS treated"]
+    for n in numbers:
+        sums += [f"sum(value{n}) AS sum{n}", f"sum(value{n} * value{n}) AS squares{n}"]
+        sums += [f"sum(value0 * value{n}) AS products{n}"]
 
-    by_period = products[:count, count:]
-    period_constants = np.linalg.lstsq(products[:count, :count], by_period, rcond=_RANK_TOLERANCE)[0]
-    variance, *covariances = (products[count:, count:] - by_period.T @ period_constants)[0]
-    is_determined = variance > _RANK_TOLERANCE * max(products[count, count], 1)
-    effects = [float(covariance / variance) if is_determined else None for covariance in covariances]
-    return PanelFit(dict(zip(responses, effects)), int(observations), int(treated))
+    # Cached, the panel stays partitioned by unit, and a lost part of it is simply computed again.
+    centred.persist()
+    try:
+        periods = materialize_as_table(centred.groupBy("period").agg(*map(F.expr, sums)))
+        totals = periods.agg(*(F.sum(name).alias(name) for name in periods.columns[1:])).first()
+        if not totals["treated"]:
+            return PanelFit(dict.fromkeys(responses), totals["size"] or 0, 0)
+        solved = _solve(centred.select("unit", "period"), periods, [totals[f"squares{n}"] for n in numbers])
+    finally:
+        centred.unpersist()
 
+    # With the second term, the error is the product of the two variables' remaining errors.
+    explained = solved.selectExpr([f"sum(sum0 * constant{n} + constant0 * residual{n})" for n in numbers]).first()
+    variance, *covariances = (totals[f"products{n}"] - explained[n] for n in numbers)
+    is_determined = variance > _RANK_TOLERANCE * max(totals["squares0"], 1)
+    effects = [covariance / variance if is_determined else None for covariance in covariances]
+    return PanelFit(dict(zip(responses, effects)), totals["size"], totals["treated"])
 
-def _cross_products(periods: np.ndarray, variables: int) -> Callable:
-    """A task's sums of products among the period indicators and variables, all less their unit means.
 
-    One further row holds the numbers of all and of treated observations.
-    """
-    count = len(periods)
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((count + variables + 1, count + variables))
-        products = sums[:-1]
-        for batch in batches:
-            for start in range(0, len(batch), _UNITS_AT_ONCE):
-                histories = batch["history"].slice(start, _UNITS_AT_ONCE)
-                lengths = histories.value_lengths().to_numpy()
-                units = np.repeat(np.arange(len(lengths)), lengths)
-                when, *columns = (field.to_numpy() for field in histories.flatten().flatten())
-                slots, values = np.searchsorted(periods, when), np.column_stack(columns)
-                sums[-1, :2] += len(values), values[:, 0].sum()
-                values -= (np.add.reduceat(values, np.cumsum(lengths) - lengths) / lengths[:, None])[units]
-                present = np.zeros((len(lengths), count))
-                present[units, slots] = 1
-                products[:count, :count] += np.diag(present.sum(axis=0)) - present.T @ (present / lengths[:, None])
-                np.add.at(products[:count, count:], slots, values)
-                products[count:, count:] += values.T @ values
-        row, column = np.nonzero(sums)
-        yield pa.record_batch({"row": row, "column": column, "value": sums[row, column]})
-
-    return add_up
+def _less_mean(value: Column, unit: str) -> Column:
+    return value - F.avg(value).over(Window.partitionBy(unit))
+
+
+def _solve(presence: DataFrame, periods: DataFrame, squares: Sequence[float]) -> DataFrame:
+    """Add each variable's ``constant`` and ``residual``, stepping until all residuals are negligible."""
+    numbers = range(len(squares))
+    start = ("sum{0}", "0D AS constant{0}", "sum{0} AS residual{0}", "sum{0} / size AS direction{0}")
+    state = periods.selectExpr("period", "size", *(column.format(n) for n in numbers for column in start))
+    unsettled = set(numbers)
+    while unsettled:
+        probed, dots = _probe(presence, state, sorted(unsettled))
+        changes = {}
+        for n in sorted(unsettled):
+            error, enough = dots[f"error{n}"], _STEP_TOLERANCE * max(squares[n], 1)
+            if error > enough and dots[f"curvature{n}"] > 0:
+                length = error / dots[f"curvature{n}"]
+                next_error = error - 2 * length * dots[f"overlap{n}"] + length**2 * dots[f"reach{n}"]
+                direction, residual = F.col(f"direction{n}"), F.col(f"residual{n}") - length * F.col(f"image{n}")
+                changes[f"constant{n}"] = F.col(f"constant{n}") + length * direction
+                changes[f"residual{n}"] = residual
+                changes[f"direction{n}"] = residual / F.col("size") + next_error / error * direction
+                if next_error > enough:
+                    continue
+            unsettled.remove(n)
+        state = probed.withColumns(changes).select(state.columns)
+    return state
+
+
+def _probe(presence: DataFrame, state: DataFrame, numbers: Sequence[int]) -> tuple[DataFrame, dict[str, float]]:
+    """Add each direction's ``image`` under the normal equations, and take a step's dot products in the same job."""
+    images = [_less_mean(F.col(f"direction{n}"), "unit").alias(f"image{n}") for n in numbers]
+    stacked = state.unionByName(presence.join(state, "period").select("period", *images), allowMissingColumns=True)
+    probed = stacked.groupBy("period").agg(*(F.expr(f"sum({name}) AS {name}") for name in stacked.columns[1:]))
+    dots = (
+        "sum(residual{0} * residual{0} / size) AS error{0}",
+        "sum(direction{0} * image{0}) AS curvature{0}",
+        "sum(residual{0} * image{0} / size) AS overlap{0}",
+        "sum(image{0} * image{0} / size) AS reach{0}",
+    )
+    observed = Observation()
+    stored = materialize_as_table(probed.observe(observed, *(F.expr(dot.format(n)) for n in numbers for dot in dots)))
+    return stored, observed.get

@@ -1,66 +1,98 @@
-"""One-to-one matching on a score, closest pairs first, without comparing units with each other."""
+"""One-to-one matching on a score, closest pairs first, without comparing all units with each other.
 
-from collections import Counter
-from typing import NamedTuple
+Units are ranked by score and cut into levels of equal size. Within a level, a task pairs the closest
+units until one side runs out. What the levels have left is paired in the same way, a level at a time.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator, Sequence
+from heapq import heappop, heappush
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from beaconframe.operators.running import SUM, with_running
-from beaconframe.runtime import literal_table
+from beaconframe.operators.running import with_global_rank
+from beaconframe.runtime import literal_table, materialize
+from beaconframe.shipping import ship_package
 
-SCORE_LEVELS = 1000
-_BLOCKS_PER_LEVEL = 1024
+LEVEL_UNITS = 100_000
 
 
-class _Allotment(NamedTuple):
-    """``size`` units of one side and level, from ``first_rank`` on, take consecutive pair numbers."""
+def with_pair_numbers(
+    units: DataFrame, unit_id: str, side: str, score: str, level_units: int = LEVEL_UNITS
+) -> DataFrame:
+    """Add ``pair``, a number shared by exactly one unit of each ``side``; null for those left over.
 
-    side: bool
-    level: int
-    first_rank: int
-    size: int
-    first_pair: int
+    Scores may have any scale and are never rounded. All of the smaller side is paired. Only one line
+    per ``level_units`` units is collected.
+    """
+    ship_package(units.sparkSession)
+    # Among equal scores, a hash mixes the sides, so that a long run of them is paired within its levels.
+    drawn = units.withColumn("_lot", F.xxhash64(unit_id))
+    ranked = with_global_rank(drawn, "_rank", [score, "_lot", unit_id])
+    levelled = ranked.withColumn("_level", F.expr(f"_rank div {level_units}"))
+    schema = levelled.selectExpr("*", "CAST(NULL AS bigint) AS _pair", "CAST(NULL AS bigint) AS _spare").schema
+    paired = materialize(levelled.groupBy("_level").applyInArrow(lambda rows: _pair_level(rows, side, score), schema))
 
+    spare = paired.where(F.isnotnull("_spare")).groupBy("_level")
+    surplus, middle = F.sum(F.when(F.col(side), 1).otherwise(-1)), (F.min(score) + F.max(score)) / 2
+    levels = sorted(spare.agg(surplus.alias("surplus"), middle.alias("score")).collect())
+    allotments = literal_table(units.sparkSession, _allot(levels), "_of bigint, _from bigint, _to bigint, _add bigint")
+    fits = (F.col("_level") == F.col("_of")) & F.col("_spare").between(F.col("_from"), F.col("_to") - 1)
+    # Every two allotments use up a level, so there are at most twice as many as levels.
+    allotted = paired.join(F.broadcast(allotments), fits, "left")
+    return allotted.select(*units.columns, F.coalesce("_pair", F.col("_spare") + F.col("_add")).alias("pair"))
 
-def with_pair_numbers(units: DataFrame, unit_id: str, side: str, score: str) -> DataFrame:
-    """Add ``pair``, a number shared by exactly one unit of each ``side``; null for those left over.
 
-    Scores lie between 0 and 1 and count as equal within a thousandth. All of the smaller side is
-    paired. Which levels pair up, and how often, follows from the counts per level alone; a unit then
-    finds its pair through its rank in its level. ``units`` is read several times.
+def _closest_first(scores: Sequence[float], surpluses: Sequence[int]) -> Iterator[tuple[int, int, int]]:
+    """``(lower, higher, pairs)`` among points in score order, whose surplus is negative for one side.
+
+    The closest two points of opposite sides are always neighbours among those that are not used up.
+    """
+    left, count, gaps = list(surpluses), len(scores), []
+    before, after = list(range(-1, count + 1)), list(range(1, count + 3))
+
+    def offer(lower: int, higher: int) -> None:
+        if lower >= 0 and higher < count and left[lower] * left[higher] < 0:
+            heappush(gaps, (scores[higher] - scores[lower], lower, higher))
+
+    for place in range(count):
+        offer(place, place + 1)
+    while gaps:
+        _, lower, higher = heappop(gaps)
+        if pairs := min(abs(left[lower]), abs(left[higher])):
+            yield lower, higher, pairs
+            for place in (lower, higher):
+                left[place] -= pairs if left[place] > 0 else -pairs
+            lower, higher = lower if left[lower] else before[lower], higher if left[higher] else after[higher]
+            after[lower], before[higher] = higher, lower
+            offer(lower, higher)
+
+
+def _pair_level(units: pa.Table, side: str, score: str) -> pa.Table:
+    """Add ``_pair``, the rank of a pair's lower unit, and ``_spare``, which numbers the others by score."""
+    units = units.sort_by("_rank")
+    ranks, pairs = units["_rank"].to_numpy(), np.full(len(units), -1)
+    sides = np.where(units[side].to_numpy(), 1, -1)
+    for lower, higher, _ in _closest_first(units[score].to_numpy().tolist(), sides.tolist()):
+        pairs[lower] = pairs[higher] = ranks[lower]
+    is_spare = pairs < 0
+    spares = pa.array(np.cumsum(is_spare) - 1, mask=~is_spare)
+    return units.append_column("_pair", pa.array(pairs, mask=is_spare)).append_column("_spare", spares)
+
+
+def _allot(levels: Sequence[Row]) -> list[tuple[int, int, int, int]]:
+    """Ranges of a level's spare units, with what to add for their pair numbers, which are negative.
+
+    Of two levels, the lower gives its highest spare units and the higher its lowest.
     """
-    levelled = units.withColumns(
-        {
-            "_level": F.floor(F.col(score) * SCORE_LEVELS),
-            "_lot": F.pmod(F.xxhash64(unit_id), F.lit(_BLOCKS_PER_LEVEL)),
-        }
-    )
-    counts = {(row[0], row[1]): row[2] for row in levelled.groupBy(side, "_level").count().collect()}
-    schema = f"{side} boolean, _level bigint, _first_rank bigint, _size bigint, _first_pair bigint"
-    allotments = literal_table(units.sparkSession, _allot(counts), schema)
-
-    ranked = with_running(
-        levelled, "_rank", SUM, F.lit(1), keys=[side, "_level"], order=["_lot", unit_id], block=F.col("_lot")
-    )
-    offset = F.coalesce("_rank", F.lit(0)) - F.col("_first_rank")
-    fits = (ranked[side] == allotments[side]) & (ranked["_level"] == allotments["_level"])
-    # Every two allotments use up a level, so there are at most four times as many as levels.
-    allotted = ranked.join(F.broadcast(allotments), fits & offset.between(0, F.col("_size") - 1), "left")
-    return allotted.select(*(ranked[name] for name in units.columns), (F.col("_first_pair") + offset).alias("pair"))
-
-
-def _allot(counts: dict[tuple[bool, int], int]) -> list[_Allotment]:
-    """Pair off the levels greedily, in order of their distance."""
-    free, allotments, pairs = Counter(counts), [], 0
-    waiting = sorted(level for side, level in counts if side)
-    for distance in range(SCORE_LEVELS + 1):
-        for level in waiting:
-            for other in (level - distance, level + distance):
-                ends = (True, level), (False, other)
-                if size := min(free[ends[0]], free[ends[1]]):
-                    allotments += [_Allotment(*end, counts[end] - free[end], size, pairs) for end in ends]
-                    free.subtract(dict.fromkeys(ends, size))
-                    pairs += size
-        waiting = [level for level in waiting if free[True, level]]
+    starts, ends = [0] * len(levels), [abs(level.surplus) for level in levels]
+    allotments, first_pair = [], 0
+    for lower, higher, pairs in _closest_first([row.score for row in levels], [row.surplus for row in levels]):
+        first_pair -= pairs
+        for place, start in ((lower, ends[lower] - pairs), (higher, starts[higher])):
+            allotments.append((levels[place]["_level"], start, start + pairs, first_pair - start))
+        ends[lower] -= pairs
+        starts[higher] += pairs
     return allotments

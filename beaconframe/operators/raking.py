@@ -2,50 +2,33 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from beaconframe.operators.skew import Lookup, with_group_totals
-from beaconframe.runtime import LOCAL_CELLS, literal_table, materialize, materialize_as_table
+from beaconframe.operators.skew import Lookup
+from beaconframe.runtime import materialize
+
+# Each adjustment is a shuffle, and planning slows down as they pile up.
+_ADJUSTMENTS_PER_CHECKPOINT = 10
 
 
 def raking_weights(units: DataFrame, in_sample: str, dimensions: Sequence[str], sweeps: int) -> DataFrame:
     """The sampled units with a ``weight``, after adjusting ``sweeps`` times for each dimension in turn.
 
-    Units with equal attributes keep equal weights, so the fit runs on the table of counts per
-    combination. That is usually tiny and is then fitted in memory; a large one is fitted by Spark.
+    Units with equal attributes keep equal weights, so the fit runs on one row per sampled combination.
     """
-    celled = materialize(units.withColumn("_cell", F.to_json(F.struct(*dimensions))))
-    cells = celled.groupBy("_cell", *dimensions).agg(
-        F.count("*").alias("population"), F.count_if(in_sample).alias("sample")
-    )
-    limit = LOCAL_CELLS.of(units.sparkSession)
-    fetched = cells.limit(limit + 1).collect()
-    if len(fetched) <= limit:
-        table = pd.DataFrame(fetched, columns=cells.columns)
-        weights = zip(table["_cell"], _fit_in_memory(table, dimensions, sweeps).tolist())
-        fitted = literal_table(units.sparkSession, list(weights), "_cell string, weight double")
-    else:
-        fitted = _fit_on_spark(cells, dimensions, sweeps)
-    return Lookup(fitted, "_cell").join(celled.where(in_sample)).select(*units.columns, "weight")
-
-
-def _fit_in_memory(cells: pd.DataFrame, dimensions: Sequence[str], sweeps: int) -> np.ndarray:
-    population, sample = (cells[name].to_numpy(float) for name in ("population", "sample"))
-    weights = np.ones(len(cells))
-    for values in [pd.factorize(cells[name], use_na_sentinel=False)[0] for name in dimensions] * sweeps:
-        target, reached = np.bincount(values, population), np.bincount(values, sample * weights)
-        weights *= np.divide(target, reached, out=np.ones(len(target)), where=reached > 0)[values]
-    return weights
-
-
-def _fit_on_spark(cells: DataFrame, dimensions: Sequence[str], sweeps: int) -> DataFrame:
-    factor = F.coalesce(F.try_divide(F.sum("population"), F.sum(F.col("sample") * F.col("weight"))), F.lit(1.0))
-    cells = cells.withColumn("weight", F.lit(1.0))
-    for dimension in list(dimensions) * sweeps:
-        keyed = materialize_as_table(cells.withColumn("_value", F.to_json(F.struct(dimension))))
-        adjusted = with_group_totals(keyed, "_value", factor.alias("_factor"))
-        cells = adjusted.withColumn("weight", F.col("weight") * F.col("_factor")).drop("_factor")
-    return cells.select("_cell", "weight")
+
+    def margin(amount: Column, dimension: str) -> Column:
+        return F.sum(amount).over(Window.partitionBy(F.col("_cell")[dimension]))
+
+    celled = materialize(units.withColumn("_cell", F.struct(*dimensions)))
+    counts = celled.groupBy("_cell").agg(F.count("*").alias("population"), F.count_if(in_sample).alias("sample"))
+    targets = F.struct(*(margin(F.col("population"), name).alias(name) for name in dimensions))
+    cells = counts.select("_cell", "sample", targets.alias("targets"), F.lit(1.0).alias("weight")).where("sample > 0")
+    for number, dimension in enumerate(list(dimensions) * sweeps, 1):
+        factor = F.col("targets")[dimension] / margin(F.col("sample") * F.col("weight"), dimension)
+        cells = cells.withColumn("weight", F.col("weight") * factor)
+        if number % _ADJUSTMENTS_PER_CHECKPOINT == 0:
+            cells = materialize(cells)
+    weighted = Lookup(cells.select("_cell", "weight"), "_cell").join(celled.where(in_sample))
+    return weighted.select(*units.columns, "weight")

@@ -6,6 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from beaconframe.runtime import materialize_as_table
+
 _BLOCKS_PER_LOG_UNIT = 256
 
 
@@ -64,6 +66,13 @@ def with_running(
     return within.join(carried, "_piece").withColumn(name, merged).drop("_piece", "_carried")
 
 
+def with_global_rank(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
+    """Number all rows from 0 in the given order, without sorting them in one task."""
+    ranges = materialize_as_table(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranked = with_running(ranges, name, SUM, F.lit(1), keys=[], order=order, block=F.col("_range"))
+    return ranked.fillna({name: 0}).drop("_range")
+
+
 def with_cumulative_counts(histogram: DataFrame, keys: Sequence[str], value: str, count: str) -> DataFrame:
     """For one row per group and distinct number, add ``below`` and ``total``.
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from beaconframe.operators.membership import MembershipFilter
 from beaconframe.runtime import BROADCAST_BYTES, HOT_KEY_ROWS, materialize
 
 # A key with a smaller share of the rows is less than one task's part even among 100,000 tasks.
@@ -26,10 +27,13 @@ class HotKeys:
     hashes: tuple[int, ...] = ()
 
     @classmethod
-    def find(cls, rows: DataFrame, key: str) -> "HotKeys":
-        """Count the key column once. As a hot key must hold more than a negligible share, there can't be many."""
+    def find(cls, rows: DataFrame, key: str, most_rows: int | None = None) -> "HotKeys":
+        """Count the key column once, and take the keys with more than ``most_rows``, by default the session's limit.
+
+        A hot key must also hold more than a negligible share, so there can't be many.
+        """
         counts = rows.where(F.isnotnull(key)).groupBy(F.expr(_hash_sql(key)).alias("hash")).count()
-        heavy = counts.where(F.col("count") > HOT_KEY_ROWS.of(rows.sparkSession))
+        heavy = counts.where(F.col("count") > (most_rows or HOT_KEY_ROWS.of(rows.sparkSession)))
         hot = heavy.where(F.col("count") > heavy.agg(F.sum("count")).scalar() * _NEGLIGIBLE_SHARE)
         return cls(tuple(sorted(row["hash"] for row in hot.collect())))
 
@@ -66,7 +70,8 @@ class Lookup:
     """A table with one or a few rows per key, computed once and measured, for joining many facts to it.
 
     If it is small it is broadcast, and the facts are not shuffled at all; Spark's own switch to a
-    broadcast at run time comes only after that shuffle is written. Otherwise joins are salted.
+    broadcast at run time comes only after that shuffle is written. Otherwise joins are salted, and
+    where facts without a match aren't wanted, nearly all of those are dropped before the shuffle.
     """
 
     def __init__(self, rows: DataFrame, key: str):
@@ -78,6 +83,9 @@ class Lookup:
         """Join with ``facts`` as the left side."""
         if self._is_small:
             return facts.join(F.broadcast(self.rows), self.key, how)
+        if how in ("inner", "left_semi"):
+            hashed = F.expr(_hash_sql(self.key))
+            facts = MembershipFilter(self.rows, hashed).candidates(facts, hashed)
         # Without the hint, Spark would still broadcast the rows if its own estimate of them were low.
         return salted_join(facts, self.rows.hint("merge"), self.key, how)
 

@@ -1,16 +1,17 @@
 """What the pings say about the add-on's versions, its sessions and the company it keeps."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beaconframe.catalog import fields, labels
 from beaconframe.catalog.kinds import EXPERIMENT, SEARCH_KINDS, client_pings
 from beaconframe.functions.shares import share_within
-from beaconframe.functions.usage import total
 from beaconframe.jobs import folder_job
 from beaconframe.operators.conversion import read_json_fields
-from beaconframe.operators.skew import Lookup
-from beaconframe.runtime import materialize
+from beaconframe.operators.skew import HotKeys, Lookup, salted_join
+from beaconframe.runtime import HOT_KEY_ROWS, materialize
 from beaconframe.sources.inputs import read_uploads
 
 
@@ -52,32 +53,27 @@ def browser_sessions(uploads: DataFrame) -> DataFrame:
 def overlaps(uploads: DataFrame) -> DataFrame:
     """For each two experiments with a client in common, how many they share, also on a single day.
 
-    Clients are first counted by pattern: the sets of experiments that they used together on some
-    day. Few patterns occur, and only they, not the clients, are expanded into the report's lines.
+    Pings are first reduced to one row per client and test. The join that pairs those rows is salted, so
+    even a client that reports very many tests is shared among tasks.
     """
     pings = read_json_fields(uploads.where(EXPERIMENT.filed_here()), [fields.CLIENT_ID, fields.TEST])
-    patterns = materialize(
-        pings.where(F.isnotnull("client_id") & F.isnotnull("test"))
-        .groupBy("client_id", "submission_date")
-        .agg(F.sort_array(F.collect_set("test")).alias("together"))
-        .groupBy("client_id")
-        .agg(F.sort_array(F.collect_set("together")).alias("pattern"))
-        .groupBy("pattern")
-        .agg(F.count("*").alias("clients"))
-        .withColumn("tests", F.array_distinct(F.flatten("pattern")))
-    )
-    memberships = patterns.withColumn("test_a", F.explode("tests"))
-    sizes = memberships.groupBy("test_a").agg(F.sum("clients").alias("clients_a"))
-    same_day = F.exists(
-        "pattern", lambda day: F.array_contains(day, F.col("test_a")) & F.array_contains(day, F.col("test_b"))
+    memberships = materialize(
+        pings.select("client_id", "test", "submission_date")
+        .dropna()
+        .distinct()
+        .groupBy("client_id", F.col("test").alias("test_a"))
+        .agg(F.collect_list("submission_date").alias("days_a"))
     )
+    sizes = memberships.groupBy("test_a").agg(F.count("*").alias("clients_a"))
+    prolific = HotKeys.find(memberships, "client_id", math.isqrt(HOT_KEY_ROWS.of(uploads.sparkSession)))
     shared = F.col("shared_clients")
     return (
-        memberships.withColumn("test_b", F.explode(F.filter("tests", lambda test: test > F.col("test_a"))))
+        salted_join(memberships, memberships.toDF("client_id", "test_b", "days_b"), "client_id", hot=prolific)
+        .where(F.col("test_a") < F.col("test_b"))
         .groupBy("test_a", "test_b")
         .agg(
-            F.sum("clients").alias("shared_clients"),
-            total(F.when(same_day, F.col("clients"))).alias("same_day_clients"),
+            F.count("*").alias("shared_clients"),
+            F.count_if(F.arrays_overlap("days_a", "days_b")).alias("same_day_clients"),
         )
         .join(sizes, "test_a")
         .join(sizes.toDF("test_b", "clients_b"), "test_b")

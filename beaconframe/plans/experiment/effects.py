@@ -54,7 +54,7 @@ def relative_day_usage(summary: DataFrame, first_uses: DataFrame) -> DataFrame:
         ranked_values(values, ["relative_day", "measure"], "value")
         .groupBy("relative_day")
         .pivot("measure", measures)
-        .agg(middles[0] / 2 + middles[1] / 2)
+        .agg((middles[0] + middles[1]).cast("double") / 2)
     )
     return means.join(medians, "relative_day").select(
         "relative_day",

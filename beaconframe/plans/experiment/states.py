@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from beaconframe.catalog import fields, labels
 from beaconframe.catalog.kinds import ADDON, client_pings
-from beaconframe.functions.usage import hours, row_searches, total
+from beaconframe.functions.usage import hours, row_searches, row_seconds, total
 from beaconframe.jobs import folder_job
 from beaconframe.operators.as_of import totals_as_of
 from beaconframe.operators.conversion import ColumnSpec
@@ -45,7 +45,7 @@ def state_spells(uploads: DataFrame) -> DataFrame:
 
 def usage_by_state(uploads: DataFrame, summary: DataFrame) -> DataFrame:
     """Usage per filing day by the state last stored for the client when each summary row was stored."""
-    measures = {"subsessions": F.lit(1), "seconds": F.col("subsession_length"), "searches": row_searches()}
+    measures = {"subsessions": F.lit(1), "seconds": row_seconds(), "searches": row_searches()}
     by_client = totals_as_of(
         summary.where(F.isnotnull("client_id")).withColumns(measures),
         _states_by(switch_pings(uploads), "stored_at"),

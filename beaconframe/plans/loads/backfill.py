@@ -78,6 +78,6 @@ def daily_backfill_restart(spark: SparkSession, folder: str) -> DataFrame:
     backfill.run()
 
     def figures(table: PingTable) -> list[Column]:
-        return [F.count("*").alias("row_count"), F.count_distinct(table.kind.sender.name).alias("senders")]
+        return [F.count("*").alias("row_count"), F.count_distinct(table.sender_column).alias("senders")]
 
     return per_stored_day(spark, base, tables, figures)

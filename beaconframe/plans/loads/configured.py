@@ -1,44 +1,31 @@
 """Daily tables for further experiments, declared as rows of data instead of code."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from beaconframe.catalog.kinds import PingKind
-from beaconframe.catalog.tables import PingTable
+from beaconframe.catalog.declared import VALUE_TYPES, DeclaredTable
 from beaconframe.jobs import folder_job
-from beaconframe.operators.conversion import BOOLEAN, LONG, TEXT, ColumnSpec, quoted_column
+from beaconframe.operators.conversion import quoted_column
 from beaconframe.plans.loads.daily import load_tables
 from beaconframe.runtime import collect_at_most, empty_table, scratch_folder
-from beaconframe.sinks.tables import SIZED_BY_DATA, DayTable
+from beaconframe.sinks.tables import DayTable
 from beaconframe.sources.inputs import read_column_specs, read_uploads
 
-VALUE_TYPES = {"string": TEXT, "long": LONG, "boolean": BOOLEAN}
 MAX_DECLARED_COLUMNS = 100_000
 
 _CELL_COUNT_SCHEMA = "table_name string, column_name string, submission string, cell_text string, cells bigint"
 
 
-def declared_tables(column_specs: DataFrame) -> list[PingTable]:
+def declared_tables(column_specs: DataFrame) -> list[DeclaredTable]:
     """The tables that a list of columns declares. Columns of an unknown type are skipped."""
     usable = column_specs.where(F.col("value_type").isin(list(VALUE_TYPES)))
     by_table: dict[str, list[Row]] = {}
     for spec in sorted(collect_at_most(usable, MAX_DECLARED_COLUMNS, "declared columns"), key=lambda row: row.spec_id):
         by_table.setdefault(spec.table_name, []).append(spec)
-    return [_declared_table(name, specs) for name, specs in by_table.items()]
-
-
-def _declared_table(name: str, specs: Sequence[Row]) -> PingTable:
-    origins = {(spec.doc_type, spec.test_name) for spec in specs}
-    if len(origins) > 1:
-        raise ValueError(f"table {name!r} is declared for more than one doc type and test: {sorted(origins)}")
-    columns = tuple(ColumnSpec(spec.column_name, spec.field_path, VALUE_TYPES[spec.value_type]) for spec in specs)
-    table = PingTable(name, PingKind(name, *origins.pop()), columns, max_files=SIZED_BY_DATA)
-    if len({table.day_column, *(column.name.lower() for column in columns)}) <= len(columns):
-        raise ValueError(f"table {name!r} declares a column name twice, or the name {table.day_column!r}")
-    return table
+    return [DeclaredTable(name, tuple(specs)) for name, specs in by_table.items()]
 
 
 def load_declared_tables(
@@ -51,19 +38,20 @@ def load_declared_tables(
 @folder_job
 def configured_tables_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load all declared tables, and count how often each value occurs per stored column and day."""
-    base = scratch_folder(spark, "configured")
-    stored = load_declared_tables(read_uploads(spark, folder), read_column_specs(spark, folder), base)
-    counts = (_cell_counts(name, table.read()) for name, table in stored.items())
+    tables = declared_tables(read_column_specs(spark, folder))
+    stored = load_tables(tables, read_uploads(spark, folder), scratch_folder(spark, "configured"))
+    counts = (_cell_counts(table, stored[table.name].read()) for table in tables)
     return reduce(DataFrame.unionByName, counts, empty_table(spark, _CELL_COUNT_SCHEMA))
 
 
-def _cell_counts(table_name: str, rows: DataFrame) -> DataFrame:
+def _cell_counts(table: DeclaredTable, rows: DataFrame) -> DataFrame:
     cells = [
-        F.struct(F.lit(name).alias("column_name"), quoted_column(name).cast("string").alias("cell_text"))
-        for name in rows.drop("submission").columns
+        F.struct(F.lit(declared).alias("column_name"), quoted_column(stored).cast("string").alias("cell_text"))
+        for declared, stored in table.stored_names().items()
     ]
     return (
-        rows.select(F.lit(table_name).alias("table_name"), "submission", F.inline(F.array(cells)))
+        rows.select("submission", F.array(cells).alias("cells"))
+        .select(F.lit(table.name).alias("table_name"), "submission", F.inline("cells"))
         .groupBy("table_name", "column_name", "submission", "cell_text")
         .agg(F.count("*").alias("cells"))
     )

@@ -1,8 +1,12 @@
-WITH declared_cells AS (
-    SELECT table_name, column_name, value_type, submission_date, json_extract(ping, '/' || field_path) AS cell
-    FROM column_specs
-    JOIN uploads ON uploads.doc_type = column_specs.doc_type AND test = test_name
-    WHERE app_name = 'Browser' AND value_type IN ('string', 'long', 'boolean')
+WITH specs AS (
+    FROM column_specs WHERE value_type IN ('string', 'long', 'boolean')
+), numbered AS MATERIALIZED (
+    SELECT row_number() OVER () AS upload, * FROM uploads WHERE app_name = 'Browser'
+), matches AS (
+    SELECT upload, submission_date, specs.*, json_extract(ping, '/' || field_path) AS cell
+    FROM specs
+    JOIN numbered ON numbered.doc_type = specs.doc_type AND test = test_name
+    QUALIFY spec_id = min(spec_id) OVER (PARTITION BY upload, table_name, column_name)
 )
 SELECT
     table_name,
@@ -15,5 +19,7 @@ SELECT
             THEN try_cast(cell ->> '$' AS BIGINT)::VARCHAR
     END AS cell_text,
     count(*) AS cells
-FROM declared_cells
+FROM (SELECT DISTINCT table_name, upload, submission_date FROM matches)
+JOIN (SELECT DISTINCT table_name, column_name FROM specs) USING (table_name)
+LEFT JOIN matches USING (table_name, column_name, upload, submission_date)
 GROUP BY ALL

@@ -8,11 +8,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beaconframe.catalog.declared import DeclaredTable
 from beaconframe.catalog.tables import ADDON_TABLE, CONTAINER_TABLE, EXPERIMENT_TABLE, SEARCH_TABLE, PingTable
 from beaconframe.functions.crypto import PartnerKey
 from beaconframe.functions.days import checked_day, yesterday
 from beaconframe.jobs import folder_job
 from beaconframe.runtime import collect_at_most, run_together, scratch_folder
+from beaconframe.sinks.erased import ErasedSenders
 from beaconframe.sinks.tables import SIZED_BY_DATA, DayTable
 from beaconframe.sources.folders import working_folder
 from beaconframe.sources.inputs import read_export_cells, read_key, read_uploads
@@ -41,24 +43,33 @@ def replace_upload_days(stored: DayTable, rows: DataFrame, uploads: DataFrame, m
         stored.write(rows, max_files)
 
 
+def rows_to_store(table: PingTable | DeclaredTable, uploads: DataFrame, base: str, key: PartnerKey | None) -> DataFrame:
+    """A table's rows for these uploads, less those of the senders who have been erased under ``base``."""
+    rows = table.convert(uploads, key)
+    if table.sender_column is None:
+        return rows
+    return ErasedSenders(uploads.sparkSession, base, table.sender_column).removed_from(rows)
+
+
 def load_days(
-    table: PingTable,
+    table: PingTable | DeclaredTable,
     uploads: DataFrame,
     base: str,
     key: PartnerKey | None = None,
     days: Collection[str] | None = None,
 ) -> DayTable:
     """Replace ``days`` of a table, by default all that have uploads, in one pass over those days."""
-    stored, rows = table.stored(uploads.sparkSession, base), table.convert(uploads, key)
+    stored = table.stored(uploads.sparkSession, base)
     if days is None:
-        replace_upload_days(stored, rows, uploads, table.max_files)
+        replace_upload_days(stored, rows_to_store(table, uploads, base, key), uploads, table.max_files)
     else:
-        stored.replace_days(rows, days, table.max_files)
+        selected = uploads.where(F.col("submission_date").isin(list(days)))
+        stored.replace_days(rows_to_store(table, selected, base, key), days, table.max_files)
     return stored
 
 
 def load_tables(
-    tables: Sequence[PingTable],
+    tables: Sequence[PingTable | DeclaredTable],
     uploads: DataFrame,
     base: str,
     key: PartnerKey | None = None,
@@ -99,7 +110,7 @@ def load_day(
     if save:
         rows = load_days(table, uploads, base, key, [day]).read_day(day)
     else:
-        rows = table.convert(uploads.where(F.col("submission_date") == day), key)
+        rows = rows_to_store(table, uploads.where(F.col("submission_date") == day), base, key)
     return rows.drop(table.day_column)
 
 
@@ -124,14 +135,16 @@ def run_daily(
     addon_files: int | None = ADDON_TABLE.max_files,
     experiment_files: int | None = EXPERIMENT_TABLE.max_files,
     search_files: int | None = 1,
+    multi_line: bool = False,
 ) -> DailyTables:
     """The search experiment's daily job: one day of both ping tables, and the whole search table.
 
-    The partner sends its complete history each time, which is why that table has no days.
+    The partner sends its complete history each time, which is why that table has no days. Pass
+    ``multi_line`` if the export's cells can hold line breaks.
     """
     spark = uploads.sparkSession
     day = yesterday() if day is None else checked_day(day)
-    cells = read_export_csv(spark, export_path)
+    cells = read_export_csv(spark, export_path, multi_line)
     loads = [
         partial(load_day, ADDON_TABLE.with_max_files(addon_files), uploads, base, key, day, save),
         partial(load_day, EXPERIMENT_TABLE.with_max_files(experiment_files), uploads, base, key, day, save),
@@ -158,7 +171,7 @@ def daily_load(spark: SparkSession, folder: str, day: str = TRIAL_DAY) -> DataFr
     uncapped = dict.fromkeys(["addon_files", "experiment_files", "search_files"], SIZED_BY_DATA)
     with _export_as_csv(spark, folder) as export_path:
         for _ in range(2):
-            tables = run_daily(uploads, key, export_path, base, day, **uncapped)
+            tables = run_daily(uploads, key, export_path, base, day, multi_line=True, **uncapped)
     descriptions = [
         _describe(tables.addons, "testpilot", day, "client_id"),
         _describe(tables.experiments, "testpilottest", day, "partner_client_id"),
@@ -189,7 +202,7 @@ def container_events_daily(spark: SparkSession, folder: str) -> DataFrame:
 def search_table_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the search table from the export in its CSV form."""
     with _export_as_csv(spark, folder) as export_path:
-        cells = read_export_csv(spark, export_path)
+        cells = read_export_csv(spark, export_path, multi_line=True)
         return load_searches(cells, scratch_folder(spark, "search"), max_files=SIZED_BY_DATA)
 
 
@@ -200,7 +213,7 @@ def _load_history(spark: SparkSession, folder: str, table: PingTable, key: Partn
 
 @contextmanager
 def _export_as_csv(spark: SparkSession, folder: str) -> Iterator[str]:
-    """The data folder's export, unchanged, in the form in which the partner delivers it."""
+    """The data folder's export, as one CSV file per task, so that a multi-line read is parallel too."""
     with working_folder(spark, "export") as working:
         write_export_csv(read_export_cells(spark, folder), f"{working}/csv")
         yield f"{working}/csv"

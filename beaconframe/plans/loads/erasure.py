@@ -1,6 +1,6 @@
 """Take the rows of people who switched telemetry off out of the stored daily tables.
 
-The raw uploads are not touched, so a day that is loaded again has to be erased again.
+The raw uploads are not touched. The erased senders are recorded, and later loads leave them out.
 """
 
 from collections.abc import Sequence
@@ -17,46 +17,52 @@ from beaconframe.operators.conversion import read_json_fields
 from beaconframe.operators.skew import Lookup
 from beaconframe.plans.loads.daily import distinct_days, load_tables, per_stored_day, sized_by_data
 from beaconframe.runtime import materialize, run_together, scratch_folder
+from beaconframe.sinks.erased import ErasedSenders
 from beaconframe.sources.inputs import read_key, read_uploads
 
 
-def opted_out_senders(uploads: DataFrame) -> dict[str, Lookup]:
-    """The ids to erase, by the name of the column that holds them.
-
-    A client has opted out if the last stored ping that states the setting says so; in a tie, off
-    wins. The container table has no clients, and loses every uuid that such a client has used.
-    """
+def opted_out_clients(uploads: DataFrame) -> DataFrame:
+    """Those whose last stored ping that states the setting has telemetry off. In a tie, off wins."""
     last_off = F.max(F.when(~F.col("telemetry_enabled"), F.col("stored_at")))
-    opted_out = (
+    return (
         read_json_fields(uploads, [fields.CLIENT_ID, fields.TELEMETRY_ENABLED])
         .dropna(subset=["client_id", "telemetry_enabled"])
         .groupBy("client_id")
         .agg((last_off == F.max("stored_at")).alias("is_off"))
         .where("is_off")
+        .select("client_id")
     )
-    clients = Lookup(opted_out.select("client_id"), "client_id")
+
+
+def erase_clients(
+    clients: DataFrame, uploads: DataFrame, base: str, tables: Sequence[PingTable] = PING_TABLES
+) -> dict[str, list[str]]:
+    """Erase these clients for good, and return the rewritten days of each table.
+
+    The container table has no clients, and loses every uuid that one of them has used. The senders are
+    recorded before any day is rewritten, so the next run finishes what a stopped one began.
+    """
+    spark, chosen = uploads.sparkSession, Lookup(clients.select("client_id").distinct(), "client_id")
     aliases = client_pings(uploads, [CONTAINER], [fields.CONTAINER_USER]).select("client_id", "uuid").distinct()
-    users = Lookup(clients.join(materialize(aliases), "left_semi").select("uuid").distinct(), "uuid")
-    return {senders.key: senders for senders in (clients, users)}
+    ErasedSenders(spark, base, "client_id").add(chosen.rows)
+    ErasedSenders(spark, base, "uuid").add(chosen.join(materialize(aliases), "left_semi"))
+    rewrites = [partial(_rewrite_without_erased, spark, table, base) for table in tables]
+    return {table.name: days for table, days in zip(tables, run_together(spark, rewrites))}
 
 
-def erase_senders(table: PingTable, base: str, senders: Lookup) -> list[str]:
-    """Rewrite the stored days that hold any of ``senders`` without them, and return those days."""
-    stored = table.stored(senders.rows.sparkSession, base)
+def erase_opted_out(uploads: DataFrame, base: str, tables: Sequence[PingTable] = PING_TABLES) -> dict[str, list[str]]:
+    return erase_clients(opted_out_clients(uploads), uploads, base, tables)
+
+
+def _rewrite_without_erased(spark: SparkSession, table: PingTable, base: str) -> list[str]:
+    stored, erased = table.stored(spark, base), ErasedSenders(spark, base, table.sender_column)
     rows = stored.read()
-    days = distinct_days(senders.join(rows, "left_semi"), table.day_column)
+    days = distinct_days(erased.among(rows.select(table.sender_column, table.day_column)), table.day_column)
     if days:
-        stored.replace_days(senders.join(rows, "left_anti").select(rows.columns), days, table.max_files)
+        stored.replace_days(erased.removed_from(rows.where(F.col(table.day_column).isin(days))), days, table.max_files)
     return days
 
 
-def erase_opted_out(uploads: DataFrame, base: str, tables: Sequence[PingTable] = PING_TABLES) -> dict[str, list[str]]:
-    """Erase all who opted out from the stored tables, and return the rewritten days of each."""
-    senders = opted_out_senders(uploads)
-    erasures = [partial(erase_senders, table, base, senders[table.kind.sender.name]) for table in tables]
-    return {table.name: days for table, days in zip(tables, run_together(uploads.sparkSession, erasures))}
-
-
 @folder_job
 def opted_out_erasure(spark: SparkSession, folder: str) -> DataFrame:
     """Load the three ping tables, erase all who opted out, and count each day's rows before and after."""

@@ -13,7 +13,7 @@ from beaconframe.catalog.tables import PING_TABLES, PingTable
 from beaconframe.functions.crypto import PartnerKey
 from beaconframe.jobs import folder_job
 from beaconframe.operators.conversion import quoted_column
-from beaconframe.plans.loads.daily import load_tables, sized_by_data
+from beaconframe.plans.loads.daily import load_tables, rows_to_store, sized_by_data
 from beaconframe.plans.loads.late import stored_after_its_day
 from beaconframe.runtime import scratch_folder
 from beaconframe.sources.inputs import read_key, read_uploads
@@ -22,7 +22,7 @@ from beaconframe.sources.inputs import read_key, read_uploads
 def compare_with_uploads(
     uploads: DataFrame, base: str, key: PartnerKey | None = None, tables: Sequence[PingTable] = PING_TABLES
 ) -> DataFrame:
-    """Per table and day, the stored and expected rows and a ``status``.
+    """Per table and day, the stored and expected rows and a ``status``. Erased senders are not expected.
 
     That is ``equal``, ``short``, ``long``, or ``changed`` for as many rows with other content. Rows
     are compared through a sum of their hashes, so only one line per task and day is shuffled.
@@ -38,7 +38,7 @@ def compare_with_uploads(
     def compared(table: PingTable) -> DataFrame:
         return (
             _checksums(table, table.stored(uploads.sparkSession, base).read(), "stored")
-            .join(_checksums(table, table.convert(uploads, key), "expected"), "submission", "full")
+            .join(_checksums(table, rows_to_store(table, uploads, base, key), "expected"), "submission", "full")
             .fillna({"stored_rows": 0, "expected_rows": 0})
             .select(F.lit(table.name).alias("table_name"), "submission", stored, expected, status.alias("status"))
         )

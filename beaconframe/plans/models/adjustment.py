@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beaconframe.jobs import folder_job
-from beaconframe.operators.fixed_effects import MAX_PERIODS, two_way_effects
+from beaconframe.operators.fixed_effects import two_way_effects
 from beaconframe.operators.raking import raking_weights
 from beaconframe.plans.models.habits import SETUP
 from beaconframe.plans.profile.enrollment import enrolled_clients, participants, search_events
 from beaconframe.plans.profile.sessions import dated_sessions, log_usage, usage_totals
-from beaconframe.runtime import collect_at_most, literal_table
+from beaconframe.runtime import literal_table
 from beaconframe.sources.inputs import read_summary, read_uploads
 
 
@@ -28,7 +28,6 @@ def enrollment_effects(summary: DataFrame, first_uses: DataFrame) -> DataFrame:
     """How log hours and log searches per day change from first use on, net of client and day levels."""
     responses = log_usage()
     sessions = dated_sessions(summary).withColumn("day", F.unix_date("day"))
-    days = [row.day for row in collect_at_most(sessions.select("day").distinct(), MAX_PERIODS, "days")]
     panel = (
         sessions.groupBy("client_id", "day")
         .agg(*usage_totals())
@@ -40,7 +39,7 @@ def enrollment_effects(summary: DataFrame, first_uses: DataFrame) -> DataFrame:
             *(amount.alias(name) for name, amount in responses.items()),
         )
     )
-    fit = two_way_effects(panel, "client_id", "day", "treated", list(responses), days)
+    fit = two_way_effects(panel, "client_id", "day", "treated", list(responses))
     return literal_table(
         summary.sparkSession,
         [(outcome, effect, fit.observations, fit.treated_observations) for outcome, effect in fit.effects.items()],

@@ -1,8 +1,9 @@
 """The add-on's effect, measured against one look-alike non-user per participant.
 
 Where likely joiners outnumber their look-alikes, the last pairs are far apart. They are reported
-like all others, but only *close* pairs, whose propensities differ by no more than the caliper,
-enter the balance check and the estimate.
+like all others, but only *close* pairs, whose ``distance`` is within the caliper, enter the balance
+check and the estimate. Both are measured in standard deviations of the propensity's logit, so they
+mean the same whether one client in five joins or one in a million.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,12 +20,13 @@ from beaconframe.plans.profile.enrollment import enrollment_by_client, search_ev
 from beaconframe.runtime import materialize
 from beaconframe.sources.inputs import read_summary, read_uploads
 
-CALIPER = 0.02
+CALIPER = 0.2
+_LEAST_CHANCE = 1e-300
 _OUTCOMES = ("hours", "searches")
 
 
 def match_lookalikes(summary: DataFrame, events: DataFrame, caliper: float = CALIPER) -> DataFrame:
-    """All participants and non-users with their early habits, ``propensity``, ``match`` and ``close``.
+    """Participants and non-users with their early habits, ``propensity``, ``match``, ``distance`` and ``close``.
 
     Non-users are the summary's clients that sent neither kind of ping. A matched one takes over its
     participant's ``first_use``, so that both are later measured on the same calendar days.
@@ -41,15 +43,18 @@ def match_lookalikes(summary: DataFrame, events: DataFrame, caliper: float = CAL
     scored = with_probability(
         clients, "propensity", training=clients, outcome="participant", numeric=HABITS, categorical=list(SETUP)
     )
-    numbered = with_pair_numbers(materialize(scored), "client_id", "participant", "propensity")
+    joins, stays_out = (F.greatest(F.expr(chance), F.lit(_LEAST_CHANCE)) for chance in ("propensity", "1 - propensity"))
+    scored = materialize(scored.withColumn("logit", F.log(joins) - F.log(stays_out)))
+    spread = scored.agg(F.stddev_pop("logit")).first()[0] or 1.0
+    numbered = with_pair_numbers(scored, "client_id", "participant", "logit")
 
     # A client without a pair is a group by itself; together they would be one huge group.
     pair = Window.partitionBy("pair", F.when(F.isnull("pair"), F.col("client_id"))).orderBy("participant")
-    oneself = F.struct("client_id", "propensity", "first_use")
+    oneself = F.struct("client_id", "propensity", "logit", "first_use")
     matched = numbered.withColumn("match", F.coalesce(F.lag(oneself).over(pair), F.lead(oneself).over(pair)))
-    distance = F.abs(F.col("propensity") - F.col("match.propensity"))
-    close = F.coalesce(distance <= caliper, F.lit(False))
-    return materialize(matched.withColumns({"first_use": F.coalesce("first_use", "match.first_use"), "close": close}))
+    distance = F.abs(F.col("logit") - F.col("match.logit")) / spread
+    judged = matched.withColumns({"distance": distance, "close": F.coalesce(distance <= caliper, F.lit(False))})
+    return materialize(judged.withColumn("first_use", F.coalesce("first_use", "match.first_use")))
 
 
 def covariate_balance(clients: DataFrame) -> DataFrame:
@@ -94,6 +99,7 @@ def pair_changes(clients: DataFrame, summary: DataFrame) -> DataFrame:
             format_day(F.col("first_use")).alias("min_date"),
             "propensity",
             F.col("match.propensity").alias("control_propensity"),
+            "distance",
             "close",
             *((F.col(name) - F.col(f"control.{name}")).alias(f"{name}_difference") for name in _OUTCOMES),
         )

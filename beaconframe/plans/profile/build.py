@@ -19,6 +19,7 @@ from beaconframe.plans.profile.events import EVENT_COUNTERS, pairs_by_client_day
 from beaconframe.plans.profile.sessions import (
     BASELINE_DAYS,
     CLIENT_DAY,
+    SESSION_COLUMNS,
     recent_sessions,
     searches_by_engine,
     sessions_around_first_use,
@@ -68,7 +69,9 @@ def profile_events(uploads: DataFrame, key: PartnerKey | None) -> DataFrame:
 def usage_side(events: DataFrame, sessions: DataFrame, rules: ProfileRules = DEFAULT_RULES) -> DataFrame:
     """The participants' usage per day, with their searches as a map from (engine, source) to count."""
     first_uses = Lookup(participants(events).select("client_id", "first_use"), "client_id")
-    kept = sessions_around_first_use(sessions, first_uses, rules.days_before, rules.days_after)
+    joined = sessions_around_first_use(sessions, first_uses, rules.days_before, rules.days_after)
+    # The summary is joined once. Both aggregates then read only the participants' small share of it.
+    kept = materialize(joined.select(*SESSION_COLUMNS))
     entries = F.collect_list(F.struct(F.struct("engine", "source"), "searches"))
     search_maps = (
         searches_by_engine(kept, CLIENT_DAY)
@@ -120,7 +123,7 @@ def reconcile_counts(events: DataFrame, sessions: DataFrame, day: str) -> DataFr
     stages = [
         pairs.where(F.col("submission_date") == day).agg(F.sum("pairs").alias("pairs_on_day")),
         pairs.agg(F.count("*").alias("experiment_days")),
-        # Counting the column that the join needs too lets both share one pass over the summary.
+        # Counting the column that the join needs too lets both share one aggregation.
         usage.selectExpr("count(session_hours) AS summary_days", "count(DISTINCT client_id) AS summary_clients"),
         join_sides(usage, pairs).agg(
             F.count("*").alias("profile_rows"), F.count_if(on_both_sides).alias("matched_days")

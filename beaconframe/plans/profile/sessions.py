@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beaconframe.functions.days import is_valid_day, parse_day
-from beaconframe.functions.usage import commonest_flag, hours, row_searches, search_entries, total
+from beaconframe.functions.usage import commonest_flag, hours, row_searches, row_seconds, search_entries, total
 from beaconframe.jobs import folder_job
+from beaconframe.operators.conversion import evaluate_once
 from beaconframe.operators.skew import Lookup
 from beaconframe.plans.profile.enrollment import participants, search_events
 from beaconframe.runtime import scratch_folder
@@ -29,6 +30,8 @@ SESSION_COLUMNS = (
 FILED_AFTER = "20170101"
 BASELINE_DAYS = 14
 
+_FILING_COLUMNS = ("document_id", "submission_date_s3", "stored_at")
+
 
 def recent_sessions(summary: DataFrame, filed_after: str = FILED_AFTER) -> DataFrame:
     """The rows and columns of the summary that the experiment uses; both reach the scan."""
@@ -57,7 +60,7 @@ def sessions_around_first_use(
 ) -> DataFrame:
     """The participants' rows in a window around first use, with ``relative_day``; None is no bound."""
     relative_day = F.datediff(parse_day("submission_date"), "first_use")
-    sessions = first_uses.join(summary).withColumn("relative_day", relative_day)
+    sessions = first_uses.join(summary.drop(*_FILING_COLUMNS)).withColumn("relative_day", relative_day)
     if days_before is not None:
         sessions = sessions.where(F.col("relative_day") >= -days_before)
     if days_after is not None:
@@ -65,13 +68,13 @@ def sessions_around_first_use(
     return sessions.where(F.isnotnull("relative_day"))
 
 
-def usage_totals() -> list[Column]:
-    """Aggregates of summary rows that can be added up further."""
+def usage_totals(searches: str | None = None) -> list[Column]:
+    """Aggregates of summary rows that can be added up further. ``searches`` names a ready ``row_searches`` column."""
     is_default = F.col("is_default_browser")
     return [
         F.count("*").alias("subsessions"),
-        total("subsession_length").alias("seconds"),
-        total(row_searches()).alias("searches"),
+        total(row_seconds()).alias("seconds"),
+        total(searches or row_searches()).alias("searches"),
         F.count_if(is_default).alias("default_true"),
         F.count_if(~is_default).alias("default_false"),
         F.count_if(is_default.isNull()).alias("default_unknown"),
@@ -95,7 +98,9 @@ def usage_by_client_day(sessions: DataFrame) -> DataFrame:
     settings = F.struct(
         F.col("normalized_channel").alias("channel"), "os", F.col("default_search_engine").alias("search_default")
     )
-    totals = sessions.groupBy(CLIENT_DAY).agg(*usage_totals(), F.max(settings).alias("settings"))
+    # Taking the greatest struct makes Spark sort the rows first, which is cheaper without their lists.
+    narrow = evaluate_once(sessions, "row_searches", row_searches())
+    totals = narrow.groupBy(CLIENT_DAY).agg(*usage_totals("row_searches"), F.max(settings).alias("settings"))
     return with_usage_figures(totals).select("*", "settings.*").drop("settings")
 
 

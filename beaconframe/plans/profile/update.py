@@ -44,7 +44,7 @@ def merge_arrivals(
 
     # Maps can't be compared, but their entries can, and those are stored in order.
     content = F.struct(*rebuilt.drop(*PROFILE_KEY, "search_counts").columns, F.map_entries("search_counts"))
-    stored = affected.join(table.read(), "left_semi").select(*PROFILE_KEY, content.alias("old"))
+    stored = table.read(only=affected).select(*PROFILE_KEY, content.alias("old"))
     compared = rebuilt.withColumn("stays", F.lit(True)).join(stored, PROFILE_KEY, "full")
     is_gone = F.isnull("stays")
     table.upsert(label, compared.where(is_gone | ~content.eqNullSafe(F.col("old"))), deleted=is_gone)

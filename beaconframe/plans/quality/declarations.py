@@ -7,7 +7,10 @@ from beaconframe.catalog.fields import ACTIVE_ADDONS_PATH
 from beaconframe.catalog.kinds import BROWSER
 from beaconframe.functions.usage import total
 from beaconframe.jobs import folder_job
-from beaconframe.plans.quality.inventory import field_inventory
+from beaconframe.operators.skew import Lookup
+from beaconframe.plans.loads.configured import MAX_DECLARED_COLUMNS
+from beaconframe.plans.quality.inventory import field_inventory, readable_pings
+from beaconframe.runtime import collect_at_most
 from beaconframe.sources.inputs import read_column_specs, read_uploads
 
 # The JSON types that a column can hold, each with the type under which it is declared.
@@ -24,7 +27,7 @@ def audit_declarations(uploads: DataFrame, column_specs: DataFrame) -> DataFrame
     origin = ["doc_type", "test"]
     fitting_type = F.map_from_arrays(F.lit(list(_VALUE_TYPES)), F.lit(list(_VALUE_TYPES.values())))[F.col("json_type")]
     sent = (
-        field_inventory(uploads.where(F.col("app_name") == BROWSER), unentered=())
+        field_inventory(_declared_pings(uploads, specs), unentered=())
         .where(F.col("json_type") != "null")
         .join(specs.select("table_name", *origin).distinct(), origin)
         .withColumn("fitting_type", fitting_type)
@@ -53,6 +56,15 @@ def audit_declarations(uploads: DataFrame, column_specs: DataFrame) -> DataFrame
     )
 
 
+def _declared_pings(uploads: DataFrame, specs: DataFrame) -> DataFrame:
+    """Other doc types are not even read, and other tests are not walked."""
+    origin = F.struct("doc_type", "test").alias("origin")
+    origins = Lookup(specs.select(origin).distinct(), "origin")
+    doc_types = collect_at_most(origins.rows.select("origin.doc_type"), MAX_DECLARED_COLUMNS, "declared origins")
+    filed = (F.col("app_name") == BROWSER) & F.col("doc_type").isin(sorted({row[0] for row in doc_types}))
+    return origins.join(readable_pings(uploads.where(filed)).select("*", origin), "left_semi")
+
+
 @folder_job
 def column_spec_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Find declared columns that stay empty or meet the wrong type, and sent fields that have no column."""

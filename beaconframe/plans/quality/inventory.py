@@ -1,101 +1,74 @@
 """Which field paths and JSON types the pings really have, found without a schema."""
 
-import json
-from collections import Counter
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Collection
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from beaconframe.catalog.fields import ACTIVE_ADDONS_PATH
+from beaconframe.catalog import fields
 from beaconframe.jobs import folder_job
-from beaconframe.runtime import as_struct
+from beaconframe.operators.conversion import OBJECT, read_json_fields
 from beaconframe.sources.inputs import read_uploads
 
 # Objects whose keys are data rather than field names.
-UNENTERED_PATHS = (ACTIVE_ADDONS_PATH,)
+UNENTERED_PATHS = (fields.ACTIVE_ADDONS_PATH,)
 
-_JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
-# A task passes its counts on, and starts afresh, once it has this many.
-_SHAPES_HELD = 100_000
-_TALLY_SCHEMA = """
-    doc_type string, test string, submission_date string, ping_count bigint,
-    prefix string, keys array<string>, types array<string>
-"""
+# JSON types by how Spark's name for them begins. Objects are told apart earlier, and the rest are numbers.
+_JSON_TYPES = {"STRI": "string", "BOOL": "boolean", "VOID": "null", "ARRA": "array"}
 
 
-def field_inventory(uploads: DataFrame, unentered: Collection[str] = UNENTERED_PATHS) -> DataFrame:
-    """One row per doc type, test, path and JSON type, with its pings and its first and last day.
+def readable_pings(uploads: DataFrame) -> DataFrame:
+    """The uploads whose body the loads can read, with their ``test``."""
+    return read_json_fields(uploads.select("doc_type", "submission_date", "body"), [fields.TEST]).where("readable")
 
-    No built-in function walks JSON to any depth, so Python does that inside the tasks. Pings are
-    much alike, and what leaves Python is a count per distinct shape of object, not a row per field.
-    """
-    schema = as_struct(_TALLY_SCHEMA)
-    count_shapes = _shape_counter(unentered, to_arrow_schema(schema))
+
+def field_inventory(pings: DataFrame, unentered: Collection[str] = UNENTERED_PATHS) -> DataFrame:
+    """From ``readable_pings``, one row per doc type, test, path and JSON type, with its pings and days."""
     return (
-        uploads.select("doc_type", "submission_date", "body")
-        .mapInArrow(count_shapes, schema)
-        .select("*", F.inline(F.arrays_zip("keys", "types")).alias("key", "json_type"))
-        .groupBy("doc_type", "test", F.concat("prefix", "key").alias("field_path"), "json_type")
+        pings.withColumn("field", F.explode(_fields_of(F.col("body"), unentered)))
+        # Counting per day first needs no sort, which the least and greatest of texts would.
+        .groupBy("doc_type", "test", "field", "submission_date")
+        .count()
+        .withColumn("parts", F.split("field", " ", 2))
+        .groupBy("doc_type", "test", F.col("parts")[1].alias("field_path"), F.col("parts")[0].alias("json_type"))
         .agg(
-            F.sum("ping_count").alias("ping_count"),
+            F.sum("count").alias("ping_count"),
             F.min("submission_date").alias("first_day"),
             F.max("submission_date").alias("last_day"),
         )
     )
 
 
-def _shape_counter(unentered: Collection[str], schema: pa.Schema) -> Callable:
-    """The function that tasks run. Being nested, it is shipped whole and needs no import of this package."""
-
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
-
-    def shapes(ping: dict) -> Iterator[tuple]:
-        objects = [("", ping)]
-        for prefix, members in objects:
-            yield prefix, tuple(members), tuple(map(type, members.values()))
-            for key, value in members.items():
-                if type(value) is dict and prefix + key not in unentered:
-                    objects.append((f"{prefix}{key}/", value))
-
-    def test_of(ping: dict) -> str | None:
-        test = payload.get("test") if isinstance(payload := ping.get("payload"), dict) else None
-        return test if isinstance(test, str) else None
-
-    def encoded(text: str) -> bytes:
-        """JSON can spell half of a surrogate pair, which UTF-8 can't hold. Spark also turns it into ``?``."""
-        return text.encode(errors="replace")
-
-    def as_batch(counts: Counter) -> pa.RecordBatch:
-        rows = []
-        for ((doc_type, test, day), (prefix, keys, types)), count in counts.items():
-            shape = encoded(prefix), list(map(encoded, keys)), [_JSON_TYPES[kind] for kind in types]
-            rows.append(dict(zip(schema.names, (doc_type, test and encoded(test), day, count, *shape))))
-        return pa.RecordBatch.from_pylist(rows, schema)
-
-    def count_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode, counts = json.JSONDecoder(parse_int=float, parse_constant=refuse).decode, Counter()
-        for batch in batches:
-            for doc_type, day, body in zip(*(column.to_pylist() for column in batch.columns)):
-                try:
-                    ping = decode(body or "")
-                except (ValueError, RecursionError):
-                    continue
-                if isinstance(ping, dict):
-                    origin = doc_type, test_of(ping), day
-                    counts.update([(origin, shape) for shape in shapes(ping)])
-            if len(counts) > _SHAPES_HELD:
-                yield as_batch(counts)
-                counts.clear()
-        yield as_batch(counts)
-
-    return count_shapes
+def _fields_of(body: Column, unentered: Collection[str]) -> Column:
+    """A body's distinct fields, each as JSON type, space and path, found by walking it level by level inside its row.
+
+    It can't have more levels than opening braces, so that many steps reach any depth.
+    """
+
+    def node(path: Column, value: Column) -> Column:
+        return F.struct(path.alias("path"), value.alias("value"), value.try_cast(OBJECT).alias("members"))
+
+    def children(path: Column, members: Column) -> Column:
+        return F.transform(F.map_entries(members), lambda entry: node(F.concat_ws("/", path, entry.key), entry.value))
+
+    def described(field: Column) -> Column:
+        names = F.create_map(*(F.lit(name) for pair in _JSON_TYPES.items() for name in pair))
+        plain_type = F.coalesce(names[F.left(F.schema_of_variant(field.value), F.lit(4))], F.lit("number"))
+        return F.concat_ws(" ", F.when(F.isnotnull(field.members), "object").otherwise(plain_type), field.path)
+
+    def descend(walk: Column, _: Column) -> Column:
+        objects = F.filter(walk.level, lambda field: F.isnotnull(field.members) & ~field.path.isin(list(unentered)))
+        below = F.flatten(F.transform(objects, lambda field: children(field.path, field.members)))
+        found = F.concat(walk.found, F.transform(walk.level, described))
+        return F.when(F.size(walk.level) > 0, F.struct(below.alias("level"), found.alias("found"))).otherwise(walk)
+
+    top = children(F.lit(None).cast("string"), F.try_parse_json(body).try_cast(OBJECT))
+    steps = F.array_repeat(F.lit(0), F.octet_length(body) - F.octet_length(F.replace(body, F.lit("{"))))
+    start = F.struct(top.alias("level"), F.array().cast("array<string>").alias("found"))
+    return F.aggregate(steps, start, descend, lambda walk: F.array_distinct(walk.found))
 
 
 @folder_job
 def ping_path_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """The fields that each experiment sends, and since when, for writing column lists and seeing drift."""
-    return field_inventory(read_uploads(spark, folder))
+    return field_inventory(readable_pings(read_uploads(spark, folder)))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beaconframe.functions.days import SECONDS_PER_DAY, is_valid_day
-from beaconframe.functions.usage import search_entries, total
+from beaconframe.functions.usage import row_seconds, search_entries, total
 from beaconframe.jobs import folder_job
 from beaconframe.plans.profile.sessions import CLIENT_DAY, dated_sessions
 from beaconframe.sources.inputs import read_summary
@@ -32,7 +32,7 @@ def faults_by_filing_day(summary: DataFrame) -> DataFrame:
 def cloned_clients(summary: DataFrame) -> DataFrame:
     """Clients with a day that no single machine could have had: over 24 hours, or several systems."""
     sessions = dated_sessions(summary)
-    is_suspect = (total("subsession_length") > SECONDS_PER_DAY) | (F.min("os") != F.max("os"))
+    is_suspect = (total(row_seconds()) > SECONDS_PER_DAY) | (F.min("os") != F.max("os"))
     suspects = (
         sessions.groupBy(CLIENT_DAY)
         .agg(F.count("*").alias("rows"), is_suspect.alias("suspect"))

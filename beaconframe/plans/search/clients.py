@@ -7,7 +7,7 @@ from beaconframe.functions.usage import hours
 from beaconframe.jobs import folder_job
 from beaconframe.operators.skew import Lookup
 from beaconframe.plans.identity.links import id_owners, partner_links
-from beaconframe.plans.profile.sessions import usage_totals
+from beaconframe.plans.profile.sessions import SESSION_COLUMNS, usage_totals
 from beaconframe.plans.search.uses import box_uses
 from beaconframe.runtime import materialize
 from beaconframe.sources.inputs import read_export_cells, read_key, read_summary, read_uploads
@@ -30,7 +30,8 @@ def box_and_browser_days(uses: DataFrame, owners: DataFrame, summary: DataFrame)
         .groupBy("client_id", "date")
         .agg(*(F.sum(name).alias(name) for name in _BOX_COUNTS))
     )
-    sessions = Lookup(owners.select("client_id").distinct(), "client_id").join(summary, "left_semi")
+    clients = Lookup(owners.select("client_id").distinct(), "client_id")
+    sessions = clients.join(summary.select(*SESSION_COLUMNS), "left_semi")
     browser_days = sessions.groupBy("client_id", F.col("submission_date").alias("date")).agg(*usage_totals())
     return box_days.join(browser_days, ["client_id", "date"], "left").select(
         "client_id",

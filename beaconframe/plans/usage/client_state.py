@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from beaconframe.functions.days import is_valid_day
 from beaconframe.functions.text import nulls_last
-from beaconframe.functions.usage import hours, total
+from beaconframe.functions.usage import hours, row_seconds, total
 from beaconframe.jobs import folder_job
+from beaconframe.operators.skew import Lookup
 from beaconframe.plans.loads.daily import TRIAL_DAY
 from beaconframe.plans.profile.sessions import FILED_AFTER
 from beaconframe.runtime import scratch_folder
@@ -16,7 +17,7 @@ from beaconframe.sources.inputs import read_summary
 
 _SETTINGS = ("channel", "os", "search_default")
 _STATE_SCHEMA = """
-    client_id string, first_day string, last_day string, subsessions bigint, seconds bigint,
+    client_id string, first_day string, last_day string, subsessions bigint, seconds decimal(38, 0),
     last_stored_at timestamp, channel string, os string, search_default string
 """
 
@@ -30,35 +31,36 @@ def merge_load(table: KeyedTable, label: str, summary: DataFrame) -> None:
 
     A summary row is treated as the state of a client with one subsession. Merging states is
     commutative, so loads may come in any order, and an older one can't overwrite newer settings.
+    Only the stored rows of the load's own clients take part.
     """
+    if table.has(label):
+        return
     valid_day = F.when(is_valid_day("submission_date"), F.col("submission_date"))
     arrivals = summary.where(F.isnotnull("client_id")).select(
         "client_id",
         valid_day.alias("first_day"),
         valid_day.alias("last_day"),
         F.lit(1).alias("subsessions"),
-        F.col("subsession_length").alias("seconds"),
+        row_seconds().alias("seconds"),
         F.col("stored_at").alias("last_stored_at"),
         F.col("normalized_channel").alias("channel"),
         "os",
         F.col("default_search_engine").alias("search_default"),
-        F.lit(True).alias("changed"),
     )
+    arrived = Lookup(_merged(arrivals), "client_id")
+    table.upsert(label, _merged(arrived.rows.unionByName(table.read(only=arrived))))
+
+
+def _merged(states: DataFrame) -> DataFrame:
     latest = F.min(F.struct(-F.unix_micros("last_stored_at"), *nulls_last(*_SETTINGS)))
-    merged = (
-        arrivals.unionByName(table.read().withColumn("changed", F.lit(False)))
-        .groupBy("client_id")
-        .agg(
-            F.min("first_day").alias("first_day"),
-            F.max("last_day").alias("last_day"),
-            F.sum("subsessions").alias("subsessions"),
-            total("seconds").alias("seconds"),
-            F.max("last_stored_at").alias("last_stored_at"),
-            *(latest[name].alias(name) for name in _SETTINGS),
-            F.bool_or("changed").alias("changed"),
-        )
+    return states.groupBy("client_id").agg(
+        F.min("first_day").alias("first_day"),
+        F.max("last_day").alias("last_day"),
+        F.sum("subsessions").alias("subsessions"),
+        total("seconds").alias("seconds"),
+        F.max("last_stored_at").alias("last_stored_at"),
+        *(latest[name].alias(name) for name in _SETTINGS),
     )
-    table.upsert(label, merged.where("changed"))
 
 
 @folder_job

@@ -28,8 +28,6 @@ class Limit:
 
 BROADCAST_BYTES = Limit("spark.beaconframe.broadcastBytes", 64 * 2**20)
 HOT_KEY_ROWS = Limit("spark.beaconframe.hotKeyRows", 50_000)
-WHOLE_CSV_BYTES = Limit("spark.beaconframe.wholeCsvBytes", 64 * 2**20)
-LOCAL_CELLS = Limit("spark.beaconframe.localCells", 100_000)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beaconframe.operators.skew import Lookup
 from beaconframe.runtime import as_struct, empty_table
 from beaconframe.sources import folders
 
@@ -57,14 +58,19 @@ class KeyedTable:
             self._commit("snapshot", label, self.read().withColumn("_deleted", F.lit(False)))
         return True
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later upserts don't change the returned DataFrame."""
+    def read(self, only: Lookup | None = None) -> DataFrame:
+        """The table as it is now. Later upserts don't change the returned DataFrame.
+
+        ``only`` selects values of one key column; other rows are dropped before versions are merged.
+        """
         commits = self._current()
         if not commits:
             return empty_table(self.spark, self.schema)
         names = as_struct(self.schema).names
         reader = self.spark.read.schema(f"{self.schema}, _deleted boolean, _commit int")
         rows = reader.parquet(*(commit.path for commit in commits))
+        if only is not None:
+            rows = only.join(rows, "left_semi")
         if len(commits) > 1:
             values = F.struct("_deleted", *(name for name in names if name not in self.keys))
             latest = rows.groupBy(*self.keys).agg(F.max_by(values, "_commit").alias("_latest"))

@@ -1,9 +1,12 @@
 """The partner's CSV export: a header line, then one all-text row per use of its search box."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beaconframe.runtime import WHOLE_CSV_BYTES
+from beaconframe.functions.text import empty_to_null
+from beaconframe.operators.conversion import quoted_column
 
 # The export's header names, in file order.
 EXPORT_COLUMNS = (
@@ -31,34 +34,55 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Left to guess, the parser would take the first line's ending for that of all rows.
+_MULTI_LINE = {"multiLine": True, "lineSep": "\n"}
+
 
+def read_export_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Read a CSV file, or a folder of them, finding the columns by their header names.
 
-def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV file, or a folder of them, finding the columns by their header names."""
-    reader = spark.read.options(**CSV_DIALECT, multiLine=not _should_split(spark, path), enforceSchema=False)
-    return reader.csv(path).select(*EXPORT_COLUMNS)
+    Every line is a row, however it ends and whatever quotes it holds, and a large file is read by many
+    tasks. With ``multi_line``, quoted cells may hold line breaks instead. Then each file is read by one
+    task, and a quote that is never closed swallows the rows after it.
+    """
+    cells = spark.read.options(**_reader_options(multi_line)).csv(path)
+    return (_without_line_ends(cells) if multi_line else cells).select(*EXPORT_COLUMNS)
 
 
-def _should_split(spark: SparkSession, path: str) -> bool:
-    """Whether a file is too large for one task, and every line is a whole row.
+def stream_export_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Follow a folder in which CSV files arrive, reading them as ``read_export_csv`` does.
 
-    Spark can cut files at line ends only if no quoted cell holds a line break. Such a cell shows as
-    a line with an odd number of quotes, and that search does run in parallel.
+    A file with another header stops the stream; with ``multi_line``, so does a header that ends in CRLF.
     """
-    lines = spark.read.text(path)
-    if lines.where(F.col("_metadata.file_size") > WHOLE_CSV_BYTES.of(spark)).isEmpty():
-        return False
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return lines.where(quotes % 2 == 1).count() == 0
+    reader = spark.readStream.schema(EXPORT_SCHEMA).options(**_reader_options(multi_line), recursiveFileLookup=True)
+    return _without_line_ends(reader.csv(path)) if multi_line else reader.csv(path)
 
 
-def stream_export_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Follow a folder in which CSV files arrive. A file with another header stops the stream."""
-    reader = spark.readStream.schema(EXPORT_SCHEMA).options(**CSV_DIALECT)
-    return reader.options(multiLine=True, enforceSchema=False, recursiveFileLookup=True).csv(path)
+def write_export_csv(cells: DataFrame, path: str, *folder_columns: str) -> None:
+    """Write archived cells as CSV files from which a ``multi_line`` read gives them back exactly."""
+    # The reader takes one carriage return at the end of a row for part of the line end.
+    protected = _replacing_final_return(EXPORT_COLUMNS, "\r\r")
+    writer = cells.select(*protected, *folder_columns).write.partitionBy(*folder_columns)
+    writer.options(**CSV_DIALECT, quoteAll=True, lineSep="\n").csv(path)
 
 
-def write_export_csv(cells: DataFrame, path: str, *folder_columns: str) -> None:
-    """Write archived cells in the partner's file format, to load a past export again."""
-    writer = cells.select(*EXPORT_COLUMNS, *folder_columns).write.partitionBy(*folder_columns)
-    writer.options(**CSV_DIALECT, quoteAll=True).csv(path)
+def _reader_options(multi_line: bool) -> dict:
+    return CSV_DIALECT | {"enforceSchema": False} | (_MULTI_LINE if multi_line else {})
+
+
+def _without_line_ends(cells: DataFrame) -> DataFrame:
+    """Where lines end in CRLF, each row's last cell and the last header name still have the carriage return."""
+    names = [*cells.columns[:-1], cells.columns[-1].removesuffix("\r")]
+    return cells.toDF(*names).select(_replacing_final_return(names, ""))
+
+
+def _replacing_final_return(names: Sequence[str], replacement: str) -> list[Column]:
+    """The cells, with a carriage return replaced if it ends the last filled one of its row."""
+    cells = list(map(quoted_column, names))
+
+    def replaced(place: int) -> Column:
+        cell, rest = cells[place], F.concat_ws("", *cells[place + 1 :])
+        changed = empty_to_null(F.regexp_replace(cell, r"\r\z", replacement))
+        return F.when(cell.endswith("\r") & (rest == ""), changed).otherwise(cell).alias(names[place])
+
+    return [replaced(place) for place in range(len(names))]

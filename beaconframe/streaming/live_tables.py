@@ -70,12 +70,13 @@ class SearchAttribution(KeyedStreamJob):
     schema = "date string, known boolean, geo string, box_uses bigint, box_searches bigint"
     keys = ("date", "known", "geo")
 
-    def __init__(self, spark: SparkSession, base: str, countries: DataFrame):
+    def __init__(self, spark: SparkSession, base: str, countries: DataFrame, multi_line: bool = False):
         super().__init__(spark, base)
+        self.multi_line = multi_line
         self.countries = Lookup(countries.withColumn("known", F.lit(True)), "partner_client_id")
 
     def follow(self, inbox: str) -> list[DataFrame]:
-        return [stream_export_csv(self.spark, inbox)]
+        return [stream_export_csv(self.spark, inbox, self.multi_line)]
 
     def writers(self, cells: DataFrame) -> dict[str, DataStreamWriter]:
         uses = box_uses(cells).select("date", "partner_client_id", "is_search")
@@ -112,6 +113,6 @@ def stream_client_day_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def stream_search_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Take in the export as arriving CSV files, and total it by the country known from telemetry."""
     countries = partner_countries(read_uploads(spark, folder), read_key(spark, folder))
-    job = SearchAttribution(spark, scratch_folder(spark, "stream"), countries)
+    job = SearchAttribution(spark, scratch_folder(spark, "stream"), countries, multi_line=True)
     cells = read_export_cells(spark, folder)
     return replay(job, cells, in_any_order(*cells.columns), write_export_csv)

@@ -1,9 +1,7 @@
 """Continuous loads of arriving uploads: into the typed tables, and without resent copies."""
 
-from collections.abc import Iterator
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -53,7 +51,7 @@ class PingTableFeed(StreamJob):
             return table.stored(self.spark, self.base).read().select(
                 F.lit(table.kind.name).alias("kind"),
                 F.col(table.day_column).alias("submission"),
-                F.col(table.kind.sender.name).alias("sender"),
+                F.col(table.sender_column).alias("sender"),
                 "event",
                 partner_id.cast("string").alias("partner_client_id"),
             )
@@ -70,14 +68,7 @@ class UniquePings(StreamJob):
     name = "unique_pings"
 
     def writers(self, uploads: DataFrame) -> dict[str, DataStreamWriter]:
-        # A stream's dropDuplicates has no step before the shuffle, so a document that is resent
-        # in a loop would reach one task with all its copies. Thin them where they are read.
-        def thin_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch.filter(pa.array(~batch.select(DOCUMENT_KEY).to_pandas().duplicated()))
-
-        documents = uploads.mapInArrow(thin_copies, uploads.schema).dropDuplicates(DOCUMENT_KEY)
-        return {"documents": appending(documents, self.path)}
+        return {"documents": appending(uploads.dropDuplicates(DOCUMENT_KEY), self.path)}
 
     def read(self) -> DataFrame:
         return folders.read_parquet(self.spark, self.path, UPLOAD_SCHEMA)

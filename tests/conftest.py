@@ -1,31 +1,42 @@
 import os
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
+from typing import NamedTuple
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 
-from beaconframe.runtime import BROADCAST_BYTES, HOT_KEY_ROWS, WHOLE_CSV_BYTES
+from beaconframe.runtime import BROADCAST_BYTES, HOT_KEY_ROWS
 from beaconframe.session import local_session
 from tests.support.awkward import write_awkward_folder
-from tests.support.compare import plan_of
 from tests.support.plain import PlainData
+from tests.support.plans import recorded_plans, watch_actions
 from tests.support.rows import write_folder
+from tests.support.scenes import SCENES
 
 # With these limits, small inputs take the paths that are meant for very large ones.
 LARGE_DATA_LIMITS = {
     BROADCAST_BYTES.key: 0,
     HOT_KEY_ROWS.key: 8,
-    WHOLE_CSV_BYTES.key: 0,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
 
 
+class JobRun(NamedTuple):
+    rows: DataFrame
+    result: pa.Table
+    plans: list[str]
+
+
 @pytest.fixture(scope="session")
 def spark():
     """The time zone is deliberately not UTC: no result may depend on it."""
     session = local_session(settings={"spark.sql.session.timeZone": "America/Los_Angeles"})
     session.sparkContext.setLogLevel("ERROR")
-    return session
+    with pytest.MonkeyPatch.context() as patch:
+        watch_actions(patch)
+        yield session
 
 
 def _new_session(spark, settings):
@@ -41,6 +52,11 @@ def either_path(request, spark):
     return _new_session(spark, LARGE_DATA_LIMITS if request.param == "large" else {})
 
 
+@pytest.fixture
+def large_path(spark):
+    return _new_session(spark, LARGE_DATA_LIMITS)
+
+
 @pytest.fixture
 def base(tmp_path):
     return str(tmp_path / "base")
@@ -53,6 +69,7 @@ def data_folders(spark, tmp_path_factory):
         "big sample": f"{os.environ['TEST_DATA_DIR']}/sf0.1",
         "awkward": write_awkward_folder(tmp_path_factory.mktemp("awkward")),
         "empty": write_folder(tmp_path_factory.mktemp("empty")),
+        **{name: write_folder(tmp_path_factory.mktemp("scene"), **tables) for name, tables in SCENES.items()},
     }
 
 
@@ -62,8 +79,9 @@ def job_runs(request, spark, data_folders):
 
     def run(job, data):
         session = _new_session(spark, LARGE_DATA_LIMITS if data == "awkward" else {})
+        plans = recorded_plans(session) if data == "awkward" else []
         rows = job(session, data_folders[data])
-        return rows, rows.toArrow()
+        return JobRun(rows, rows.toArrow(), plans)
 
     cases = [item.callspec.params for item in request.session.items if "job_runs" in item.fixturenames]
     pool = ThreadPoolExecutor(max_workers=5)
@@ -74,13 +92,13 @@ def job_runs(request, spark, data_folders):
 @pytest.fixture
 def result(job_runs, job, data):
     """What ``job`` returns for the folder named ``data``, as an Arrow table."""
-    return job_runs[job, data].result()[1]
+    return job_runs[job, data].result().result
 
 
 @pytest.fixture
 def plan(job_runs, job, data):
-    """The physical plan that gave that result."""
-    return plan_of(job_runs[job, data].result()[0])
+    """The plans of that result and of every write, checkpoint and stream on the way to it."""
+    return "\n".join(job_runs[job, data].result().plans)
 
 
 @pytest.fixture(scope="session")

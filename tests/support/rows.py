@@ -87,7 +87,7 @@ def session(client: str | None = "a", day: str | None = DAY, searches: Sequence
 
 
 def column_spec(table: str, column: str, path: str, value_type: str = "string", test: str = "@notes") -> dict:
-    names = as_struct(inputs.COLUMN_SPEC_SCHEMA).names
+    names = (column.split()[0] for column in inputs.COLUMN_SPEC_SCHEMA.split(","))
     return dict(zip(names, (next(_numbers), table, "testpilottest", test, column, path, value_type)))
 
 

@@ -8,7 +8,7 @@ from beaconframe.catalog import fields
 from beaconframe.catalog.kinds import CONTAINER, select_pings
 from beaconframe.catalog.tables import ADDON_TABLE, EXPERIMENT_TABLE
 from beaconframe.operators.conversion import BOOLEAN, LONG, ColumnSpec, read_json_fields
-from beaconframe.plans.quality.inventory import field_inventory
+from beaconframe.plans.quality.inventory import field_inventory, readable_pings
 from tests.support.compare import assert_same_rows
 from tests.support.rows import PARTNER, addon_ping, frame, upload
 
@@ -18,10 +18,16 @@ def read(spark, bodies, *columns):
     return [tuple(row) for row in parsed.select("readable", *(column.name for column in columns)).collect()]
 
 
+def inventory(spark, bodies):
+    found = field_inventory(readable_pings(frame(spark, "pings", map(upload, bodies))))
+    return found.select("field_path", "json_type", "ping_count")
+
+
 def test_only_one_well_formed_object_is_readable(spark):
     whole = '{"a": "x"}'
     unreadable = [None, "", "null", "5", f"[{whole}]", whole[:-1], whole * 2, f"{whole},{whole}", f"{whole} x"]
     unreadable += [whole + "}", whole + "]}", "{'a': 'x'}", '{"a": "x",}', '{"a": "x", "n": NaN}', '{"a": "x", "o": {']
+    unreadable += [whole + '],"x":[1', whole + '],"complete":true} junk', f'{whole}],"documents":[{whole}', '{"a":[1']
     assert read(spark, unreadable, ColumnSpec("a", "a")) == [(False, None)] * len(unreadable)
     assert read(spark, [f" {whole}\n", "{}"], ColumnSpec("a", "a")) == [(True, "x"), (True, None)]
 
@@ -91,12 +97,17 @@ def test_encrypted_columns_need_the_key(spark):
 
 def test_inventory_reaches_any_depth_and_takes_the_last_of_repeated_keys(spark):
     body = '{"twice": 1, "twice": "text", ' + '"k": {' * 10 + '"end": [{"unseen": 1}]' + "}" * 11
-    found = field_inventory(frame(spark, "pings", [upload(body)] * 2)).select("field_path", "json_type", "ping_count")
+    found = inventory(spark, [body] * 2)
     nested = [("/".join("k" * depth), "object", 2) for depth in range(1, 11)]
     assert_same_rows(found, [("twice", "string", 2), *nested, ("k/" * 10 + "end", "array", 2)])
 
 
 def test_inventory_skips_what_is_not_json_and_survives_half_a_surrogate_pair(spark):
     bodies = ['{"n": NaN}', '{"a": 1} x', "[" * 100_000, '{"\\ud83d": 1e999, "big": ' + "9" * 900 + "}"]
-    found = field_inventory(frame(spark, "pings", map(upload, bodies))).select("field_path", "json_type")
-    assert_same_rows(found, [("?", "number"), ("big", "number")])
+    assert_same_rows(inventory(spark, bodies), [("?", "number", 1), ("big", "number", 1)])
+
+
+def test_inventory_counts_a_ping_once_per_path_and_walks_hundreds_of_levels(spark):
+    found = inventory(spark, ['{"a/b": 1, "a": {"b": 2}, "": {" ": null}}', '{"k":' * 300 + "true" + "}" * 300])
+    deep = [("/".join("k" * depth), "object" if depth < 300 else "boolean", 1) for depth in range(1, 301)]
+    assert_same_rows(found, [("a/b", "number", 1), ("a", "object", 1), ("", "object", 1), ("/ ", "null", 1), *deep])

@@ -191,7 +191,10 @@ def test_each_participant_gets_a_control_of_its_own_and_balance_improves(job, da
     assert sorted(rows["client_id"]) == sorted(plain.first_uses)
     assert paired["control_id"].is_unique and set(paired["control_id"]) <= non_users
     assert len(paired) == min(len(rows), len(non_users))
-    assert (rows["close"] == ((rows["propensity"] - rows["control_propensity"]).abs() <= CALIPER)).all()
+    assert (rows["close"] == (rows["distance"] <= CALIPER)).all()
+    own, control = (np.log(paired[name] / (1 - paired[name])) for name in ("propensity", "control_propensity"))
+    gaps = (own - control).abs()
+    assert np.allclose(gaps * paired["distance"].max(), paired["distance"] * gaps.max())
 
     def change(client, start):
         before, after = (plain.total_between(client, "searches", start, first, first + 13) for first in (-14, 0))

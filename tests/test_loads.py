@@ -31,6 +31,7 @@ from tests.support.rows import (
     upload,
     write_folder,
 )
+from tests.support.scenes import SCENES
 
 DAYS = ["20170211", "20170212", "20170213"]
 
@@ -132,11 +133,11 @@ def test_declared_columns_are_typed_and_in_declared_order(spark, base):
     assert_same_rows(written, [(3, True)])
 
 
-@pytest.mark.parametrize("second", [{"column": "A"}, {"column": "submission"}, {"column": "b", "test": "@other"}])
-def test_contradictory_declarations_are_refused(spark, second):
-    specs = [column_spec("notes", "a", "a"), column_spec("notes", path="b", **second)]
-    with pytest.raises(ValueError, match="'notes'"):
-        declared_tables(frame(spark, "column_specs", specs))
+def test_clashing_declarations_are_stored_under_safe_names_inside_the_base(spark, base):
+    notes, escaping, _ = declared_tables(frame(spark, "column_specs", SCENES["clashing declarations"]["column_specs"]))
+    first, *renamed, day = notes.stored(spark, base).schema.names
+    assert (first, day) == ("Title", "submission") and [name[:-13] for name in renamed] == ["title", "submission"]
+    assert Path(escaping.stored(spark, base).path).parents[1] == Path(base)
 
 
 def test_every_checked_upload_is_accepted_or_quarantined_unchanged(spark, data_folders, base):

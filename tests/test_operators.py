@@ -15,11 +15,12 @@ from beaconframe.operators.classifier import with_probability
 from beaconframe.operators.components import component_roots
 from beaconframe.operators.fixed_effects import two_way_effects
 from beaconframe.operators.matching import with_pair_numbers
+from beaconframe.operators.membership import MembershipFilter
 from beaconframe.operators.raking import raking_weights
 from beaconframe.operators.running import ranked_values
 from beaconframe.operators.skew import HotKeys, Lookup, salted_join, with_group_totals
 from beaconframe.operators.timeline import Timeline
-from beaconframe.runtime import HOT_KEY_ROWS, LOCAL_CELLS, literal_table, session_settings
+from beaconframe.runtime import BROADCAST_BYTES, HOT_KEY_ROWS, literal_table, session_settings
 from tests.support.compare import assert_same_rows, records
 from tests.support.rows import NOON
 
@@ -38,16 +39,30 @@ def test_group_totals_work_for_a_hot_key_of_several_fields(either_path):
     assert_same_rows(with_group_totals(rows, "key", F.count("*").alias("n")), [(key, keys.count(key)) for key in keys])
 
 
-def test_salting_spreads_identical_rows_of_a_hot_key(spark):
+@pytest.mark.parametrize(("partitions", "detail"), [(64, "1"), (1, "id")], ids=["exact copies", "in one partition"])
+def test_salting_spreads_the_rows_of_a_hot_key(spark, partitions, detail):
     settings = {HOT_KEY_ROWS.key: 100, "spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
     with session_settings(spark, settings):
-        facts = spark.range(0, 6400, numPartitions=64).select(F.lit(0).cast("bigint").alias("id"))
+        facts = spark.range(0, 6400, numPartitions=partitions).selectExpr(f"{detail} AS detail", "0L AS id", "map()")
         assert_same_rows(spark.range(3).where(HotKeys.find(facts, "id").include("id")), [(0,)])
         tasks = salted_join(facts, spark.range(3), "id").groupBy(F.spark_partition_id()).count().collect()
     assert sum(task["count"] for task in tasks) == 6400
     assert max(task["count"] for task in tasks) <= 6400 / 2
 
 
+def test_thousands_of_keys_can_be_hot(spark):
+    rows = spark.range(9000).selectExpr("id % 5000 AS key")
+    assert spark.range(5000).where(HotKeys.find(rows, "key", most_rows=1).include("id")).count() == 4000
+
+
+@pytest.mark.parametrize(("limit", "most_strangers"), [(2**26, 0), (32 * 400, 300)])
+def test_a_membership_filter_passes_all_members_and_few_strangers(spark, limit, most_strangers):
+    with session_settings(spark, {BROADCAST_BYTES.key: limit}):
+        members = MembershipFilter(spark.range(2000), F.xxhash64("id"))
+    passed = {row.id for row in members.candidates(spark.range(12_000), F.xxhash64("id")).collect()}
+    assert set(range(2000)) <= passed and len(passed) <= 2000 + most_strangers
+
+
 def test_timeline_looks_across_slices_and_over_nulls(either_path):
     pick = random.Random(1)
     moments = {(pick.choice("hhhhhhab"), pick.randrange(90), pick.randrange(2)) for _ in range(70)}
@@ -123,16 +138,14 @@ def test_components_stay_quick_over_many_steps(spark):
     assert_same_rows(component_roots(chain, "a", "b").groupBy("root").count(), [(0, 10_000)])
 
 
-def test_raking_on_spark_equals_raking_in_memory(spark):
+def test_raking_reaches_both_margins_of_the_population(spark):
     pick = random.Random(3)
     units = [(n, pick.choice(["a", "b", None]), pick.choice(["x", "y", ""]), pick.random() < 0.3) for n in range(200)]
-    units.append((200, "unsampled", "x", False))
     rows = literal_table(spark, units, "id int, one string, two string, chosen boolean")
-    in_memory = records(raking_weights(rows, "chosen", ["one", "two"], sweeps=2))
-    with session_settings(spark, {LOCAL_CELLS.key: 2}):
-        assert_same_rows(raking_weights(rows, "chosen", ["one", "two"], sweeps=2), in_memory)
-    population = sum(unit[2] == "y" for unit in units)
-    assert sum(row["weight"] for row in in_memory if row["two"] == "y") == pytest.approx(population)
+    weighted = records(raking_weights(rows, "chosen", ["one", "two"], sweeps=25))
+    for place, dimension in enumerate(["one", "two"], 1):
+        for value, population in Counter(unit[place] for unit in units).items():
+            assert sum(row["weight"] for row in weighted if row[dimension] == value) == pytest.approx(population)
 
 
 @pytest.mark.parametrize(
@@ -148,10 +161,17 @@ def test_fixed_effects_recover_a_planted_effect_only_where_it_is_determined(spar
         if (unit + day) % 5
     ]
     rows = literal_table(spark, panel, "unit int, day int, treated boolean, response double")
-    fit = two_way_effects(rows, "unit", "day", "treated", ["response"], periods=range(6))
+    fit = two_way_effects(rows, "unit", "day", "treated", ["response"])
     assert fit == ({"response": expected}, len(panel), sum(row[2] for row in panel))
 
 
+def test_fixed_effects_recover_a_planted_effect_over_thousands_of_days(spark):
+    visits = spark.range(60_000).selectExpr("if(id < 6000, 0, pmod(hash(id), 200)) AS unit", "id % 6000 AS day")
+    treated = visits.distinct().withColumn("treated", F.expr("day >= 40 * unit"))
+    panel = treated.withColumn("response", F.expr("sqrt(unit) + sin(day) + day / 500 - 0.25D * int(treated)"))
+    assert two_way_effects(panel, "unit", "day", "treated", ["response"]).effects == {"response": pytest.approx(-0.25)}
+
+
 def test_bootstrap_is_repeatable_and_has_the_exact_spread_of_a_proportion(spark):
     rows = spark.range(10_000).select((F.col("id") < 2000).cast("double").alias("value"))
     (interval,) = records(mean_interval(rows, "value"))
@@ -170,6 +190,20 @@ def test_matching_takes_closest_scores_first_and_uses_no_unit_twice(spark):
     assert sorted(row.scores for row in pairs.collect()) == sorted(expected)
 
 
+def test_matching_finds_exact_twins_among_tiny_scores(spark):
+    units = spark.range(1500).selectExpr("id", "id < 300 AS side", "(1 + id % 1200) * 1e-7 AS score")
+    pairs = with_pair_numbers(units, "id", "side", "score").dropna().groupBy("pair")
+    assert_same_rows(pairs.agg(F.max("id") - F.min("id"), F.count("*")).drop("pair"), [(1200, 2)] * 300)
+
+
+def test_matching_pairs_the_whole_smaller_side_across_levels(spark):
+    units = spark.range(200).selectExpr("id", "id >= 160 OR id % 40 = 0 AS side", "double(id) AS score")
+    pairs = with_pair_numbers(units, "id", "side", "score", level_units=20).dropna().groupBy("pair")
+    found = pairs.agg(F.count_if("side"), F.count("*"), F.min_by("id", "side")).collect()
+    assert [tuple(row[1:3]) for row in found] == [(1, 2)] * 44
+    assert sorted(row[3] for row in found) == [1, 41, 81, 118, 119, *range(121, 160)]
+
+
 def test_classifier_learns_from_the_training_rows_alone(spark):
     examples = [(float(x), "seen", x > 0, True) for x in (-2, -1, 1, 2)] * 10
     contrary = [(2.0, category, False, False) for category in ("unseen", None)] * 50

@@ -9,19 +9,36 @@ from beaconframe.functions.crypto import PartnerKey
 from beaconframe.jobs import folder_jobs
 from beaconframe.operators.skew import Lookup
 from beaconframe.plans.loads.daily import load_day
+from beaconframe.plans.profile.build import profile_daily
 from beaconframe.plans.profile.sessions import recent_sessions, summary_by_filing_day
+from beaconframe.plans.quality.declarations import column_spec_audit
 from beaconframe.plans.usage.audience import active_clients_rolling
 from beaconframe.runtime import BROADCAST_BYTES, materialize, session_settings
 from beaconframe.sources.inputs import read_summary, read_uploads
 from tests.support.cipher import KEY
 from tests.support.compare import data_files, plan_of
+from tests.support.plans import recorded_plans
 from tests.support.rows import DAY, frame, session
 
 
 @pytest.mark.parametrize("data", ["awkward"])
 @pytest.mark.parametrize("job", folder_jobs().values())
-def test_no_result_needs_a_join_without_keys_or_python_row_by_row(job, data, plan):
+def test_no_step_needs_a_join_without_keys_and_only_two_jobs_need_python(job, data, plan):
     assert not re.findall("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    needs_python = job.__name__ in ("effect_bootstrap_interval", "propensity_matched_effect")
+    assert bool(re.findall("InArrow|InPandas|EvalPython", plan)) == needs_python
+
+
+def test_a_large_profile_joins_the_summary_once_after_dropping_strangers(large_path, data_folders):
+    plans = recorded_plans(large_path)
+    profile_daily(large_path, data_folders["three participants"])
+    counting, joining = (plan for plan in plans if re.search("FileScan.*submission_date_s3", plan))
+    assert "ReadSchema: struct<client_id:string,submission_date_s3:string>" in counting
+    assert re.findall(r"\w+Join|FileScan", joining) == ["SortMergeJoin", "BroadcastHashJoin", "FileScan"]
+
+
+def test_the_audit_of_declarations_reads_only_declared_doc_types(spark, data_folders):
+    assert "EqualTo(doc_type,testpilottest)" in plan_of(column_spec_audit(spark, data_folders["awkward"]))
 
 
 def test_a_daily_load_filters_in_the_scan_parses_and_decrypts_once_and_hides_the_key(spark, data_folders, base):
@@ -29,7 +46,7 @@ def test_a_daily_load_filters_in_the_scan_parses_and_decrypts_once_and_hides_the
     plan = plan_of(load_day(EXPERIMENT_TABLE, uploads, base, PartnerKey(spark, KEY), DAY, save=False))
     for column, value in {"doc_type": "testpilottest", "app_name": "Browser", "submission_date": DAY}.items():
         assert f"EqualTo({column},{value})" in plan
-    assert sorted(re.findall(r"from_json\(StructField\((\w+)", plan)) == ["complete", "documents"]
+    assert sorted(re.findall(r"from_json\(StructField\(([a-z]+)", plan)) == ["complete", "seal"]
     assert plan.count("aesDecrypt") == 1
     assert KEY not in plan and KEY.encode().hex() not in plan.lower()
 

@@ -1,5 +1,6 @@
 """Sources, sinks and the shared folder."""
 
+import itertools
 from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from beaconframe.runtime import (
-    WHOLE_CSV_BYTES,
     as_struct,
     collect_at_most,
     literal_table,
@@ -21,7 +21,7 @@ from beaconframe.sinks.tables import SIZED_BY_DATA, DayTable, WholeTable, table_
 from beaconframe.sources.folders import working_folder
 from beaconframe.sources.inputs import read_key_file
 from beaconframe.sources.ping_store import PingStore
-from beaconframe.sources.search_export import EXPORT_COLUMNS, read_export_csv, write_export_csv
+from beaconframe.sources.search_export import EXPORT_COLUMNS, read_export_csv, stream_export_csv, write_export_csv
 from tests.support.cipher import KEY, RETIRED_KEY, encrypt
 from tests.support.compare import assert_same_rows, data_files
 from tests.support.rows import DAY, NOON, frame, upload
@@ -107,21 +107,41 @@ def test_ping_store_returns_uploads_unchanged_from_the_selected_folders_only(spa
     assert store.fetch("testpilottest", "19990101", "Browser").isEmpty()
 
 
-def test_export_columns_are_found_by_name_and_ragged_rows_are_kept(either_path, tmp_path):
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_export_columns_are_found_by_name_and_ragged_rows_are_kept(spark, tmp_path, multi_line):
     header = ",".join(["extra", *reversed(EXPORT_COLUMNS)])
     (tmp_path / "export.csv").write_bytes(f'{header}\r\nx,"a,""b""\\"{"," * 13}last\r\nx, short \r\n'.encode())
-    cells = read_export_csv(either_path, str(tmp_path / "export.csv"))
+    cells = read_export_csv(spark, str(tmp_path / "export.csv"), multi_line)
     assert_same_rows(cells.select("selection_source", "udid"), [('a,"b"\\', "last"), (" short ", None)])
 
 
-@pytest.mark.parametrize(("last_udid", "is_split"), [("one line", True), ("two\nlines", False)])
-def test_a_large_export_is_split_unless_a_cell_holds_a_line_break(spark, tmp_path, last_udid, is_split):
-    udids = [*map(str, range(3000)), last_udid]
-    (tmp_path / "export.csv").write_text("\n".join([",".join(EXPORT_COLUMNS), *(f'"{udid}"' for udid in udids)]))
-    with session_settings(spark, {WHOLE_CSV_BYTES.key: 4000, "spark.sql.files.maxPartitionBytes": 4000}):
-        cells = read_export_csv(spark, str(tmp_path / "export.csv"))
-        assert (cells.select(F.spark_partition_id()).distinct().count() > 1) == is_split
-        assert_same_rows(cells.select("udid"), zip(udids))
+def _write_export(folder, udids, header_end="\n", row_ends=("\n",)):
+    rows = (f"{udid}{',' * 13}backend{end}" for udid, end in zip(udids, itertools.cycle(row_ends)))
+    folder.mkdir()
+    (folder / "export.csv").write_bytes("".join([",".join(EXPORT_COLUMNS), header_end, *rows]).encode())
+    return str(folder)
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+@pytest.mark.parametrize("header_end", ["\n", "\r\n"])
+def test_mixed_line_ends_lose_no_row_and_stay_out_of_the_cells(spark, tmp_path, header_end, multi_line):
+    path = _write_export(tmp_path / "csv", range(100), header_end, ["\n", "\r\n"])
+    cells = read_export_csv(spark, path, multi_line).select("udid", "selection_source")
+    assert_same_rows(cells, [(str(number), "backend") for number in range(100)])
+
+
+@pytest.mark.parametrize("split_bytes", [4000, 2**30])
+def test_stray_quotes_cost_no_row_and_do_not_keep_a_file_from_being_split(spark, tmp_path, split_bytes):
+    # Made up for the test: a quote inside a cell, and one that is never closed.
+    path = _write_export(tmp_path / "csv", ['5" screen', '"unclosed', *range(1000)], "\r\n")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        cells = read_export_csv(spark, path)
+        assert (cells.select(F.spark_partition_id()).distinct().count() > 1) == (split_bytes == 4000)
+        writer = stream_export_csv(spark, path).writeStream.trigger(availableNow=True)
+        writer.start(str(tmp_path / "streamed"), checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+        assert_same_rows(spark.read.parquet(str(tmp_path / "streamed")), cells)
+        udids = [row.udid for row in cells.collect()]
+    assert len(udids) == 1002 and {'5" screen', *map(str, range(1000))} < set(udids)
 
 
 def test_any_text_survives_the_export_format(spark, tmp_path):
@@ -130,7 +150,7 @@ def test_any_text_survives_the_export_format(spark, tmp_path):
     rows = [dict.fromkeys(EXPORT_COLUMNS, text) for text in texts]
     cells = frame(spark, "search_export", [*rows, {}, dict(zip(EXPORT_COLUMNS, EXPORT_COLUMNS))])
     write_export_csv(cells, str(tmp_path / "csv"))
-    assert_same_rows(read_export_csv(spark, str(tmp_path / "csv")), cells)
+    assert_same_rows(read_export_csv(spark, str(tmp_path / "csv"), multi_line=True), cells)
 
 
 def test_the_key_is_the_first_line_of_its_file(spark, tmp_path):

@@ -101,7 +101,8 @@ def test_a_clock_in_the_future_costs_no_timely_ping(spark, inbox, base):
 def test_a_later_ping_unites_two_sessions_and_open_sessions_are_reported(spark, inbox, base):
     job = ContainerSessions(spark, base)
     job.catch_up(inbox.with_rows(container_ping(created=NOON - HOUR), container_ping(event=None)))
-    assert job.read().count() == 2
+    # Both are still open, so this pins the names under which Spark saves their aggregates: max, count and sum.
+    assert_same_rows(job.read(), [("u", NOON - HOUR, NOON - HOUR, 1, 1), ("u", NOON, NOON, 1, 0)])
     job.catch_up(inbox.with_rows(container_ping(created=NOON - HOUR / 2)))
     united = ("u", NOON - HOUR, NOON, 3, 2)
     assert_same_rows(job.read(), [united])
