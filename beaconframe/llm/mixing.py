@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from beaconframe.llm.tables import whole_text
 from beaconframe.llm.words import WORD_PATTERN
-from beaconframe.operators.running import SUM, with_running
+from beaconframe.operators.running import with_global_rank
 from beaconframe.runtime import materialize_as_table
 
 _KEY_BITS = 63
@@ -128,7 +128,4 @@ def _targets(range_sizes: DataFrame, recipe: Recipe) -> DataFrame:
 def _ranked(sources: DataFrame) -> DataFrame:
     """Add ``source`` and ``source_rank``. Sources can be as many as web hosts, so no task sorts them all."""
     named = sources.withColumns({"source": F.col("group.source"), "is_unnamed": F.isnull("group.source")})
-    order = ["is_unnamed", "source"]
-    blocked = materialize_as_table(named.repartitionByRange(*order).withColumn("block", F.spark_partition_id()))
-    ranked = with_running(blocked, "source_rank", SUM, F.lit(1), keys=[], order=order, block=F.col("block"))
-    return ranked.fillna({"source_rank": 0})
+    return with_global_rank(named, "source_rank", ["is_unnamed", "source"])

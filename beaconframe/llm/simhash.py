@@ -6,6 +6,8 @@ A bucket too full to compare is split again, in the same way, by the bits on whi
 still differ. That loses no pair, and it ends because few bits allow only few distinct fingerprints.
 """
 
+import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
@@ -14,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beaconframe.llm.tables import document_key, unused_name, whole_text
@@ -22,7 +24,7 @@ from beaconframe.llm.tasks import as_lists, text_function
 from beaconframe.llm.words import Words, hashes_of
 from beaconframe.operators.components import component_roots
 from beaconframe.operators.skew import salted_join
-from beaconframe.runtime import literal_table, materialize_as_table
+from beaconframe.runtime import materialize_as_table
 
 _BITS = 64
 _SHARED_BLOCKS = 3
@@ -72,24 +74,22 @@ def fingerprints_of(texts: pa.Array, shingle_words: int) -> np.ndarray:
 
 def close_pairs(fingerprints: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Each pair ``(low, high)`` within the distance, once, from a table of distinct ``fingerprint`` values."""
-    spark, found = fingerprints.sparkSession, []
-    crowded = {0: _Blocking(tuple(range(_BITS)), ())}
+    found, crowded = [], {0: _Blocking(tuple(range(_BITS)), ())}
     rows = fingerprints.select("fingerprint", F.lit(0).alias("parent"))
     while crowded:
-        finer = [(parent, part) for parent, whole in crowded.items() for part in whole.split(similarity.max_distance)]
-        blockings = literal_table(
-            spark,
-            [(number, parent, ~_mask(part.free), list(part.differing)) for number, (parent, part) in enumerate(finer)],
-            "blocking int, parent int, shared bigint, differing array<bigint>",
-        )
-        bucket = F.struct("blocking", F.col("fingerprint").bitwiseAND(F.col("shared")).alias("bits")).alias("bucket")
-        filed = rows.join(F.broadcast(blockings), "parent").select(bucket, "fingerprint")
+        finer = [part for whole in crowded.values() for part in whole.split(similarity.max_distance)]
+        each = len(finer) // len(crowded)
+        first = (F.array_position(_constant(list(crowded), "int"), F.col("parent")).cast("int") - 1) * each
+        blockings = rows.select("fingerprint", F.explode(F.sequence(first, first + each - 1)).alias("blocking"))
+        shared = _constant([~_mask(part.free) for part in finer], "bigint")[F.col("blocking")]
+        bucket = F.struct("blocking", F.col("fingerprint").bitwiseAND(shared).alias("bits"))
+        filed = blockings.select(bucket.alias("bucket"), "fingerprint")
         sizes = materialize_as_table(filed.groupBy("bucket").count().where("count > 1"))
         sharing = materialize_as_table(salted_join(filed, sizes, "bucket"))
         is_crowded = F.col("count") > similarity.max_bucket
-        found.append(_verified(sharing.where(~is_crowded), blockings, similarity.max_distance))
+        found.append(_verified(sharing.where(~is_crowded), finer, similarity.max_distance))
         rows = sharing.where(is_crowded).select("fingerprint", F.col("bucket.blocking").alias("parent"))
-        crowded = {row.parent: finer[row.parent][1] for row in rows.select("parent").distinct().collect()}
+        crowded = {row.parent: finer[row.parent] for row in rows.select("parent").distinct().collect()}
     return reduce(DataFrame.unionByName, found)
 
 
@@ -121,13 +121,18 @@ def _mask(bits: tuple[int, ...]) -> int:
     return sum(-(2**bit) if bit == _BITS - 1 else 2**bit for bit in bits)
 
 
-def _verified(filed: DataFrame, blockings: DataFrame, max_distance: int) -> DataFrame:
-    with_masks = filed.join(F.broadcast(blockings), F.col("bucket.blocking") == F.col("blocking"))
-    lows = with_masks.select("bucket", "differing", F.col("fingerprint").alias("low"))
+def _constant(values: list, element_type: str) -> Column:
+    """An array literal. As JSON it reaches the JVM in one call, where the optimizer parses it once."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
+
+def _verified(filed: DataFrame, blockings: Sequence[_Blocking], max_distance: int) -> DataFrame:
+    differing = _constant([part.differing for part in blockings], "array<bigint>")[F.col("bucket.blocking")]
+    lows = filed.select("bucket", F.col("fingerprint").alias("low"))
     highs = filed.select("bucket", F.col("fingerprint").alias("high"))
     difference = F.col("low").bitwiseXOR(F.col("high"))
     is_close = (F.col("low") < F.col("high")) & (F.bit_count(difference) <= max_distance)
-    belongs_here = F.forall("differing", lambda mask: mask.bitwiseAND(difference) != 0)
+    belongs_here = F.forall(differing, lambda mask: mask.bitwiseAND(difference) != 0)
     return lows.join(highs, "bucket").where(is_close & belongs_here).select("low", "high")
 
 
