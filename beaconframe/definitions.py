@@ -12,7 +12,8 @@ from beaconframe.jobs import FolderJob
 
 
 def has_sql(job: FolderJob) -> bool:
-    return _statement_file(job).is_file()
+    is_in_a_package = "." in job.__module__
+    return is_in_a_package and _statement_file(job).is_file()
 
 
 def sql_of(job: FolderJob) -> str:
