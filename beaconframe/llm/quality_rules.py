@@ -40,7 +40,7 @@ class QualityRules:
     repeat_window: int = 8
     max_repeat_percent: int = 30
     max_class_distance: float = 0.2
-    max_word_distance: float = 0.2
+    max_word_distance: float = 0.15
     chance_allowance: float = 2.0
     min_chars_for_classes: int = 80
     min_words_for_words: int = 40
