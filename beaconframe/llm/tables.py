@@ -37,7 +37,8 @@ def whole_text(column: str = "text") -> Column:
 
 def document_key() -> Column:
     """Ties a verdict to its document even if ids repeat or are null, since structs compare nulls as equal."""
-    return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
+    # This is the type that a stored key is read back with. A join would cast any other, and lose its partitioning.
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: bigint, text_hash: bigint>")
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

@@ -1,4 +1,5 @@
 import random
+import re
 from itertools import combinations
 
 import pyarrow as pa
@@ -11,7 +12,7 @@ from beaconframe.llm.reports import near_duplicates
 from beaconframe.llm.simhash import Similarity, close_pairs, drop_near_duplicates, fingerprints_of
 from beaconframe.runtime import literal_table
 from tests.llm.corpus import ODD_DOCUMENTS, ascii_lower, document, documents, own_columns, prose, tricky_texts, words_of
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, plan_of
 
 
 def _plain_fingerprint(text, length=3):
@@ -73,9 +74,12 @@ def test_groups_equal_those_from_comparing_all_pairs(either_path, base, plain_gr
     assert_same_rows(near_duplicates(either_path, base), expected)
 
 
-def test_one_row_of_each_group_stays(spark, plain_groups):
+def test_one_row_of_each_group_stays_and_texts_are_shuffled_once(large_path, base, plain_groups):
     expected = {row for row, group in zip(ROWS, plain_groups[1]) if row[0] == _least_id(group)}
-    assert_same_rows(own_columns(drop_near_duplicates(documents(spark, ROWS))), expected)
+    documents(large_path, ROWS).write.parquet(base)
+    kept = drop_near_duplicates(large_path.read.parquet(base))
+    assert len(re.findall(r"Exchange\nInput .*\btext#", plan_of(kept))) == 1
+    assert_same_rows(own_columns(kept), expected)
 
 
 def test_an_empty_table_has_no_groups(spark):
