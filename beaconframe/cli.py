@@ -13,9 +13,11 @@ from beaconframe.functions.crypto import PartnerKey
 from beaconframe.functions.days import checked_day, yesterday
 from beaconframe.jobs import folder_jobs
 from beaconframe.plans.loads.backfill import Backfill
+from beaconframe.plans.loads.compaction import TARGET_FILE_BYTES, compact_tables
 from beaconframe.plans.loads.configured import load_declared_tables
 from beaconframe.plans.loads.daily import run_containers, run_daily
-from beaconframe.plans.loads.erasure import erase_opted_out
+from beaconframe.plans.loads.erasure import erase_clients, opted_out_clients
+from beaconframe.plans.loads.expiry import RETENTION_DAYS, archive_expired_days
 from beaconframe.plans.loads.late import rerun_late_days
 from beaconframe.plans.loads.reconciliation import compare_with_uploads
 from beaconframe.plans.profile.build import run_profile
@@ -99,10 +101,24 @@ def verify(spark: SparkSession, args: Namespace) -> None:
 
 def erase(spark: SparkSession, args: Namespace) -> None:
     """Remove all who switched telemetry off from the ping tables, and list the rewritten days."""
-    for name, days in erase_opted_out(_uploads(spark, args), args.base, _ping_tables(args)).items():
+    uploads = _uploads(spark, args)
+    leaving = inputs.read_deletion_requests(spark, args.data) if args.requested else opted_out_clients(uploads)
+    for name, days in erase_clients(leaving, uploads, args.base, _ping_tables(args)).items():
         print(f"{name}:", *days)
 
 
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of the ping tables, and list the rewritten days."""
+    for name, days in compact_tables(spark, args.base, args.target_bytes).items():
+        print(f"{name}:", *days)
+
+
+def archive(spark: SparkSession, args: Namespace) -> None:
+    """Keep the totals of the ping tables' expired days, and list the folders that can now be deleted."""
+    for folder in archive_expired_days(spark, args.base, args.as_of, args.retention_days):
+        print(folder)
+
+
 def profile(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the profile table from the stored ping tables and the session summary."""
     summary = inputs.read_summary(spark, args.data)
@@ -237,7 +253,17 @@ def _parser() -> ArgumentParser:
 
     command(late, *pings, "--key-file", "--since", max_files=SIZED_BY_DATA)
     command(verify, *pings, "--key-file", "--out")
-    command(erase, *pings, max_files=SIZED_BY_DATA)
+
+    options = command(erase, *pings, max_files=SIZED_BY_DATA)
+    options.add_argument("--requested", action="store_true", help="erase the clients of deletion_requests instead")
+
+    options = command(compact, "--base")
+    options.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="file size (default: 128 MiB)")
+
+    options = command(archive, "--base")
+    options.add_argument("--as-of", type=_day, required=True, help="yyyyMMdd, the day from which age is counted")
+    options.add_argument("--retention-days", type=int, default=RETENTION_DAYS, help="default: %(default)s")
+
     command(profile, "--data", "--base", "--dry-run", max_files=1)
     command(update, *pings, "--since")
     command(clients, "--data", "--base", "--day")

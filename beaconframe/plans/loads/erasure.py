@@ -1,4 +1,4 @@
-"""Take the rows of people who switched telemetry off out of the stored daily tables.
+"""Take the rows of people who switched telemetry off, or asked to be forgotten, out of the stored daily tables.
 
 The raw uploads are not touched. The erased senders are recorded, and later loads leave them out.
 """
@@ -18,7 +18,7 @@ from beaconframe.operators.skew import Lookup
 from beaconframe.plans.loads.daily import distinct_days, load_tables, per_stored_day, sized_by_data
 from beaconframe.runtime import materialize, run_together, scratch_folder
 from beaconframe.sinks.erased import ErasedSenders
-from beaconframe.sources.inputs import read_key, read_uploads
+from beaconframe.sources.inputs import read_deletion_requests, read_key, read_uploads
 
 
 def opted_out_clients(uploads: DataFrame) -> DataFrame:
@@ -66,9 +66,22 @@ def _rewrite_without_erased(spark: SparkSession, table: PingTable, base: str) ->
 @folder_job
 def opted_out_erasure(spark: SparkSession, folder: str) -> DataFrame:
     """Load the three ping tables, erase all who opted out, and count each day's rows before and after."""
+    return _load_and_erase(spark, folder, opted_out_clients(read_uploads(spark, folder)))
+
+
+@folder_job
+def requested_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the three ping tables, erase all who asked for it, and count each day's rows before and after.
+
+    A request names its client exactly, and covers the pings sent after it too. One without a client erases nobody.
+    """
+    return _load_and_erase(spark, folder, read_deletion_requests(spark, folder))
+
+
+def _load_and_erase(spark: SparkSession, folder: str, clients: DataFrame) -> DataFrame:
     uploads, base, tables = read_uploads(spark, folder), scratch_folder(spark, "erasure"), sized_by_data(PING_TABLES)
     load_tables(tables, uploads, base, read_key(spark, folder))
     before = materialize(per_stored_day(spark, base, tables, lambda _: [F.count("*").alias("rows_before")]))
-    erase_opted_out(uploads, base, tables)
+    erase_clients(clients, uploads, base, tables)
     after = per_stored_day(spark, base, tables, lambda _: [F.count("*").alias("rows_after")])
     return before.join(after, ["table_name", "submission"], "left").fillna({"rows_after": 0})

@@ -6,6 +6,7 @@ it. ``SIZED_BY_DATA`` lifts the cap, which is the right choice once that is more
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,13 @@ from beaconframe.sources import folders
 
 SIZED_BY_DATA = None
 
+_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+class DaySize(NamedTuple):
+    files: int
+    bytes: int
+
 
 def table_path(base: str, name: str, version: int = 1) -> str:
     """``BASE/NAME/vN``. Names can come from configuration, so they may not leave ``base``."""
@@ -76,17 +84,40 @@ class DayTable:
 
     def days(self) -> list[str]:
         """The days that have a folder, in order."""
-        return sorted(folders.partitions(self.spark, self.path, self.day_column))
+        return sorted(self.day_folders())
+
+    def day_folders(self) -> dict[str, str]:
+        return folders.partitions(self.spark, self.path, self.day_column)
+
+    def file_sizes(self) -> dict[str, DaySize]:
+        """The number and bytes of each day's data files, none of which is opened."""
+        if not self.days():
+            return {}
+        reader = self.spark.read.format("binaryFile").schema(f"{_LISTING_SCHEMA}, `{self.day_column}` string")
+        days = reader.load(self.path).groupBy(F.coalesce(self.day_column, F.lit("")))
+        return {day: DaySize(*size) for day, *size in days.agg(F.count("*"), F.sum("length")).collect()}
 
     def is_fed_by_stream(self) -> bool:
         """If so, Spark reads the table through the stream's log and overlooks all other files."""
         return folders.exists(self.spark, f"{self.path}/_spark_metadata")
 
-    def write(self, rows: DataFrame, max_files: int | None = 1) -> None:
-        """Replace the days that occur in ``rows``, in one job, and leave other days alone."""
+    def require_no_stream(self) -> None:
         if self.is_fed_by_stream():
             raise ValueError(f"{self.path} is written by a stream; load into another base")
-        writer = self._into_files(rows, max_files).write.partitionBy(self.day_column)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows to their days, in new files. Unlike the other writes, this is not safe to repeat."""
+        self.require_no_stream()
+        self._into_files(rows, SIZED_BY_DATA).write.partitionBy(self.day_column).mode("append").parquet(self.path)
+
+    def write(self, rows: DataFrame, max_files: int | None = 1) -> None:
+        """Replace the days that occur in ``rows``, in one job, and leave other days alone."""
+        self.write_as_partitioned(self._into_files(rows, max_files))
+
+    def write_as_partitioned(self, rows: DataFrame) -> None:
+        """``write`` without a shuffle: a day gets one file from each partition that holds rows of it."""
+        self.require_no_stream()
+        writer = rows.write.partitionBy(self.day_column)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
     def replace_days(self, rows: DataFrame, days: Collection[str], max_files: int | None = 1) -> None:
@@ -102,7 +133,7 @@ class DayTable:
                 nothing.write.mode("overwrite").parquet(folder)
 
     def _one_file_per_folder(self, days: Collection[str]) -> dict[str, str]:
-        stored = folders.partitions(self.spark, self.path, self.day_column)
+        stored = self.day_folders()
         return {
             stored[day]: f"{stored[day]}/{name}"
             for day in stored.keys() & set(days)

@@ -1,5 +1,6 @@
 """Listing and reading folders on any Hadoop file system, including Spark's partition folders."""
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote
@@ -49,16 +50,33 @@ def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+class OwnFolder:
+    """A new folder with a random name, by default in the shared one.
+
+    All that it holds was written by this run, which makes it the only place where a job may remove files.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str, parent: str | None = None):
+        self._spark = spark
+        self.path = f"{parent}/{purpose}-{uuid.uuid4().hex}" if parent else scratch_folder(spark, purpose)
+        create(spark, self.path)
+
+    def remove(self, path: str) -> None:
+        """Remove the folder itself or something inside it. Any other path is refused."""
+        if not f"{qualified(self._spark, path)}/".startswith(f"{qualified(self._spark, self.path)}/"):
+            raise ValueError(f"{path} was not made by this run")
+        file_system, location = _locate(self._spark, path)
+        file_system.delete(location, True)
+
+
 @contextmanager
 def working_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """Make a new folder, with a random name, in the shared one, and remove that folder after the block."""
-    path = scratch_folder(spark, purpose)
-    file_system, own_folder = _locate(spark, path)
-    file_system.mkdirs(own_folder)
+    """Make a new folder in the shared one, and remove it after the block."""
+    folder = OwnFolder(spark, purpose)
     try:
-        yield path
+        yield folder.path
     finally:
-        file_system.delete(own_folder, True)
+        folder.remove(folder.path)
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:

@@ -25,6 +25,7 @@ COLUMN_SPEC_SCHEMA = """
     field_path string, value_type string
 """
 KEY_LINE_SCHEMA = "line_no bigint, line_text string"
+DELETION_REQUEST_SCHEMA = "request_id bigint, client_id string, requested_at timestamp"
 
 
 def input_path(folder: str, table: str) -> str:
@@ -50,6 +51,11 @@ def read_export_cells(spark: SparkSession, folder: str) -> DataFrame:
     return _read(spark, folder, "search_export", EXPORT_SCHEMA)
 
 
+def read_deletion_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests to forget a client: one row per delivery."""
+    return _read(spark, folder, "deletion_requests", DELETION_REQUEST_SCHEMA)
+
+
 def read_column_specs(spark: SparkSession, folder: str) -> DataFrame:
     """The declared tables of further experiments: one row per column."""
     return _read(spark, folder, "column_specs", COLUMN_SPEC_SCHEMA)

@@ -149,6 +149,7 @@ def write_awkward_folder(folder: Path) -> str:
         pings=maker.with_copies([maker.ping() for _ in range(1800)]),
         main_summary=maker.with_copies([maker.session() for _ in range(1200)]),
         search_export=[{}, *(maker.box_use() for _ in range(800))],
+        deletion_requests=[{"client_id": maker.session()["client_id"]} for _ in range(12)],
         column_specs=[
             column_spec("notes", "body", "payload/payload/title"),
             column_spec("notes", "upper title", "payload/payload/Title"),

@@ -25,6 +25,7 @@ SCHEMAS = {
     "search_export": EXPORT_SCHEMA,
     "id_key": inputs.KEY_LINE_SCHEMA,
     "column_specs": inputs.COLUMN_SPEC_SCHEMA,
+    "deletion_requests": inputs.DELETION_REQUEST_SCHEMA,
 }
 
 _numbers = itertools.count()

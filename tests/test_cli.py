@@ -23,6 +23,7 @@ def folder(spark, tmp_path):
         pings=[*PINGS, rows.experiment_ping(session=encrypt("install|1"))],
         main_summary=[rows.session(subsession_length=7200)],
         search_export=[{"udid": "install|1"}],
+        deletion_requests=[{"request_id": 1, "client_id": "a", "requested_at": NOON}],
         column_specs=[rows.column_spec("users", "user", "payload/payload/uuid", test="@testpilot-containers")],
     )
 
@@ -100,3 +101,12 @@ def test_any_job_runs_by_name(spark, folder, base, run):
     assert [tuple(row) for row in spark.read.parquet(base).collect()] == [("a", DAY)]
     with pytest.raises(SystemExit):
         run("run", "no_such_job")
+
+
+def test_upkeep_of_the_stored_tables(folder, base, run):
+    run("containers", "--data", folder, "--base", base, "--day", DAY)
+    assert DAY not in run("compact", "--base", base)
+    assert run("archive", "--base", base, "--as-of", "20170212", "--retention-days", 1) == ""
+    (expired,) = run("archive", "--base", base, "--as-of", "20170213", "--retention-days", 1).splitlines()
+    assert expired.endswith(DAY) and Path(expired).exists()
+    assert f"containers_testpilottest: {DAY}" in run("erase", "--requested", "--data", folder, "--base", base)
