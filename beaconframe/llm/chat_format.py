@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from beaconframe.llm.tables import whole_text
 from beaconframe.llm.tasks import SLICE_BYTES, Batches, map_partitions, text_slices
+from beaconframe.operators.skew import Lookup
 from beaconframe.runtime import as_struct
 
 FORMATTED_SCHEMA = """
@@ -153,8 +154,8 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate = ChatTemp
     """Parse formatted text again and give ``DIGEST_SCHEMA``, to audit an export against its source.
 
     ``turns_sha256`` covers role and text of each turn, each followed by a line feed. The loss columns
-    cover the unescaped text under the mask. SHA-256 can't be merged from pieces, so the parts of a
-    conversation stream through one task, one at a time.
+    cover the unescaped text under the mask. A conversation of one part is digested where it is read.
+    SHA-256 can't be merged from pieces, so the parts of any other stream through one task, one at a time.
     """
 
     def digest(ordered: Iterator[tuple]) -> Iterator[tuple]:
@@ -171,8 +172,15 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate = ChatTemp
                 formatted_chars += len(text)
             yield conv_id, n_turns, all_turns.hexdigest(), loss_chars, trained.hexdigest(), formatted_chars
 
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
-    return _map_rows(ordered.select("conv_id", "text", "loss_spans"), digest, DIGEST_SCHEMA, lambda row: 0)
+    def digested(ordered: DataFrame) -> DataFrame:
+        return _map_rows(ordered.select("conv_id", "text", "loss_spans"), digest, DIGEST_SCHEMA, lambda row: 0)
+
+    # As a struct, the null id finds itself in joins.
+    keyed = formatted.select(F.struct("conv_id").alias("key"), *as_struct(FORMATTED_SCHEMA).names)
+    in_parts = Lookup(keyed.groupBy("key").count().where("count > 1").select("key"), "key")
+    gathered = in_parts.join(keyed, "left_semi").repartition("conv_id")
+    ordered = gathered.sortWithinPartitions("conv_id", "section", "part")
+    return digested(in_parts.join(keyed, "left_anti")).union(digested(ordered))
 
 
 def _map_rows(rows: DataFrame, compute: Callable, schema: str, size: Callable[[tuple], int]) -> DataFrame:

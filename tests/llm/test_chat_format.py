@@ -46,11 +46,11 @@ def test_text_outside_the_grammar_is_not_parsed(text):
     assert TEMPLATE.parse(text) is None
 
 
-def test_digests_of_odd_conversations(spark):
+def test_digests_of_odd_conversations(either_path):
     ordered = {
         1: [(-1, "system", None), (0, None, "é"), (5000, "assistant", "a\\"), (None, "assistant", "last")],
         2: [(0, "assistant", "b"), (0, "assistant", "b"), (0, "user", "a"), (0, "user", "c")],
-        None: [(0, "user", ""), (1, "assistant", "###" * 100_000)],
+        None: [(0, "user", ""), (1, "assistant", "###" * 100_000), (9000, "user", "later")],
     }
     rows = [(conv_id, *turn) for conv_id, turns in ordered.items() for turn in reversed(turns)]
 
@@ -59,7 +59,7 @@ def test_digests_of_odd_conversations(spark):
         loss = "".join(text for _, role, text in turns if role == "assistant")
         return conv_id, len(turns), sha256(whole.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest()
 
-    found = chat_export_digests(_turns(spark, rows)).collect()
+    found = chat_export_digests(_turns(either_path, rows)).collect()
     assert_same_rows([row[:5] for row in found], [expected(*item) for item in ordered.items()])
     assert next(row.formatted_chars for row in found if row.conv_id == 2) == 86
 
