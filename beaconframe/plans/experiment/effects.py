@@ -1,6 +1,6 @@
 """How browser usage changes around first use, by itself and against clients outside the experiment."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beaconframe.functions.days import format_day
@@ -70,41 +70,57 @@ def change_against_controls(summary: DataFrame, events: DataFrame, days: int = B
     """Difference in differences of searches, per first-use day and channel.
 
     Controls sent neither kind of ping and serve for every first-use day before which they were
-    active. They aren't paired with those days: sliding sums along each client's own calendar give
-    its change around every day at once.
+    active. They aren't paired with those days. What a client-day adds to the days around it depends only
+    on the client's latest pause, so client-days are first summed by that, and only the sums are spread.
     """
     client = Window.partitionBy("client_id")
-    calendar = client.orderBy("day")
-    is_control = F.isnull("enrolled")
+    calendar = client.orderBy("active_day")
     active_days = (
         dated_sessions(summary)
         .groupBy("client_id", F.unix_date("day").alias("active_day"))
         .agg(*usage_totals(), F.min("normalized_channel").alias("channel"))
         .join(enrollment_by_client(events), "client_id", "left")
-        .where(is_control | F.isnotnull("first_use"))
+        .where(F.isnull("enrolled") | F.isnotnull("first_use"))
     )
 
-    # Idle days are filled in, with null searches, for as long as the client counts as recently active.
-    next_active_day = F.lead("active_day").over(client.orderBy("active_day"))
-    filled = (
-        active_days.withColumn("channel", F.min("channel").over(client))
-        .withColumn("reach", F.least(next_active_day - 1, F.col("active_day") + days))
-        .withColumn("day", F.explode(F.sequence("active_day", "reach")))
-        .withColumn("searches", F.when(F.col("day") == F.col("active_day"), F.col("searches")))
+    # A pause is a stretch of days without activity in the period before them. It ends on an active day.
+    active_day, day = F.col("active_day"), F.col("day")
+    earliest, lapse = active_day - days + 1, F.lag("active_day").over(calendar) + days + 1
+    pause = F.when(F.isnull(lapse) | (lapse <= active_day), F.struct(lapse.alias("first"), active_day.alias("last")))
+    latest_pause = F.last("pause", ignorenulls=True).over(calendar.rowsBetween(Window.unboundedPreceding, 0))
+    is_near = F.col("pause.last") >= earliest
+    sums = (
+        active_days.withColumns({"channel": F.min("channel").over(client), "lapse": lapse, "pause": pause})
+        .withColumn("pause", latest_pause)
+        .dropna(subset="channel")
+        .groupBy(
+            "channel",
+            "first_use",
+            "active_day",
+            F.greatest("lapse", active_day + 1).alias("counted_from"),
+            F.when(is_near, F.greatest("pause.first", earliest)).alias("paused_from"),
+            F.when(is_near, F.col("pause.last")).alias("paused_to"),
+        )
+        .agg(F.count("*").alias("clients"), F.sum(F.col("searches").cast("double")).alias("searches"))
+    )
+
+    searches, is_control = F.col("searches"), F.isnull("first_use")
+    change = F.when(day > active_day, -searches).when(day.between(F.col("paused_from"), F.col("paused_to")), 0.0)
+    spread = sums.withColumn("day", F.explode(F.sequence(earliest, active_day + days))).withColumns(
+        {"change": change.otherwise(searches), "clients": F.when(day >= F.col("counted_from"), F.col("clients"))}
     )
-    before = F.sum("searches").over(calendar.rangeBetween(-days, -1))
-    after = F.coalesce(F.sum("searches").over(calendar.rangeBetween(0, days - 1)), F.lit(0))
-    changes = filled.withColumn("change", after - before).dropna(subset=["change", "channel"])
 
-    change = F.col("change")
+    def sum_of(column: str, group: Column) -> Column:
+        return F.sum(F.when(group, F.col(column)))
+
     return (
-        changes.where(is_control | (F.col("day") == F.unix_date("first_use")))
+        spread.where(is_control | (day == F.unix_date("first_use")))
         .groupBy("day", "channel")
         .agg(
-            F.count_if(~is_control).alias("participants"),
-            F.count_if(is_control).alias("controls"),
-            F.avg(F.when(~is_control, change)).alias("participant_change"),
-            F.avg(F.when(is_control, change)).alias("control_change"),
+            sum_of("clients", ~is_control).alias("participants"),
+            sum_of("clients", is_control).alias("controls"),
+            (sum_of("change", ~is_control) / sum_of("clients", ~is_control)).alias("participant_change"),
+            (sum_of("change", is_control) / sum_of("clients", is_control)).alias("control_change"),
         )
         .where("participants > 0 AND controls > 0")
         .withColumn("effect", F.col("participant_change") - F.col("control_change"))

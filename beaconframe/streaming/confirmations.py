@@ -13,6 +13,8 @@ from beaconframe.catalog import labels
 from beaconframe.catalog.kinds import ADDON, EXPERIMENT, client_pings
 from beaconframe.functions.days import MICROS_PER_HOUR
 from beaconframe.jobs import folder_job
+from beaconframe.operators.running import MIN, SUM, Fold, with_running
+from beaconframe.operators.skew import HotKeys
 from beaconframe.runtime import materialize, scratch_folder
 from beaconframe.sinks.tables import table_path
 from beaconframe.sources import folders
@@ -23,6 +25,7 @@ from beaconframe.streaming.replay import in_stored_order, replay
 CONFIRMING_EVENTS = (labels.PARTNER_INSTALLED, labels.PARTNER_ENABLED)
 REACH_MICROS = MICROS_PER_HOUR
 
+_SECOND_MICROS = 1_000_000
 _WEEK_MICROS = 7 * 24 * MICROS_PER_HOUR
 _SIGNAL_SCHEMA = "kind string, client_id string, document_id string, at bigint, week bigint, batch bigint"
 
@@ -32,7 +35,8 @@ def count_confirmations(enablings: DataFrame, confirmations: DataFrame) -> DataF
 
     Times are microseconds. Each client's hours are swept separately, with the confirmations of the
     hours next to them. The sweep runs backwards: a confirmation counts from one reach after it down
-    to one reach before it, or until an earlier copy of the same document takes over.
+    to one reach before it, or until an earlier copy of the same document takes over. A hot client's
+    hours are swept second by second, so not even a backlog that was stored at once lands in one task.
     """
     at = F.col("at")
     hour = F.floor(at / REACH_MICROS)
@@ -54,15 +58,23 @@ def count_confirmations(enablings: DataFrame, confirmations: DataFrame) -> DataF
         .distinct()
         .select("client_id", hour.alias("hour"), F.inline(F.array(mark(at, 0))))
     )
-    sweep = Window.partitionBy("client_id", "hour").orderBy(F.desc("at"), F.desc("change"))
+    marks = spans.unionByName(probes).groupBy(spans.columns).count()
+    hot = HotKeys.find(enablings.select("client_id").union(confirmations.select("client_id")), "client_id")
+    second = F.when(hot.include("client_id"), F.floor(at / _SECOND_MICROS)) if hot else None
+
+    def swept(rows: DataFrame, name: str, fold: Fold, value: Column) -> DataFrame:
+        # A sweep in blocks reads its input twice.
+        rows, keys = materialize(rows) if hot else rows, ["client_id", "hour"]
+        return with_running(rows, name, fold, value, keys=keys, order=["at", "change"], block=second, backwards=True)
+
+    counted = swept(marks, "confirmations", SUM, F.col("change") * F.col("count"))
     return (
-        spans.unionByName(probes)
-        .withColumns({"confirmations": F.sum("change").over(sweep), "first": F.min("confirmed_at").over(sweep)})
+        swept(counted, "first", MIN, F.col("confirmed_at"))
         .where("change = 0")
         .select(
             "client_id",
             F.timestamp_micros(at).alias("enabled_at"),
-            "confirmations",
+            F.zeroifnull("confirmations").alias("confirmations"),
             F.when(F.col("confirmations") > 0, F.timestamp_micros("first")).alias("first_confirmed_at"),
         )
     )
