@@ -13,8 +13,10 @@ from beaconframe.sources.inputs import read_uploads
 # Objects whose keys are data rather than field names.
 UNENTERED_PATHS = (fields.ACTIVE_ADDONS_PATH,)
 
-# JSON types by how Spark's name for them begins. Objects are told apart earlier, and the rest are numbers.
-_JSON_TYPES = {"STRI": "string", "BOOL": "boolean", "VOID": "null", "ARRA": "array"}
+# JSON types by how Spark's name for them begins. Objects and arrays are told apart earlier; the rest are numbers.
+_JSON_TYPES = {"STRI": "string", "BOOL": "boolean", "VOID": "null"}
+# Spark can fail to name the shape of an object if one of its keys holds half a surrogate pair.
+_SURROGATE_ESCAPE = r"\\u[dD][89a-fA-F]"
 
 
 def readable_pings(uploads: DataFrame) -> DataFrame:
@@ -23,18 +25,26 @@ def readable_pings(uploads: DataFrame) -> DataFrame:
 
 
 def field_inventory(pings: DataFrame, unentered: Collection[str] = UNENTERED_PATHS) -> DataFrame:
-    """From ``readable_pings``, one row per doc type, test, path and JSON type, with its pings and days."""
+    """From ``readable_pings``, one row per doc type, test, path and JSON type, with its pings and days.
+
+    Bodies with the same keys and types have the same fields, so only one of each shape is walked.
+    """
+    body = F.col("body")
+    shape = F.when(body.rlike(_SURROGATE_ESCAPE), body).otherwise(F.schema_of_variant(F.try_parse_json(body)))
+    shapes = pings.groupBy("doc_type", "test", shape.alias("shape")).agg(
+        F.any_value("body").alias("body"),
+        F.count("*").alias("ping_count"),
+        F.min("submission_date").alias("first_day"),
+        F.max("submission_date").alias("last_day"),
+    )
     return (
-        pings.withColumn("field", F.explode(_fields_of(F.col("body"), unentered)))
-        # Counting per day first needs no sort, which the least and greatest of texts would.
-        .groupBy("doc_type", "test", "field", "submission_date")
-        .count()
+        shapes.withColumn("field", F.explode(_fields_of(body, unentered)))
         .withColumn("parts", F.split("field", " ", 2))
         .groupBy("doc_type", "test", F.col("parts")[1].alias("field_path"), F.col("parts")[0].alias("json_type"))
         .agg(
-            F.sum("count").alias("ping_count"),
-            F.min("submission_date").alias("first_day"),
-            F.max("submission_date").alias("last_day"),
+            F.sum("ping_count").alias("ping_count"),
+            F.min("first_day").alias("first_day"),
+            F.max("last_day").alias("last_day"),
         )
     )
 
@@ -54,7 +64,9 @@ def _fields_of(body: Column, unentered: Collection[str]) -> Column:
     def described(field: Column) -> Column:
         names = F.create_map(*(F.lit(name) for pair in _JSON_TYPES.items() for name in pair))
         plain_type = F.coalesce(names[F.left(F.schema_of_variant(field.value), F.lit(4))], F.lit("number"))
-        return F.concat_ws(" ", F.when(F.isnotnull(field.members), "object").otherwise(plain_type), field.path)
+        is_array = F.isnotnull(field.value.try_cast("array<variant>"))
+        json_type = F.when(F.isnotnull(field.members), "object").when(is_array, "array").otherwise(plain_type)
+        return F.concat_ws(" ", json_type, field.path)
 
     def descend(walk: Column, _: Column) -> Column:
         objects = F.filter(walk.level, lambda field: F.isnotnull(field.members) & ~field.path.isin(list(unentered)))

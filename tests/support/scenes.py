@@ -128,6 +128,29 @@ SCENES = {
             _rewritten('"meta"', '"deep": ' + "[" * 1200 + "]" * 1200 + ', "meta"', "too deep"),
         ],
     },
+    # The keys imitate the way in which Spark writes a shape down.
+    "confusable shapes": {
+        "pings": [
+            upload({"a": 1, "b": 2}),
+            upload({"b": 3, "a": 4}, day="20170212"),
+            upload({"a: BIGINT, b": 1}),
+            upload({"A": 1, "b": 2}),
+            upload({"a/b": 1, "a": {"b": 2}}),
+            upload({"list": [{"k": 1, "K": 2.5}, {"K": "x", "k": 1e300}, 10**37, 0.001, None]}),
+            upload({"list": [{"k": 1, "\ud800": 2}]}),
+            upload('{"list": ' + '[{"n":' * 450 + "1" + "}]" * 450 + "}"),
+        ],
+    },
+    "late and resent": {
+        "pings": [
+            experiment_ping(document_id="d"),
+            experiment_ping(document_id="d", stored_at=NOON + 12 * HOUR, addons={"x": {}}),
+            experiment_ping(day="20170212", stored_at=NOON + 35 * HOUR),
+            container_ping(day="20170203"),
+            container_ping(None, None, day="20170204"),
+            *(container_ping(counters={"pinnedTabsCount": 2}, day=day) for day in ("20170219", "20170220")),
+        ],
+    },
     "clashing declarations": {
         "pings": [
             upload({"n": 1, "t": "x", "payload": {"test": "@notes"}}),

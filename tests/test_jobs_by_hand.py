@@ -150,6 +150,37 @@ EXPECTED = {
             for path in paths.split()
         ],
     },
+    "confusable shapes": {
+        "ping_path_inventory": [
+            ("testpilottest", None, "a", "number", 2, DAY, "20170212"),
+            ("testpilottest", None, "b", "number", 3, DAY, "20170212"),
+            ("testpilottest", None, "a", "object", 1, DAY, DAY),
+            ("testpilottest", None, "list", "array", 3, DAY, DAY),
+            *(("testpilottest", None, path, "number", 1, DAY, DAY) for path in ("a: BIGINT, b", "A", "a/b")),
+        ],
+    },
+    "late and resent": {
+        # Midnight is late, and an hour before it is not.
+        "late_ping_rerun": [(DAY, 1, 2, True), ("20170212", 1, 1, False)],
+        "ping_store_scan": [("d", NOON, True, "a", PARTNER, None), ("d", NOON + 12 * HOUR, True, "a", PARTNER, 1)],
+        "container_column_added": [
+            *((f"201702{day}", 1, 0, None) for day in ("03", "04", "19")),
+            ("20170220", 1, 1, 2),
+        ],
+        "daily_backfill_restart": [
+            ("partner_testpilottest", DAY, 2, 1),
+            ("partner_testpilottest", "20170212", 1, 1),
+            *(("containers_testpilottest", f"201702{day}", 1, int(day != "04")) for day in ("03", "04", "19", "20")),
+        ],
+        # The 4th of February is exactly thirty days before the last run.
+        "daily_table_expiry": [
+            ("partner_testpilottest", DAY, "enabled", False, 2, 1),
+            ("partner_testpilottest", "20170212", "enabled", False, 1, 1),
+            ("containers_testpilottest", "20170203", "open-tab", True, 1, 1),
+            ("containers_testpilottest", "20170204", None, False, 1, 0),
+            *(("containers_testpilottest", day, "open-tab", False, 1, 1) for day in ("20170219", "20170220")),
+        ],
+    },
     "clashing declarations": {
         "configured_tables_load": [
             ("notes", "Title", DAY, "x", 1),

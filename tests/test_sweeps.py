@@ -27,7 +27,8 @@ def test_clients_with_pauses_of_every_length_count_on_the_right_days(spark):
         for client, days in usage.items()
         for day, count in days.items()
     ]
-    pings = [ping(client, day=_day(day)) for client, day in first_uses.items() for ping in (addon_ping, experiment_ping)]
+    kinds = (addon_ping, experiment_ping)
+    pings = [ping(client, day=_day(day)) for client, day in first_uses.items() for ping in kinds]
 
     def changes(first_use, day):
         before, after = range(day - period, day), range(day, day + period)
