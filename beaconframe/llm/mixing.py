@@ -11,9 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from beaconframe.llm.tables import whole_text
+from beaconframe.llm.tables import whole_row, whole_text
 from beaconframe.llm.words import WORD_PATTERN
 from beaconframe.operators.running import with_global_rank
+from beaconframe.operators.skew import Lookup
 from beaconframe.runtime import materialize_as_table
 
 _KEY_BITS = 63
@@ -48,7 +49,9 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     ``taken`` counts repeats, and adds up to the target, rounded to a whole word, in each source. Null
     is a source like any other, and a null text has size 0. Repeated rows are separate documents.
     """
-    return _allot(docs, recipe).select("doc_id", "size", "source_size", "target", "taken", "source")
+    keyed = _keyed(docs, recipe)
+    placed = _sorted_in_ranges(keyed).join(_range_budgets(keyed, recipe), ["group", "range"])
+    return placed.select("doc_id", "size", "source_size", "target", _taken().alias("taken"), "group.source")
 
 
 def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
@@ -56,10 +59,18 @@ def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     The copy at which a source's budget ends is cut after the last word that fits, and its ``n_chars``,
     if there is such a column, is set to the new length.
+
+    Order matters only within the one range of each source in which its budget ends. So as long as a
+    row per source is small enough to broadcast, the texts of all other ranges are never shuffled.
     """
-    whole_row = F.struct(*(F.col(f"`{name.replace('`', '``')}`") for name in docs.columns)).alias("document")
-    allotted = _allot(docs, recipe, whole_row).where(F.col("taken") > 0)
-    remaining = F.explode(F.sequence("taken", F.lit(1), -F.col("size")))
+    keyed = _keyed(docs, recipe, whole_row(docs).alias("document"))
+    ends = _range_budgets(keyed, recipe).where(F.col("unspent").between(0, F.col("range_size") - 1))
+    placed = Lookup(ends.select("group", "epochs", "unspent", F.col("range").alias("last_range")), "group").join(keyed)
+    in_last_range = F.col("range") == F.col("last_range")
+    readings = F.col("epochs") + (F.col("range") < F.col("last_range")).cast("int")
+    whole = placed.where(~in_last_range).select("document", "size", (readings * F.col("size")).alias("taken"))
+    allotted = whole.union(_sorted_in_ranges(placed.where(in_last_range)).select("document", "size", _taken()))
+    remaining = F.explode(F.when(F.col("taken") > 0, F.sequence("taken", F.lit(1), -F.col("size"))))
     copies = allotted.select("document", "size", remaining.alias("remaining"))
 
     first_words = F.format_string(rf"^(?:[\x20\x09-\x0D]*+{WORD_PATTERN}+){{%s}}+", "remaining")
@@ -71,11 +82,11 @@ def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     return copies.select(document.alias("document")).select("document.*")
 
 
-def _allot(docs: DataFrame, recipe: Recipe, *carried: Column) -> DataFrame:
-    """Texts are read twice, for the ranges' sizes and for the result, and shuffled only if they are carried."""
+def _keyed(docs: DataFrame, recipe: Recipe, *carried: Column) -> DataFrame:
+    """Each row's random ``key``, the ``range`` that holds it, and its ``size``."""
     ranges = _RANGES_PER_TASK * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = F.shiftrightunsigned(F.xxhash64(F.lit(recipe.seed), F.coalesce("doc_id", F.xxhash64("text"))), 1)
-    keyed = docs.select(
+    return docs.select(
         "doc_id",
         # As a struct, the null source finds itself in joins.
         F.struct("source").alias("group"),
@@ -85,17 +96,25 @@ def _allot(docs: DataFrame, recipe: Recipe, *carried: Column) -> DataFrame:
         F.regexp_count(whole_text(), F.lit(WORD_PATTERN)).cast("bigint").alias("size"),
         *carried,
     )
+
+
+def _range_budgets(keyed: DataFrame, recipe: Recipe) -> DataFrame:
+    """Per range, its source's whole ``epochs``, and the words of a last, partial one still ``unspent`` at its start."""
     range_sizes = materialize_as_table(keyed.groupBy("group", "range").agg(F.sum("size").alias("size")))
-    offsets = range_sizes.select("group", "range", _size_before(["group"], ["range"]).alias("offset"))
-    budgets = materialize_as_table(offsets.join(_targets(range_sizes, recipe), "group"))
-
-    in_range = keyed.withColumn("before", _size_before(["group", "range"], ["key", "doc_id", "tie"]))
-    budget = F.round("target").cast("bigint")
-    source_size = F.greatest("source_size", F.lit(1))
-    left_in_last_epoch = budget % source_size - F.col("offset") - F.col("before")
-    last_epoch = F.greatest(F.lit(0), F.least("size", left_in_last_epoch))
-    taken = F.call_function("div", budget, source_size) * F.col("size") + last_epoch
-    return in_range.join(budgets, ["group", "range"]).withColumns({"taken": taken, "source": F.col("group.source")})
+    offset = _size_before(["group"], ["range"]).alias("offset")
+    offsets = range_sizes.select("group", "range", F.col("size").alias("range_size"), offset)
+    budget, source_size = F.round("target").cast("bigint"), F.greatest("source_size", F.lit(1))
+    shares = {"epochs": F.call_function("div", budget, source_size), "unspent": budget % source_size - F.col("offset")}
+    return materialize_as_table(offsets.join(_targets(range_sizes, recipe), "group").withColumns(shares))
+
+
+def _sorted_in_ranges(keyed: DataFrame) -> DataFrame:
+    return keyed.withColumn("before", _size_before(["group", "range"], ["key", "doc_id", "tie"]))
+
+
+def _taken() -> Column:
+    last_epoch = F.greatest(F.lit(0), F.least("size", F.col("unspent") - F.col("before")))
+    return F.col("epochs") * F.col("size") + last_epoch
 
 
 def _size_before(keys: Sequence[str], order: Sequence[str]) -> Column:

@@ -41,6 +41,11 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: bigint, text_hash: bigint>")
 
 
+def whole_row(rows: DataFrame) -> Column:
+    """All columns as one struct, in which no working column can clash with them."""
+    return F.struct(*(F.col(f"`{name.replace('`', '``')}`") for name in rows.columns))
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}

@@ -64,6 +64,17 @@ def test_mixed_documents_hold_exactly_the_budget(spark):
         assert n_chars == len(text) and any(row[0] == doc_id and row[1].startswith(f"{text} ") for row in rows)
 
 
+def test_the_mix_follows_the_plan_even_if_a_budget_ends_among_repeated_rows(either_path):
+    """With these weights "B" ends exactly between two documents, "a" with an epoch, and "same" within a copy."""
+    rows = ROWS + [document(500, prose(500, 10), source="same")] * 20 + [document(501, None, source="silent")]
+    weight = F.expr("CASE source WHEN 'B' THEN 690 WHEN 'a' THEN 160 WHEN 'same' THEN 255 WHEN 'é' THEN 95 END")
+    docs, recipe = documents(either_path, rows), Recipe(weight)
+    mixed = own_columns(mix_documents(docs, recipe))
+    taken = _totals((row[0], len(words_of(row[1]))) for row in mixed)
+    assert taken == _totals((row.doc_id, row.taken) for row in plan_mix(docs, recipe).collect())
+    assert sorted(len(words_of(row[1])) for row in mixed if row[0] == 500) == [5] + [10] * 25
+
+
 @pytest.mark.parametrize("rows", [[], ODD_DOCUMENTS[:3]], ids=["no rows", "no words"])
 def test_nothing_is_taken_from_nothing(spark, rows):
     found = plan_mix(documents(spark, rows), training_recipe())
