@@ -19,10 +19,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beaconframe.llm.tables import document_key, unused_name, whole_text
+from beaconframe.llm.tables import document_key, whole_row, whole_text
 from beaconframe.llm.tasks import as_lists, text_function
 from beaconframe.llm.words import Words, hashes_of
 from beaconframe.operators.components import component_roots
+from beaconframe.operators.membership import MembershipFilter
 from beaconframe.operators.skew import salted_join
 from beaconframe.runtime import materialize_as_table
 
@@ -52,10 +53,21 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Exactly one row of each group, even if rows are repeated: the one with the least id."""
-    key = unused_name(docs, "key")
-    leaders = _group(docs, similarity)[1].where("is_root").select(F.col("leader").alias(key))
-    return docs.withColumn(key, document_key()).join(leaders, key, "left_semi").dropDuplicates([key]).drop(key)
+    """Exactly one row of each group, even if rows are repeated: the one with the least id.
+
+    A filter of bounded size recognises the rows that may have to go. Only those are shuffled for the
+    exact decision; the rest are passed on where they are read. An overfull filter just spares fewer.
+    """
+    members, groups = _group(docs, similarity)
+    leaders = materialize_as_table(groups.where("is_root").select(F.col("leader").alias("key")))
+    balance = members.selectExpr("key", "1 AS rows").union(leaders.selectExpr("key", "-1"))
+    surplus = balance.groupBy("key").agg(F.sum("rows").alias("rows")).where("rows > 0")
+
+    keyed, hashed = docs.select(document_key().alias("key"), whole_row(docs).alias("document")), F.xxhash64("key")
+    marked = MembershipFilter(surplus, hashed).mark(keyed, hashed, "in_doubt")
+    # Spark would move a semi join ahead of the filter, and so shuffle every text after all.
+    cleared = marked.where("in_doubt").join(leaders, "key").dropDuplicates(["key"])
+    return marked.where("NOT in_doubt").select("document.*").union(cleared.select("document.*"))
 
 
 def fingerprints_of(texts: pa.Array, shingle_words: int) -> np.ndarray:

@@ -78,7 +78,9 @@ def test_one_row_of_each_group_stays_and_texts_are_shuffled_once(large_path, bas
     expected = {row for row, group in zip(ROWS, plain_groups[1]) if row[0] == _least_id(group)}
     documents(large_path, ROWS).write.parquet(base)
     kept = drop_near_duplicates(large_path.read.parquet(base))
-    assert len(re.findall(r"Exchange\nInput .*\btext#", plan_of(kept))) == 1
+    before, *shuffles = re.split(r"Exchange\nInput .*\b(?:text|document)#", plan_of(kept))
+    # Both branches must consult the filter before that shuffle, or it would carry every text.
+    assert len(shuffles) == 1 and len(re.findall(r"\(\d+\) BroadcastHashJoin", before)) == 2
     assert_same_rows(own_columns(kept), expected)
 
 
