@@ -6,6 +6,7 @@ from tests.support.rows import (
     NOON,
     PARTNER,
     addon_ping,
+    client_time,
     column_spec,
     container_ping,
     experiment_ping,
@@ -13,6 +14,7 @@ from tests.support.rows import (
     upload,
 )
 
+MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 LONGEST = 2**63 - 1
 
@@ -30,6 +32,11 @@ def _visit(day: str) -> dict:
     return upload({"clientId": "a", "payload": payload}, day=day)
 
 
+def _in_session(name: str | None, event: str, created: str, **fields) -> dict:
+    payload = {"test": PARTNER, "payload": {"event": event, "sessionId": name, **fields}}
+    return upload({"clientId": "a", "creationDate": created, "payload": payload})
+
+
 def _version(client: str, day: str, version: str) -> dict:
     return addon_ping(client, day=day, addons={PARTNER: {"version": version}})
 
@@ -151,6 +158,43 @@ SCENES = {
             *(container_ping(counters={"pinnedTabsCount": 2}, day=day) for day in ("20170219", "20170220")),
         ],
     },
+    "mistyped fields": {
+        "pings": [
+            container_ping(counters={"userContextId": "3", "clickedContainerTabCount": 2, "shownContainersCount": 1.5}),
+            _in_session("s", "engineVisited", client_time(NOON + HOUR), subsessionId="1", contentSearch="q"),
+            _in_session("s", "engineVisited", client_time(NOON), subsessionId="1", contentSearch=""),
+            _in_session("s", "resultVisited", "noon"),
+            _in_session("S", "EngineVisited", "noon"),
+            _in_session(None, "engineVisited", client_time(NOON)),
+            upload({"n": 1, "t": "x", "payload": {"test": "@notes"}}),
+            upload({"n": "2", "t": None, "payload": {"test": "@notes"}}),
+        ],
+        "column_specs": [
+            column_spec("notes", "n", "n", "long"),
+            *(column_spec("notes", name, name) for name in ("t", "gone")),
+        ],
+        "main_summary": [
+            session(searches=[("g", "bar", 1), ("g", "bar", 4), ("z", "bar", 1), None]),
+            session(searches=[("g", "bar", 2), ("h", "bar", 5), ("h", "bar", None), ("z", "bar", -1), (None, None, 1)]),
+            _searching("a", "20170230", 9),
+        ],
+    },
+    "tied copies": {
+        "pings": [
+            *(upload(body, document_id="d") for body in (None, "é")),
+            upload("x", day="20170210", document_id="d", stored_at=NOON + HOUR),
+            upload(None, document_id="D"),
+        ],
+    },
+    # The 5th of February is a Sunday.
+    "clocks and weeks": {
+        "pings": [
+            experiment_ping(client, created=NOON - lag * MINUTE)
+            for client, lags in {"b": [-31], "c": [-30], "d": [31, 40, 90], "e": [31, 90], "f": [30, 40, 90]}.items()
+            for lag in lags
+        ],
+        "main_summary": [session(day=day) for day in ("20170205", "20170206", "20170212", "20170220")],
+    },
     "clashing declarations": {
         "pings": [
             upload({"n": 1, "t": "x", "payload": {"test": "@notes"}}),

@@ -32,6 +32,17 @@ EXPECTED = {
             (14, 1, 0.0, 100.0, 100.0, 0.0),
         ],
         "other_addon_uninstalls": [("x", 2, 1, 1.0), ("y", 1, 1, 2.0)],
+        # The 28th of January is fourteen days before first use, and the 27th is fifteen.
+        "participant_summary_window": [
+            ("a", DAY, day, "release", None, is_default, seconds, None, [{"engine": "g", "source": "bar", "count": n}])
+            for day, is_default, seconds, n in (
+                ("20170128", None, 3600, 2),
+                (DAY, None, LONGEST, 5),
+                (DAY, True, 60, 0),
+                ("20170224", None, None, 1),
+                ("20170225", None, None, 100),
+            )
+        ],
         "profile_count_checks": [(3, 1, 4, 1, 4, 1)],
         "experiment_client_day": [
             ("a", DAY, 0, 0, 1, 0, 1, 0, 1, 1),
@@ -129,6 +140,17 @@ EXPECTED = {
         "landing_position_curve": [(None, 3, 0, 1, 1 / 3, 1 / 3), (None, 3, 1, 2, 2 / 3, 1.0)],
         "search_time_percentiles": [("selection_time", None, 3, 20, 30, 30, 30)],
         "search_outcomes": [(DAY, None, 4, 1, 4, 0, 0, 0, 0, 0)],
+        "search_table_load": [
+            ("p", "2017-02-11 09:30:00", True, None, 3, False, None, "click", None, False, place)
+            + (False, False, None, time, None, None)
+            for place, time in ((0, 10), (1, 20), (1, 30), (None, -1))
+        ],
+        "search_conversion_audit": [
+            ("selection_index", 0, 1, 3, "1.5"),
+            *((name, 0, 0, 4, None) for name in ("final_result_list_backend_result_count", "selection_time")),
+            *((name, 4, 0, 0, None) for name in ("selection_query_length", "total_signal_count", "selection_element")),
+            *((f"final_result_list_{name}", 4, 0, 0, None) for name in ("show_time", "contains_history")),
+        ],
     },
     "tampered bodies": {
         "addon_events_daily": [
@@ -181,6 +203,43 @@ EXPECTED = {
             *(("containers_testpilottest", day, "open-tab", False, 1, 1) for day in ("20170219", "20170220")),
         ],
     },
+    "mistyped fields": {
+        "container_events_daily": [("u", None, 2, None, "open-tab", *[None] * 5, CONTAINERS, DAY)],
+        "experiment_session_summary": [
+            ("a", "s", 3, 1, NOON, NOON + HOUR, 2, 1, ["", "q"]),
+            ("a", "S", 1, 0, None, None, 0, 0, []),
+        ],
+        "column_spec_audit": [
+            ("notes", "n", "n", "long", 1, 1, DAY, "mistyped"),
+            ("notes", "t", "t", "string", 1, 0, DAY, "ok"),
+            ("notes", "gone", "gone", "string", 0, 0, None, "never_filled"),
+            ("notes", None, "payload/test", "string", 2, 0, DAY, "undeclared"),
+        ],
+        # A later null replaces the count of "h", and the counts of "z" cancel out.
+        "search_counts_daily": [("a", DAY, "g", "bar", 6), ("a", DAY, None, None, 1)],
+    },
+    "tied copies": {
+        # The earlier day loses to the earlier storing, and a null body to any other.
+        "ping_resend_removal": [
+            ("d", "testpilottest", DAY, "Browser", NOON, 2, 3, 2),
+            ("D", "testpilottest", DAY, "Browser", NOON, None, 1, 1),
+        ],
+    },
+    "clocks and weeks": {
+        "client_clock_offsets": [
+            ("b", 1, -31, -31, "ahead"),
+            ("c", 1, -30, -30, "plausible"),
+            ("d", 3, 31, 40, "behind"),
+            ("e", 2, 31, 31, "plausible"),
+            ("f", 3, 30, 40, "plausible"),
+        ],
+        "client_growth_accounting": [
+            ("20170130", False, 1, 1, 0, 0, 0),
+            ("20170206", False, 1, 0, 1, 0, 0),
+            ("20170213", False, 0, 0, 0, 0, 1),
+            ("20170220", False, 1, 0, 0, 1, 0),
+        ],
+    },
     "clashing declarations": {
         "configured_tables_load": [
             ("notes", "Title", DAY, "x", 1),
