@@ -3,19 +3,21 @@
 The method is from Moore and Lewis, "Intelligent Selection of Language Model Training Data" (2010).
 Both models are bigram models over one vocabulary, with exact counts from the whole corpus.
 
-The bigram table grows with the corpus and is never in one place. Documents are stored as chunks of
-token numbers. Each chunk sends its distinct bigrams, with their counts, to the shards that own them;
-a shard adds them up and sends the totals back. However frequent, a bigram travels once per chunk.
+The vocabulary and the bigram table grow with the corpus, and neither is ever in one place. Documents
+are stored in chunks, each with its own list of 64-bit word hashes. A chunk sends its distinct words,
+with their counts, to the shards that own them; a shard adds them up, numbers those of the vocabulary
+and answers. Bigrams then make the same trip. However frequent, a word or bigram travels once per chunk.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from struct import Struct
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from beaconframe.llm.tables import whole_text
@@ -28,25 +30,25 @@ SCORE_SCHEMA = """
 """
 CHUNK_TOKENS = 2**20
 
-_CHUNK_SCHEMA = "doc_ids array<bigint>, is_target array<boolean>, lengths array<bigint>, tokens binary"
+_CHUNK_SCHEMA = "doc_ids array<bigint>, is_target array<boolean>, lengths array<bigint>, words binary, tokens binary"
+_MESSAGE_SCHEMA = "chunk bigint, shard bigint, body binary"
+_WORD_ANSWER_SCHEMA = f"{_MESSAGE_SCHEMA}, new_words bigint, unknown_target bigint, unknown_background bigint"
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 0, 1, 2
-# A bigram's key holds its shard, its first token and its second, in so many bits each.
-_FIELD_BITS = 21
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+_SHAPE = Struct("<II")
 
 
 @dataclass(frozen=True)
 class ModelSettings:
     """What both models have in common.
 
-    The vocabulary is the words, with A-Z in lower case, that have ``min_word_count`` uses in the target
-    and ``min_word_share`` of it. That share bounds its size. All other words count as one unknown token.
+    The vocabulary is the words, with A-Z in lower case, that have ``min_word_count`` uses in the target,
+    however many they are. All other words count as one unknown token.
     A bigram's probability is ``(count + smoothing * unigram probability) / (context count + smoothing)``,
     and the background's counts are scaled to the target's size, so that neither is sharper for being larger.
     """
 
     min_word_count: int = 2
-    min_word_share: float = 1e-6
     smoothing: float = 2000.0
 
 
@@ -60,44 +62,71 @@ def cross_entropy_difference(
     copies are not. Its tokens are its words and an end mark, so null and empty texts have one. A model
     with nothing to count is uniform. ``chunk_tokens`` sizes the work of a task and changes no result.
     """
-    if settings.min_word_share * (2**_FIELD_BITS - _FIRST_WORD) < 1:
-        raise ValueError("min_word_share is too small to bound the vocabulary")
-    context = docs.sparkSession.sparkContext
     flag = F.coalesce(is_target, F.lit(False)).alias("is_target")
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"), flag)
 
-    vocabulary = context.broadcast(_vocabulary(texts.where("is_target").select("text"), settings))
-    encoded = map_partitions(texts, lambda batches: _encode(batches, vocabulary.value, chunk_tokens), _CHUNK_SCHEMA)
+    encoded = map_partitions(texts, lambda batches: _encode(batches, chunk_tokens), _CHUNK_SCHEMA)
     chunks = materialize_as_table(encoded.withColumn("chunk", F.monotonically_increasing_id()))
-    unigrams = context.broadcast(_unigram_counts(chunks, _FIRST_WORD + len(vocabulary.value)))
-    least_shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shards = min(max(least_shards, int(unigrams.value[1].sum()) // chunk_tokens), 2**_FIELD_BITS)
+    sizes = _sums(
+        chunks.select(F.inline(F.arrays_zip("is_target", "lengths"))),
+        target_texts="int(is_target)",
+        texts="1",
+        target_tokens="int(is_target) * lengths",
+        tokens="lengths",
+    )
+    shards = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), sizes.tokens // chunk_tokens)
+
+    def number_words(shard: pa.Table) -> pa.Table:
+        return _add_up_words(shard, shards, settings.min_word_count)
+
+    sent_words = map_partitions(chunks, lambda batches: _count_words(batches, shards), _MESSAGE_SCHEMA)
+    words = materialize_as_table(sent_words.groupBy("shard").applyInArrow(number_words, _WORD_ANSWER_SCHEMA))
+    found = _sums(words, known="new_words", target="unknown_target", background="unknown_background")
+    corpus = _Corpus(
+        _FIRST_WORD + found.known,
+        (sizes.target_tokens, sizes.tokens),
+        np.array([[sizes.target_texts, found.target], [sizes.texts, found.background]]),
+    )
 
-    def score(chunk: pa.Table, totals: pa.Table) -> pa.Table:
-        return _score(_Chunk.of(chunk, 0), totals, unigrams.value, shards, settings.smoothing)
+    def count_bigrams(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        return _count_bigrams(chunk["chunk"][0].as_py(), _Chunk.of(chunk, 0), answers, shards)
 
-    counts = "chunk bigint, shard bigint, bigrams array<bigint>, target array<int>, background array<int>"
-    sent = map_partitions(chunks, lambda batches: _count_bigrams(batches, shards), counts)
-    totals = sent.groupBy("shard").applyInArrow(
-        _add_up, "chunk bigint, shard bigint, target array<bigint>, background array<bigint>"
-    )
+    def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        return _score(_Chunk.of(chunk, 0), answers, corpus, shards, settings.smoothing)
+
+    words = words.select("chunk", "shard", "body")
+    sent_bigrams = chunks.groupBy("chunk").cogroup(words.groupBy("chunk")).applyInArrow(count_bigrams, _MESSAGE_SCHEMA)
+    bigrams = sent_bigrams.groupBy("shard").applyInArrow(_add_up_bigrams, _MESSAGE_SCHEMA)
+    totals = bigrams.withColumn("on_words", F.lit(False)).union(words.withColumn("on_words", F.lit(True)))
     return chunks.groupBy("chunk").cogroup(totals.groupBy("chunk")).applyInArrow(score, SCORE_SCHEMA)
 
 
+class _Corpus(NamedTuple):
+    """For the target and then the background: its tokens in all, and its uses of the boundary and the unknown token."""
+
+    distinct_tokens: int
+    sizes: tuple[int, int]
+    special_counts: np.ndarray
+
+
 class _Chunk(NamedTuple):
-    """Whole documents. Each ends in the boundary token, which is also the context of the next one's first word."""
+    """Whole documents. Each ends in the boundary token, which is also the context of the next one's first word.
+
+    Tokens from ``_FIRST_WORD`` on stand for the chunk's own ``words``, which are hashes.
+    """
 
     doc_ids: pa.Array
     is_target: np.ndarray
     lengths: np.ndarray
+    words: np.ndarray
     tokens: np.ndarray
 
     @classmethod
     def of(cls, rows: pa.Table | pa.RecordBatch, place: int) -> "_Chunk":
         lengths = rows["lengths"][place].values.to_numpy()
-        tokens = pa.decompress(rows["tokens"][place].as_buffer(), 4 * int(lengths.sum()), "zstd")
+        words, tokens = (_unpack(rows[name][place].as_py())[0] for name in ("words", "tokens"))
         is_target = rows["is_target"][place].values.to_numpy(zero_copy_only=False)
-        return cls(rows["doc_ids"][place].values, is_target, lengths, np.frombuffer(tokens, "<i4"))
+        return cls(rows["doc_ids"][place].values, is_target, lengths, words, tokens)
 
     def in_target(self) -> np.ndarray:
         return np.repeat(self.is_target, self.lengths)
@@ -105,46 +134,99 @@ class _Chunk(NamedTuple):
     def contexts(self) -> np.ndarray:
         return np.roll(self.tokens, 1)
 
-    def bigrams(self, shards: int) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct keys, which sort by shard, and each token's place among them."""
-        pairs = self.contexts().astype(np.uint64) << _FIELD_BITS | self.tokens.astype(np.uint64)
-        shard = (pairs * _GOLDEN_RATIO >> 32) * shards >> 32
-        return np.unique((shard << 2 * _FIELD_BITS | pairs).view(np.int64), return_inverse=True)
+    def uses(self, places: np.ndarray) -> np.ndarray:
+        """Two rows, target and background: how many of the tokens have each place."""
+        background = np.bincount(places)
+        return np.array([np.bincount(places[self.in_target()], minlength=len(background)), background])
 
+    def in_vocabulary(self, answers: pa.Table, shards: int) -> tuple["_Chunk", np.ndarray, np.ndarray]:
+        """The chunk with other words as unknown, each token's number in the corpus, and its words' totals."""
+        found = _receive(answers, _owners(shards, self.words), 3)
+        numbers = np.r_[_BOUNDARY, _UNKNOWN, found[0]]
+        tokens = np.where(numbers == _UNKNOWN, _UNKNOWN, np.arange(len(numbers)))[self.tokens]
+        return self._replace(tokens=tokens), numbers, found[1:]
 
-def _vocabulary(target: DataFrame, settings: ModelSettings) -> np.ndarray:
-    """The sorted 64-bit hashes of its words, which take the same room however long a word is."""
+    def bigrams(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct ones as two rows of ``numbers``, and each token's place among them."""
+        pairs, places = np.unique(self.contexts() * len(numbers) + self.tokens, return_inverse=True)
+        return numbers[np.array(np.divmod(pairs, len(numbers)))], places
 
-    def count_words(batches: Batches) -> Iterator[dict]:
-        for batch in text_slices(batches):
-            words = Words(pc.ascii_lower(batch["text"]))
-            yield {"word": hashes_of(words.distinct).view(np.int64), "uses": np.bincount(words.codes)}
 
-    partial = map_partitions(target, count_words, "word bigint, uses bigint")
-    counts = materialize_as_table(partial.groupBy("word").agg(F.sum("uses").alias("uses")))
-    least = F.greatest(F.lit(settings.min_word_count), counts.agg(F.sum("uses")).scalar() * settings.min_word_share)
-    return np.sort(counts.where(F.col("uses") >= least).select("word").toArrow()["word"].to_numpy())
+def _sums(rows: DataFrame, **terms: str) -> Row:
+    return rows.selectExpr(*(f"coalesce(sum({term}), 0) AS {name}" for name, term in terms.items())).first()
 
 
-def _encode(batches: Batches, vocabulary: np.ndarray, chunk_tokens: int) -> Iterator[dict]:
-    def stored(parts: list[_Chunk]) -> dict:
-        doc_ids, *arrays = zip(*parts)
-        is_target, lengths, tokens = map(np.concatenate, arrays)
-        lists = {"doc_ids": pa.concat_arrays(doc_ids), "is_target": is_target, "lengths": lengths}
-        packed = pa.compress(tokens.astype("<i4").tobytes(), "zstd", asbytes=True)
-        return {name: as_lists(values, [len(values)]) for name, values in lists.items()} | {"tokens": [packed]}
+def _pack(rows: np.ndarray) -> bytes:
+    """Rows of 64-bit numbers. Bytes of equal weight are put together, so small numbers take little room."""
+    planes = np.ascontiguousarray(rows, "<i8").view(np.uint8).reshape(*rows.shape, 8).transpose(0, 2, 1)
+    return _SHAPE.pack(*rows.shape) + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    height, width = _SHAPE.unpack_from(packed)
+    planes = np.frombuffer(pa.decompress(packed[_SHAPE.size :], 8 * height * width, "zstd"), np.uint8)
+    return planes.reshape(height, 8, width).transpose(0, 2, 1).ravel().view("<i8").reshape(height, width)
+
+
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values in order of first use, and each one's place among them."""
+    encoded = pa.array(values).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.int64)
+
+
+def _owners(shards: int, *key_parts: np.ndarray) -> np.ndarray:
+    mixed = np.uint64(0)
+    for part in key_parts:
+        mixed = (mixed ^ part.view(np.uint64)) * _GOLDEN_RATIO
+    # The narrowest type sorts fastest.
+    return ((mixed >> 32) * shards >> 32).astype(np.min_scalar_type(shards))
 
-    parts, known = [], pa.array(vocabulary)
+
+def _send(chunk: int, owners: np.ndarray, rows: np.ndarray) -> dict:
+    """One message to each shard, with the columns of ``rows`` that it owns."""
+    shards, sizes = np.unique(owners, return_counts=True)
+    bodies = _bodies(rows[:, np.argsort(owners, kind="stable")], sizes)
+    return {"chunk": np.full(len(shards), chunk), "shard": shards.astype(np.int64), "body": bodies}
+
+
+def _receive(answers: pa.Table, owners: np.ndarray, height: int) -> np.ndarray:
+    """The answers to ``_send``, in the order of the columns that it was given."""
+    rows = np.empty((height, len(owners)), np.int64)
+    if len(owners):
+        rows[:, np.argsort(owners, kind="stable")] = _contents(answers.sort_by("shard"))[0]
+    return rows
+
+
+def _bodies(rows: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    return pa.array([_pack(rows[:, end - size : end]) for size, end in zip(sizes, np.cumsum(sizes))], pa.binary())
+
+
+def _contents(messages: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The reverse of ``_bodies``."""
+    parts = [_unpack(body) for body in messages["body"].to_pylist()]
+    return np.hstack(parts), np.array([part.shape[1] for part in parts])
+
+
+def _encode(batches: Batches, chunk_tokens: int) -> Iterator[dict]:
+    def stored(parts: list[tuple]) -> dict:
+        doc_ids, *arrays = zip(*parts)
+        is_target, counts, hashes = map(np.concatenate, arrays)
+        words, places = _distinct(hashes)
+        tokens = np.insert(places + _FIRST_WORD, np.cumsum(counts), _BOUNDARY)
+        lists = {"doc_ids": pa.concat_arrays(doc_ids), "is_target": is_target, "lengths": counts + 1}
+        packed = {"words": [_pack(words[None])], "tokens": [_pack(tokens[None])]}
+        return {name: as_lists(values, [len(values)]) for name, values in lists.items()} | packed
+
+    parts, held = [], 0
     for batch in text_slices(batches):
         words = Words(pc.ascii_lower(batch["text"]))
-        places = pc.index_in(pa.array(hashes_of(words.distinct).view(np.int64)), known)
-        numbers = places.fill_null(_UNKNOWN - _FIRST_WORD).to_numpy() + _FIRST_WORD
-        tokens = np.insert(numbers[words.codes], np.cumsum(words.counts), _BOUNDARY)
-        if parts and sum(len(part.tokens) for part in parts) + len(tokens) > chunk_tokens:
+        hashes = hashes_of(words.distinct).view(np.int64)[words.codes]
+        if parts and held + len(hashes) + len(batch) > chunk_tokens:
             yield stored(parts)
-            parts = []
+            parts, held = [], 0
         is_target = batch["is_target"].to_numpy(zero_copy_only=False)
-        parts.append(_Chunk(pa.concat_arrays([batch["doc_id"]]), is_target, words.counts + 1, tokens))
+        parts.append((pa.concat_arrays([batch["doc_id"]]), is_target, words.counts, hashes))
+        held += len(hashes) + len(batch)
     if parts:
         yield stored(parts)
 
@@ -155,68 +237,71 @@ def _each_chunk(batches: Batches) -> Iterator[tuple[int, _Chunk]]:
             yield batch["chunk"][place].as_py(), _Chunk.of(batch, place)
 
 
-def _unigram_counts(chunks: DataFrame, size: int) -> np.ndarray:
-    """Two rows, target and background, by token. As the boundary both ends and starts, they count contexts too."""
-
-    def count_tokens(batches: Batches) -> Iterator[dict]:
-        target, background = np.zeros((2, size), np.int64)
-        for _, chunk in _each_chunk(batches):
-            target += np.bincount(chunk.tokens[chunk.in_target()], minlength=size)
-            background += np.bincount(chunk.tokens, minlength=size)
-        seen = np.flatnonzero(background)
-        yield {"token": seen, "target": target[seen], "background": background[seen]}
+def _count_words(batches: Batches, shards: int) -> Iterator[dict]:
+    for number, chunk in _each_chunk(batches):
+        uses = chunk.uses(chunk.tokens)[:, _FIRST_WORD:]
+        yield _send(number, _owners(shards, chunk.words), np.vstack([chunk.words, uses]))
 
-    partial = map_partitions(chunks, count_tokens, "token int, target bigint, background bigint")
-    tokens, *sums = partial.groupBy("token").agg(F.sum("target"), F.sum("background")).toArrow().columns
-    counts = np.zeros((2, size), np.int64)
-    counts[:, tokens.to_numpy()] = [column.to_numpy() for column in sums]
-    return counts
 
+def _count_bigrams(number: int, chunk: _Chunk, answers: pa.Table, shards: int) -> pa.Table:
+    chunk, numbers, _ = chunk.in_vocabulary(answers, shards)
+    pairs, places = chunk.bigrams(numbers)
+    return pa.table(_send(number, _owners(shards, *pairs), np.vstack([pairs, chunk.uses(places)])))
 
-def _count_bigrams(batches: Batches, shards: int) -> Iterator[dict]:
-    for number, chunk in _each_chunk(batches):
-        keys, places = chunk.bigrams(shards)
-        owners, sizes = np.unique(keys >> 2 * _FIELD_BITS, return_counts=True)
-        yield {
-            "chunk": np.full(len(owners), number),
-            "shard": owners,
-            "bigrams": as_lists(keys, sizes),
-            "target": as_lists(np.bincount(places[chunk.in_target()], minlength=len(keys)), sizes),
-            "background": as_lists(np.bincount(places), sizes),
-        }
-
-
-def _add_up(shard: pa.Table) -> pa.Table:
-    """Answer each chunk with the corpus totals of its bigrams, in the order in which it listed them."""
-    places = np.unique(pc.list_flatten(shard["bigrams"]).to_numpy(), return_inverse=True)[1]
-    sizes = pc.list_value_length(shard["bigrams"]).to_numpy()
 
-    def totals(model: str) -> pa.ListArray:
-        return as_lists(np.bincount(places, pc.list_flatten(shard[model]).to_numpy()).astype(np.int64)[places], sizes)
+def _totals(places: np.ndarray, uses: np.ndarray) -> np.ndarray:
+    return np.array([np.bincount(places, row) for row in uses], np.int64)
 
-    answers = {model: totals(model) for model in ("target", "background")}
-    return pa.table({"chunk": shard["chunk"], "shard": shard["shard"]} | answers)
 
+def _add_up_words(shard: pa.Table, shards: int, min_word_count: int) -> pa.Table:
+    """Answer each chunk with the numbers and the corpus totals of its words.
 
-def _score(chunk: _Chunk, totals: pa.Table, unigrams: np.ndarray, shards: int, smoothing: float) -> pa.Table:
-    totals, places = totals.sort_by("shard"), chunk.bigrams(shards)[1]
+    Summed over all answers, the other columns give the vocabulary's size and the unknown token's uses.
+    """
+    rows, sizes = _contents(shard)
+    _, firsts, places = np.unique(rows[0], return_index=True, return_inverse=True)
+    totals = _totals(places, rows[1:])
+    is_known = totals[0] >= max(min_word_count, 1)
+    # Shards take numbers in turn, so none needs to know how many words the others have.
+    numbers = np.where(is_known, _FIRST_WORD + (np.cumsum(is_known) - 1) * shards + shard["shard"][0].as_py(), _UNKNOWN)
+    bodies = _bodies(np.vstack([numbers, totals * is_known])[:, places], sizes)
+    senders = np.repeat(np.arange(len(sizes)), sizes)
+    new_words = np.bincount(senders[firsts[is_known]], minlength=len(sizes))
+    columns = [shard["chunk"], shard["shard"], bodies, new_words, *_totals(senders, rows[1:] * ~is_known[places])]
+    return pa.table(columns, ["chunk", "shard", "body", "new_words", "unknown_target", "unknown_background"])
+
+
+def _add_up_bigrams(shard: pa.Table) -> pa.Table:
+    """Answer each chunk with the corpus totals of its bigrams, in the order in which it listed them."""
+    rows, sizes = _contents(shard)
+    contexts, tokens = (_distinct(numbers)[1] for numbers in rows[:2])
+    places = _distinct(contexts * len(tokens) + tokens)[1]
+    bodies = _bodies(_totals(places, rows[2:])[:, places], sizes)
+    return pa.table({"chunk": shard["chunk"], "shard": shard["shard"], "body": bodies})
+
+
+def _score(chunk: _Chunk, answers: pa.Table, corpus: _Corpus, shards: int, smoothing: float) -> pa.Table:
+    chunk, numbers, word_counts = chunk.in_vocabulary(answers.filter(answers["on_words"]), shards)
+    pairs, places = chunk.bigrams(numbers)
+    unigrams = np.hstack([corpus.special_counts, word_counts])
+    bigrams = _receive(answers.filter(pc.invert(answers["on_words"])), _owners(shards, *pairs), 2)
     owners = np.repeat(np.arange(len(chunk.lengths)), chunk.lengths)
     own_bigrams, own_tokens = _uses_in_own_text(owners, places), _uses_in_own_text(owners, chunk.tokens)
     own_contexts, contexts = np.roll(own_tokens, 1), chunk.contexts()
 
-    def loss(model: str, counts: np.ndarray, includes_text: np.ndarray | bool, scale: float) -> np.ndarray:
-        def others(total: np.ndarray, own: np.ndarray) -> np.ndarray:
+    def loss(model: int, includes_text: np.ndarray | bool, scale: float) -> np.ndarray:
+        def others(total: np.ndarray | int, own: np.ndarray) -> np.ndarray:
             return (total - own * includes_text) * scale
 
-        size = others(counts.sum(), chunk.lengths[owners])
-        chances = smoothing * (others(counts[chunk.tokens], own_tokens) + 1) / (size + len(counts))
-        chances += others(pc.list_flatten(totals[model]).to_numpy()[places], own_bigrams)
+        counts, size = unigrams[model], others(corpus.sizes[model], chunk.lengths[owners])
+        chances = smoothing * (others(counts[chunk.tokens], own_tokens) + 1) / (size + corpus.distinct_tokens)
+        chances += others(bigrams[model][places], own_bigrams)
         chances /= others(counts[contexts], own_contexts) + smoothing
         return -np.bincount(owners, np.log2(chances)) / chunk.lengths
 
-    target_size, background_size = unigrams.sum(axis=1)
-    target = loss("target", unigrams[0], chunk.in_target(), 1.0)
-    background = loss("background", unigrams[1], True, target_size / background_size)
+    target_size, background_size = corpus.sizes
+    target = loss(0, chunk.in_target(), 1.0)
+    background = loss(1, True, target_size / background_size)
     columns = [chunk.doc_ids, chunk.is_target, chunk.lengths, target, background, target - background]
     return pa.table(columns, ["doc_id", "is_target", "n_tokens", "target_loss", "background_loss", "score"])
 

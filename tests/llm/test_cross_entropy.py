@@ -12,7 +12,7 @@ from beaconframe.runtime import session_settings
 from tests.llm.corpus import ODD_DOCUMENTS, ascii_lower, document, documents, prose, words_of
 from tests.support.compare import assert_same_rows
 
-SETTINGS = ModelSettings(min_word_count=2, min_word_share=0.002, smoothing=50.0)
+SETTINGS = ModelSettings(min_word_count=2, smoothing=50.0)
 ROWS = [
     *(document(number, prose(number, 150, "fr"), source="target") for number in range(10)),
     *(document(number, prose(number, 150, lang), lang) for number, lang in enumerate(["fr", "en"] * 5, 10)),
@@ -24,8 +24,7 @@ def _plain_scores(rows):
     """Both models are counted anew for every document, without it."""
     texts, in_target = [words_of(ascii_lower(row[1])) for row in rows], [row[3] == "target" for row in rows]
     uses = Counter(word for words, chosen in zip(texts, in_target) if chosen for word in words)
-    least = max(SETTINGS.min_word_count, SETTINGS.min_word_share * uses.total())
-    vocabulary = {word for word in uses if uses[word] >= least}
+    vocabulary = {word for word in uses if uses[word] >= SETTINGS.min_word_count}
     tokens = [[word if word in vocabulary else " unknown" for word in words] + [" end"] for words in texts]
     bigrams = [list(zip([" end", *each], each)) for each in tokens]
     scale = sum(len(each) for each, chosen in zip(tokens, in_target) if chosen) / sum(map(len, tokens))
@@ -57,6 +56,28 @@ def test_scores_equal_those_of_plain_models_however_the_corpus_is_chunked(spark,
     assert max(french) < 0 < min(english)
 
 
+def test_every_word_used_twice_is_known_however_large_the_target(spark):
+    """The target is two copies of each of 220 texts of 10,000 made-up words: more than 2**21 different ones."""
+    text = "array_join(transform(sequence(1, 10000), place -> concat('w', id div 2, '_', place)), ' ') AS text"
+    docs = spark.range(441).selectExpr("id AS doc_id", text)
+    losses = dict(cross_entropy_difference(docs, F.col("doc_id") < 440).select("doc_id", "target_loss").collect())
+
+    def bits(pair_uses, token_uses, context_uses, texts):
+        smoothing = ModelSettings().smoothing
+        prior = smoothing * (token_uses + 1) / (texts * 10_001 + 2_200_002)
+        return -math.log2((pair_uses + prior) / (context_uses + smoothing))
+
+    gibberish = (bits(0, 0, 440, 440) + 9999 * bits(0, 0, 0, 440) + bits(0, 440, 0, 440)) / 10_001
+    copy = (bits(1, 1, 439, 439) + 9999 * bits(1, 1, 1, 439) + bits(1, 439, 1, 439)) / 10_001
+    assert losses == pytest.approx(dict.fromkeys(range(440), copy) | {440: gibberish})
+
+
+def test_a_chunk_without_words_is_scored(spark):
+    rows = [document(1, None, source="target"), document(2, "", source="target"), document(3, " ")]
+    found = cross_entropy_difference(documents(spark, rows), F.col("source") == "target", SETTINGS)
+    assert_same_rows(found, _plain_scores(rows))
+
+
 @pytest.mark.parametrize("rows", [[], ODD_DOCUMENTS[:5]], ids=["no rows", "no target"])
 def test_without_a_target_nothing_is_preferred(spark, rows):
     found = cross_entropy_difference(documents(spark, rows), F.lit(None)).select("doc_id", "score")
