@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from beaconframe.llm.tables import whole_text
@@ -48,12 +48,17 @@ class QualityRules:
 
 @dataclass(frozen=True)
 class LanguageReference:
-    """``word_shares`` are shares of all words; what they leave to 1 belongs to the uncommon ones."""
+    """``word_shares`` are shares of all words; what they leave to 1 belongs to the uncommon ones.
 
-    lang: str
+    One that is not ``shared`` serves only documents of its own ``lang``. One without a ``lang`` pools
+    all languages, and has no words.
+    """
+
+    lang: str | None
     class_shares: tuple[float, ...]
     common_words: tuple[str, ...]
     word_shares: tuple[float, ...]
+    shared: bool = True
 
 
 def fit_references(
@@ -61,14 +66,17 @@ def fit_references(
     rules: QualityRules = QualityRules(),
     common_words: int = 20,
     min_language_words: int = 2000,
-    min_language_share: float = 0.001,
 ) -> list[LanguageReference]:
     """Learn a reference per ``lang`` from all documents that are long enough and not repetitive.
 
     The documents need not be clean: class shares are medians over distinct histograms, so neither a
     minority of junk nor any number of copies moves them. A null ``lang`` is the language "". Common
-    words must hold a letter, and ties go by alphabet. A language needs ``min_language_words`` words and
-    ``min_language_share`` of all words, which also bounds the number of references.
+    words must hold a letter, and ties go by alphabet. Every language with ``min_language_words`` words
+    gets a reference, however large the rest of the corpus is.
+
+    A stray tag may hold nothing but junk, which must not excuse the like under other tags. So a reference
+    is shared only if its classes pass against those of the whole corpus, and a text with none of its
+    common words is beyond the word limit. If none is shared, the pooled reference is added.
     """
     texts = docs.select(whole_text().alias("text"), whole_text("lang").alias("lang"))
     schema = "lang string, word string, classes array<bigint>, words bigint"
@@ -79,11 +87,10 @@ def fit_references(
     classes = [F.col("classes")[place] for place in range(len(CHARACTER_CLASSES))]
     # Rounded shares take few distinct values, which is what an exact median holds in memory.
     medians = F.array(*(F.median(F.round(count / sum(classes), 3)) for count in classes))
-    least_words = F.greatest(F.lit(min_language_words), histograms.agg(F.sum("words")).scalar() * min_language_share)
     languages = (
-        histograms.groupBy("lang")
+        histograms.rollup("lang")
         .agg(medians.alias("class_shares"), F.sum("words").alias("total"))
-        .where(F.col("total") >= least_words)
+        .where(F.col("total") >= min_language_words)
     )
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("words"), "word"))
     commonest = (
@@ -93,15 +100,12 @@ def fit_references(
         .groupBy("lang")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "words"))).alias("common"))
     )
-    return [
-        LanguageReference(
-            row.lang,
-            tuple(row.class_shares),
-            tuple(entry.word for entry in row.common),
-            tuple(entry.words / row.total for entry in row.common),
-        )
-        for row in sorted(languages.join(commonest, "lang").collect())
-    ]
+    rows = {row.lang: row for row in languages.join(commonest, "lang", "left").collect()}
+    if not rows:
+        return []
+    pooled = LanguageReference(None, tuple(rows.pop(None).class_shares), (), ())
+    references = [_reference(row, pooled, rules) for _, row in sorted(rows.items()) if row.common]
+    return references if any(reference.shared for reference in references) else [*references, pooled]
 
 
 def judge_quality(
@@ -110,8 +114,10 @@ def judge_quality(
     """``doc_id`` and ``VERDICT_SCHEMA`` for every row, without a shuffle.
 
     ``base_failed`` marks texts that are too short (as null and empty ones are) or too repetitive;
-    they are never kept. Each distance is to the nearest reference, so a wrong ``lang`` does no harm.
-    It is null, and rejects nothing, if the text is too short for it or its ``lang`` has no reference.
+    they are never kept. Each distance is to the nearest of the text's own and the shared references, so
+    a wrong ``lang`` does no harm. It is null, and rejects nothing, if the text is too short for it or there
+    are no references. A text whose ``lang`` has none is judged by its classes alone, since the little
+    words of its language are not known.
     """
     return docs.select("doc_id", _verdict(docs, references, rules).alias("verdict")).select("doc_id", "verdict.*")
 
@@ -134,6 +140,14 @@ def _entropy(shares: np.ndarray) -> np.ndarray:
     return -(shares * np.log2(np.where(shares > 0, shares, 1))).sum(axis=-1)
 
 
+def _reference(language: Row, pooled: LanguageReference, rules: QualityRules) -> LanguageReference:
+    words, shares = zip(*((entry.word, entry.words / language.total) for entry in language.common))
+    (from_corpus,) = jensen_shannon_distance(np.array([language.class_shares]), np.array(pooled.class_shares))
+    (from_gibberish,) = jensen_shannon_distance(np.array([[0, 1]]), np.array([sum(shares), max(0.0, 1 - sum(shares))]))
+    shared = from_corpus <= rules.max_class_distance and from_gibberish > rules.max_word_distance
+    return LanguageReference(language.lang, tuple(language.class_shares), words, shares, bool(shared))
+
+
 def _verdict(docs: DataFrame, references: Sequence[LanguageReference], rules: QualityRules) -> Column:
     judge = text_function(docs.sparkSession, lambda *columns: _judge(*columns, references, rules), VERDICT_SCHEMA)
     return judge(whole_text(), whole_text("lang"))
@@ -144,13 +158,16 @@ def _judge(texts: pa.Array, langs: pa.Array, references: Sequence[LanguageRefere
     repeated, base_failed = _base_rules(words, rules)
 
     class_distance = word_distance = np.full(len(texts), np.nan)
+    is_known = np.zeros(len(texts), bool)
     for reference, used in zip(references, _word_histograms(words, references)):
+        is_own = pc.is_in(langs, pa.array([reference.lang], langs.type)).to_numpy(zero_copy_only=False)
         expected = np.array([*reference.word_shares, max(0.0, 1 - sum(reference.word_shares))])
-        word_distance = np.fmin(word_distance, jensen_shannon_distance(used, expected))
-        class_distance = np.fmin(class_distance, jensen_shannon_distance(classes, np.array(reference.class_shares)))
-    known_langs = pa.array([reference.lang for reference in references], langs.type)
-    is_known = pc.is_in(langs, known_langs).to_numpy(zero_copy_only=False)
-    class_distance = np.where(is_known & (classes.sum(axis=1) >= rules.min_chars_for_classes), class_distance, np.nan)
+        by_words = jensen_shannon_distance(used, expected)
+        by_classes = jensen_shannon_distance(classes, np.array(reference.class_shares))
+        word_distance = np.fmin(word_distance, np.where(is_own | reference.shared, by_words, np.nan))
+        class_distance = np.fmin(class_distance, np.where(is_own | reference.shared, by_classes, np.nan))
+        is_known |= is_own
+    class_distance = np.where(classes.sum(axis=1) >= rules.min_chars_for_classes, class_distance, np.nan)
     word_distance = np.where(is_known & (words.counts >= rules.min_words_for_words), word_distance, np.nan)
 
     chance_per_bin = rules.chance_allowance / (8 * np.log(2) * np.maximum(words.counts, 1))

@@ -1,4 +1,5 @@
 import math
+from itertools import product
 
 import numpy as np
 import pytest
@@ -67,10 +68,39 @@ def test_guards_spare_short_texts_unknown_languages_and_wrong_labels(spark, refe
     (unknown,) = _verdicts(spark, references, [JUNK["keywords"]], lang="fi")
     (mislabelled,) = _verdicts(spark, references, [prose(1, 300, "fr")], lang="en")
     assert short.kept and short.word_distance is None and short.class_distance is not None
-    assert unknown.kept and unknown.word_distance is None and unknown.class_distance is None
+    assert unknown.kept and unknown.word_distance is None and unknown.class_distance < 0.2
     assert mislabelled.kept and mislabelled.word_distance < 0.2
 
 
+def _kept_ids(spark, rows):
+    docs = documents(spark, rows)
+    return {row.doc_id for row in keep_good_documents(docs, fit_references(docs)).select("doc_id").collect()}
+
+
+def test_a_language_is_judged_however_small_its_share(spark):
+    english = [document(0, prose(0, 10_000))] * 300
+    french = [document(number, prose(number, 200, "fr"), "fr") for number in range(1, 12)]
+    assert _kept_ids(spark, [*english, *french, document(100, JUNK["keywords"], "fr")]) == set(range(12))
+
+
+@pytest.mark.parametrize("lang", ["fi", None])
+def test_texts_without_a_reference_are_judged_by_their_classes(spark, references, lang):
+    verdicts = _verdicts(spark, references, [prose(1), JUNK["markup"], JUNK["shouting"], JUNK["numbers"]], lang)
+    assert [verdict.kept for verdict in verdicts] == [True, False, False, False]
+
+
+def test_languages_are_pooled_if_all_are_too_small(spark):
+    rows = [document(number, prose(number, 200), f"tag{number}") for number in range(12)]
+    assert _kept_ids(spark, rows + JUNK_ROWS[:3]) == set(range(12))
+
+
+def test_a_tag_full_of_junk_does_not_excuse_junk_under_other_tags(spark):
+    # Shouting and gibberish that are made up for the test, each long enough for a reference of its own.
+    gibberish = " ".join(map("".join, product("abcdefghijklmn", repeat=3)))
+    strays = [document(200, prose(200, 2500).upper(), "loud"), document(201, gibberish, "noise")]
+    assert _kept_ids(spark, CLEAN + JUNK_ROWS + strays) - {200, 201} == {row[0] for row in CLEAN}
+
+
 def test_the_filter_keeps_clean_rows_however_odd(spark, references):
     kept = own_columns(keep_good_documents(documents(spark, CLEAN + JUNK_ROWS + ODD_DOCUMENTS), references))
     assert_same_rows(kept, CLEAN + [row for row in ODD_DOCUMENTS if len(words_of(row[1])) >= 20])
