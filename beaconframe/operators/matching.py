@@ -1,11 +1,14 @@
 """One-to-one matching on a score, closest pairs first, without comparing all units with each other.
 
 Units are ranked by score and cut into levels of equal size. Within a level, a task pairs the closest
-units until one side runs out. What the levels have left is paired in the same way, a level at a time.
+units, except where a unit outside it might be nearer. Those that are left are cut into levels again,
+with the edges in other places, until one side runs out.
 """
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from heapq import heappop, heappush
+from itertools import accumulate, cycle
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +16,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from beaconframe.operators.running import with_global_rank
-from beaconframe.runtime import literal_table, materialize
+from beaconframe.runtime import literal_table, materialize_as_table
 from beaconframe.shipping import ship_package
 
 LEVEL_UNITS = 100_000
@@ -24,75 +27,98 @@ def with_pair_numbers(
 ) -> DataFrame:
     """Add ``pair``, a number shared by exactly one unit of each ``side``; null for those left over.
 
-    Scores may have any scale and are never rounded. All of the smaller side is paired. Only one line
-    per ``level_units`` units is collected.
+    Scores may have any scale and are never rounded. All of the smaller side is paired, closest pairs
+    first over all units. ``level_units`` sizes the work of a task, and can change only which of equally
+    close pairs comes first. Each pass collects three lines per ``level_units`` units at most.
     """
+    if level_units < 2:
+        raise ValueError("a level must have room for a pair")
     ship_package(units.sparkSession)
     # Among equal scores, a hash mixes the sides, so that a long run of them is paired within its levels.
     drawn = units.withColumn("_lot", F.xxhash64(unit_id))
     ranked = with_global_rank(drawn, "_rank", [score, "_lot", unit_id])
-    levelled = ranked.withColumn("_level", F.expr(f"_rank div {level_units}"))
-    schema = levelled.selectExpr("*", "CAST(NULL AS bigint) AS _pair", "CAST(NULL AS bigint) AS _spare").schema
-    paired = materialize(levelled.groupBy("_level").applyInArrow(lambda rows: _pair_level(rows, side, score), schema))
-
-    spare = paired.where(F.isnotnull("_spare")).groupBy("_level")
-    surplus, middle = F.sum(F.when(F.col(side), 1).otherwise(-1)), (F.min(score) + F.max(score)) / 2
-    levels = sorted(spare.agg(surplus.alias("surplus"), middle.alias("score")).collect())
-    allotments = literal_table(units.sparkSession, _allot(levels), "_of bigint, _from bigint, _to bigint, _add bigint")
-    fits = (F.col("_level") == F.col("_of")) & F.col("_spare").between(F.col("_from"), F.col("_to") - 1)
-    # Every two allotments use up a level, so there are at most twice as many as levels.
-    allotted = paired.join(F.broadcast(allotments), fits, "left")
-    return allotted.select(*units.columns, F.coalesce("_pair", F.col("_spare") + F.col("_add")).alias("pair"))
-
-
-def _closest_first(scores: Sequence[float], surpluses: Sequence[int]) -> Iterator[tuple[int, int, int]]:
-    """``(lower, higher, pairs)`` among points in score order, whose surplus is negative for one side.
-
-    The closest two points of opposite sides are always neighbours among those that are not used up.
+    sided = ranked.withColumn("_side", F.when(F.col(side), 1).otherwise(0))
+    waiting, settled = materialize_as_table(sided.selectExpr("*", "_rank AS _place", "bigint(NULL) AS _pair")), []
+
+    # The closest pair of all lies inside a level in one of any two passes, so the loop ends.
+    for shift in cycle((0, level_units // 2)):
+        levelled = waiting.withColumn("_level", F.expr(f"(_place + {shift}) div {level_units}"))
+        ranges = levelled.groupBy("_level", "_side").agg(F.min(score), F.max(score)).collect()
+        if len({row["_side"] for row in ranges}) < 2:
+            break
+        paired = materialize_as_table(_pair_levels(levelled, score, ranges))
+        settled.append(paired.where(F.isnotnull("_pair")))
+        waiting = _closed_up(paired.where(F.isnull("_pair")))
+    parts = (part.select(*units.columns, F.col("_pair").alias("pair")) for part in (*settled, waiting))
+    return reduce(lambda rows, more: rows.union(more), parts)
+
+
+def _closest_first(scores: Sequence[float], sides: Sequence[int]) -> Iterator[tuple[int, int]]:
+    """Pairs of places, the lower first, among units in score order.
+
+    The closest two units of opposite sides are always neighbours among those that are not used up.
     """
-    left, count, gaps = list(surpluses), len(scores), []
-    before, after = list(range(-1, count + 1)), list(range(1, count + 3))
+    count, gaps = len(scores), []
+    is_free, before, after = [True] * count, list(range(-1, count + 1)), list(range(1, count + 3))
 
     def offer(lower: int, higher: int) -> None:
-        if lower >= 0 and higher < count and left[lower] * left[higher] < 0:
+        if lower >= 0 and higher < count and sides[lower] != sides[higher]:
             heappush(gaps, (scores[higher] - scores[lower], lower, higher))
 
     for place in range(count):
         offer(place, place + 1)
     while gaps:
         _, lower, higher = heappop(gaps)
-        if pairs := min(abs(left[lower]), abs(left[higher])):
-            yield lower, higher, pairs
-            for place in (lower, higher):
-                left[place] -= pairs if left[place] > 0 else -pairs
-            lower, higher = lower if left[lower] else before[lower], higher if left[higher] else after[higher]
+        if is_free[lower] and is_free[higher]:
+            yield lower, higher
+            is_free[lower] = is_free[higher] = False
+            lower, higher = before[lower], after[higher]
             after[lower], before[higher] = higher, lower
             offer(lower, higher)
 
 
-def _pair_level(units: pa.Table, side: str, score: str) -> pa.Table:
-    """Add ``_pair``, the rank of a pair's lower unit, and ``_spare``, which numbers the others by score."""
-    units = units.sort_by("_rank")
-    ranks, pairs = units["_rank"].to_numpy(), np.full(len(units), -1)
-    sides = np.where(units[side].to_numpy(), 1, -1)
-    for lower, higher, _ in _closest_first(units[score].to_numpy().tolist(), sides.tolist()):
-        pairs[lower] = pairs[higher] = ranks[lower]
-    is_spare = pairs < 0
-    spares = pa.array(np.cumsum(is_spare) - 1, mask=~is_spare)
-    return units.append_column("_pair", pa.array(pairs, mask=is_spare)).append_column("_spare", spares)
+def _pair_levels(units: DataFrame, score: str, ranges: Sequence[Row]) -> DataFrame:
+    """``ranges`` holds the lowest and the highest score of each level and side."""
+    above = np.full((max(row["_level"] for row in ranges) + 3, 2), np.inf)
+    below = -above
+    for level, side, lowest, highest in ranges:
+        above[level + 1, side], below[level + 1, side] = lowest, highest
+    below, above = np.fmax.accumulate(below)[:-2], np.fmin.accumulate(above[::-1])[::-1][2:]
 
+    def pair(rows: pa.Table) -> pa.Table:
+        level = rows["_level"][0].as_py()
+        return _pair_level(rows, score, below[level].tolist(), above[level].tolist())
 
-def _allot(levels: Sequence[Row]) -> list[tuple[int, int, int, int]]:
-    """Ranges of a level's spare units, with what to add for their pair numbers, which are negative.
+    return units.groupBy("_level").applyInArrow(pair, units.schema.toNullable())
 
-    Of two levels, the lower gives its highest spare units and the higher its lowest.
+
+def _pair_level(units: pa.Table, score: str, below: list[float], above: list[float]) -> pa.Table:
+    """Set ``_pair`` to the rank of a pair's lower unit, and number the others by score in ``_place``.
+
+    ``below`` and ``above`` hold, by side, the nearest score of a unit whose fate is not known here.
+    A pair waits if such a unit might be nearer to one of the two, and then their fate is unknown too.
     """
-    starts, ends = [0] * len(levels), [abs(level.surplus) for level in levels]
-    allotments, first_pair = [], 0
-    for lower, higher, pairs in _closest_first([row.score for row in levels], [row.surplus for row in levels]):
-        first_pair -= pairs
-        for place, start in ((lower, ends[lower] - pairs), (higher, starts[higher])):
-            allotments.append((levels[place]["_level"], start, start + pairs, first_pair - start))
-        ends[lower] -= pairs
-        starts[higher] += pairs
-    return allotments
+    units = units.sort_by("_rank")
+    ranks, pairs = units["_rank"].to_numpy(), np.full(len(units), -1)
+    scores, sides = units[score].to_numpy().astype(float).tolist(), units["_side"].to_pylist()
+    for lower, higher in _closest_first(scores, sides):
+        gap = scores[higher] - scores[lower]
+        if scores[lower] - below[sides[higher]] < gap:
+            for place in (lower, higher):
+                below[sides[place]] = max(below[sides[place]], scores[place])
+        elif above[sides[lower]] - scores[higher] < gap:
+            for place in (lower, higher):
+                above[sides[place]] = min(above[sides[place]], scores[place])
+        else:
+            pairs[lower] = pairs[higher] = ranks[lower]
+    waits = pairs < 0
+    units = units.drop_columns(["_place", "_pair"]).append_column("_place", pa.array(np.cumsum(waits) - 1))
+    return units.append_column("_pair", pa.array(pairs, mask=waits))
+
+
+def _closed_up(waiting: DataFrame) -> DataFrame:
+    """Turn places within levels into places among all units."""
+    counts = dict(sorted(waiting.groupBy("_level").count().collect()))
+    starts = list(zip(counts, accumulate(counts.values(), initial=0)))
+    levels = literal_table(waiting.sparkSession, starts, "_level bigint, _start bigint")
+    return waiting.join(F.broadcast(levels), "_level").withColumn("_place", F.expr("_start + _place")).drop("_start")

@@ -204,6 +204,31 @@ def test_matching_pairs_the_whole_smaller_side_across_levels(spark):
     assert sorted(row[3] for row in found) == [1, 41, 81, 118, 119, *range(121, 160)]
 
 
+def test_matching_nests_spare_units_from_the_edge_between_levels(spark):
+    units = [(0, False, 0.0), (1, False, 1.0), (2, True, 1.01), (3, True, 2.0)]
+    rows = literal_table(spark, units, "id bigint, side boolean, score double")
+    pairs = with_pair_numbers(rows, "id", "side", "score", level_units=2).groupBy("pair")
+    assert_same_rows(pairs.agg(F.min("score"), F.max("score")).drop("pair"), [(1.0, 1.01), (0.0, 2.0)])
+
+
+@pytest.mark.parametrize("level_units", [25, 60])
+def test_matching_across_levels_equals_taking_the_closest_of_all_pairs(spark, level_units):
+    pick = random.Random(level_units)
+    scores = [pick.random() for _ in range(200)]
+    units = [(number, pick.random() < score, score) for number, score in enumerate(scores)]
+    candidates = [(abs(a - b), one, other) for one, x, a in units for other, y, b in units if x and not y]
+    expected, used = [], set()
+    for _, *pair in sorted(candidates):
+        if used.isdisjoint(pair):
+            used.update(pair)
+            expected.append(tuple(pair))
+    rows = literal_table(spark, units, "id bigint, side boolean, score double")
+    numbered = with_pair_numbers(rows, "id", "side", "score", level_units)
+    assert_same_rows(numbered.drop("pair"), units)
+    pairs = numbered.dropna().groupBy("pair").agg(F.max_by("id", "side"), F.min_by("id", "side"))
+    assert_same_rows(pairs.drop("pair"), expected)
+
+
 def test_classifier_learns_from_the_training_rows_alone(spark):
     examples = [(float(x), "seen", x > 0, True) for x in (-2, -1, 1, 2)] * 10
     contrary = [(2.0, category, False, False) for category in ("unseen", None)] * 50
