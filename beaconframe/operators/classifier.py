@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beaconframe.functions.usage import total
+from beaconframe.sources.folders import working_folder
 
 _CATEGORY_SLOTS = 4096
 _LEAST_CHANCE = 1e-6
@@ -51,6 +52,18 @@ def with_probability(
         standardization=False,
         tol=1e-4,
     )
-    scored = Pipeline(stages=[*hashers, assembler, regression]).fit(examples).transform(rows)
+    *encoders, model = Pipeline(stages=[*hashers, assembler, regression]).fit(examples).stages
+    scored = PipelineModel([*encoders, _without_summary(rows.sparkSession, model)]).transform(rows)
     chance = F.greatest(F.least(vector_to_array("_chances")[1], F.lit(1 - _LEAST_CHANCE)), F.lit(_LEAST_CHANCE))
     return scored.select(*rows.columns, chance.alias(name))
+
+
+def _without_summary(spark: SparkSession, model: LogisticRegressionModel) -> LogisticRegressionModel:
+    """The same model, saved and loaded again, which leaves its training summary behind.
+
+    The summary would take the session along into every scoring task, and a session can't be
+    serialized once any job has used an ``Observation`` in it.
+    """
+    with working_folder(spark, "classifier") as folder:
+        model.write().session(spark).save(f"{folder}/model")
+        return LogisticRegressionModel.read().session(spark).load(f"{folder}/model")

@@ -6,6 +6,7 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from beaconframe.operators.activity import recent_activity
@@ -20,7 +21,7 @@ from beaconframe.operators.raking import raking_weights
 from beaconframe.operators.running import ranked_values
 from beaconframe.operators.skew import HotKeys, Lookup, salted_join, with_group_totals
 from beaconframe.operators.timeline import Timeline
-from beaconframe.runtime import BROADCAST_BYTES, HOT_KEY_ROWS, literal_table, session_settings
+from beaconframe.runtime import BROADCAST_BYTES, HOT_KEY_ROWS, literal_table, materialize, session_settings
 from tests.support.compare import assert_same_rows, records
 from tests.support.rows import NOON
 
@@ -238,3 +239,15 @@ def test_classifier_learns_from_the_training_rows_alone(spark):
     assert all(0.9 < row.chance < 1 for row in scored.collect())
     one_sided = with_probability(rows, "chance", training=rows.where("NOT learn"), **options)
     assert {row.chance for row in one_sided.collect()} == {1 / 102}
+
+
+def test_classifier_scores_alike_after_the_session_has_observed_metrics(spark):
+    examples = [(float(x), "seen", x > 0) for x in (-2, -1, 1, 2)] * 10
+    # A literal table alone would be scored without sending the model to any task.
+    rows = materialize(literal_table(spark.newSession(), examples, "x double, category string, outcome boolean"))
+    options = {"training": rows, "outcome": "outcome", "numeric": ["x"], "categorical": ["category"]}
+    before = with_probability(rows, "chance", **options).collect()
+    assert all((row.chance > 0.5) == row.outcome for row in before)
+
+    rows.observe(Observation(), F.count("*")).collect()
+    assert_same_rows(with_probability(rows, "chance", **options), before)
